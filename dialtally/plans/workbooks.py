@@ -1,0 +1,25 @@
+"""Results straight from a folder of workbooks, for when the database is down."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from dialtally.plans.account import Account
+from dialtally.settings import DEFAULT_SETTINGS, Settings
+from dialtally.sources.landing import workbook_loader
+from dialtally.storage.folders import work_folder
+
+
+def campaign_monthly(
+    spark: SparkSession,
+    workbook_dir: str,
+    settings: Settings = DEFAULT_SETTINGS,
+    rejects_dir: str | None = None,
+) -> DataFrame:
+    """The funnel per month and campaign from the activity workbooks alone.
+
+    Files that can't be read are listed below ``rejects_dir``, by default a new shared folder.
+    """
+    rejects_dir = rejects_dir or work_folder(spark, "workbook-rejects")
+    load = workbook_loader(spark, workbook_dir, rejects_dir, settings)
+    return Account(spark, load, settings).campaign_months
