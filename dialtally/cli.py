@@ -1,35 +1,20 @@
-"""Command line: ``publish`` the report, run one ``query``, or ``list`` the queries."""
+"""The command line. ``python -m dialtally --help`` lists the commands."""
 
 from __future__ import annotations
 
-import argparse
 import inspect
 import json
 import logging
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
-
-from dialtally.plans import (
-    agent_models,
-    audit,
-    billing,
-    campaigns,
-    client_log,
-    conformed,
-    extracts,
-    forecasts,
-    levers,
-    quality,
-    reconciliation,
-    report,
-    sales,
-    standings,
-    workforce,
-)
+from pyspark.sql import SparkSession
+
+from dialtally.plans import report, upkeep
 from dialtally.plans.account import Account
+from dialtally.plans.catalog import named_queries
 from dialtally.session import build_session
 from dialtally.settings import Settings
 from dialtally.sources.database import Database, database_loader
@@ -37,37 +22,10 @@ from dialtally.sources.landing import workbook_loader
 from dialtally.sources.layouts import SourceError
 from dialtally.sources.tables import folder_loader
 from dialtally.storage.folders import work_folder
+from dialtally.streaming.job import await_all
 
 logger = logging.getLogger(__name__)
 
-TOPICS = (
-    conformed,
-    campaigns,
-    sales,
-    standings,
-    workforce,
-    quality,
-    client_log,
-    reconciliation,
-    levers,
-    billing,
-    forecasts,
-    agent_models,
-    audit,
-    extracts,
-)
-
-
-def named_queries() -> dict[str, Callable[..., DataFrame]]:
-    """Every query that runs on a folder of tables, by name."""
-    functions = [
-        function
-        for topic in TOPICS
-        for name, function in vars(topic).items()
-        if inspect.isfunction(function) and function.__module__ == topic.__name__ and name[0] != "_"
-    ]
-    return {function.__name__: function for function in [*functions, report.report_filter_values]}
-
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
@@ -81,12 +39,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _list(_: argparse.Namespace) -> None:
+def _list(_: Namespace) -> None:
     for name, function in named_queries().items():
         print(f"{name:32}{inspect.getdoc(function).splitlines()[0]}")
 
 
-def _query(options: argparse.Namespace) -> None:
+def _query(options: Namespace) -> None:
     rows = named_queries()[options.name](build_session(), options.tables, _settings(options))
     if options.output:
         rows.write.parquet(options.output)
@@ -94,50 +52,79 @@ def _query(options: argparse.Namespace) -> None:
         rows.show(truncate=False)
 
 
-def _publish(options: argparse.Namespace) -> None:
-    account = _open_account(build_session(), options, _settings(options))
+def _publish(options: Namespace) -> None:
+    if options.database or options.workbooks:
+        account = _landed_account(build_session(), options)
+    else:
+        account = _account(options)
     report.publish(account, options.output, options.run_id).contents().show(truncate=False)
 
 
-def _open_account(spark: SparkSession, options: argparse.Namespace, settings: Settings) -> Account:
-    if not (options.database or options.workbooks):
-        return Account.open(spark, options.tables, settings)
+def _stream(options: Namespace) -> None:
+    account = _account(options)
+    await_all(
+        upkeep.start_stream(options.name, account, options.inbox, options.output, options.every)
+    )
+
+
+def _refresh(options: Namespace) -> None:
+    upkeep.refresh_store(options.name, _account(options), options.output)
+
+
+def _account(options: Namespace) -> Account:
+    return Account.open(build_session(), options.tables, _settings(options))
+
+
+def _landed_account(spark: SparkSession, options: Namespace) -> Account:
+    settings = _settings(options)
     landing = options.landing or work_folder(spark, "landing")
     origins = {}
     if options.database:
         database = Database(**json.loads(options.database.read_text()))
         origins["database"] = database_loader(spark, database, settings)
     if options.workbooks:
-        origins["workbooks"] = workbook_loader(spark, options.workbooks, f"{landing}/rejects", settings)
+        findings = f"{landing}/findings"
+        origins["workbooks"] = workbook_loader(spark, options.workbooks, findings, settings)
     lookups = folder_loader(spark, options.tables)
     return report.open_with_failover(spark, origins, lookups, landing, settings)
 
 
-def _settings(options: argparse.Namespace) -> Settings:
+def _settings(options: Namespace) -> Settings:
     values = json.loads(options.settings.read_text()) if options.settings else {}
     return Settings.from_dict({**values, "run_date": options.run_date.isoformat()})
 
 
-def _parser() -> argparse.ArgumentParser:
-    common = argparse.ArgumentParser(add_help=False)
-    common.add_argument("--tables", required=True, help="folder of <table>.parquet")
-    common.add_argument("--run-date", required=True, type=date.fromisoformat, help="yyyy-mm-dd")
-    common.add_argument("--settings", type=Path, help="JSON file of settings to override")
-
-    parser = argparse.ArgumentParser(prog="dialtally", description="Contact-centre analytics.")
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="dialtally", description="Contact-centre analytics on Spark.")
     commands = parser.add_subparsers(required=True)
     commands.add_parser("list", help="name the queries").set_defaults(run=_list)
 
-    query = commands.add_parser("query", parents=[common], help="run one query")
+    def command(name: str, run: Callable[[Namespace], None], purpose: str) -> ArgumentParser:
+        added = commands.add_parser(name, help=purpose)
+        added.add_argument("--tables", required=True, help="folder of <table>.parquet")
+        added.add_argument("--run-date", required=True, type=date.fromisoformat, help="yyyy-mm-dd")
+        added.add_argument("--settings", type=Path, help="JSON file of settings to override")
+        added.set_defaults(run=run)
+        return added
+
+    query = command("query", _query, "run one query")
     query.add_argument("name", choices=named_queries(), metavar="name")
     query.add_argument("--output", help="new folder for the result; else its first rows are shown")
-    query.set_defaults(run=_query)
 
-    publish = commands.add_parser("publish", parents=[common], help="publish the report")
+    publish = command("publish", _publish, "publish the report")
     publish.add_argument("--output", required=True, help="the report's folder")
     publish.add_argument("--run-id", help="name of this run; give it again to resume the run")
     publish.add_argument("--database", type=Path, help="JSON file: url, options, tables, ranges")
     publish.add_argument("--workbooks", help="folder of <source>/*.xlsx to fall back on")
     publish.add_argument("--landing", help="folder for the copies of the sources")
-    publish.set_defaults(run=_publish)
+
+    stream = command("stream", _stream, "start or resume a streaming job")
+    stream.add_argument("name", choices=upkeep.STREAMS)
+    stream.add_argument("--inbox", required=True, help="folder in which files arrive")
+    stream.add_argument("--output", required=True, help="the job's tables and checkpoints")
+    stream.add_argument("--every", help="keep running, with a batch every so often: '5 minutes'")
+
+    refresh = command("refresh", _refresh, "bring a stored table up to date")
+    refresh.add_argument("name", choices=upkeep.STORES)
+    refresh.add_argument("--output", required=True, help="the table's folder")
     return parser

@@ -25,14 +25,14 @@ def column_or_null(table: DataFrame, name: str, data_type: str) -> Column:
     return F.col(name) if name in table.columns else F.lit(None).cast(data_type).alias(name)
 
 
-def evaluated_once(value: Column) -> Column:
-    """Keep a costly expression from being copied into the filters that use its result.
+def computed_once(table: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column in such a way that filters on it don't compute it again.
 
     Spark pushes a filter below a projection by inlining the projected expression, so a parsed
-    date would be parsed again for each test on it. A one-element generator stops that, stays
+    date would be parsed anew for each test on it. A one-element generator stops that, stays
     inside generated code and lets filters on all other columns pass.
     """
-    return F.explode(F.array(value))
+    return table.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
 
 
 def correlation(left: str, right: str) -> Column:

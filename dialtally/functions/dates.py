@@ -1,9 +1,11 @@
 """Days and months. A month is always a ``period``, the integer yyyyMM."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from dialtally.functions.text import trim
+from dialtally.functions.text import matching, trim
 
 # Month names as the report shows them.
 MONTH_NAMES = ("ENE", "FEB", "MAR", "ABR", "MAY", "JUN", "JUL", "AGO", "SEP", "OCT", "NOV", "DIC")
@@ -11,10 +13,13 @@ MONTH_NAMES = ("ENE", "FEB", "MAR", "ABR", "MAY", "JUN", "JUL", "AGO", "SEP", "O
 ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 
-def parse_day(text: Column) -> Column:
-    """The real yyyy-MM-dd date that starts ``text``, or null. Whatever follows is ignored."""
-    start = F.substring(trim(text), 1, len("yyyy-MM-dd"))
-    return F.when(start.rlike(ISO_DATE), start.try_cast("date"))
+def parse_day(text: Column, formats: Sequence[str] = ()) -> Column:
+    """The real yyyy-MM-dd date that starts ``text``, whatever follows it, or null.
+
+    ``formats`` are further Spark date patterns, such as 'dd/MM/yyyy', tried on the whole text.
+    """
+    iso = F.substring(matching(text, ISO_DATE), 1, len("yyyy-MM-dd")).try_cast("date")
+    return F.coalesce(iso, *(F.try_to_date(trim(text), pattern) for pattern in formats))
 
 
 def period_of(day: Column) -> Column:

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from dialtally.functions.text import trim
+from dialtally.functions.text import matching, trim
 
 # A bare cast would also accept '7d', 'NaN', 'Infinity' and hexadecimal text.
 DECIMAL_TEXT = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
@@ -18,9 +18,9 @@ SCORE_TYPE = "decimal(10,2)"
 
 def parse_number(text: Column) -> Column:
     """The decimal number in ``text`` as a double, or null."""
-    trimmed = trim(text)
-    number = F.when(trimmed.rlike(DECIMAL_TEXT), trimmed.cast("double"))
-    return F.when(F.abs(number) < NUMBER_LIMIT, number)
+    number = matching(text, DECIMAL_TEXT).cast("double")
+    # With two comparisons instead of one on the size, Spark parses once and shares the result.
+    return F.when((number > -NUMBER_LIMIT) & (number < NUMBER_LIMIT), number)
 
 
 def parse_whole(text: Column) -> Column:

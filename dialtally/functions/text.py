@@ -18,7 +18,15 @@ BLANK_LABELS = ("", "NAN", "NAT", "NONE")
 
 def trim(text: Column) -> Column:
     """Remove outer white space of any kind."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    # Trimming a set of characters is slow, and most values plainly don't need it.
+    tidy = _starts_visibly(text) & _starts_visibly(F.substring(text, -1, 1))
+    return F.when(tidy, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
+
+
+def matching(text: Column, pattern: str) -> Column:
+    """The text if it matches a pattern, else the trimmed text if that does, else null."""
+    trimmed = F.btrim(text, F.lit(WHITE_SPACE))
+    return F.when(text.rlike(pattern), text).when(trimmed.rlike(pattern), trimmed)
 
 
 def normalize_key(text: Column) -> Column:
@@ -50,3 +58,7 @@ def order_label(portfolio: Column, product: Column, work_order: Column) -> Colum
     """Display name of a ledger line: its portfolio, or else its product, and the work order."""
     name = F.coalesce(F.nullif(trim(portfolio), F.lit("")), product)
     return F.concat(name, F.lit(" | OT "), work_order.cast("string"))
+
+
+def _starts_visibly(text: Column) -> Column:
+    return text.between("!", "~")

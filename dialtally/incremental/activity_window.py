@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dialtally.functions.columns import sums
 from dialtally.functions.numbers import or_zero
 from dialtally.storage.stored_table import StoredTable
 
@@ -49,7 +50,7 @@ def _compare(before: DataFrame, after: DataFrame) -> DataFrame:
         .otherwise("refreshed")
     )
     then = before.groupBy("period").agg(F.count("*").alias("rows_before"))
-    now = after.groupBy("period").agg(F.count("*").alias("rows_after"), F.sum("attempts").alias("attempts"))
+    now = after.groupBy("period").agg(F.count("*").alias("rows_after"), *sums("attempts"))
     return then.join(now, "period", "full").select(
         "period",
         action.alias("action"),

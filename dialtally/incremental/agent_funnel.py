@@ -29,9 +29,9 @@ class AgentFunnel:
         Only the months that the load touches are rewritten. Ids should rise with time, but loads
         may be offered in any order.
         """
-        load = F.lit(load_id)
-        sums_of_load = funnel.totals(activity, *KEYS).withColumns({"first_load": load, "last_load": load})
-        self.table.merge(sums_of_load, _add_up, Batch(f"load-{load_id}"))
+        stamps = dict.fromkeys(("first_load", "last_load"), F.lit(load_id))
+        load = funnel.totals(activity, *KEYS).withColumns(stamps)
+        self.table.merge(load, _add_up, Batch(f"load-{load_id}"))
 
     def since(self, load_id: int) -> DataFrame:
         """The stored funnel, with the ``status`` of each row since the given load."""
@@ -47,5 +47,9 @@ def _add_up(stored: DataFrame, load: DataFrame) -> DataFrame:
     return (
         stored.unionByName(load)
         .groupBy(*KEYS)
-        .agg(*sums(*FUNNEL), F.min("first_load").alias("first_load"), F.max("last_load").alias("last_load"))
+        .agg(
+            *sums(*FUNNEL),
+            F.min("first_load").alias("first_load"),
+            F.max("last_load").alias("last_load"),
+        )
     )

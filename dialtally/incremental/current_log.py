@@ -36,9 +36,12 @@ class CurrentLog:
     def __init__(self, spark: SparkSession, path: str):
         self.table = StoredTable(spark, path, SCHEMA, partition=period_of(F.col("day")))
 
-    def upsert(self, log: DataFrame) -> None:
-        """Take in conformed rows with their ``loaded_at``. Doing so twice changes no row."""
-        self.table.merge(
+    def upsert(self, log: DataFrame) -> set[int]:
+        """Take in conformed rows with their ``loaded_at``, and return the months they fell in.
+
+        Taking in the same rows again, at any time, changes no row.
+        """
+        return self.table.merge(
             latest_reports(log), lambda stored, new: latest_reports(stored.unionByName(new))
         )
 

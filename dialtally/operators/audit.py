@@ -15,43 +15,45 @@ from dialtally.settings import Settings
 KEPT = "kept"
 
 
-def judge(raw: DataFrame, checks: conform.Checks) -> DataFrame:
+def with_outcome(raw: DataFrame, checks: conform.Checks) -> DataFrame:
     """Add an ``outcome``: the name of the first check that a row doesn't meet, or ``KEPT``."""
     failures = (F.when(~met.eqNullSafe(True), outcome) for outcome, met in checks.items())
     return raw.withColumn("outcome", F.coalesce(*failures, F.lit(KEPT)))
 
 
-def judge_activity(raw: DataFrame, routes: DataFrame, settings: Settings) -> DataFrame:
+def activity_outcomes(raw: DataFrame, routes: DataFrame, settings: Settings) -> DataFrame:
     """Every raw activity row, once, with its outcome."""
     routed = F.broadcast(routes.select("product_id").distinct())
-    return _judge_with_products(raw, conform.activity_checks(settings), routed)
+    return _with_product_outcome(raw, conform.activity_checks(settings), routed)
 
 
-def judge_leads(raw: DataFrame, products: DataFrame, settings: Settings) -> DataFrame:
+def lead_outcomes(raw: DataFrame, products: DataFrame, settings: Settings) -> DataFrame:
     """Every raw lead load, once, with its outcome."""
     of_client = conform.client_products(products, settings).distinct()
-    return _judge_with_products(raw, conform.lead_checks(settings), of_client)
+    return _with_product_outcome(raw, conform.lead_checks(settings), of_client)
 
 
-def judge_sales(raw: DataFrame, settings: Settings) -> DataFrame:
+def sales_outcomes(raw: DataFrame, settings: Settings) -> DataFrame:
     """Every raw sales row with its outcome."""
-    return judge(raw, conform.sales_checks(settings))
+    return with_outcome(raw, conform.sales_checks(settings))
 
 
-def judge_reviews(raw: DataFrame, settings: Settings) -> DataFrame:
+def review_outcomes(raw: DataFrame, settings: Settings) -> DataFrame:
     """Every raw review with its outcome."""
-    return judge(raw, conform.review_checks(raw, parse_day(F.col("called_at")), settings))
+    day = parse_day(F.col("called_at"), settings.date_formats)
+    return with_outcome(raw, conform.review_checks(raw, day, settings))
 
 
-def judge_client_log(raw: DataFrame) -> DataFrame:
+def log_outcomes(raw: DataFrame, settings: Settings) -> DataFrame:
     """Every raw log row with its outcome."""
-    return judge(raw, {"bad_date": parse_day(F.col("log_date")).isNotNull()})
+    day = parse_day(F.col("log_date"), settings.date_formats)
+    return with_outcome(raw, {"bad_date": day.isNotNull()})
 
 
-def judge_billing(raw: DataFrame, settings: Settings) -> DataFrame:
+def billing_outcomes(raw: DataFrame, settings: Settings) -> DataFrame:
     """Every raw ledger entry with its outcome."""
     period = service_period(F.col("service_year"), F.col("service_month"))
-    return judge(raw, conform.billing_checks(raw, period, settings))
+    return with_outcome(raw, conform.billing_checks(raw, period, settings))
 
 
 def double_counts(raw_activity: DataFrame, routes: DataFrame, settings: Settings) -> DataFrame:
@@ -97,7 +99,7 @@ def campaign_labels(raw_sales: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def _judge_with_products(raw: DataFrame, checks: conform.Checks, listed: DataFrame) -> DataFrame:
+def _with_product_outcome(raw: DataFrame, checks: conform.Checks, listed: DataFrame) -> DataFrame:
     marked = raw.join(listed.withColumn("is_listed", F.lit(True)), "product_id", "left")
-    in_scope = checks["out_of_scope"] & F.col("is_listed")
-    return judge(marked, {**checks, "out_of_scope": in_scope}).select(*raw.columns, "outcome")
+    checks = {**checks, "out_of_scope": checks["out_of_scope"] & F.col("is_listed")}
+    return with_outcome(marked, checks).select(*raw.columns, "outcome")

@@ -40,15 +40,18 @@ def balance(
     agents = checkpoint(_starting_values(tallies, targets, slots))
 
     weights = [F.col("attempts")[slot] * F.col("factors")[slot] for slot in slots]
-    total_weight = reduce(add, weights)
-    fitted = [F.col("total_units") * or_zero(ratio(weight, total_weight)) for weight in weights]
+    agent_factor = or_zero(ratio(F.col("total_units"), reduce(add, weights)))
+    fitted = [weight * F.col("agent_factor") for weight in weights]
     starting_totals = F.array(*map(F.sum, weights))
     fitted_totals = F.array(*map(F.sum, fitted))
 
+    def scaled(factors: PerCampaign) -> DataFrame:
+        with_factors = agents.withColumn("factors", _of_period(factors))
+        return with_factors.withColumn("agent_factor", agent_factor)
+
     factors = {period: [1.0 for _ in slots] for period in targets}
     for sweep in range(sweeps):
-        scaled = agents.withColumn("factors", _of_period(factors))
-        months = scaled.groupBy("period").agg(fitted_totals if sweep else starting_totals)
+        months = scaled(factors).groupBy("period").agg(fitted_totals if sweep else starting_totals)
         factors = {
             period: _rescale(factors[period], targets[period], reached)
             for period, reached in months.collect()
@@ -63,7 +66,7 @@ def balance(
         for slot in slots
     )
     return (
-        agents.withColumn("factors", _of_period(factors))
+        scaled(factors)
         .select("agent", "period", F.inline(F.array(*lines)))
         .where(F.col("attempts") > 0)
     )

@@ -83,8 +83,7 @@ def gaps(log: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("ends_a_run", ends_a_run)
         .where("ends_a_run")
-        .withColumn("before", before)
-        .withColumns({"start": weekdays_before(F.date_add("before", 1)), "end": weekdays_before(day)})
+        .withColumns({"start": weekdays_before(F.date_add(before, 1)), "end": weekdays_before(day)})
         .where(F.col("start") < F.col("end"))
         .select(
             "branch_id",

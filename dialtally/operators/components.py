@@ -2,8 +2,7 @@
 
 This is the alternating large-star and small-star method of Kiveris et al., "Connected Components
 in MapReduce and Beyond" (2014). Chains shrink by a constant factor per pass, and the number of
-edges never grows. A node's neighbours are reduced with ``min`` and joined back, never collected,
-so a hub is spread over tasks like any skewed join key.
+edges never grows. A node's neighbours are never gathered in one task, so hubs do no harm.
 """
 
 from __future__ import annotations
@@ -11,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dialtally.operators.skew import with_group_figures
 from dialtally.storage.folders import checkpoint
 
 
@@ -29,21 +29,22 @@ def component_roots(edges: DataFrame) -> DataFrame:
     return links
 
 
-def _least_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("root").alias("least"))
-
-
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand each node's greater neighbours over to its least neighbour."""
-    onward = _least_neighbours(links).withColumnRenamed("node", "root")
-    return links.join(onward, "root", "left").select("node", F.coalesce("least", "root").alias("root"))
+    spokes = links.union(links.select("root", "node")).toDF("hub", "neighbour")
+    return (
+        with_group_figures(spokes, "hub", "neighbour", {"least": (F.min, "neighbour")})
+        .where(F.col("neighbour") > F.col("hub"))
+        .select(F.col("neighbour").alias("node"), F.least("hub", "least").alias("root"))
+        .distinct()
+    )
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its lesser neighbours to the least of them."""
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
     return (
-        links.join(_least_neighbours(links), "node")
+        with_group_figures(links, "node", "root", {"least": (F.min, "root")})
         .select(moved.alias("node"), F.col("least").alias("root"))
         .distinct()
     )

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dialtally.functions.campaigns import classify_product, normalize_campaign, resolve_alias
-from dialtally.functions.columns import column_or_null, evaluated_once
+from dialtally.functions.columns import column_or_null, computed_once
 from dialtally.functions.dates import is_period, parse_day, period_of, service_period
 from dialtally.functions.numbers import finite_or_zero, or_zero, parse_score, parse_whole
 from dialtally.functions.text import BLANK_LABELS, agent_key, mentions, normalize_key
@@ -125,14 +125,14 @@ def activity(
         .join(F.broadcast(routes), "product_id")
         .withColumn("copy", F.explode(F.array_repeat(F.lit(True), F.col("copies"))))
     )
-    return _typed_activity(routed, keep)
+    return _typed_activity(routed, settings, keep)
 
 
 def classified_activity(raw: DataFrame, settings: Settings) -> DataFrame:
     """Conform a copy of the activity that already names its work order and campaign."""
     in_scope = F.col("ot").isin(*settings.work_orders) & F.col("campaign").isNotNull()
     labelled = raw.withColumn("campaign", _exported_campaign())
-    return _typed_activity(labelled.where(passes(period_checks(settings)) & in_scope))
+    return _typed_activity(labelled.where(passes(period_checks(settings)) & in_scope), settings)
 
 
 def leads(raw: DataFrame, products: DataFrame, settings: Settings) -> DataFrame:
@@ -171,7 +171,7 @@ def reviews(raw: DataFrame, settings: Settings) -> DataFrame:
     else:
         campaign = _exported_campaign()
     return (
-        raw.withColumn("day", evaluated_once(parse_day(F.col("called_at"))))
+        computed_once(raw, "day", parse_day(F.col("called_at"), settings.date_formats))
         .where(passes(review_checks(raw, F.col("day"), settings)))
         .select(
             column_or_null(raw, "call_id", "bigint"),
@@ -185,13 +185,13 @@ def reviews(raw: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def client_log(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def client_log(raw: DataFrame, settings: Settings, keep: Sequence[str] = ()) -> DataFrame:
     """Conform the client's whole log. Measures that are missing, or absent altogether, are 0."""
     measures = (
         finite_or_zero(column_or_null(raw, name, "double")).alias(name) for name in LOG_MEASURES
     )
     return (
-        raw.withColumn("day", evaluated_once(parse_day(F.col("log_date"))))
+        computed_once(raw, "day", parse_day(F.col("log_date"), settings.date_formats))
         .where(F.col("day").isNotNull())
         .select(
             column_or_null(raw, "branch_id", "bigint"),
@@ -205,18 +205,19 @@ def client_log(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def recent_client_log(raw: DataFrame, settings: Settings) -> DataFrame:
     """Conform the part of the client's log that lies in the rolling window."""
-    # ISO dates sort as text, and padded ones sort outside the digits. Unlike a test on the parsed
-    # day, this one reaches the scan and spares the old rows from being parsed.
-    text = F.col("log_date")
-    maybe_recent = raw.where((text >= settings.first_day.isoformat()) | (text < "0"))
-    return client_log(maybe_recent).where(F.col("day") >= settings.first_day)
+    if not settings.date_formats:
+        # ISO dates sort as text, and padded ones sort outside the digits. Unlike a test on the
+        # parsed day, this one reaches the scan and spares the old rows from being parsed.
+        text = F.col("log_date")
+        raw = raw.where((text >= settings.first_day.isoformat()) | (text < "0"))
+    return client_log(raw, settings).where(F.col("day") >= settings.first_day)
 
 
 def billing(raw: DataFrame, settings: Settings) -> DataFrame:
     """Conform the ledger. One without a portfolio column has a single, unnamed portfolio."""
     period = service_period(F.col("service_year"), F.col("service_month"))
     return (
-        raw.withColumn("period", evaluated_once(period))
+        computed_once(raw, "period", period)
         .where(passes(billing_checks(raw, F.col("period"), settings)))
         .select(
             or_zero("ot").alias("ot"),
@@ -233,11 +234,11 @@ def order_map(raw: DataFrame, settings: Settings) -> DataFrame:
     return raw.select("ot", normalize_campaign(F.col("product"), settings).alias("product"))
 
 
-def _typed_activity(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def _typed_activity(rows: DataFrame, settings: Settings, keep: Sequence[str] = ()) -> DataFrame:
     return rows.select(
         "ot",
         "period",
-        parse_day(F.col("work_date")).alias("day"),
+        parse_day(F.col("work_date"), settings.date_formats).alias("day"),
         agent_key(F.col("agent_code")).alias("agent"),
         column_or_null(rows, "product_id", "bigint"),
         "campaign",

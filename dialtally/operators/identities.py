@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from dialtally.functions.text import UNKNOWN_AGENT, agent_key
 from dialtally.operators.components import component_roots
+from dialtally.operators.skew import with_group_figures
 from dialtally.storage.folders import checkpoint
 
 
@@ -19,21 +20,22 @@ def link_logins(*tables: DataFrame) -> DataFrame:
     are no more links than pairs of login and person. That first login also counts the person,
     which makes the distinct persons of a group a plain sum.
     """
-    sightings = reduce(DataFrame.union, (table.select("agent_code", "person_id") for table in tables))
-    uses = checkpoint(
-        sightings.select(agent_key(F.col("agent_code")).alias("agent"), "person_id").distinct()
-    ).where(F.col("agent") != UNKNOWN_AGENT)
-    persons = uses.dropna().groupBy("person_id").agg(F.min("agent").alias("first_agent"))
-    roots = component_roots(uses.join(persons, "person_id").select("agent", "first_agent"))
+    agent = agent_key(F.col("agent_code")).alias("agent")
+    sightings = reduce(DataFrame.union, (table.select(agent, "person_id") for table in tables))
+    uses = checkpoint(sightings.distinct()).where(F.col("agent") != UNKNOWN_AGENT)
+    links = with_group_figures(uses, "person_id", "agent", {"first_agent": (F.min, "agent")})
+    roots = component_roots(links.select("agent", "first_agent")).withColumnRenamed("node", "agent")
+    first_logins = uses.dropna().groupBy("person_id").agg(F.min("agent").alias("agent"))
 
     members = (
-        uses.select("agent", F.lit(0).alias("persons"))
-        .union(persons.select("first_agent", F.lit(1)))
-        .unionByName(roots.withColumnRenamed("node", "agent"), allowMissingColumns=True)
+        uses.select("agent")
+        .unionByName(first_logins, allowMissingColumns=True)
+        .unionByName(roots, allowMissingColumns=True)
         .groupBy("agent")
-        .agg(F.coalesce(F.min("root"), "agent").alias("group_agent"), F.sum("persons").alias("persons"))
+        .agg(
+            F.coalesce(F.min("root"), "agent").alias("group_agent"),
+            F.count("person_id").alias("persons"),
+        )
     )
-    groups = members.groupBy("group_agent").agg(
-        F.count("*").alias("group_agents"), F.sum("persons").alias("group_persons")
-    )
-    return members.join(groups, "group_agent").select("agent", *groups.columns)
+    sizes = {"group_agents": (F.sum, F.lit(1)), "group_persons": (F.sum, "persons")}
+    return with_group_figures(checkpoint(members), "group_agent", "agent", sizes).drop("persons")

@@ -11,6 +11,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dialtally.functions.columns import sums
 from dialtally.settings import Settings
 
 TOTAL = "total"
@@ -51,8 +52,7 @@ def fee_series(
 
 def history(month_totals: DataFrame, rate: float | None, settings: Settings) -> DataFrame:
     """Every month's measures and fees in whole pesos at one rate, with the latest month marked."""
-    # The window spans one row per calendar month.
-    latest = F.max("period").over(Window.partitionBy())
+    latest = month_totals.agg(F.max("period")).scalar()
     return priceable(month_totals, rate).select(
         "period",
         "days",
@@ -68,7 +68,7 @@ def daily(log: DataFrame, rate: float | None, settings: Settings) -> DataFrame:
     return (
         priceable(log, rate)
         .groupBy("period", "day")
-        .agg(*(F.sum(name).alias(name) for name in settings.indexed_measures))
+        .agg(*sums(*settings.indexed_measures))
         .select("day", "period", *fee_columns(rate, settings))
         .withColumn("fee_to_date", F.sum(f"{TOTAL}_fee").over(month_so_far))
     )

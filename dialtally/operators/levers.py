@@ -80,7 +80,9 @@ def alerts(order_factors: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def apply_scenarios(order_factors: DataFrame, scenarios: DataFrame, settings: Settings) -> DataFrame:
+def apply_scenarios(
+    order_factors: DataFrame, scenarios: DataFrame, settings: Settings
+) -> DataFrame:
     """Sales and tariff value under each scenario, for every month with a complete funnel.
 
     ``scenarios`` is a table of any length with a name and one multiplier per lever. A scenario

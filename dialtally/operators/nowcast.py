@@ -31,12 +31,9 @@ def project(months: DataFrame, keys: Sequence[str], blend: Blend, per: str = "da
 
     ``months`` has keys, period, days and fee. A month's pace is its fee divided by column ``per``.
     """
-    return (
-        _projected_months(months, keys, blend, per)
-        .where("is_current")
-        .select(
-            *keys, "period", "days", "avg_days", "progress", *WEIGHTS, "run_rate", "previous", *FORECAST
-        )
+    latest = _projected_months(months, keys, blend, per).where("is_current")
+    return latest.select(
+        *keys, "period", "days", "avg_days", "progress", *WEIGHTS, "run_rate", "previous", *FORECAST
     )
 
 
@@ -61,7 +58,7 @@ def project_with_seasons(
     return (
         _with_estimates(modelled.where("is_current"), blend, per)
         .withColumn("fitted", fitted)
-        .withColumns({name: F.when(F.col("fitted"), F.col(name)).otherwise(run_rate) for name in MODEL})
+        .withColumns({name: F.when(fitted, F.col(name)).otherwise(run_rate) for name in MODEL})
         .select(
             *keys,
             "period",
@@ -85,10 +82,11 @@ def growth(months: DataFrame, blend: Blend) -> DataFrame:
         earlier = F.max("billed").over(by_month("series").rangeBetween(-months_back, -months_back))
         return ratio(F.col("billed") - earlier, earlier)
 
-    billed = F.when(F.col("is_current"), F.col("projection")).otherwise(F.col("actual"))
+    current = F.col("is_current")
+    billed = F.when(current, F.col("projection")).otherwise(F.col("actual"))
     return (
         _projected_months(months, ["series"], blend, "days")
-        .select("series", "period", billed.alias("billed"), F.col("is_current").alias("is_projection"))
+        .select("series", "period", billed.alias("billed"), current.alias("is_projection"))
         .withColumns({"month_growth": against(1), "year_growth": against(12)})
     )
 
@@ -103,6 +101,7 @@ def summary(months: DataFrame, rate: float | None, blend: Blend) -> DataFrame:
     def listed(record: Column) -> Column:
         return F.sort_array(F.collect_list(record))
 
+    weights = (round_half_even(now(name), 3).alias(name) for name in WEIGHTS)
     return (
         _projected_months(months, ["series"], blend, "days")
         .agg(
@@ -111,7 +110,7 @@ def summary(months: DataFrame, rate: float | None, blend: Blend) -> DataFrame:
             now("days").alias("days"),
             round_half_even(now("avg_days"), 1).alias("avg_days"),
             round_half_even(now("progress"), 4).alias("progress"),
-            F.struct(*(round_half_even(now(name), 3).alias(name) for name in WEIGHTS)).alias("weights"),
+            F.struct(*weights).alias("weights"),
             listed(F.when(current, F.struct("series", *FORECAST))).alias("forecasts"),
             listed(F.struct("period", "series", "actual", "is_current")).alias("history"),
         )
@@ -152,7 +151,8 @@ def replay(
         .select("branch_id", "period", "avg_days", "previous_pace", "outcome", F.inline("cutoffs"))
         .where(F.col("log_rows") > 0)
     )
-    return _with_estimates(cases, settings.blend, "log_rows").withColumn("projection", _projection())
+    estimated = _with_estimates(cases, settings.blend, "log_rows")
+    return estimated.withColumn("projection", _projection())
 
 
 def replay_errors(cases: DataFrame) -> DataFrame:

@@ -44,9 +44,9 @@ def scores_by(reviews: DataFrame, *keys: str) -> DataFrame:
 
 def summary(reviews: DataFrame) -> DataFrame:
     """Mean score per month and campaign: overall, by review cycle and by agent, in one scan."""
-    members = {"campaign": F.lit(ALL), "cycle": F.col("cycle").cast("string"), "agent": F.col("agent")}
+    members = {"campaign": F.lit(ALL), "cycle": F.col("cycle"), "agent": F.col("agent")}
     grains = (
-        F.struct(F.lit(grain).alias("grain"), member.alias("member"))
+        F.struct(F.lit(grain).alias("grain"), member.cast("string").alias("member"))
         for grain, member in members.items()
     )
     four_decimals = F.rint(ratio(F.col("hundredths") * 100, F.col("evaluations"))) / 10_000

@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dialtally.functions.columns import evaluated_once
+from dialtally.functions.columns import computed_once
 from dialtally.functions.dates import parse_day
 from dialtally.functions.numbers import parse_local_number, parse_number
 from dialtally.settings import Settings
@@ -26,8 +26,9 @@ def parse_responses(responses: DataFrame, settings: Settings) -> DataFrame:
     secondary provider is the last resort and is taken at its word.
     """
     primary, secondary = F.col("provider") == PRIMARY, F.col("provider") == SECONDARY
-    rate = F.when(primary, parse_local_number(_field("$.Series.Obs[0].value"))).when(
-        secondary, parse_number(F.translate(_field("$.serie[0].valor"), ",", "."))
+    written = F.when(primary, _field("$.Series.Obs[0].value")).otherwise(_field("$.serie[0].valor"))
+    rate = F.when(primary, parse_local_number(F.col("written"))).when(
+        secondary, parse_number(F.translate("written", ",", "."))
     )
     day = F.when(primary, F.col("requested_day")).otherwise(parse_day(_field("$.serie[0].fecha")))
     lowest, highest = settings.plausible_rates
@@ -35,7 +36,8 @@ def parse_responses(responses: DataFrame, settings: Settings) -> DataFrame:
     plausible = (F.col("rate") > lowest) & (F.col("rate") < highest)
     return (
         responses.withColumn("document", _document())
-        .withColumn("rate", evaluated_once(rate))
+        .withColumn("written", written)
+        .transform(computed_once, "rate", rate)
         .select(
             "response_id",
             "provider",
@@ -55,7 +57,12 @@ def daily_rates(responses: DataFrame, settings: Settings) -> DataFrame:
         .agg(F.min("requested_day").alias("first_day"))
         .select(F.explode(F.sequence("first_day", run_date)).alias("day"))
     )
-    return calendar.join(_rates_in_force(responses, settings), "day", "left")
+    in_force = (
+        _offers(responses, settings)
+        .groupBy("day")
+        .agg(F.max_by(F.struct(*RATE_FIELDS), "precedence").alias("best"))
+    )
+    return calendar.join(in_force, "day", "left").select("day", "best.*")
 
 
 def current_rate(responses: DataFrame, settings: Settings) -> float | None:
@@ -67,15 +74,11 @@ def current_rate(responses: DataFrame, settings: Settings) -> float | None:
     return best.rate if best else None
 
 
-def _rates_in_force(responses: DataFrame, settings: Settings) -> DataFrame:
-    best = F.max_by(F.struct(*RATE_FIELDS), "precedence")
-    return _offers(responses, settings).groupBy("day").agg(best.alias("best")).select("day", "best.*")
-
-
 def _offers(responses: DataFrame, settings: Settings) -> DataFrame:
     """Usable responses, repeated for each day they may serve: an as-of join as an equality."""
     primary = F.col("provider") == PRIMARY
-    last_day = F.date_add("requested_day", F.when(primary, settings.rate_lookback_days).otherwise(0))
+    further_days = F.when(primary, settings.rate_lookback_days).otherwise(0)
+    last_day = F.date_add("requested_day", further_days)
     return (
         parse_responses(responses, settings)
         .where("usable")

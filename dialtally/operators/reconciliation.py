@@ -97,18 +97,14 @@ def variance(lines: DataFrame) -> DataFrame:
 
 def drilldown(billed: DataFrame, log_days: DataFrame, settings: Settings) -> DataFrame:
     """The client's count on each logged day of every billed work order and month."""
-    days = client_log.day_totals(log_days)
-    figures = {
-        "client_ops": {count.product: F.col(count.ops) for count in settings.client_counts},
-        "client_amount": {count.product: F.col(count.amount) for count in settings.client_counts},
-    }
-    chosen = (
-        or_zero(lookup(F.col("product"), measures)).alias(name) for name, measures in figures.items()
-    )
+    product, counts = F.col("product"), settings.client_counts
+    operations = lookup(product, {count.product: F.col(count.ops) for count in counts})
+    amount = lookup(product, {count.product: F.col(count.amount) for count in counts})
     month_so_far = Window.partitionBy(*ORDER_MONTH).orderBy("day")
     return (
-        billed.join(days, "period")
-        .select(*ORDER_MONTH, "day", "product", *chosen)
+        billed.join(client_log.day_totals(log_days), "period")
+        .withColumns({"client_ops": or_zero(operations), "client_amount": or_zero(amount)})
+        .select(*ORDER_MONTH, "day", "product", *CLIENT_FIGURES)
         .withColumn("ops_to_date", F.sum("client_ops").over(month_so_far))
     )
 

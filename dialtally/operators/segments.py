@@ -43,7 +43,7 @@ def segment(features: DataFrame, segments: int = 4) -> DataFrame:
     """
     features = checkpoint(features)
     points = features.withColumn("point", _standardised(features))
-    wanted = min(segments, points.select("point").distinct().count())
+    wanted = points.select("point").distinct().limit(segments).count()
     if wanted < 2:
         return features.withColumn("segment", F.lit(1))
 

@@ -24,17 +24,23 @@ def top_sellers(sales: DataFrame, effort: DataFrame, size: int = 15) -> DataFram
     ``effort`` has attempts and contacts by agent, at any grain. Only the ``size`` leaders are
     broadcast and numbered, and only their effort is summed.
     """
-    order = [F.desc("amount"), F.asc("agent")]
-    leaders = sales.groupBy("agent").agg(*sums("amount")).orderBy(*order).limit(size)
+    leaders = (
+        sales.groupBy("agent").agg(*sums("amount")).orderBy(F.desc("amount"), "agent").limit(size)
+    )
     their_effort = (
         effort.join(F.broadcast(leaders), "agent", "left_semi").groupBy("agent").agg(*sums(*EFFORT))
     )
-    return leaders.join(F.broadcast(their_effort), "agent", "left").select(
-        F.row_number().over(Window.orderBy(*order)).alias("place"),
-        "agent",
-        "amount",
-        or_zero("attempts").alias("attempts"),
-        percent(F.col("contacts"), F.col("attempts")).alias("contact_pct"),
+    entry = F.struct(-F.col("amount"), "agent", "amount", *EFFORT)
+    return (
+        leaders.join(F.broadcast(their_effort), "agent", "left")
+        .select(F.posexplode(F.sort_array(F.collect_list(entry))).alias("index", "leader"))
+        .select(
+            (F.col("index") + 1).alias("place"),
+            "leader.agent",
+            "leader.amount",
+            or_zero("leader.attempts").alias("attempts"),
+            percent(F.col("leader.contacts"), F.col("leader.attempts")).alias("contact_pct"),
+        )
     )
 
 
@@ -83,7 +89,8 @@ def quartile_moves(agent_months: DataFrame) -> DataFrame:
 
     period, quartile, absent = F.col("period"), F.col("quartile"), F.lit(0)
     ends = F.array(
-        end_of_move(period, quartile, absent), end_of_move(add_periods(period, -1), absent, quartile)
+        end_of_move(period, quartile, absent),
+        end_of_move(add_periods(period, -1), absent, quartile),
     )
     month = Window.partitionBy("period")
     both_months = F.least(F.max("from_quartile").over(month), F.max("to_quartile").over(month)) > 0

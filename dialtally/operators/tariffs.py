@@ -23,9 +23,8 @@ def statements(month_totals: DataFrame, tariffs: Sequence[Tariff], settings: Set
         return F.col(tariff.measure).cast("bigint")
 
     def line(tariff: Tariff) -> Column:
-        return F.struct(
-            F.lit(tariff.product), operations(tariff), nearest_whole(operations(tariff) * tariff.price)
-        )
+        billed = nearest_whole(operations(tariff) * tariff.price)
+        return F.struct(F.lit(tariff.product), operations(tariff), billed)
 
     subtotal = sum((operations(tariff) * tariff.price for tariff in tariffs), F.lit(0.0))
     fixed_fees = F.lit(sum(settings.fixed_fees.values())).cast("bigint")

@@ -73,7 +73,9 @@ def agent_times(activity: DataFrame, settings: Settings) -> DataFrame:
     """Talk, available, handling and shift time, attempts and days worked per agent and month."""
     # Days of several calendar months can be booked to one period, so they are counted by month.
     months = activity.groupBy("agent", "period", F.trunc("day", "month")).agg(
-        *sums(*TIMES, "attempts"), F.count("*").alias("rows"), count_days(F.col("day")).alias("days")
+        *sums(*TIMES, "attempts"),
+        F.count("*").alias("rows"),
+        count_days(F.col("day")).alias("days"),
     )
     return (
         months.groupBy("agent", "period")

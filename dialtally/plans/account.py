@@ -47,7 +47,7 @@ class Account:
         return cls(spark, folder_loader(spark, data_dir), settings)
 
     def raw(self, name: str, needing: Sequence[str] = ()) -> DataFrame:
-        """A source table in its raw layout. ``needing`` names optional columns that it must have."""
+        """A source table in its raw layout. ``needing`` makes optional columns required."""
         if name not in self._tables:
             self._tables[name] = apply_layout(bind_columns(self._load(name), name), name)
         require_columns(name, self._tables[name].columns, needing)
@@ -89,7 +89,7 @@ class Account:
     @cached_property
     def log(self) -> DataFrame:
         """The client's conformed log over all history."""
-        return conform.client_log(self.raw("client_log"))
+        return conform.client_log(self.raw("client_log"), self.settings)
 
     @cached_property
     def recent_log(self) -> DataFrame:

@@ -27,22 +27,22 @@ def rejected_rows(
     in a new shared folder.
     """
     account = Account.open(spark, data_dir, settings)
-    raw = account.raw
-    judged = {
-        "agent_activity": audit.judge_activity(raw("agent_activity"), account.routes, settings),
-        "lead_loads": audit.judge_leads(raw("lead_loads"), raw("products"), settings),
-        "agent_sales": audit.judge_sales(raw("agent_sales"), settings),
-        "call_reviews": audit.judge_reviews(raw("call_reviews"), settings),
-        "client_log": audit.judge_client_log(raw("client_log")),
-        "billing_entries": audit.judge_billing(raw("billing_entries", LEDGER_FIGURES), settings),
+    raw, routes = account.raw, account.routes
+    tables = {
+        "agent_activity": audit.activity_outcomes(raw("agent_activity"), routes, settings),
+        "lead_loads": audit.lead_outcomes(raw("lead_loads"), raw("products"), settings),
+        "agent_sales": audit.sales_outcomes(raw("agent_sales"), settings),
+        "call_reviews": audit.review_outcomes(raw("call_reviews"), settings),
+        "client_log": audit.log_outcomes(raw("client_log"), settings),
+        "billing_entries": audit.billing_outcomes(raw("billing_entries", LEDGER_FIGURES), settings),
     }
     folder = quarantine_dir or work_folder(spark, "quarantine")
 
     def quarantine(name: str) -> DataFrame:
-        judged[name].where(F.col("outcome") != audit.KEPT).write.parquet(f"{folder}/{name}")
-        return judged[name].select(F.lit(name).alias("table_name"), "outcome")
+        tables[name].where(F.col("outcome") != audit.KEPT).write.parquet(f"{folder}/{name}")
+        return tables[name].select(F.lit(name).alias("table_name"), "outcome")
 
-    outcomes = reduce(DataFrame.union, run_concurrently(spark, quarantine, judged))
+    outcomes = reduce(DataFrame.union, run_concurrently(spark, quarantine, tables))
     return outcomes.groupBy("table_name", "outcome").agg(F.count("*").alias("row_count"))
 
 

@@ -15,7 +15,8 @@ from dialtally.plans.workforce_sql import DIVISOR_OF_P95
 _ROUTED = f"""{CAMPAIGN} IS NOT NULL
     AND product_id IN (SELECT product_id FROM work_orders WHERE ot BETWEEN 101 AND 108)"""
 _OF_CLIENT = "product_id IN (SELECT product_id FROM products WHERE product_name ILIKE '%acme%')"
-_BY_PERIOD = f"WHEN ({REAL_MONTH}) IS NOT TRUE THEN 'bad_period' WHEN period < 202503 THEN 'expired'"
+_BY_PERIOD = f"""WHEN ({REAL_MONTH}) IS NOT TRUE THEN 'bad_period'
+    WHEN period < 202503 THEN 'expired'"""
 _OTHERWISE = "THEN 'kept' ELSE 'out_of_scope' END"
 
 REJECTED_ROWS = f"""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dialtally.operators import client_log, indexed_billing, rates, tariffs
 from dialtally.plans.account import Account
 from dialtally.settings import DEFAULT_SETTINGS, Settings
+from dialtally.storage.folders import checkpoint
 
 
 def tariff_billing(
@@ -55,7 +56,8 @@ def billing_history(
 ) -> DataFrame:
     """Index-linked fees of every month at the current rate; no rows without a rate."""
     account = Account.open(spark, data_dir, settings)
-    return indexed_billing.history(account.log_totals, account.rate, settings)
+    months = checkpoint(account.log_totals.select("period", "days", *settings.indexed_measures))
+    return indexed_billing.history(months, account.rate, settings)
 
 
 def indexed_billing_daily(

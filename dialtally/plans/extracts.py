@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,10 +9,7 @@ from dialtally.operators import client_log, conform, reconciliation
 from dialtally.plans.account import Account
 from dialtally.settings import DEFAULT_SETTINGS, Settings
 from dialtally.sources import extracts
-from dialtally.sources.layouts import LEDGER_FIGURES
-from dialtally.storage.folders import work_folder, write_table
-
-logger = logging.getLogger(__name__)
+from dialtally.storage.folders import work_folder
 
 
 def log_header_binding(
@@ -47,10 +42,8 @@ def extract_schema_check(
     """
     account = Account.open(spark, data_dir, settings)
     folder = findings_dir or work_folder(spark, "extract-findings")
-    checked = write_table(extracts.check_columns(account.raw("source_extracts"), settings), folder)
-    if not checked.where(F.col("verdict").isin("fail", "skip")).isEmpty():
-        logger.warning("Some extracts lack required columns; %s has their headers", folder)
-    return checked.drop("headers")
+    findings = extracts.record_findings(account.raw("source_extracts"), settings, folder)
+    return findings.drop("headers")
 
 
 def extract_log_monthly(
@@ -61,8 +54,8 @@ def extract_log_monthly(
     rows = extracts.raw_rows(
         account.raw("source_extracts"), "client_log", settings, keep=["extract_id"]
     )
-    log = conform.client_log(rows, keep=["extract_id"]).where(F.col("day") >= settings.first_day)
-    totals = client_log.month_totals(log, "extract_id")
+    log = conform.client_log(rows, settings, keep=["extract_id"])
+    totals = client_log.month_totals(log.where(F.col("day") >= settings.first_day), "extract_id")
     return totals.select("extract_id", "period", "days", *client_log.whole_measures())
 
 
@@ -71,8 +64,6 @@ def extract_billing_monthly(
 ) -> DataFrame:
     """The totals of all usable ledger extracts per work order, month and portfolio."""
     account = Account.open(spark, data_dir, settings)
-    rows = extracts.raw_rows(
-        account.raw("source_extracts"), "billing", settings, needing=["ot", *LEDGER_FIGURES]
-    )
+    rows = extracts.raw_rows(account.raw("source_extracts"), "billing", settings)
     lines = reconciliation.ledger_lines(conform.billing(rows, settings), account.order_map)
     return lines.drop("product")

@@ -40,6 +40,14 @@ def nowcast_summary(
     return nowcast.summary(_fee_series(account), account.rate, settings.blend)
 
 
+def account_seasonal_nowcast(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """The account's projected fees with a trend and seasonality model in the blend."""
+    account = Account.open(spark, data_dir, settings)
+    return nowcast.project_with_seasons(_fee_series(account), ["series"], settings.blend)
+
+
 def billing_growth(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:

@@ -73,7 +73,8 @@ SELECT ot, 202602 + horizon AS period, horizon, months_used,
     greatest(0, if(months_used = 1, mean, intercept + slope * (horizon - 1))) AS projected_ops
 FROM (
     SELECT ot, count(*) AS months_used, avg(client_ops) AS mean,
-        regr_slope(client_ops, {_AHEAD}) AS slope, regr_intercept(client_ops, {_AHEAD}) AS intercept,
+        regr_slope(client_ops, {_AHEAD}) AS slope,
+        regr_intercept(client_ops, {_AHEAD}) AS intercept,
         unnest([1, 2, 3, 4, 5, 6]) AS horizon
     FROM ({_MONTHS}) WHERE period < 202603 GROUP BY ot
 )

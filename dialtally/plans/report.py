@@ -91,7 +91,7 @@ def core_datasets(account: Account) -> list[Dataset]:
     leads = funnel.leads_vs_attempts(account.leads, account.campaign_months)
     leaders = standings.top_sellers(account.sales, account.agent_months)
     return [
-        Dataset("campaign_monthly", account.campaign_months, ("period", "campaign"), keep_empty=True),
+        Dataset("campaign_monthly", account.campaign_months, ("period",), keep_empty=True),
         Dataset("leads_vs_attempts", leads, ("period",), keep_empty=True),
         Dataset("client_log_monthly", account.log_months, ("period",), keep_empty=True),
         Dataset("agent_monthly", account.agent_months, ("period", "agent"), keep_empty=True),
@@ -114,9 +114,11 @@ def _operations_datasets(account: Account) -> list[Dataset]:
     activity = account.activity
     scores = quality.summary(account.reviews)
     times = working_time.agent_times(activity, account.settings)
+    # Equal sort keys go to one task. The last key lets a flood of copies of one report be split.
+    log_order = ("day", "branch_id", F.spark_partition_id())
     return [
         Dataset("campaign_daily", funnel.daily(activity), ("day", "campaign")),
-        Dataset("client_log_daily", client_log.daily(account.recent_log), ("day", "branch_id")),
+        Dataset("client_log_daily", client_log.daily(account.recent_log), log_order),
         Dataset("headcount_monthly", headcount.monthly(activity), ("period",)),
         Dataset("agent_times", times, ("period", "agent")),
         Dataset(
@@ -134,14 +136,15 @@ def _billing_datasets(account: Account) -> list[Dataset]:
     reconciled = reconciliation.reconcile(
         account.ledger_lines, account.activity, account.log_months, settings
     )
+    statements = tariffs.statements(totals, account.tariffs, settings)
     history = indexed_billing.history(totals, rate, settings)
     series = indexed_billing.fee_series(totals, rate, settings)
     projection = nowcast.project(series, ["series"], settings.blend)
     summary = nowcast.summary(series, rate, settings.blend)
     no_ledger, no_rate = account.faults.get(LEDGER), account.faults.get(INDEXED_BILLING)
     return [
-        Dataset("billing_reconciliation", reconciled, ("period", "ot", "portfolio"), fault=no_ledger),
-        Dataset("tariff_billing", tariffs.statements(totals, account.tariffs, settings), ("period",)),
+        Dataset("billing_reconciliation", reconciled, ("period", "portfolio"), fault=no_ledger),
+        Dataset("tariff_billing", statements, ("period",)),
         Dataset("billing_history", history, ("period",), fault=no_rate),
         Dataset("billing_nowcast", projection, fault=no_rate),
         Dataset("nowcast_summary", summary, fault=no_rate, is_attachment=True),

@@ -14,12 +14,12 @@ def campaign_monthly(
     spark: SparkSession,
     workbook_dir: str,
     settings: Settings = DEFAULT_SETTINGS,
-    rejects_dir: str | None = None,
+    findings_dir: str | None = None,
 ) -> DataFrame:
     """The funnel per month and campaign from the activity workbooks alone.
 
-    Files that can't be read are listed below ``rejects_dir``, by default a new shared folder.
+    Files that can't be read are listed below ``findings_dir``, by default a new shared folder.
     """
-    rejects_dir = rejects_dir or work_folder(spark, "workbook-rejects")
-    load = workbook_loader(spark, workbook_dir, rejects_dir, settings)
+    findings_dir = findings_dir or work_folder(spark, "workbook-findings")
+    load = workbook_loader(spark, workbook_dir, findings_dir, settings)
     return Account(spark, load, settings).campaign_months

@@ -156,6 +156,7 @@ class Settings:
 
     run_date: date
     window_months: int = 12
+    date_formats: tuple[str, ...] = ()
 
     client_name: str = "ACME"
     work_orders: tuple[int, ...] = (101, 102, 103, 104, 105, 106, 107, 108)

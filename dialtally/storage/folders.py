@@ -57,14 +57,25 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 def trial_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """A new folder below ``parent`` that is kept only if the block succeeds."""
     folder = f"{parent}/{unique_name()}"
+    file_system, own_folder = _locate(spark, folder)
     try:
         yield folder
     except Exception:
-        file_system, location = _locate(spark, folder)
-        file_system.delete(location, True)
+        file_system.delete(own_folder, True)
         raise
 
 
+@contextmanager
+def scratch_table(table: DataFrame) -> Iterator[DataFrame]:
+    """Compute a table once, into a new shared folder that lasts for the length of a block."""
+    folder = work_folder(table.sparkSession, "scratch")
+    file_system, own_folder = _locate(table.sparkSession, folder)
+    try:
+        yield write_table(table, folder)
+    finally:
+        file_system.delete(own_folder, True)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, location = _locate(spark, path)

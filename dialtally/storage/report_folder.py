@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from datetime import UTC, date, datetime
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialtally.session import run_concurrently
@@ -40,7 +40,7 @@ class Dataset:
 
     name: str
     rows: DataFrame
-    sort_by: tuple[str, ...] = ()
+    sort_by: tuple[Column | str, ...] = ()
     keep_empty: bool = False
     fault: str | None = None
     is_attachment: bool = False
@@ -53,7 +53,9 @@ class ReportFolder:
         self.spark = spark
         self.path = path
 
-    def publish(self, datasets: Iterable[Dataset], run_date: date, run_id: str | None = None) -> None:
+    def publish(
+        self, datasets: Iterable[Dataset], run_date: date, run_id: str | None = None
+    ) -> None:
         """Write the datasets and then replace the previous report by them, entirely and at once.
 
         To resume a run that stopped, pass its ``run_id`` again with the same sources: datasets

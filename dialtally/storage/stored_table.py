@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dialtally.session import cached
+from dialtally.sources.tables import empty_table
 from dialtally.storage import folders
 from dialtally.storage.manifests import add_manifest, latest_manifest
 
 PARTITION = "partition"
 
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
+"""Makes the new rows of some partitions from their stored rows and the changes to them."""
+
 
 class Batch(NamedTuple):
     """Identifies a change, so that offering it again does nothing.
@@ -34,41 +37,20 @@ class StoredTable:
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType | str,
-        partition: Column | None = None,
+        self, spark: SparkSession, path: str, schema: str, partition: Column | None = None
     ):
         self.spark = spark
         self.path = path
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.schema = StructType.fromDDL(schema)
         self.partition = F.col("period") if partition is None else partition
 
-    def folders(self) -> dict[int, list[str]]:
-        """The folders that make up each partition now."""
-        manifest = latest_manifest(self.spark, self.path) or {"partitions": {}}
-        return {
-            int(key): [f"{self.path}/data/{name}/{PARTITION}={key}" for name in names]
-            for key, names in manifest["partitions"].items()
-        }
-
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The current rows, of all partitions or of the given ones."""
-        paths = [
-            path
-            for key, paths in self.folders().items()
-            if partitions is None or key in partitions
-            for path in paths
-        ]
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return self._read(self._state(), partitions)
 
-    def has_applied(self, batch: Batch | None) -> bool:
+    def has_applied(self, batch: Batch) -> bool:
         """Whether the batch is part of the table already."""
-        if batch is None:
-            return False
-        manifest = latest_manifest(self.spark, self.path) or {"batches": {}}
-        return manifest["batches"].get(batch.name, -1) >= batch.number
+        return _includes(self._state(), batch)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows."""
@@ -78,38 +60,60 @@ class StoredTable:
         self, partitions: Collection[int], rows: DataFrame, batch: Batch | None = None
     ) -> None:
         """Take the given partitions out and add ``rows``, as one change."""
-        if self.has_applied(batch):
-            return
-        before = latest_manifest(self.spark, self.path)
-        state = before or {"partitions": {}, "batches": {}}
-        kept = {key: names for key, names in state["partitions"].items() if int(key) not in partitions}
+        state = self._state()
+        if not _includes(state, batch):
+            self._commit(state, partitions, rows, batch)
+
+    def merge(self, changes: DataFrame, combine: Combine, batch: Batch | None = None) -> set[int]:
+        """Rewrite the partitions that ``changes`` fall in, and return which those were."""
+        state = self._state()
+        if _includes(state, batch):
+            return set()
+        with folders.scratch_table(changes) as computed:
+            touched = {key for (key,) in computed.select(self.partition).distinct().collect()}
+            self._commit(state, touched, combine(self._read(state, touched), computed), batch)
+        return touched
+
+    def live_folders(self) -> set[str]:
+        """The folders that hold the current rows. Housekeeping may expire all others in data/."""
+        return set(self._folders(self._state(), None))
+
+    def _state(self) -> dict[str, Any]:
+        empty = {"version": 0, "partitions": {}, "batches": {}}
+        return latest_manifest(self.spark, self.path) or empty
+
+    def _folders(self, state: dict[str, Any], partitions: Collection[int] | None) -> list[str]:
+        return [
+            f"{self.path}/data/{name}/{PARTITION}={key}"
+            for key, names in state["partitions"].items()
+            if partitions is None or int(key) in partitions
+            for name in names
+        ]
 
-        name = folders.unique_name()
-        for key in self._write(rows, f"{self.path}/data/{name}"):
-            kept[key] = [*kept.get(key, []), name]
-        batches = {**state["batches"], **dict([batch] if batch else [])}
-        add_manifest(self.spark, self.path, {"partitions": kept, "batches": batches}, before)
-
-    def merge(
-        self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        batch: Batch | None = None,
+    def _read(self, state: dict[str, Any], partitions: Collection[int] | None) -> DataFrame:
+        paths = self._folders(state, partitions)
+        if not paths:
+            return empty_table(self.spark, self.schema.toDDL())
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def _commit(
+        self, state: dict[str, Any], replaced: Collection[int], rows: DataFrame, batch: Batch | None
     ) -> None:
-        """Rewrite the partitions that ``changes`` fall in as ``combine(their rows, changes)``."""
-        if self.has_applied(batch):
-            return
-        with cached(changes):
-            touched = self.partitions_of(changes)
-            self.replace(touched, combine(self.read(touched), changes), batch)
-
-    def partitions_of(self, rows: DataFrame) -> set[int]:
-        """The partitions that rows fall in."""
-        return {key for (key,) in rows.select(self.partition).distinct().collect()}
-
-    def _write(self, rows: DataFrame, folder: str) -> list[str]:
+        name = folders.unique_name()
+        folder = f"{self.path}/data/{name}"
         laid_out = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
         laid_out.withColumn(PARTITION, self.partition).write.partitionBy(PARTITION).parquet(folder)
-        prefix = f"{PARTITION}="
-        names = folders.list_names(self.spark, folder)
-        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+
+        partitions = {
+            key: names for key, names in state["partitions"].items() if int(key) not in replaced
+        }
+        for written in folders.list_names(self.spark, folder):
+            column, _, key = written.partition("=")
+            if column == PARTITION:
+                partitions[key] = [*partitions.get(key, []), name]
+        batches = state["batches"] | ({batch.name: batch.number} if batch else {})
+        add_manifest(self.spark, self.path, {"partitions": partitions, "batches": batches}, state)
+
+
+def _includes(state: dict[str, Any], batch: Batch | None) -> bool:
+    return batch is not None and state["batches"].get(batch.name, -1) >= batch.number

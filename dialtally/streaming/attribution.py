@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from dialtally.operators import attribution, conform
-from dialtally.storage.stored_table import Batch, StoredTable
+from dialtally.storage.stored_table import StoredTable
 from dialtally.streaming.job import StreamJob
 
 SCHEMA = (
@@ -34,15 +34,12 @@ class AttributionStream(StreamJob):
         activity = conform.activity(raw_activity, routes, self.settings)
         sales = conform.sales(raw_sales, self.settings)
         tallies = attribution.agent_tallies(activity, sales, self.settings)
-        return [self._run_batches(tallies, self._store)]
+        return [self._merge_updates(tallies, self.table, self._revise)]
 
     def result(self) -> DataFrame:
         """Effort and attributed sales per agent, month and campaign as of the last batch."""
         return self.table.read()
 
-    def _store(self, tallies: DataFrame, batch: Batch) -> None:
-        def revise(stored: DataFrame, revised: DataFrame) -> DataFrame:
-            others = stored.join(revised, list(attribution.AGENT_MONTH), "left_anti")
-            return others.unionByName(attribution.proportional(revised, self.settings))
-
-        self.table.merge(tallies, revise, batch)
+    def _revise(self, stored: DataFrame, tallies: DataFrame) -> DataFrame:
+        others = stored.join(tallies, list(attribution.AGENT_MONTH), "left_anti")
+        return others.unionByName(attribution.proportional(tallies, self.settings))

@@ -35,7 +35,8 @@ class BranchBillingStream(StreamJob):
 
     def start(self, raw_log: DataFrame) -> list[StreamingQuery]:
         """Start or resume on a stream of raw log rows."""
-        return [self._run_batches(conform.client_log(raw_log, keep=["loaded_at"]), self._store)]
+        reports = conform.client_log(raw_log, self.settings, keep=["loaded_at"])
+        return [self._run_batches(reports, self._store)]
 
     def result(self, rate: float | None) -> DataFrame:
         """Days and fees per branch and month as of the last batch; no rows without a rate."""
@@ -44,7 +45,6 @@ class BranchBillingStream(StreamJob):
         )
 
     def _store(self, reports: DataFrame, batch: Batch) -> None:
-        self.log.upsert(reports)
-        months = self.table.partitions_of(reports)
+        months = self.log.upsert(reports)
         current = self.log.table.read(months).withColumn("period", period_of(F.col("day")))
         self.table.replace(months, client_log.month_totals(current, "branch_id"), batch)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dialtally.operators import conform, funnel
-from dialtally.storage.stored_table import Batch, StoredTable
+from dialtally.storage.stored_table import StoredTable
 from dialtally.streaming.job import StreamJob
 
 SCHEMA = (
@@ -26,14 +26,12 @@ class CampaignFunnelStream(StreamJob):
     def start(self, raw_activity: DataFrame, routes: DataFrame) -> list[StreamingQuery]:
         """Start or resume on a stream of raw activity and the static ``product_routes``."""
         days = funnel.daily(conform.activity(raw_activity, routes, self.settings))
-        return [self._run_batches(days, self._store)]
+        return [self._merge_updates(days, self.table, _revise)]
 
     def result(self) -> DataFrame:
         """The funnel per day and campaign as of the last batch."""
         return self.table.read()
 
-    def _store(self, days: DataFrame, batch: Batch) -> None:
-        def revise(stored: DataFrame, revised: DataFrame) -> DataFrame:
-            return stored.join(revised, ["day", "campaign"], "left_anti").unionByName(revised)
 
-        self.table.merge(days, revise, batch)
+def _revise(stored: DataFrame, revised: DataFrame) -> DataFrame:
+    return stored.join(revised, ["day", "campaign"], "left_anti").unionByName(revised)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dialtally.functions.numbers import or_zero
 from dialtally.operators import conform
-from dialtally.storage.stored_table import Batch, StoredTable
+from dialtally.storage.stored_table import StoredTable
 from dialtally.streaming.job import StreamJob, sightings
 
 SCHEMA = "period int, day date, headcount bigint, late_rows bigint"
@@ -37,7 +37,8 @@ class HeadcountStream(StreamJob):
             )
         )
         late = rows.where(is_late).writeStream.format("parquet").option("path", self._late_dir)
-        return [self._run_batches(presence, self._store), self._run(late, "late_rows")]
+        counting = self._merge_updates(presence, self.table, _add_up, to_changes=_count_days)
+        return [counting, self._run(late, "late_rows")]
 
     def result(self) -> DataFrame:
         """Headcount and late rows per stored period and day as of the last batch."""
@@ -51,19 +52,19 @@ class HeadcountStream(StreamJob):
     def _late_dir(self) -> str:
         return f"{self.folder}/late_rows"
 
-    def _store(self, presence: DataFrame, batch: Batch) -> None:
-        on_time = F.col("agent").isNotNull()
-        # New agents add to a day's count, while the late rows arrive as a running total.
-        days = presence.groupBy("period", "day").agg(
-            F.count_if(on_time & F.col("is_new")).alias("headcount"),
-            or_zero(F.max(F.when(~on_time, F.col("copies")))).alias("late_rows"),
-        )
 
-        def add(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return (
-                stored.unionByName(new)
-                .groupBy("period", "day")
-                .agg(F.sum("headcount").alias("headcount"), F.max("late_rows").alias("late_rows"))
-            )
+def _count_days(presence: DataFrame) -> DataFrame:
+    on_time = F.col("agent").isNotNull()
+    return presence.groupBy("period", "day").agg(
+        F.count_if(on_time & F.col("is_new")).alias("headcount"),
+        or_zero(F.max(F.when(~on_time, F.col("copies")))).alias("late_rows"),
+    )
+
 
-        self.table.merge(days, add, batch)
+def _add_up(stored: DataFrame, new: DataFrame) -> DataFrame:
+    # New agents add to a day's count, while the late rows arrive as a running total.
+    return (
+        stored.unionByName(new)
+        .groupBy("period", "day")
+        .agg(F.sum("headcount").alias("headcount"), F.max("late_rows").alias("late_rows"))
+    )

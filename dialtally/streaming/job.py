@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from dialtally.session import cached
 from dialtally.settings import Settings
 from dialtally.sources.layouts import LAYOUTS
-from dialtally.storage.stored_table import Batch
+from dialtally.storage.stored_table import Batch, Combine, StoredTable
 
 FILES_PER_BATCH = 1_000
 
@@ -20,8 +19,11 @@ def read_arrivals(
     spark: SparkSession, name: str, folder: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Stream the Parquet files that arrive in a folder, in the raw layout of table ``name``."""
-    reader = spark.readStream.schema(LAYOUTS[name].schema)
-    return reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True).parquet(folder)
+    return (
+        spark.readStream.schema(LAYOUTS[name].schema)
+        .options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
+        .parquet(folder)
+    )
 
 
 def sightings(stream: DataFrame) -> DataFrame:
@@ -59,7 +61,9 @@ class StreamJob:
     No job sets a watermark, because a row counts however late it is.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, settings: Settings, every: str | None = None):
+    def __init__(
+        self, spark: SparkSession, folder: str, settings: Settings, every: str | None = None
+    ):
         self.spark = spark
         self.folder = folder
         self.settings = settings
@@ -71,13 +75,27 @@ class StreamJob:
         return writer.trigger(**trigger).option("checkpointLocation", location).start()
 
     def _run_batches(
-        self, updates: DataFrame, apply: Callable[[DataFrame, Batch], None]
+        self, stream: DataFrame, apply: Callable[[DataFrame, Batch], None]
     ) -> StreamingQuery:
         def on_batch(rows: DataFrame, batch_id: int) -> None:
-            with cached(rows):
-                # Spark commits state only for a batch that is read in full, and ``apply`` doesn't
-                # read one that its table already has.
-                if rows.count():
-                    apply(rows, Batch("stream", batch_id))
+            apply(rows, Batch("stream", batch_id))
+
+        return self._run(stream.writeStream.outputMode("update").foreachBatch(on_batch), "result")
+
+    def _merge_updates(
+        self,
+        updates: DataFrame,
+        table: StoredTable,
+        combine: Combine,
+        to_changes: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> StreamingQuery:
+        """Merge each batch of a stateful stream into a table, computing the batch just once."""
+
+        def apply(rows: DataFrame, batch: Batch) -> None:
+            if table.has_applied(batch):
+                # Spark commits the state of a repeated batch only if the batch is read in full.
+                rows.write.format("noop").mode("append").save()
+            else:
+                table.merge(to_changes(rows) if to_changes else rows, combine, batch)
 
-        return self._run(updates.writeStream.outputMode("update").foreachBatch(on_batch), "result")
+        return self._run_batches(updates, apply)

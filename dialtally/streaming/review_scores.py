@@ -10,7 +10,7 @@ from dialtally.functions.columns import sums
 from dialtally.functions.dates import parse_day
 from dialtally.functions.numbers import SCORE_TYPE
 from dialtally.operators import conform, quality
-from dialtally.storage.stored_table import Batch, StoredTable
+from dialtally.storage.stored_table import StoredTable
 from dialtally.streaming.job import StreamJob, sightings
 
 KEYS = ("agent", "period", "campaign")
@@ -33,9 +33,10 @@ class ReviewScoresStream(StreamJob):
 
     def start(self, raw_reviews: DataFrame) -> list[StreamingQuery]:
         """Start or resume on a stream of raw reviews."""
-        checks = conform.review_checks(raw_reviews, parse_day(F.col("called_at")), self.settings)
+        day = parse_day(F.col("called_at"), self.settings.date_formats)
+        checks = conform.review_checks(raw_reviews, day, self.settings)
         first_sightings = sightings(raw_reviews.where(conform.passes(checks))).where("is_new")
-        return [self._run_batches(first_sightings, self._store)]
+        return [self._merge_updates(first_sightings, self.table, _add_up, to_changes=self._totals)]
 
     def result(self) -> DataFrame:
         """Count, mean and least score per agent, month and campaign as of the last batch."""
@@ -43,15 +44,17 @@ class ReviewScoresStream(StreamJob):
             *KEYS, "evaluations", quality.mean_score().alias("avg_score"), "min_score"
         )
 
-    def _store(self, raw_reviews: DataFrame, batch: Batch) -> None:
-        reviews = quality.with_agent_keys(conform.reviews(raw_reviews, self.settings))
-        totals = reviews.groupBy(*KEYS).agg(*quality.score_totals(), F.min("score").alias("min_score"))
+    def _totals(self, raw_reviews: DataFrame) -> DataFrame:
+        return (
+            quality.with_agent_keys(conform.reviews(raw_reviews, self.settings))
+            .groupBy(*KEYS)
+            .agg(*quality.score_totals(), F.min("score").alias("min_score"))
+        )
 
-        def add(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return (
-                stored.unionByName(new)
-                .groupBy(*KEYS)
-                .agg(*sums(*quality.SCORE_TOTALS), F.min("min_score").alias("min_score"))
-            )
 
-        self.table.merge(totals, add, batch)
+def _add_up(stored: DataFrame, new: DataFrame) -> DataFrame:
+    return (
+        stored.unionByName(new)
+        .groupBy(*KEYS)
+        .agg(*sums(*quality.SCORE_TOTALS), F.min("min_score").alias("min_score"))
+    )
