@@ -16,10 +16,15 @@ ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 def parse_day(text: Column, formats: Sequence[str] = ()) -> Column:
     """The real yyyy-MM-dd date that starts ``text``, whatever follows it, or null.
 
-    ``formats`` are further Spark date patterns, such as 'dd/MM/yyyy', tried on the whole text.
+    ``formats`` are further Spark date patterns, such as 'dd/MM/yyyy'. Each is tried on as many
+    words of the text as it has itself, so a time of day may follow here too.
     """
     iso = F.substring(matching(text, ISO_DATE), 1, len("yyyy-MM-dd")).try_cast("date")
-    return F.coalesce(iso, *(F.try_to_date(trim(text), pattern) for pattern in formats))
+    others = (
+        F.try_to_date(F.substring_index(trim(text), " ", len(pattern.split())), pattern)
+        for pattern in formats
+    )
+    return F.coalesce(iso, *others)
 
 
 def period_of(day: Column) -> Column:

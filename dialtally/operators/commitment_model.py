@@ -1,8 +1,9 @@
 """How many commitments an agent's contacts can be expected to bring.
 
-An agent's rate is the campaign's rate times a skill that the agent carries across campaigns. The
-skill is an empirical Bayes estimate in a gamma-Poisson model: the agent's own record, drawn toward
-1 as far as its brevity and the spread between agents call for.
+An agent's rate is the campaign's rate in a typical month times a skill that the agent carries
+across campaigns. The skill is an empirical Bayes estimate in a gamma-Poisson model: what the agent
+achieved against what colleagues did in the same months, drawn toward 1 as far as the brevity of
+that record and the spread between agents call for.
 """
 
 from __future__ import annotations
@@ -15,40 +16,51 @@ from dialtally.functions.numbers import or_zero, ratio
 from dialtally.storage.folders import checkpoint
 
 KEYS = ("agent", "period", "campaign")
+COUNTS = ("contacts", "commitments")
 
 
 def expected_commitments(activity: DataFrame, first_target_period: int) -> DataFrame:
     """Learn from the months before ``first_target_period`` and predict that one and later ones.
 
-    ``baseline`` is the prediction from the campaign's rate alone. An agent without a record is
-    expected to meet it.
+    ``baseline`` is the prediction from the campaign's overall rate alone. An agent without a
+    record is expected to do as the campaign does in a typical month.
     """
-    months = checkpoint(activity.groupBy(*KEYS).agg(*sums("contacts", "commitments")))
-    is_past = F.col("period") < first_target_period
-    # One row per campaign.
-    rates = (
-        months.where(is_past)
-        .groupBy("campaign")
-        .agg(ratio(F.sum("commitments"), F.sum("contacts")).alias("rate"))
+    months = checkpoint(activity.groupBy(*KEYS).agg(*sums(*COUNTS)))
+    past = months.where(F.col("period") < first_target_period)
+    # These two are broadcast: they have a row per campaign and month, and per campaign.
+    teams = (
+        past.groupBy("period", "campaign")
+        .agg(*sums(*COUNTS))
+        .withColumn("team_rate", ratio(F.col("commitments"), F.col("contacts")))
     )
-    based = months.join(F.broadcast(rates), "campaign", "left").withColumn(
-        "baseline", F.col("contacts") * or_zero("rate")
+    campaigns = teams.groupBy("campaign").agg(
+        ratio(F.sum("commitments"), F.sum("contacts")).alias("overall_rate"),
+        F.median("team_rate").alias("typical_rate"),
     )
     records = (
-        based.where(is_past)
+        past.join(F.broadcast(teams.drop(*COUNTS).dropna()), ["period", "campaign"])
         .groupBy("agent")
-        .agg(F.sum("commitments").alias("achieved"), F.sum("baseline").alias("due"))
+        .agg(
+            F.sum("commitments").alias("achieved"),
+            F.sum(F.col("contacts") * F.col("team_rate")).alias("due"),
+        )
         .where(F.col("due") > 0)
     )
 
-    spread = F.col("skill_variance")
+    spread, contacts = F.col("skill_variance"), F.col("contacts")
     skill = F.coalesce((1 + spread * F.col("achieved")) / (1 + spread * F.col("due")), F.lit(1.0))
-    expected = F.least(F.greatest(F.col("baseline") * skill, F.lit(0.0)), "contacts")
+    rate = F.least(F.greatest(F.col("typical_rate") * skill, F.lit(0.0)), F.lit(1.0))
     return (
-        based.where(~is_past & (F.col("contacts") > 0))
+        months.where((F.col("period") >= first_target_period) & (contacts > 0))
+        .join(F.broadcast(campaigns), "campaign", "left")
         .join(records, "agent", "left")
         .withColumn("skill_variance", _skill_variance(records))
-        .select(*KEYS, "contacts", "commitments", "baseline", expected.alias("expected"))
+        .select(
+            *KEYS,
+            *COUNTS,
+            (contacts * or_zero("overall_rate")).alias("baseline"),
+            (contacts * rate).alias("expected"),
+        )
     )
 
 

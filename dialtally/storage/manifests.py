@@ -29,11 +29,16 @@ def latest_manifest(spark: SparkSession, folder: str) -> dict[str, Any] | None:
     return json.loads(folders.read_text(spark, _path(folder, found))) if found else None
 
 
+def next_version(manifest: dict[str, Any] | None) -> int:
+    """The version that follows a manifest, or the first."""
+    return manifest["version"] + 1 if manifest else 1
+
+
 def add_manifest(
     spark: SparkSession, folder: str, content: dict[str, Any], after: dict[str, Any] | None
 ) -> None:
     """Add the manifest that follows ``after``. Raises ``FileExistsError`` if another one has."""
-    version = after["version"] + 1 if after else 1
+    version = next_version(after)
     text = json.dumps({**content, "version": version}, indent=1)
     folders.create_text(spark, _path(folder, version), text)
 

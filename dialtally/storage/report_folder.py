@@ -1,6 +1,6 @@
 """A folder of JSON datasets that readers only ever see as one complete report.
 
-    <folder>/runs/<run id>/<attempt>/<dataset>/part-*.json
+    <folder>/runs/<version>-<run date>-<run id>/<attempt>/<dataset>/part-*.json
     <folder>/manifests/<version>.json
 
 The newest manifest is the report. It is added when all datasets of a run have been written.
@@ -12,6 +12,7 @@ import json
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from dialtally.session import run_concurrently
 from dialtally.sources.tables import parameter_table
 from dialtally.storage import folders
-from dialtally.storage.manifests import add_manifest, latest_manifest
+from dialtally.storage.manifests import add_manifest, latest_manifest, next_version
 
 PUBLISHED, SKIPPED = "published", "skipped"
 ENTRY_SCHEMA = (
@@ -62,11 +63,11 @@ class ReportFolder:
         that it finished aren't written a second time.
         """
         before = latest_manifest(self.spark, self.path)
-        run_id = run_id or f"{run_date}-{folders.unique_name()}"
-        attempt = folders.unique_name()
-        entries = run_concurrently(
-            self.spark, lambda dataset: self._stage(dataset, f"runs/{run_id}", attempt), datasets
-        )
+        run_id = run_id or folders.unique_name()
+        # With the version in its name, a run that was published is never taken for one to resume.
+        run = f"runs/{next_version(before)}-{run_date}-{run_id}"
+        stage = partial(self._stage, run=run, attempt=folders.unique_name())
+        entries = run_concurrently(self.spark, stage, datasets)
         manifest = {
             "generated_at": datetime.now(UTC).isoformat(timespec="seconds"),
             "run_date": run_date.isoformat(),

@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 
 def run_sql(query: str, data_dir: str) -> tuple[list[str], list[tuple]]:
@@ -20,11 +20,11 @@ def run_sql(query: str, data_dir: str) -> tuple[list[str], list[tuple]]:
         return [column[0] for column in result.description], result.fetchall()
 
 
-def assert_matches_sql(result: DataFrame, query: str, data_dir: str) -> None:
-    """The result has the columns and the rows of the SQL query."""
-    columns, rows = run_sql(query, data_dir)
-    assert result.columns == columns
-    assert_same_rows(result, rows)
+def assert_matches_sql(rows: list[Row], query: str, data_dir: str) -> None:
+    """The rows are those of the SQL query, under the same column names."""
+    columns, expected = run_sql(query, data_dir)
+    assert all(list(row.asDict()) == columns for row in rows[:1])
+    assert_same_rows(rows, expected)
 
 
 def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) -> None:

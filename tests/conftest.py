@@ -1,17 +1,25 @@
 """The session and the folders of tables that the tests run on."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from dialtally.session import build_session
 from tests import odd_tables
 
+TEST_SESSION = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.maxMetadataStringLength": "2000",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    overrides = {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"}
-    session = build_session("local[*]", overrides)
+    session = build_session("local[*]", TEST_SESSION)
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -31,6 +39,31 @@ def odd_dir(tmp_path_factory):
     return odd_tables.write(tmp_path_factory.mktemp("odd"))
 
 
+@pytest.fixture(scope="session")
+def outcomes():
+    return {}
+
+
+@pytest.fixture
+def side_by_side(request, outcomes):
+    """For a test with a parameter ``name``: gives ``action(name)``.
+
+    The first case runs the action for all selected names at once. Small queries mostly wait for
+    Spark's planner, so this is several times faster, and each case still fails on its own.
+    """
+    test = request.function
+
+    def result_of(action):
+        if test not in outcomes:
+            cases = [item for item in request.session.items if item.function is test]
+            names = [case.callspec.params["name"] for case in cases]
+            with ThreadPoolExecutor(6) as pool:
+                outcomes[test] = {name: pool.submit(action, name) for name in names}
+        return outcomes[test][request.node.callspec.params["name"]].result()
+
+    return result_of
+
+
 @pytest.fixture
 def cluster_like(spark):
     """Plan small tables like large ones: many partitions, and no broadcast unless asked for."""

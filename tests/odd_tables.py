@@ -164,10 +164,10 @@ def _responses(random: Random) -> list[dict]:
         builders.primary_response(provider="tertiary"),
         builders.secondary_response(1, payload='{"serie": [{"valor": 39700, "fecha": "soon"}]}'),
     ]
+    days = [date(2026, 3, 14) - timedelta(random.randrange(120)) for _ in range(70)]
     responses = [
-        random.choice(kinds)
-        | {"response_id": key, "requested_day": date(2026, 3, 14) - timedelta(random.randrange(120))}
-        for key in range(70)
+        random.choice(kinds) | {"response_id": key, "requested_day": day}
+        for key, day in enumerate(days)
     ]
     in_force = {"response_id": 70, "requested_day": date(2026, 3, 3)}
     return [*responses, builders.primary_response("39876.54", **in_force)]

@@ -22,16 +22,24 @@ def empty_dir(tmp_path_factory):
     return builders.write_tables(tmp_path_factory.mktemp("empty"), **no_lookups)
 
 
+def rows_from(spark, data_dir):
+    return lambda name: QUERIES[name](spark, data_dir).collect()
+
+
 @pytest.mark.parametrize("name", DEFINITIONS)
-def test_on_sample_tables(spark, small_dir, name):
-    assert_matches_sql(QUERIES[name](spark, small_dir), DEFINITIONS[name], small_dir)
+def test_on_sample_tables(spark, sample_dir, side_by_side, name):
+    rows = side_by_side(rows_from(spark, sample_dir))
+    assert rows
+    assert_matches_sql(rows, DEFINITIONS[name], sample_dir)
 
 
 @pytest.mark.parametrize("name", DEFINITIONS)
-def test_on_odd_tables(spark, odd_dir, name):
-    assert_matches_sql(QUERIES[name](spark, odd_dir), DEFINITIONS[name], odd_dir)
+def test_on_odd_tables(cluster_like, odd_dir, side_by_side, name):
+    rows = side_by_side(rows_from(cluster_like, odd_dir))
+    assert rows
+    assert_matches_sql(rows, DEFINITIONS[name], odd_dir)
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - {"publish_report"}))
-def test_empty_tables_give_no_rows(spark, empty_dir, name):
-    assert QUERIES[name](spark, empty_dir).collect() == []
+def test_empty_tables_give_no_rows(spark, empty_dir, side_by_side, name):
+    assert side_by_side(rows_from(spark, empty_dir)) == []
