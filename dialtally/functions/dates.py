@@ -75,14 +75,15 @@ def by_month(*keys: Column | str) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(month_number(F.col("period")))
 
 
-def day_bit(day: Column) -> Column:
-    """A bit for the day of the month. ``bit_or`` of these is a month's set of days in one long."""
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.dayofmonth(day) - 1)
+def day_set(day: Column) -> Column:
+    """Aggregate: the days among rows of one calendar month, as a long with bit 0 for the first."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.dayofmonth(day) - 1)
+    return F.coalesce(F.bit_or(bit), F.lit(0))
 
 
 def count_days(day: Column) -> Column:
     """Aggregate: distinct days among rows of one calendar month, without a distinct's shuffle."""
-    return F.coalesce(F.bit_count(F.bit_or(day_bit(day))), F.lit(0)).cast("bigint")
+    return F.bit_count(day_set(day)).cast("bigint")
 
 
 def is_weekday(day: Column) -> Column:

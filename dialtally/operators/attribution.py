@@ -19,6 +19,11 @@ SALES = ("units", "amount")
 UNASSIGNED = "UNASSIGNED"
 
 
+def attribute(activity: DataFrame, sales: DataFrame, settings: Settings) -> DataFrame:
+    """Effort and ``proportional`` sales per agent, month and campaign. Inputs may be pre-summed."""
+    return proportional(agent_tallies(activity, sales, settings), settings)
+
+
 def agent_tallies(activity: DataFrame, sales: DataFrame, settings: Settings) -> DataFrame:
     """One row per agent and month with all that attribution needs, from tables or streams.
 

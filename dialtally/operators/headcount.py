@@ -14,19 +14,22 @@ from dialtally.functions.text import UNKNOWN_AGENT
 SKETCH_BITS = 14
 
 
-def daily(activity: DataFrame) -> DataFrame:
-    """Distinct agents per stored period and day."""
+def daily(rollup: DataFrame) -> DataFrame:
+    """Distinct agents per stored period and day, from the result of ``roll_up``."""
     return (
-        activity.where(F.col("day").isNotNull())
-        .groupBy("period", "day")
-        .agg(F.count_distinct("agent").alias("headcount"))
+        rollup.groupBy("agent", "period", "month")
+        .agg(F.bit_or("days").alias("days"))
+        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(30))))
+        .where(F.bit_get("days", "bit") == 1)
+        .groupBy("period", F.date_add("month", "bit").alias("day"))
+        .agg(F.count("*").alias("headcount"))
     )
 
 
-def monthly(activity: DataFrame) -> DataFrame:
-    """Mean and peak of the daily headcount, and the number of days, per stored period."""
+def monthly(rollup: DataFrame) -> DataFrame:
+    """Mean and peak of the ``daily`` headcount, and the number of days, per stored period."""
     return (
-        daily(activity)
+        daily(rollup)
         .groupBy("period")
         .agg(
             round_half_even(F.avg("headcount"), 1).alias("avg_headcount"),

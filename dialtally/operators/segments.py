@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 from dialtally.functions.columns import lookup, sums
 from dialtally.functions.text import UNKNOWN_AGENT
-from dialtally.operators import funnel, working_time
+from dialtally.operators import funnel
 from dialtally.operators.conform import FUNNEL_COUNTS
-from dialtally.settings import Settings
 from dialtally.storage.folders import checkpoint
 
 FEATURES = ("pace", "contact_rate", "commit_rate")
@@ -23,14 +22,14 @@ TOLERANCE = 1e-3
 MAX_ITERATIONS = 200
 
 
-def agent_features(activity: DataFrame, settings: Settings) -> DataFrame:
+def agent_features(activity: DataFrame, shift_divisor: Column) -> DataFrame:
     """Attempts per shift hour and both conversion rates of every known agent that has them."""
     measurable = F.least("shift", "attempts", "contacts") > 0
     return (
         activity.groupBy("agent")
         .agg(*sums("shift", *FUNNEL_COUNTS))
         .where(measurable & (F.col("agent") != UNKNOWN_AGENT))
-        .withColumn("pace", F.col("attempts") / working_time.shift_hours(activity, settings))
+        .withColumn("pace", F.col("attempts") / (F.col("shift") / shift_divisor))
         .withColumns(funnel.conversion_rates())
         .select("agent", *FEATURES)
     )

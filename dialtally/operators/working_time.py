@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dialtally.functions.columns import sums
-from dialtally.functions.dates import count_days
 from dialtally.functions.numbers import is_finite, ratio, round_half_even
 from dialtally.operators.conform import TIMES
 from dialtally.operators.ordering import exact_percentile, interpolate
@@ -69,36 +68,33 @@ def shift_units(raw_activity: DataFrame) -> DataFrame:
     )
 
 
-def agent_times(activity: DataFrame, settings: Settings) -> DataFrame:
-    """Talk, available, handling and shift time, attempts and days worked per agent and month."""
-    # Days of several calendar months can be booked to one period, so they are counted by month.
-    months = activity.groupBy("agent", "period", F.trunc("day", "month")).agg(
-        *sums(*TIMES, "attempts"),
-        F.count("*").alias("rows"),
-        count_days(F.col("day")).alias("days"),
-    )
+def agent_times(rollup: DataFrame, divisor: Column) -> DataFrame:
+    """Talk, available, handling and shift time, attempts and days worked per agent and month.
+
+    The arguments are the results of ``roll_up`` and ``shift_divisor``.
+    """
+    totals = sums(*TIMES, "attempts", "rows")
     return (
-        months.groupBy("agent", "period")
-        .agg(*sums(*TIMES, "attempts", "rows", "days"))
+        # Both aggregations can then do without a shuffle of their own.
+        rollup.repartition("agent", "period")
+        .groupBy("agent", "period", "month")
+        .agg(*totals, F.bit_count(F.bit_or("days")).alias("days"))
+        .groupBy("agent", "period")
+        .agg(*totals, *sums("days"))
         .select(
             "agent",
             "period",
             round_half_even(F.col("talk"), 2).alias("talk"),
             round_half_even(F.col("available"), 2).alias("available"),
             round_half_even(F.col("aht") / F.col("rows"), 1).alias("aht"),
-            round_half_even(shift_hours(activity, settings), 1).alias("shift_hours"),
+            round_half_even(F.col("shift") / divisor, 1).alias("shift_hours"),
             "attempts",
             "days",
         )
     )
 
 
-def shift_hours(activity: DataFrame, settings: Settings) -> Column:
-    """The column ``shift`` in hours, by the unit that holds for all of ``activity``."""
-    return F.col("shift") / shift_divisor(activity, settings)
-
-
-def productivity(activity: DataFrame, settings: Settings) -> DataFrame:
+def productivity(activity: DataFrame, divisor: Column) -> DataFrame:
     """Occupancy and output per shift hour for every agent and month, beside the team's."""
     agents = activity.groupBy("agent", "period").agg(
         *sums("shift", "talk", "attempts", "commitments")
@@ -111,7 +107,7 @@ def productivity(activity: DataFrame, settings: Settings) -> DataFrame:
     team_hours = F.col("team_shift") / F.col("divisor")
     return (
         agents.join(F.broadcast(team), "period")
-        .withColumn("divisor", shift_divisor(activity, settings))
+        .withColumn("divisor", divisor)
         .select(
             "agent",
             "period",

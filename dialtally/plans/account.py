@@ -6,9 +6,17 @@ import logging
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
-
-from dialtally.operators import attribution, client_log, conform, funnel, rates, reconciliation
+from pyspark.sql import Column, DataFrame, SparkSession
+
+from dialtally.operators import (
+    attribution,
+    client_log,
+    conform,
+    funnel,
+    rates,
+    reconciliation,
+    working_time,
+)
 from dialtally.settings import Settings, Tariff
 from dialtally.sources.headers import bind_columns
 from dialtally.sources.layouts import (
@@ -133,6 +141,11 @@ class Account:
         logged = self.raw("client_log").columns
         return [tariff for tariff in self.settings.tariffs if tariff.measure in logged]
 
+    @cached_property
+    def shift_divisor(self) -> Column:
+        """What turns the activity's shifts into hours."""
+        return working_time.shift_divisor(self.activity, self.settings)
+
     @cached_property
     def campaign_months(self) -> DataFrame:
         """The funnel per month and campaign."""
@@ -146,7 +159,7 @@ class Account:
     @cached_property
     def agent_months(self) -> DataFrame:
         """Effort and attributed sales per agent, month and campaign."""
-        return attribution.proportional(self.tallies, self.settings)
+        return attribution.attribute(self.activity, self.sales, self.settings)
 
     @cached_property
     def log_totals(self) -> DataFrame:

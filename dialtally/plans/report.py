@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from contextlib import ExitStack
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialtally.operators import (
+    attribution,
     client_log,
     funnel,
     headcount,
@@ -20,6 +23,7 @@ from dialtally.operators import (
     working_time,
 )
 from dialtally.operators.filter_lists import filter_lists
+from dialtally.operators.rollup import roll_up
 from dialtally.plans.account import INDEXED_BILLING, LEDGER, QUALITY, Account
 from dialtally.session import cached
 from dialtally.settings import DEFAULT_SETTINGS, Settings
@@ -50,7 +54,8 @@ def report_filter_values(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """The months, campaigns, products and cycles that the report's filters offer, in order."""
-    return _filter_values(Account.open(spark, data_dir, settings))
+    account = Account.open(spark, data_dir, settings)
+    return _filter_values(account, account.activity, account.log_months, account.agent_months)
 
 
 def open_with_failover(
@@ -71,91 +76,116 @@ def publish(account: Account, output_dir: str, run_id: str | None = None) -> Rep
     All sources are checked before anything is written. Passing the ``run_id`` of a run that
     stopped resumes it.
     """
-    planned = datasets(account)
     folder = ReportFolder(account.spark, output_dir)
-    # Only sums are cached. Scanning a fact table's few columns again is cheaper than holding it.
-    shared = (
-        account.campaign_months,
-        account.agent_months,
-        account.log_totals,
-        account.log_months,
-        account.ledger_lines,
-    )
-    with cached(*shared):
-        folder.publish(planned, account.settings.run_date, run_id)
+    with ReportPlan(account) as plan:
+        folder.publish(plan.datasets(), account.settings.run_date, run_id)
     return folder.current()
 
 
-def core_datasets(account: Account) -> list[Dataset]:
-    """The datasets that every report has, even if they are empty."""
-    leads = funnel.leads_vs_attempts(account.leads, account.campaign_months)
-    leaders = standings.top_sellers(account.sales, account.agent_months)
-    return [
-        Dataset("campaign_monthly", account.campaign_months, ("period",), keep_empty=True),
-        Dataset("leads_vs_attempts", leads, ("period",), keep_empty=True),
-        Dataset("client_log_monthly", account.log_months, ("period",), keep_empty=True),
-        Dataset("agent_monthly", account.agent_months, ("period", "agent"), keep_empty=True),
-        Dataset("top_agents", leaders, ("place",), keep_empty=True),
-    ]
-
-
-def datasets(account: Account) -> list[Dataset]:
-    """Everything that the report holds."""
-    return [
-        *core_datasets(account),
-        *_operations_datasets(account),
-        *_billing_datasets(account),
-        Dataset("report_filter_values", _filter_values(account), keep_empty=True),
-        Dataset("order_map", account.order_map, keep_empty=True, is_attachment=True),
-    ]
-
-
-def _operations_datasets(account: Account) -> list[Dataset]:
-    activity = account.activity
-    scores = quality.summary(account.reviews)
-    times = working_time.agent_times(activity, account.settings)
-    # Equal sort keys go to one task. The last key lets a flood of copies of one report be split.
-    log_order = ("day", "branch_id", F.spark_partition_id())
-    return [
-        Dataset("campaign_daily", funnel.daily(activity), ("day", "campaign")),
-        Dataset("client_log_daily", client_log.daily(account.recent_log), log_order),
-        Dataset("headcount_monthly", headcount.monthly(activity), ("period",)),
-        Dataset("agent_times", times, ("period", "agent")),
-        Dataset(
-            "quality_report",
-            scores,
-            ("period", "grain", "member"),
-            keep_empty=True,
-            fault=account.faults.get(QUALITY),
-        ),
-    ]
-
-
-def _billing_datasets(account: Account) -> list[Dataset]:
-    settings, totals, rate = account.settings, account.log_totals, account.rate
-    reconciled = reconciliation.reconcile(
-        account.ledger_lines, account.activity, account.log_months, settings
-    )
-    statements = tariffs.statements(totals, account.tariffs, settings)
-    history = indexed_billing.history(totals, rate, settings)
-    series = indexed_billing.fee_series(totals, rate, settings)
-    projection = nowcast.project(series, ["series"], settings.blend)
-    summary = nowcast.summary(series, rate, settings.blend)
-    no_ledger, no_rate = account.faults.get(LEDGER), account.faults.get(INDEXED_BILLING)
-    return [
-        Dataset("billing_reconciliation", reconciled, ("period", "portfolio"), fault=no_ledger),
-        Dataset("tariff_billing", statements, ("period",)),
-        Dataset("billing_history", history, ("period",), fault=no_rate),
-        Dataset("billing_nowcast", projection, fault=no_rate),
-        Dataset("nowcast_summary", summary, fault=no_rate, is_attachment=True),
-    ]
-
-
-def _filter_values(account: Account) -> DataFrame:
+class ReportPlan(ExitStack):
+    """The report's datasets, built on a few sums that are cached until the ``with`` block ends.
+
+    The activity is shuffled once, into its rollup, for all but the daily funnel. No fact table is
+    cached itself, and a sum is computed only when a dataset that needs it is written.
+    """
+
+    def __init__(self, account: Account):
+        super().__init__()
+        self.account = account
+        self.settings = account.settings
+
+    def datasets(self) -> list[Dataset]:
+        """Everything that the report holds."""
+        lists = _filter_values(self.account, self._rollup, self._log_months, self._agent_months)
+        return [
+            *self._operations_datasets(),
+            *self.core_datasets(),
+            *self._billing_datasets(),
+            Dataset("report_filter_values", lists, keep_empty=True),
+            Dataset("order_map", self.account.order_map, keep_empty=True, is_attachment=True),
+        ]
+
+    def core_datasets(self) -> list[Dataset]:
+        """The datasets that every report has, even if they are empty."""
+        campaign_months = funnel.monthly(self._rollup)
+        leads = funnel.leads_vs_attempts(self.account.leads, campaign_months)
+        leaders = standings.top_sellers(self.account.sales, self._rollup)
+        return [
+            Dataset("campaign_monthly", campaign_months, ("period", "campaign"), keep_empty=True),
+            Dataset("leads_vs_attempts", leads, ("period",), keep_empty=True),
+            Dataset("client_log_monthly", self._log_months, ("period",), keep_empty=True),
+            Dataset("agent_monthly", self._agent_months, ("period", "agent"), keep_empty=True),
+            Dataset("top_agents", leaders, ("place",), keep_empty=True),
+        ]
+
+    def _operations_datasets(self) -> list[Dataset]:
+        account = self.account
+        scores = quality.summary(account.reviews)
+        times = working_time.agent_times(self._rollup, account.shift_divisor)
+        # Equal sort keys go to one task. The last key lets a flood of copies of a report be split.
+        log_order = ("day", "branch_id", F.spark_partition_id())
+        return [
+            Dataset("campaign_daily", funnel.daily(account.activity), ("day", "campaign")),
+            Dataset("client_log_daily", client_log.daily(account.recent_log), log_order),
+            Dataset("headcount_monthly", headcount.monthly(self._rollup), ("period",)),
+            Dataset("agent_times", times, ("period", "agent")),
+            Dataset(
+                "quality_report",
+                scores,
+                ("period", "grain", "member"),
+                keep_empty=True,
+                fault=account.faults.get(QUALITY),
+            ),
+        ]
+
+    def _billing_datasets(self) -> list[Dataset]:
+        account, settings, totals = self.account, self.settings, self._log_totals
+        reconciled = reconciliation.reconcile(
+            account.ledger_lines, self._rollup, self._log_months, settings
+        )
+        statements = tariffs.statements(totals, account.tariffs, settings)
+        history = indexed_billing.history(totals, account.rate, settings)
+        series = indexed_billing.fee_series(totals, account.rate, settings)
+        projection = nowcast.project(series, ["series"], settings.blend)
+        summary = nowcast.summary(series, account.rate, settings.blend)
+        no_ledger, no_rate = account.faults.get(LEDGER), account.faults.get(INDEXED_BILLING)
+        return [
+            Dataset("billing_reconciliation", reconciled, ("period", "portfolio"), fault=no_ledger),
+            Dataset("tariff_billing", statements, ("period",)),
+            Dataset("billing_history", history, ("period",), fault=no_rate),
+            Dataset("billing_nowcast", projection, fault=no_rate),
+            Dataset("nowcast_summary", summary, fault=no_rate, is_attachment=True),
+        ]
+
+    @cached_property
+    def _rollup(self) -> DataFrame:
+        return self._share(roll_up(self.account.activity))
+
+    @cached_property
+    def _agent_months(self) -> DataFrame:
+        return self._share(attribution.attribute(self._rollup, self.account.sales, self.settings))
+
+    @cached_property
+    def _log_totals(self) -> DataFrame:
+        return self._share(self.account.log_totals)
+
+    @cached_property
+    def _log_months(self) -> DataFrame:
+        in_window = F.col("period") >= self.settings.first_period
+        return client_log.monthly(self._log_totals.where(in_window))
+
+    def _share(self, sums: DataFrame) -> DataFrame:
+        self.enter_context(cached(sums))
+        return sums
+
+
+def _filter_values(
+    account: Account, activity: DataFrame, log_months: DataFrame, agent_months: DataFrame
+) -> DataFrame:
     listed = ~F.col("product").isin(list(account.settings.unlisted_products))
     optional = {
         LEDGER: {
-            "billing_month": account.ledger_lines.select("period"),
+            "billing_month": account.billed_months.select("period"),
             "billing_product": account.order_map.where(listed).select("product"),
         },
         QUALITY: {
@@ -164,9 +194,9 @@ def _filter_values(account: Account) -> DataFrame:
         },
     }
     values = {
-        "activity_month": account.campaign_months.select("period"),
-        "log_month": account.log_months.select("period"),
-        "agent_campaign": account.agent_months.select("campaign"),
+        "activity_month": activity.select("period"),
+        "log_month": log_months.select("period"),
+        "agent_campaign": agent_months.select("campaign"),
     }
     for part, lists in optional.items():
         if part not in account.faults:

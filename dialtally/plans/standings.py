@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dialtally.operators import standings, working_time
+from dialtally.operators import attribution, standings, working_time
+from dialtally.operators.rollup import roll_up
 from dialtally.plans.account import Account
 from dialtally.settings import DEFAULT_SETTINGS, Settings
+from dialtally.storage.folders import checkpoint
 
 
 def top_agents(
@@ -54,5 +56,7 @@ def agent_scorecard(
 ) -> DataFrame:
     """Funnel, sales, working time and call quality in one record per agent and month."""
     account = Account.open(spark, data_dir, settings)
-    times = working_time.agent_times(account.activity, settings)
-    return standings.scorecard(account.agent_months, times, account.reviews)
+    rollup = checkpoint(roll_up(account.activity).drop("commitments", "amount"))
+    agent_months = attribution.attribute(rollup, account.sales, settings)
+    times = working_time.agent_times(rollup, account.shift_divisor)
+    return standings.scorecard(agent_months, times, account.reviews)

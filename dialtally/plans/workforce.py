@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dialtally.operators import headcount, working_time
+from dialtally.operators.rollup import roll_up
 from dialtally.plans.account import Account
 from dialtally.settings import DEFAULT_SETTINGS, Settings
 
@@ -14,7 +15,7 @@ def headcount_daily(
 ) -> DataFrame:
     """Distinct working agents per stored period and day."""
     account = Account.open(spark, data_dir, settings)
-    return headcount.daily(account.activity)
+    return headcount.daily(roll_up(account.activity))
 
 
 def headcount_monthly(
@@ -22,7 +23,7 @@ def headcount_monthly(
 ) -> DataFrame:
     """Mean and peak daily number of working agents per month."""
     account = Account.open(spark, data_dir, settings)
-    return headcount.monthly(account.activity)
+    return headcount.monthly(roll_up(account.activity))
 
 
 def headcount_turnover(
@@ -46,7 +47,7 @@ def agent_times(
 ) -> DataFrame:
     """Talk, available, handling and shift time per agent and month."""
     account = Account.open(spark, data_dir, settings)
-    return working_time.agent_times(account.activity, settings)
+    return working_time.agent_times(roll_up(account.activity), account.shift_divisor)
 
 
 def agent_productivity(
@@ -54,7 +55,7 @@ def agent_productivity(
 ) -> DataFrame:
     """Occupancy and output per shift hour for each agent and month, beside the team's."""
     account = Account.open(spark, data_dir, settings)
-    return working_time.productivity(account.activity, settings)
+    return working_time.productivity(account.activity, account.shift_divisor)
 
 
 def approx_time_percentiles(

@@ -64,7 +64,7 @@ def test_no_segment_is_empty(spark, paces, expected):
 def test_features_of_an_agent(spark):
     rows = [build.activity(), build.activity(agent_code="idle", attempts=0)]
     account = build.account(spark, agent_activity=rows)
-    features = segments.agent_features(account.activity, account.settings)
+    features = segments.agent_features(account.activity, account.shift_divisor)
     assert_same_rows(features, [("ANA", 1.25, 0.4, 0.25)])
 
 

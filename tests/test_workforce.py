@@ -10,6 +10,7 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from dialtally.operators import headcount, working_time
+from dialtally.operators.rollup import roll_up
 from dialtally.plans import conformed, workforce
 from dialtally.settings import DEFAULT_SETTINGS
 from dialtally.sources.tables import parameter_table
@@ -37,19 +38,22 @@ def test_the_shift_unit_is_that_of_the_exact_percentile(spark, shifts):
     assert working_time.infer_shift_unit(rows).first().divisor == expected
 
 
+def times_of(spark, rows, account_settings=DEFAULT_SETTINGS):
+    account = build.account(spark, account_settings, agent_activity=rows)
+    return working_time.agent_times(roll_up(account.activity), account.shift_divisor)
+
+
 def test_a_configured_shift_unit_overrides_the_inferred_one(spark):
-    activity = build.account(spark, agent_activity=[build.activity(shift=28_800.0)]).activity
+    rows = [build.activity(shift=28_800.0)]
     in_seconds = replace(DEFAULT_SETTINGS, shift_units_per_hour=3_600)
-    assert working_time.agent_times(activity, DEFAULT_SETTINGS).first().shift_hours == 0.0
-    assert working_time.agent_times(activity, in_seconds).first().shift_hours == 8.0
+    assert times_of(spark, rows).first().shift_hours == 0.0
+    assert times_of(spark, rows, in_seconds).first().shift_hours == 8.0
 
 
 def test_days_of_other_months_count_and_missing_handling_times_are_zero(spark):
     days = ["2026-01-05", "2026-01-05 18:00", "2025-12-05", None]
     rows = [build.activity(work_date=day) for day in days] + [build.activity(aht=300.0)]
-    activity = build.account(spark, agent_activity=rows).activity
-    times = working_time.agent_times(activity, DEFAULT_SETTINGS)
-    assert_same_rows(times.select("days", "aht"), [(2, 60.0)])
+    assert_same_rows(times_of(spark, rows).select("days", "aht"), [(2, 60.0)])
 
 
 def test_estimated_agents_are_within_five_percent(spark, data_dir):
