@@ -42,7 +42,7 @@ class CurrentLog:
         Taking in the same rows again, at any time, changes no row.
         """
         return self.table.merge(
-            latest_reports(log), lambda stored, new: latest_reports(stored.unionByName(new))
+            log.drop("period"), lambda stored, new: latest_reports(stored.unionByName(new))
         )
 
     def read(self) -> DataFrame:

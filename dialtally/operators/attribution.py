@@ -16,32 +16,33 @@ from dialtally.settings import Settings
 AGENT_MONTH = ("agent", "period")
 EFFORT = ("attempts", "contacts")
 SALES = ("units", "amount")
+TOTALLED = ("attempts", *SALES)
 UNASSIGNED = "UNASSIGNED"
 
 
 def attribute(activity: DataFrame, sales: DataFrame, settings: Settings) -> DataFrame:
     """Effort and ``proportional`` sales per agent, month and campaign. Inputs may be pre-summed."""
-    return proportional(agent_tallies(activity, sales, settings), settings)
+    return proportional(agent_tallies(activity, sales), settings)
 
 
-def agent_tallies(activity: DataFrame, sales: DataFrame, settings: Settings) -> DataFrame:
-    """One row per agent and month with all that attribution needs, from tables or streams.
-
-    ``campaigns`` holds the summed effort and sales for each configured label, null where there
-    was no row, and the ``total_`` columns sum over them. This takes one shuffle of partial sums
-    and no join, so a shared login with a third of all rows is no heavier than any other agent.
-    """
+def effort_and_sales(activity: DataFrame, sales: DataFrame) -> DataFrame:
+    """Both inputs as one table, each row with nulls for the other's measures."""
     effort = activity.select(*AGENT_MONTH, "campaign", *EFFORT)
-    rows = effort.unionByName(sales, allowMissingColumns=True)
+    return effort.unionByName(sales, allowMissingColumns=True)
+
 
-    def tally(campaign: str) -> Column:
-        labelled = F.col("campaign") == campaign
-        measures = (F.sum(F.when(labelled, F.col(name))).alias(name) for name in EFFORT + SALES)
-        return F.struct(F.lit(campaign).alias("campaign"), *measures)
+def agent_tallies(activity: DataFrame, sales: DataFrame) -> DataFrame:
+    """Effort and sales per agent, month and label, with ``total_`` columns over the labels.
 
-    return rows.groupBy(*AGENT_MONTH).agg(
-        F.array(*map(tally, settings.agent_campaigns)).alias("campaigns"),
-        *(F.sum(name).alias(f"total_{name}") for name in ("attempts", *SALES)),
+    A sum is null where its side has no row. Both sides are summed before they are shuffled, and
+    never joined, so a shared login with a third of all rows is no heavier than any other agent.
+    """
+    agent_month = Window.partitionBy(*AGENT_MONTH)
+    return (
+        effort_and_sales(activity, sales)
+        .groupBy(*AGENT_MONTH, "campaign")
+        .agg(*sums(*EFFORT, *SALES))
+        .withColumns({f"total_{name}": F.sum(name).over(agent_month) for name in TOTALLED})
     )
 
 
@@ -51,15 +52,11 @@ def proportional(tallies: DataFrame, settings: Settings) -> DataFrame:
     This is the published attribution. It doesn't preserve totals, and ``leakage`` says by how
     much. An agent without activity keeps the sales' own labels, except the generic card label.
     """
-    return (
-        _lines(tallies)
-        .where(_is_published(settings))
-        .select(
-            *AGENT_MONTH,
-            "campaign",
-            *(or_zero(name).alias(name) for name in EFFORT),
-            *(_proportional_part(name).alias(name) for name in SALES),
-        )
+    return tallies.where(_is_published(settings)).select(
+        *AGENT_MONTH,
+        "campaign",
+        *(or_zero(name).alias(name) for name in EFFORT),
+        *(_proportional_part(name).alias(name) for name in SALES),
     )
 
 
@@ -87,7 +84,7 @@ def leakage(tallies: DataFrame, settings: Settings) -> DataFrame:
 
     explained = F.col("published") + F.col("lost_idle") + F.col("lost_generic")
     return (
-        _lines(tallies.where(F.col("total_units").isNotNull()))
+        tallies.where(_has_sales())
         .groupBy("period")
         .agg(F.array(*map(account_for, SALES)).alias("measures"))
         .select("period", F.inline("measures"))
@@ -98,26 +95,25 @@ def leakage(tallies: DataFrame, settings: Settings) -> DataFrame:
 def largest_remainder(tallies: DataFrame) -> DataFrame:
     """Split sales into whole parts that add up exactly, over the campaigns with attempts.
 
-    Sales of an agent with no such campaign go to ``UNASSIGNED``. The windows reuse the tallies'
-    partitioning and see one row per campaign.
+    Sales of an agent with no such campaign go to ``UNASSIGNED``. Every step reuses the tallies'
+    partitioning, and a window holds one row per campaign.
     """
-    attempted = F.transform(
-        F.filter("campaigns", lambda line: line.attempts > 0),
-        lambda line: F.struct(line.campaign.alias("campaign"), line.attempts.alias("attempts")),
-    )
-    # The outer generator leaves one null line where there is no campaign, which takes everything.
+    attempts = F.col("attempts")
     lines = (
-        tallies.where(F.col("total_units").isNotNull())
-        .select(*AGENT_MONTH, "total_units", "total_amount", F.inline_outer(attempted))
-        .withColumn("weight", F.coalesce("attempts", F.lit(1)))
-        .withColumn("total_weight", F.sum("weight").over(Window.partitionBy(*AGENT_MONTH)))
-    )
-    return lines.select(
-        *AGENT_MONTH,
-        F.coalesce("campaign", F.lit(UNASSIGNED)).alias("campaign"),
-        or_zero("attempts").alias("attempts"),
-        *(_whole_part(F.col(f"total_{name}")).alias(name) for name in SALES),
+        tallies.where(_has_sales())
+        .select(
+            *AGENT_MONTH,
+            F.when(attempts > 0, F.col("campaign")).otherwise(UNASSIGNED).alias("campaign"),
+            F.greatest(attempts, F.lit(0)).alias("attempts"),
+            *(F.col(f"total_{name}").alias(name) for name in SALES),
+        )
+        .distinct()
+        .withColumn("attempted", F.sum(attempts).over(Window.partitionBy(*AGENT_MONTH)))
+        .where((attempts > 0) | (F.col("attempted") == 0))
     )
+    for name in SALES:
+        lines = _apportion(lines, name)
+    return lines.select(*AGENT_MONTH, "campaign", "attempts", *SALES)
 
 
 def credited_sales(sales: DataFrame) -> DataFrame:
@@ -125,14 +121,14 @@ def credited_sales(sales: DataFrame) -> DataFrame:
     return sales.groupBy(*AGENT_MONTH, "campaign").agg(*sums(*SALES))
 
 
-def _lines(tallies: DataFrame) -> DataFrame:
-    return tallies.select("*", F.inline("campaigns"))
-
-
 def _has_activity() -> Column:
     return F.col("total_attempts").isNotNull()
 
 
+def _has_sales() -> Column:
+    return F.col("total_units").isNotNull()
+
+
 def _is_published(settings: Settings) -> Column:
     sold_by_name = F.col("units").isNotNull() & (F.col("campaign") != settings.card_family)
     return F.col("attempts").isNotNull() | (~_has_activity() & sold_by_name)
@@ -145,12 +141,20 @@ def _proportional_part(measure: str) -> Column:
     return F.when(_has_activity(), part).otherwise(F.col(measure))
 
 
-def _whole_part(total: Column) -> Column:
-    agent_month = Window.partitionBy(*AGENT_MONTH)
-    # Decimals, because amount times attempts can exceed a bigint.
-    scaled = F.abs(total).cast("decimal(19,0)") * F.col("weight").cast("decimal(19,0)")
-    quota = whole_quotient(scaled, F.col("total_weight"))
-    by_remainder = agent_month.orderBy((scaled % F.col("total_weight")).desc(), "campaign")
-    left_over = F.abs(total) - F.sum(quota).over(agent_month)
-    part = quota + (F.row_number().over(by_remainder) <= left_over).cast("bigint")
-    return F.when(total < 0, -part).otherwise(part)
+def _apportion(lines: DataFrame, total: str) -> DataFrame:
+    """Replace the column ``total`` by each line's part of it. A line without attempts is alone."""
+    size = F.abs(total)
+    weight, whole = F.greatest("attempts", F.lit(1)), F.greatest("attempted", F.lit(1))
+    # Decimals are slow, so they only step in where amount times attempts exceeds a bigint.
+    products = (F.try_multiply(size, weight), size.cast("decimal(19,0)") * weight)
+    quotas = lines.withColumns(
+        {
+            "quota": F.coalesce(*(whole_quotient(product, whole) for product in products)),
+            "remainder": F.coalesce(*((product % whole).cast("bigint") for product in products)),
+        }
+    )
+    queue = Window.partitionBy(*AGENT_MONTH).orderBy(F.desc("remainder"), "campaign")
+    everyone = queue.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    gets_one_more = F.row_number().over(queue) <= size - F.sum("quota").over(everyone)
+    part = F.col("quota") + gets_one_more.cast("bigint")
+    return quotas.withColumn(total, F.when(F.col(total) < 0, -part).otherwise(part))

@@ -56,6 +56,19 @@ def billing_outcomes(raw: DataFrame, settings: Settings) -> DataFrame:
     return with_outcome(raw, conform.billing_checks(raw, period, settings))
 
 
+def count_outcomes(raw: DataFrame, dropped: DataFrame) -> DataFrame:
+    """A table's ``row_count`` per outcome. Kept rows are the rest, so no row is checked again."""
+    kept = F.lit(KEPT)
+    return (
+        dropped.select("outcome", F.lit(1).alias("row_count"))
+        .union(raw.select(kept, F.lit(1)))
+        .union(dropped.select(kept, F.lit(-1)))
+        .groupBy("outcome")
+        .agg(*sums("row_count"))
+        .where(F.col("row_count") > 0)
+    )
+
+
 def double_counts(raw_activity: DataFrame, routes: DataFrame, settings: Settings) -> DataFrame:
     """Rows and attempts per month and campaign: as reported, per raw row and per distinct raw row.
 

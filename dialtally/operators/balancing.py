@@ -17,39 +17,44 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dialtally.functions.numbers import or_zero, ratio
+from dialtally.operators.attribution import AGENT_MONTH, effort_and_sales
 from dialtally.settings import Settings
 from dialtally.storage.folders import checkpoint
 
 SWEEPS = 20
 
 PerCampaign = Mapping[int, Sequence[float]]
-"""For each period, one number per entry of ``Settings.agent_campaigns``."""
+"""For each period, one number per entry of ``Settings.client_counts``."""
 
 
 def balance(
-    tallies: DataFrame, log_months: DataFrame, settings: Settings, sweeps: int = SWEEPS
+    activity: DataFrame,
+    sales: DataFrame,
+    log_months: DataFrame,
+    settings: Settings,
+    sweeps: int = SWEEPS,
 ) -> DataFrame:
     """Split each agent's units so that the campaign mix approaches the client's own count.
 
     A sweep scales every campaign to the client's operations and then every agent to their units,
     so agents' totals always hold. Only positive attempts, units and operations take part.
     """
-    campaigns = settings.agent_campaigns
-    slots = range(len(campaigns))
-    targets = _client_operations(log_months, settings)
-    agents = checkpoint(_starting_values(tallies, targets, slots))
-
-    weights = [F.col("attempts")[slot] * F.col("factors")[slot] for slot in slots]
-    agent_factor = or_zero(ratio(F.col("total_units"), reduce(add, weights)))
+    campaigns = [count.product for count in settings.client_counts]
+    operations = F.array(*(count.ops for count in settings.client_counts))
+    targets = dict(log_months.select("period", operations).collect())
+    agents = checkpoint(_starting_values(effort_and_sales(activity, sales), campaigns, targets))
+
+    attempts = [F.col("attempts")[slot] for slot in range(len(campaigns))]
+    weights = [made * F.col("factors")[slot] for slot, made in enumerate(attempts)]
+    agent_factor = or_zero(ratio(F.col("units"), reduce(add, weights)))
     fitted = [weight * F.col("agent_factor") for weight in weights]
-    starting_totals = F.array(*map(F.sum, weights))
-    fitted_totals = F.array(*map(F.sum, fitted))
+    starting_totals, fitted_totals = F.array(*map(F.sum, weights)), F.array(*map(F.sum, fitted))
 
     def scaled(factors: PerCampaign) -> DataFrame:
         with_factors = agents.withColumn("factors", _of_period(factors))
         return with_factors.withColumn("agent_factor", agent_factor)
 
-    factors = {period: [1.0 for _ in slots] for period in targets}
+    factors = {period: [1.0] * len(campaigns) for period in targets}
     for sweep in range(sweeps):
         months = scaled(factors).groupBy("period").agg(fitted_totals if sweep else starting_totals)
         factors = {
@@ -58,35 +63,25 @@ def balance(
         }
 
     lines = (
-        F.struct(
-            F.lit(campaigns[slot]).alias("campaign"),
-            F.col("attempts")[slot].alias("attempts"),
-            fitted[slot].alias("units"),
-        )
-        for slot in slots
-    )
-    return (
-        scaled(factors)
-        .select("agent", "period", F.inline(F.array(*lines)))
-        .where(F.col("attempts") > 0)
+        F.struct(F.lit(name).alias("campaign"), made.alias("attempts"), units.alias("units"))
+        for name, made, units in zip(campaigns, attempts, fitted, strict=True)
     )
+    split = scaled(factors).select(*AGENT_MONTH, F.inline(F.array(*lines)))
+    return split.where(F.col("attempts") > 0)
 
 
-def _client_operations(log_months: DataFrame, settings: Settings) -> PerCampaign:
-    measures = {count.product: F.col(count.ops) for count in settings.client_counts}
-    operations = F.array(*(measures.get(name, F.lit(0)) for name in settings.agent_campaigns))
-    return dict(log_months.select("period", operations).collect())
-
+def _starting_values(rows: DataFrame, campaigns: Sequence[str], targets: PerCampaign) -> DataFrame:
+    """One row per agent and month: its units, and an array of the attempts that take part."""
+    made = (F.sum(F.when(F.col("campaign") == name, F.col("attempts"))) for name in campaigns)
 
-def _starting_values(tallies: DataFrame, targets: PerCampaign, slots: range) -> DataFrame:
-    def attempts(slot: int) -> Column:
-        made = F.col("campaigns")[slot].attempts
-        return F.when((made > 0) & (_of_period(targets)[slot] > 0), made).otherwise(0)
+    def taking_part(attempts: Column, target: Column) -> Column:
+        return F.when((attempts > 0) & (target > 0), attempts).otherwise(0)
 
     return (
-        tallies.where(F.col("total_units") > 0)
-        .select("agent", "period", "total_units", F.array(*map(attempts, slots)).alias("attempts"))
-        .where(F.array_max("attempts") > 0)
+        rows.groupBy(*AGENT_MONTH)
+        .agg(F.sum("units").alias("units"), F.array(*made).alias("attempts"))
+        .withColumn("attempts", F.zip_with("attempts", _of_period(targets), taking_part))
+        .where((F.col("units") > 0) & (F.array_max("attempts") > 0))
     )
 
 

@@ -153,8 +153,8 @@ class Account:
 
     @cached_property
     def tallies(self) -> DataFrame:
-        """Effort and sales per agent and month, ready for attribution."""
-        return attribution.agent_tallies(self.activity, self.sales, self.settings)
+        """Effort and sales per agent, month and label, ready for attribution."""
+        return attribution.agent_tallies(self.activity, self.sales)
 
     @cached_property
     def agent_months(self) -> DataFrame:

@@ -12,7 +12,7 @@ from dialtally.plans.account import Account
 from dialtally.session import run_concurrently
 from dialtally.settings import DEFAULT_SETTINGS, Settings
 from dialtally.sources.layouts import LEDGER_FIGURES
-from dialtally.storage.folders import work_folder
+from dialtally.storage.folders import work_folder, write_table
 
 
 def rejected_rows(
@@ -39,11 +39,10 @@ def rejected_rows(
     folder = quarantine_dir or work_folder(spark, "quarantine")
 
     def quarantine(name: str) -> DataFrame:
-        tables[name].where(F.col("outcome") != audit.KEPT).write.parquet(f"{folder}/{name}")
-        return tables[name].select(F.lit(name).alias("table_name"), "outcome")
+        held = write_table(tables[name].where(F.col("outcome") != audit.KEPT), f"{folder}/{name}")
+        return audit.count_outcomes(raw(name), held).select(F.lit(name).alias("table_name"), "*")
 
-    outcomes = reduce(DataFrame.union, run_concurrently(spark, quarantine, tables))
-    return outcomes.groupBy("table_name", "outcome").agg(F.count("*").alias("row_count"))
+    return reduce(DataFrame.union, run_concurrently(spark, quarantine, tables))
 
 
 def activity_double_counts(

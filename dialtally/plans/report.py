@@ -183,6 +183,7 @@ def _filter_values(
     account: Account, activity: DataFrame, log_months: DataFrame, agent_months: DataFrame
 ) -> DataFrame:
     listed = ~F.col("product").isin(list(account.settings.unlisted_products))
+    offered = ~F.col("campaign").isin(list(account.settings.unlisted_campaigns))
     optional = {
         LEDGER: {
             "billing_month": account.billed_months.select("period"),
@@ -196,7 +197,7 @@ def _filter_values(
     values = {
         "activity_month": activity.select("period"),
         "log_month": log_months.select("period"),
-        "agent_campaign": agent_months.select("campaign"),
+        "agent_campaign": agent_months.where(offered).select("campaign"),
     }
     for part, lists in optional.items():
         if part not in account.faults:

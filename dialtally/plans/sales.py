@@ -54,4 +54,4 @@ def balanced_allocation(
 ) -> DataFrame:
     """Units split so that agents' totals hold and the campaign mix nears the client's count."""
     account = Account.open(spark, data_dir, settings)
-    return balancing.balance(account.tallies, account.log_months, settings)
+    return balancing.balance(account.activity, account.sales, account.log_months, settings)

@@ -168,6 +168,7 @@ class Settings:
     campaign_aliases: Mapping[str, str] = field(default_factory=CAMPAIGN_ALIASES.copy)
     sales_labels: tuple[str, ...] = SALES_LABELS
     card_family: str = "TDC"
+    unlisted_campaigns: tuple[str, ...] = ("CONSUMO", "TDC")
     unlisted_products: tuple[str, ...] = ("PLAN ZERO PER",)
 
     client_counts: tuple[ClientCount, ...] = CLIENT_COUNTS

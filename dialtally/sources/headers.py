@@ -15,7 +15,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dialtally.functions.text import WHITE_SPACE
+from dialtally.functions.text import WHITE_SPACE, clean_header
 from dialtally.sources.layouts import LAYOUTS
 
 
@@ -29,9 +29,9 @@ class Named:
         """Test a column name."""
         return header == self.text
 
-    def test(self, header: Column) -> Column:
-        """Test a header that is data."""
-        return header == self.text
+    def position(self) -> Column:
+        """The first header of a record that meets the rule, from 1; 0 if none does."""
+        return F.array_position("headers", self.text)
 
 
 class Containing:
@@ -44,11 +44,14 @@ class Containing:
         """Test a column name."""
         return all((token in header.upper()) == found for token, found in self.expected.items())
 
-    def test(self, header: Column) -> Column:
-        """Test a header that is data."""
-        upper = F.upper(header)
-        tests = (upper.contains(token) == found for token, found in self.expected.items())
-        return reduce(and_, tests)
+    def position(self) -> Column:
+        """The first header of a record that meets the rule, from 1; 0 if none does."""
+
+        def meets(header: Column) -> Column:
+            tests = (header.contains(token) == found for token, found in self.expected.items())
+            return reduce(and_, tests)
+
+        return F.array_position(F.transform("upper_headers", meets), True)
 
 
 Rules = Sequence[Named | Containing]
@@ -137,10 +140,15 @@ HEADER_RULES: dict[str, dict[str, Rules]] = {
 }
 
 
-def find_header(headers: Column, rules: Rules) -> Column:
-    """The position, from 1, that the rules choose in an array of cleaned headers, or null."""
-    positions = (F.array_position(F.transform(headers, rule.test), True) for rule in rules)
-    return F.coalesce(*map(F.nullifzero, positions)).cast("int")
+def with_clean_headers(records: DataFrame) -> DataFrame:
+    """Clean the array ``headers`` and add ``upper_headers``, as ``find_header`` expects."""
+    cleaned = records.withColumn("headers", F.transform("headers", clean_header))
+    return cleaned.withColumn("upper_headers", F.transform("headers", F.upper))
+
+
+def find_header(rules: Rules) -> Column:
+    """The position, from 1, that the rules choose among a record's headers, or null."""
+    return F.coalesce(*(F.nullifzero(rule.position()) for rule in rules)).cast("int")
 
 
 def bind_names(columns: Sequence[str], name: str) -> dict[str, str]:

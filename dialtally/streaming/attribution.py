@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dialtally.operators import attribution, conform
+from dialtally.operators.attribution import AGENT_MONTH, EFFORT, SALES, TOTALLED
+from dialtally.settings import Settings
 from dialtally.storage.stored_table import StoredTable
 from dialtally.streaming.job import StreamJob
 
@@ -33,7 +36,7 @@ class AttributionStream(StreamJob):
         """Start or resume on two raw streams and the static ``product_routes``."""
         activity = conform.activity(raw_activity, routes, self.settings)
         sales = conform.sales(raw_sales, self.settings)
-        tallies = attribution.agent_tallies(activity, sales, self.settings)
+        tallies = _running_tallies(attribution.effort_and_sales(activity, sales), self.settings)
         return [self._merge_updates(tallies, self.table, self._revise)]
 
     def result(self) -> DataFrame:
@@ -41,5 +44,28 @@ class AttributionStream(StreamJob):
         return self.table.read()
 
     def _revise(self, stored: DataFrame, tallies: DataFrame) -> DataFrame:
-        others = stored.join(tallies, list(attribution.AGENT_MONTH), "left_anti")
+        others = stored.join(tallies, list(AGENT_MONTH), "left_anti")
         return others.unionByName(attribution.proportional(tallies, self.settings))
+
+
+def _running_tallies(rows: DataFrame, settings: Settings) -> DataFrame:
+    """``agent_tallies`` for a stream, which can't use a window to total an agent's labels.
+
+    The labels of conformed rows are known from the settings, so one state row holds them all.
+    """
+
+    def tally(label: str) -> Column:
+        labelled = F.col("campaign") == label
+        measures = (F.sum(F.when(labelled, F.col(name))).alias(name) for name in EFFORT + SALES)
+        return F.struct(F.lit(label).alias("campaign"), *measures)
+
+    return (
+        rows.groupBy(*AGENT_MONTH)
+        .agg(
+            F.array(*map(tally, settings.agent_campaigns)).alias("labels"),
+            *(F.sum(name).alias(f"total_{name}") for name in TOTALLED),
+        )
+        .select("*", F.inline("labels"))
+        .drop("labels")
+        .dropna(how="all", subset=["attempts", "units"])
+    )

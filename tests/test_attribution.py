@@ -42,6 +42,15 @@ def test_sales_without_activity_keep_their_label_unless_it_is_generic(spark):
     assert_same_rows(leaks, [(202601, "units", 8, 1, 0, 7, 0)])
 
 
+def test_a_classified_copy_may_bring_campaigns_of_its_own(spark):
+    worked = build.table(spark, "agent_activity", [build.activity()]).drop("product_id")
+    copy = worked.selectExpr("*", "104 AS ot", "explode(array('Avance', 'consumo')) AS campaign")
+    account = build.account(spark, agent_activity=copy, agent_sales=[build.sale(units=4)])
+    assert_same_rows(
+        account.agent_months.select("campaign", "units"), [("AVANCE", 2), ("CONSUMO", 2)]
+    )
+
+
 @pytest.mark.parametrize(
     ("attempts", "units", "expected"),
     [((10, 10), 5, [3, 2]), ((10, 10), -5, [-3, -2]), ((1, 2), 1, [0, 1]), ((3, -1), 4, [4])],
@@ -64,5 +73,7 @@ def test_sales_of_an_idle_agent_stay_unassigned(spark):
 def test_a_lone_agent_is_balanced_to_the_clients_mix(spark):
     log = [build.log_row(advance_ops=10.0, refi_ops=30.0)]
     account = seller(spark, 90, 10, units=8, client_log=log)
-    balanced = balancing.balance(account.tallies, account.log_months, DEFAULT_SETTINGS, sweeps=1)
+    balanced = balancing.balance(
+        account.activity, account.sales, account.log_months, DEFAULT_SETTINGS, sweeps=1
+    )
     assert parts(balanced) == pytest.approx([2, 6])

@@ -49,11 +49,12 @@ def test_the_logs_window_reaches_the_scan(cluster_like, small_dir):
     [
         ("clean_activity", 0),
         ("log_header_binding", 0),
-        ("agent_monthly", 1),
-        ("lossless_allocation", 1),
+        ("campaign_daily", 1),
         ("quality_report", 1),
         ("tariff_billing", 1),
         ("extract_log_monthly", 1),
+        ("agent_monthly", 2),
+        ("lossless_allocation", 2),
         ("seasonal_nowcast", 2),
     ],
 )
