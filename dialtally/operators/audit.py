@@ -27,10 +27,9 @@ def activity_outcomes(raw: DataFrame, routes: DataFrame, settings: Settings) ->
     return _with_product_outcome(raw, conform.activity_checks(settings), routed)
 
 
-def lead_outcomes(raw: DataFrame, products: DataFrame, settings: Settings) -> DataFrame:
+def lead_outcomes(raw: DataFrame, of_client: DataFrame, settings: Settings) -> DataFrame:
     """Every raw lead load, once, with its outcome."""
-    of_client = conform.client_products(products, settings).distinct()
-    return _with_product_outcome(raw, conform.lead_checks(settings), of_client)
+    return _with_product_outcome(raw, conform.lead_checks(settings), of_client.distinct())
 
 
 def sales_outcomes(raw: DataFrame, settings: Settings) -> DataFrame:

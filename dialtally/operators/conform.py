@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dialtally.functions.campaigns import classify_product, normalize_campaign, resolve_alias
@@ -89,23 +89,19 @@ def product_routes(products: DataFrame, work_orders: DataFrame, settings: Settin
     """
     orders = work_orders.where(F.col("ot").isin(*settings.work_orders)).select("product_id", "ot")
     names = products.select("product_id")
-    matches = [
-        F.struct(F.lit(ot).cast("bigint").alias("ot"), F.count_if(F.col("ot") == ot).alias("rows"))
-        for ot in sorted(set(settings.work_orders))
-    ]
+    name_rows = F.max(F.when(F.isnull("ot"), F.col("count"))).over(Window.partitionBy("product_id"))
     return (
         orders.unionByName(names, allowMissingColumns=True)
         .where(F.col("product_id").isin(settings.activity_products))
-        .groupBy("product_id")
-        .agg(F.count_if(F.isnull("ot")).alias("names"), F.array(*matches).alias("orders"))
-        .select("product_id", "names", F.inline("orders"))
-        .where(F.col("rows") > 0)
+        .groupBy("product_id", "ot")
+        .count()
         .select(
             "product_id",
             classify_product(F.col("product_id"), settings).alias("campaign"),
             "ot",
-            (F.col("rows") * F.greatest("names", F.lit(1))).cast("int").alias("copies"),
+            (F.col("count") * F.coalesce(name_rows, F.lit(1))).cast("int").alias("copies"),
         )
+        .where(F.col("ot").isNotNull())
     )
 
 
@@ -135,14 +131,11 @@ def classified_activity(raw: DataFrame, settings: Settings) -> DataFrame:
     return _typed_activity(labelled.where(passes(period_checks(settings)) & in_scope), settings)
 
 
-def leads(raw: DataFrame, products: DataFrame, settings: Settings) -> DataFrame:
-    """Conform lead loads. Products of the client outside any campaign keep a null campaign.
-
-    The client's products have no fixed bound, so Spark decides by size whether to broadcast them.
-    """
+def leads(raw: DataFrame, of_client: DataFrame, settings: Settings) -> DataFrame:
+    """Conform the lead loads of ``client_products``. Those of no campaign keep a null one."""
     return (
         raw.where(passes(lead_checks(settings)))
-        .join(client_products(products, settings), "product_id")
+        .join(of_client, "product_id")
         .select(
             "period",
             "product_id",

@@ -70,12 +70,18 @@ def with_tile(
     return with_position(rows, groups, order).select(*rows.columns, tile.alias(name))
 
 
-def with_dense_place(rows: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
-    """Add a ``place`` by descending value. Equal values share one and leave no gap after it."""
-    rows = checkpoint(rows)
-    levels = with_position(rows.select(*groups, value).distinct(), groups, [F.desc(value)])
-    return rows.join(levels, [*groups, value]).select(
-        *rows.columns, F.col("position").cast("int").alias("place")
+def with_dense_place(rows: DataFrame, groups: Sequence[str], value: str, key: str) -> DataFrame:
+    """Add a ``place`` by descending value. Equal values share one and leave no gap after it.
+
+    One marker row per distinct value is sorted in ahead of its rows, and a place is the number of
+    markers so far. Tied rows are spread by their ``key``, so no task gets all of them.
+    """
+    markers = rows.select(*groups, value).distinct().withColumn("marker", F.lit(1))
+    marked = rows.withColumn("marker", F.lit(0)).unionByName(markers, allowMissingColumns=True)
+    return (
+        with_position(marked, groups, [F.desc(value), F.desc("marker"), key], weight="marker")
+        .where(F.col("marker") == 0)
+        .select(*rows.columns, F.col("position").cast("int").alias("place"))
     )
 
 

@@ -74,7 +74,7 @@ def ranking(reviews: DataFrame, settings: Settings) -> DataFrame:
         .agg(*sums(*SCORE_TOTALS))
         .select(*board, "agent", "evaluations", mean_score().alias("avg_score"))
     )
-    return with_dense_place(means, board, "avg_score")
+    return with_dense_place(means, board, "avg_score", key="agent")
 
 
 def conversion_correlation(reviews: DataFrame, activity: DataFrame) -> DataFrame:

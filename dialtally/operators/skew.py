@@ -1,4 +1,4 @@
-"""Giving every row a figure of its group, when one group may hold most of the rows."""
+"""Joins on keys of which one may hold most of the rows."""
 
 from __future__ import annotations
 
@@ -10,10 +10,22 @@ from pyspark.sql import functions as F
 # The most parts that a group is split into.
 SALTS = 1024
 
+BROADCAST_BYTES = 32 * 2**20
+
 Figure = tuple[Callable[[Column | str], Column], Column | str]
 """An aggregate that can be applied to its own results, such as sum or min, and its argument."""
 
 
+def broadcast_if_small(lookup: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Measure a lookup that has no fixed bound, and mark it for broadcast if it is small.
+
+    Spark's own estimate is the size of the files, whatever a filter leaves of them. A lookup that
+    is too large is joined by shuffle, where adaptive execution splits the hot keys.
+    """
+    [size] = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    return F.broadcast(lookup) if (size or 0) <= max_bytes else lookup
+
+
 def with_group_figures(
     rows: DataFrame, key: str, spread_by: str, figures: Mapping[str, Figure]
 ) -> DataFrame:

@@ -17,6 +17,7 @@ from dialtally.operators import (
     reconciliation,
     working_time,
 )
+from dialtally.operators.skew import broadcast_if_small
 from dialtally.settings import Settings, Tariff
 from dialtally.sources.headers import bind_columns
 from dialtally.sources.layouts import (
@@ -66,6 +67,11 @@ class Account:
         """The work orders and campaign of each reported product."""
         return conform.product_routes(self.raw("products"), self.raw("work_orders"), self.settings)
 
+    @cached_property
+    def client_products(self) -> DataFrame:
+        """The ids of all the client's products, ready to be joined."""
+        return broadcast_if_small(conform.client_products(self.raw("products"), self.settings))
+
     @cached_property
     def activity(self) -> DataFrame:
         """Conformed agent activity."""
@@ -77,7 +83,7 @@ class Account:
     @cached_property
     def leads(self) -> DataFrame:
         """Conformed lead loads."""
-        return conform.leads(self.raw("lead_loads"), self.raw("products"), self.settings)
+        return conform.leads(self.raw("lead_loads"), self.client_products, self.settings)
 
     @cached_property
     def sales(self) -> DataFrame:
@@ -174,7 +180,7 @@ class Account:
     @cached_property
     def ledger_lines(self) -> DataFrame:
         """The ledger per mapped work order, month and portfolio."""
-        return reconciliation.ledger_lines(self.billing, self.order_map)
+        return reconciliation.ledger_lines(self.billing, broadcast_if_small(self.order_map))
 
     @cached_property
     def billed_months(self) -> DataFrame:
@@ -182,5 +188,5 @@ class Account:
         return reconciliation.billed_months(self.billing, self.order_map)
 
     def _leave_out(self, part: str, reason: str) -> None:
-        logger.warning("Skipping the outputs that need the %s: %s", part, reason)
+        logger.warning("Leaving out the %s results: %s", part, reason)
         self.faults[part] = reason

@@ -30,7 +30,7 @@ def rejected_rows(
     raw, routes = account.raw, account.routes
     tables = {
         "agent_activity": audit.activity_outcomes(raw("agent_activity"), routes, settings),
-        "lead_loads": audit.lead_outcomes(raw("lead_loads"), raw("products"), settings),
+        "lead_loads": audit.lead_outcomes(raw("lead_loads"), account.client_products, settings),
         "agent_sales": audit.sales_outcomes(raw("agent_sales"), settings),
         "call_reviews": audit.review_outcomes(raw("call_reviews"), settings),
         "client_log": audit.log_outcomes(raw("client_log"), settings),

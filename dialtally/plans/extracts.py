@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialtally.operators import client_log, conform, reconciliation
+from dialtally.operators.skew import broadcast_if_small
 from dialtally.plans.account import Account
 from dialtally.settings import DEFAULT_SETTINGS, Settings
 from dialtally.sources import extracts
@@ -65,5 +66,5 @@ def extract_billing_monthly(
     """The totals of all usable ledger extracts per work order, month and portfolio."""
     account = Account.open(spark, data_dir, settings)
     rows = extracts.raw_rows(account.raw("source_extracts"), "billing", settings)
-    lines = reconciliation.ledger_lines(conform.billing(rows, settings), account.order_map)
-    return lines.drop("product")
+    mapped = broadcast_if_small(account.order_map.select("ot"))
+    return reconciliation.ledger_lines(conform.billing(rows, settings), mapped)

@@ -13,19 +13,22 @@ from pyspark.sql import DataFrame, SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-SESSION_DEFAULTS = {
+# Settings that can only be made when Spark starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every column expression slows down building plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Settings that hold unless the cluster or the caller has made them.
+SQL_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
     # Streaming state grows with the agents and reviews, so it is kept off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Recording the Python call site of every column expression slows down building plans.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 CONCURRENT_ACTIONS = 8
@@ -38,7 +41,11 @@ def build_session(
     builder = SparkSession.builder.appName("dialtally")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SESSION_DEFAULTS, **(overrides or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_SETTINGS, **(overrides or {})}).getOrCreate()
+    configured = spark.conf.getAll
+    for name in SQL_DEFAULTS.keys() - configured.keys():
+        spark.conf.set(name, SQL_DEFAULTS[name])
+    return spark
 
 
 def run_concurrently(

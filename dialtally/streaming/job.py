@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from dialtally.settings import Settings
-from dialtally.sources.layouts import LAYOUTS
+from dialtally.sources.layouts import LAYOUTS, SourceError
+from dialtally.storage import folders
 from dialtally.storage.stored_table import Batch, Combine, StoredTable
 
 FILES_PER_BATCH = 1_000
@@ -19,6 +20,8 @@ def read_arrivals(
     spark: SparkSession, name: str, folder: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Stream the Parquet files that arrive in a folder, in the raw layout of table ``name``."""
+    if not folders.exists(spark, folder):
+        raise SourceError(f"there is no folder {folder} for {name} to arrive in")
     return (
         spark.readStream.schema(LAYOUTS[name].schema)
         .options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)

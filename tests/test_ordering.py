@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from dialtally.operators import ordering
-from dialtally.operators.skew import with_group_figures
+from dialtally.operators.skew import broadcast_if_small, with_group_figures
 from tests.comparison import assert_same_rows
 
 
@@ -50,7 +50,8 @@ def test_tiles_equal_ntile(rows):
 
 def test_places_equal_dense_rank(rows):
     place = F.dense_rank().over(Window.partitionBy("team").orderBy(F.desc("value")))
-    assert_same_rows(ordering.with_dense_place(rows, ["team"], "value"), rows.select("*", place))
+    found = ordering.with_dense_place(rows, ["team"], "value", "key")
+    assert_same_rows(found, rows.select("*", place))
 
 
 @pytest.mark.parametrize("fraction", [0.0, 0.5, 0.95, 1.0])
@@ -72,3 +73,10 @@ def test_group_figures_equal_a_window_but_split_the_group(rows):
     assert_same_rows(found, expected)
     tasks = found.select("*", F.spark_partition_id().alias("task")).collect()
     assert len({row.task for row in tasks if row.team == "hot"}) == 8
+
+
+@pytest.mark.parametrize(("max_bytes", "broadcast"), [(1_000, True), (10, False)])
+def test_a_lookup_is_broadcast_only_up_to_a_measured_size(rows, max_bytes, broadcast):
+    teams = broadcast_if_small(rows.select("team").distinct(), max_bytes)
+    plan = rows.join(teams, "team")._jdf.queryExecution().executedPlan().toString()
+    assert ("BroadcastHashJoin" in plan) == broadcast
