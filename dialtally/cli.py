@@ -10,18 +10,14 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
 
-from pyspark.sql import SparkSession
-
 from dialtally.plans import report, upkeep
 from dialtally.plans.account import Account
 from dialtally.plans.catalog import named_queries
+from dialtally.plans.ingest import extract_sources
 from dialtally.session import build_session
 from dialtally.settings import Settings
-from dialtally.sources.database import Database, database_loader
-from dialtally.sources.landing import workbook_loader
+from dialtally.sources.database import Database
 from dialtally.sources.layouts import SourceError
-from dialtally.sources.tables import folder_loader
-from dialtally.storage.folders import work_folder
 from dialtally.streaming.job import await_all
 
 logger = logging.getLogger(__name__)
@@ -33,7 +29,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     try:
         options.run(options)
-    except SourceError as error:
+    except (SourceError, FileExistsError) as error:
         logger.error("%s", error)
         return 1
     return 0
@@ -52,12 +48,17 @@ def _query(options: Namespace) -> None:
         rows.show(truncate=False)
 
 
+def _extract(options: Namespace) -> None:
+    database = Database(**json.loads(options.database.read_text())) if options.database else None
+    spark, settings = build_session(), _settings(options)
+    extract_sources(
+        spark, options.tables, options.output, settings, database, options.workbooks
+    ).show(truncate=False)
+
+
 def _publish(options: Namespace) -> None:
-    if options.database or options.workbooks:
-        account = _landed_account(build_session(), options)
-    else:
-        account = _account(options)
-    report.publish(account, options.output, options.run_id).contents().show(truncate=False)
+    published = report.publish(_account(options), options.output, options.run_id)
+    published.contents().show(truncate=False)
 
 
 def _stream(options: Namespace) -> None:
@@ -75,20 +76,6 @@ def _account(options: Namespace) -> Account:
     return Account.open(build_session(), options.tables, _settings(options))
 
 
-def _landed_account(spark: SparkSession, options: Namespace) -> Account:
-    settings = _settings(options)
-    landing = options.landing or work_folder(spark, "landing")
-    origins = {}
-    if options.database:
-        database = Database(**json.loads(options.database.read_text()))
-        origins["database"] = database_loader(spark, database, settings)
-    if options.workbooks:
-        findings = f"{landing}/findings"
-        origins["workbooks"] = workbook_loader(spark, options.workbooks, findings, settings)
-    lookups = folder_loader(spark, options.tables)
-    return report.open_with_failover(spark, origins, lookups, landing, settings)
-
-
 def _settings(options: Namespace) -> Settings:
     values = json.loads(options.settings.read_text()) if options.settings else {}
     return Settings.from_dict({**values, "run_date": options.run_date.isoformat()})
@@ -111,12 +98,14 @@ def _parser() -> ArgumentParser:
     query.add_argument("name", choices=named_queries(), metavar="name")
     query.add_argument("--output", help="new folder for the result; else its first rows are shown")
 
+    extract = command("extract", _extract, "copy the sources, and the lookups in --tables")
+    extract.add_argument("--database", type=Path, help="JSON file: url, options, tables, ranges")
+    extract.add_argument("--workbooks", help="folder of <source>/*.xlsx to fall back on")
+    extract.add_argument("--output", required=True, help="new folder of tables")
+
     publish = command("publish", _publish, "publish the report")
     publish.add_argument("--output", required=True, help="the report's folder")
     publish.add_argument("--run-id", help="name of this run; give it again to resume the run")
-    publish.add_argument("--database", type=Path, help="JSON file: url, options, tables, ranges")
-    publish.add_argument("--workbooks", help="folder of <source>/*.xlsx to fall back on")
-    publish.add_argument("--landing", help="folder for the copies of the sources")
 
     stream = command("stream", _stream, "start or resume a streaming job")
     stream.add_argument("name", choices=upkeep.STREAMS)

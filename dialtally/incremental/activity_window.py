@@ -7,20 +7,15 @@ from pyspark.sql import functions as F
 
 from dialtally.functions.columns import sums
 from dialtally.functions.numbers import or_zero
+from dialtally.operators.conform import ACTIVITY_SCHEMA
 from dialtally.storage.stored_table import StoredTable
 
-SCHEMA = (
-    "ot bigint, period int, day date, agent string, product_id bigint, campaign string,"
-    " attempts bigint, contacts bigint, commitments bigint, amount bigint,"
-    " shift double, talk double, available double, aht double"
-)
-
 
 class ActivityWindow:
     """A stored copy of the conformed activity, for readers that shouldn't parse raw rows."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = StoredTable(spark, path, SCHEMA)
+        self.table = StoredTable(spark, path, ACTIVITY_SCHEMA)
 
     def refresh(self, activity: DataFrame) -> DataFrame:
         """Make the store equal ``activity`` and tell, from the store, what became of each month.

@@ -25,6 +25,11 @@ from dialtally.sources.layouts import LOG_MEASURES
 FUNNEL_COUNTS = ("attempts", "contacts", "commitments")
 FUNNEL = (*FUNNEL_COUNTS, "amount")
 TIMES = ("shift", "talk", "available", "aht")
+ACTIVITY_SCHEMA = (
+    "ot bigint, period int, day date, agent string, product_id bigint, campaign string,"
+    " attempts bigint, contacts bigint, commitments bigint, amount bigint,"
+    " shift double, talk double, available double, aht double"
+)
 
 Checks = dict[str, Column]
 """What a row must meet, in order, each under the outcome of a row that doesn't."""
@@ -93,6 +98,7 @@ def product_routes(products: DataFrame, work_orders: DataFrame, settings: Settin
     return (
         orders.unionByName(names, allowMissingColumns=True)
         .where(F.col("product_id").isin(settings.activity_products))
+        .repartition("product_id")
         .groupBy("product_id", "ot")
         .count()
         .select(

@@ -19,34 +19,29 @@ from dialtally.operators import (
 )
 from dialtally.operators.skew import broadcast_if_small
 from dialtally.settings import Settings, Tariff
-from dialtally.sources.headers import bind_columns
 from dialtally.sources.layouts import (
     LAYOUTS,
     LEDGER_FIGURES,
-    MissingColumns,
-    apply_layout,
-    cause_of,
+    OPTIONAL_TABLES,
+    SourceError,
     require_columns,
 )
-from dialtally.sources.tables import Loader, empty_table, folder_loader
+from dialtally.sources.tables import Loader, empty_table, folder_loader, open_table
 
 logger = logging.getLogger(__name__)
 
-QUALITY, LEDGER, INDEXED_BILLING = "call quality", "ledger", "index-linked billing"
-
 
 class Account:
     """Opens each source when it is first needed and checks its columns.
 
-    A fault in a source that the report can't do without raises ``SourceError``. Three parts can be
-    left out instead: ``QUALITY``, ``LEDGER`` and ``INDEXED_BILLING``. Their inputs then come out
-    empty, a warning is logged, and ``faults`` holds the reason under the part's name.
+    A fault in a source that the report can't do without raises ``SourceError``. Call quality, the
+    ledger and index-linked billing can be left out instead. Their inputs then come out empty, a
+    warning is logged, and the matching ``_fault`` property gives the reason.
     """
 
     def __init__(self, spark: SparkSession, load: Loader, settings: Settings):
         self.spark = spark
         self.settings = settings
-        self.faults: dict[str, str] = {}
         self._load = load
         self._tables: dict[str, DataFrame] = {}
 
@@ -58,10 +53,25 @@ class Account:
     def raw(self, name: str, needing: Sequence[str] = ()) -> DataFrame:
         """A source table in its raw layout. ``needing`` makes optional columns required."""
         if name not in self._tables:
-            self._tables[name] = apply_layout(bind_columns(self._load(name), name), name)
+            self._tables[name] = open_table(self._load, name)
         require_columns(name, self._tables[name].columns, needing)
         return self._tables[name]
 
+    @cached_property
+    def quality_fault(self) -> str | None:
+        """Why the reviews can't be used, if they can't."""
+        return self._fault_in("call_reviews", affecting="call quality")
+
+    @cached_property
+    def ledger_fault(self) -> str | None:
+        """Why the ledger can't be used, if it lacks its amounts or its service month."""
+        return self._fault_in("billing_entries", LEDGER_FIGURES, affecting="the ledger")
+
+    @cached_property
+    def rate_fault(self) -> str | None:
+        """Why index-linked billing can't be computed, if it can't."""
+        return self._rate_and_fault[1]
+
     @cached_property
     def routes(self) -> DataFrame:
         """The work orders and campaign of each reported product."""
@@ -92,12 +102,8 @@ class Account:
 
     @cached_property
     def reviews(self) -> DataFrame:
-        """Conformed call reviews; none if the source can't be opened."""
-        try:
-            raw = self.raw("call_reviews")
-        except Exception as error:
-            self._leave_out(QUALITY, cause_of(error))
-            raw = empty_table(self.spark, LAYOUTS["call_reviews"].schema)
+        """Conformed call reviews; none under a ``quality_fault``."""
+        raw = self._raw_unless(self.quality_fault, "call_reviews")
         return conform.reviews(raw, self.settings)
 
     @cached_property
@@ -112,13 +118,8 @@ class Account:
 
     @cached_property
     def billing(self) -> DataFrame:
-        """Conformed ledger entries; none if the ledger lacks its amounts or its service month."""
-        raw = self.raw("billing_entries")
-        try:
-            require_columns("billing_entries", raw.columns, LEDGER_FIGURES)
-        except MissingColumns as error:
-            self._leave_out(LEDGER, str(error))
-            raw = empty_table(self.spark, LAYOUTS["billing_entries"].schema)
+        """Conformed ledger entries; none under a ``ledger_fault``."""
+        raw = self._raw_unless(self.ledger_fault, "billing_entries")
         return conform.billing(raw, self.settings)
 
     @cached_property
@@ -128,18 +129,8 @@ class Account:
 
     @cached_property
     def rate(self) -> float | None:
-        """The index rate of the run date; None if index-linked billing can't be computed."""
-        log = self.raw("client_log")
-        try:
-            require_columns("client_log", log.columns, self.settings.indexed_measures)
-            responses = self.raw("rate_responses")
-        except Exception as error:
-            self._leave_out(INDEXED_BILLING, cause_of(error))
-            return None
-        rate = rates.current_rate(responses, self.settings)
-        if rate is None:
-            self._leave_out(INDEXED_BILLING, f"no rate is in force on {self.settings.run_date}")
-        return rate
+        """The index rate of the run date; None under a ``rate_fault``."""
+        return self._rate_and_fault[0]
 
     @cached_property
     def tariffs(self) -> list[Tariff]:
@@ -187,6 +178,32 @@ class Account:
         """The mapped work orders and months that the ledger has lines for."""
         return reconciliation.billed_months(self.billing, self.order_map)
 
-    def _leave_out(self, part: str, reason: str) -> None:
-        logger.warning("Leaving out the %s results: %s", part, reason)
-        self.faults[part] = reason
+    @cached_property
+    def _rate_and_fault(self) -> tuple[float | None, str | None]:
+        part = "index-linked billing"
+        fault = self._fault_in("client_log", self.settings.indexed_measures, affecting=part)
+        fault = fault or self._fault_in("rate_responses", affecting=part)
+        if fault:
+            return None, fault
+        rate = rates.current_rate(self.raw("rate_responses"), self.settings)
+        if rate is None:
+            return None, _leave_out(part, f"no rate is in force on {self.settings.run_date}")
+        return rate, None
+
+    def _fault_in(self, name: str, needing: Sequence[str] = (), *, affecting: str) -> str | None:
+        """Try a source for one part of the report. An essential one must at least open."""
+        if name not in OPTIONAL_TABLES:
+            self.raw(name)
+        try:
+            self.raw(name, needing)
+        except SourceError as error:
+            return _leave_out(affecting, str(error))
+        return None
+
+    def _raw_unless(self, fault: str | None, name: str) -> DataFrame:
+        return empty_table(self.spark, LAYOUTS[name].schema) if fault else self.raw(name)
+
+
+def _leave_out(part: str, reason: str) -> str:
+    logger.warning("Leaving out %s: %s", part, reason)
+    return reason

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 from contextlib import ExitStack
 from functools import cached_property
 
@@ -24,12 +24,9 @@ from dialtally.operators import (
 )
 from dialtally.operators.filter_lists import filter_lists
 from dialtally.operators.rollup import roll_up
-from dialtally.plans.account import INDEXED_BILLING, LEDGER, QUALITY, Account
+from dialtally.plans.account import Account
 from dialtally.session import cached
 from dialtally.settings import DEFAULT_SETTINGS, Settings
-from dialtally.sources.landing import land_tables, landed_loader
-from dialtally.sources.layouts import SOURCE_TABLES
-from dialtally.sources.tables import Loader
 from dialtally.storage.folders import work_folder
 from dialtally.storage.report_folder import PUBLISHED, Dataset, Report, ReportFolder
 
@@ -58,18 +55,6 @@ def report_filter_values(
     return _filter_values(account, account.activity, account.log_months, account.agent_months)
 
 
-def open_with_failover(
-    spark: SparkSession,
-    origins: Mapping[str, Loader],
-    lookups: Loader,
-    landing_dir: str,
-    settings: Settings,
-) -> Account:
-    """Land the six sources, each from the first origin that works, and open the account on them."""
-    landed = land_tables(spark, origins, SOURCE_TABLES.values(), landing_dir)
-    return Account(spark, landed_loader(landed, otherwise=lookups), settings)
-
-
 def publish(account: Account, output_dir: str, run_id: str | None = None) -> Report:
     """Compute every dataset that the sources allow and make them the report in ``output_dir``.
 
@@ -134,7 +119,7 @@ class ReportPlan(ExitStack):
                 scores,
                 ("period", "grain", "member"),
                 keep_empty=True,
-                fault=account.faults.get(QUALITY),
+                fault=account.quality_fault,
             ),
         ]
 
@@ -148,7 +133,7 @@ class ReportPlan(ExitStack):
         series = indexed_billing.fee_series(totals, account.rate, settings)
         projection = nowcast.project(series, ["series"], settings.blend)
         summary = nowcast.summary(series, account.rate, settings.blend)
-        no_ledger, no_rate = account.faults.get(LEDGER), account.faults.get(INDEXED_BILLING)
+        no_ledger, no_rate = account.ledger_fault, account.rate_fault
         return [
             Dataset("billing_reconciliation", reconciled, ("period", "portfolio"), fault=no_ledger),
             Dataset("tariff_billing", statements, ("period",)),
@@ -182,24 +167,19 @@ class ReportPlan(ExitStack):
 def _filter_values(
     account: Account, activity: DataFrame, log_months: DataFrame, agent_months: DataFrame
 ) -> DataFrame:
-    listed = ~F.col("product").isin(list(account.settings.unlisted_products))
-    offered = ~F.col("campaign").isin(list(account.settings.unlisted_campaigns))
-    optional = {
-        LEDGER: {
-            "billing_month": account.billed_months.select("period"),
-            "billing_product": account.order_map.where(listed).select("product"),
-        },
-        QUALITY: {
-            "quality_campaign": account.reviews.select("campaign"),
-            "quality_cycle": account.reviews.select("cycle"),
-        },
-    }
-    values = {
-        "activity_month": activity.select("period"),
-        "log_month": log_months.select("period"),
-        "agent_campaign": agent_months.where(offered).select("campaign"),
+    def choices(table: DataFrame, column: str, unlisted: Sequence[str] = ()) -> DataFrame:
+        return table.select(column).where(~F.col(column).isin(list(unlisted)))
+
+    settings = account.settings
+    lists = {
+        "activity_month": choices(activity, "period"),
+        "log_month": choices(log_months, "period"),
+        "agent_campaign": choices(agent_months, "campaign", settings.unlisted_campaigns),
     }
-    for part, lists in optional.items():
-        if part not in account.faults:
-            values |= lists
-    return filter_lists(values)
+    if not account.ledger_fault:
+        lists["billing_month"] = choices(account.billed_months, "period")
+        lists["billing_product"] = choices(account.order_map, "product", settings.unlisted_products)
+    if not account.quality_fault:
+        lists["quality_campaign"] = choices(account.reviews, "campaign")
+        lists["quality_cycle"] = choices(account.reviews, "cycle")
+    return filter_lists(lists)

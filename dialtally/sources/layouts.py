@@ -174,6 +174,9 @@ SOURCE_TABLES = {
     "billing": "billing_entries",
 }
 
+# The report goes on without these.
+OPTIONAL_TABLES = ("call_reviews", "rate_responses")
+
 
 def require_columns(name: str, found: Sequence[str], required: Iterable[str]) -> None:
     """Raise ``MissingColumns`` unless every required column was found."""

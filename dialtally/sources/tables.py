@@ -9,13 +9,25 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dialtally.sources.layouts import SourceError
+from dialtally.sources.headers import bind_columns
+from dialtally.sources.layouts import SourceError, apply_layout, cause_of
 from dialtally.storage import folders
 
 Loader = Callable[[str], DataFrame]
 """Gives the source table of a name, or raises."""
 
 
+def open_table(load: Loader, name: str) -> DataFrame:
+    """Load a table and bring it to its raw layout. Any failure becomes a ``SourceError``."""
+    try:
+        table = load(name)
+    except SourceError:
+        raise
+    except Exception as error:
+        raise SourceError(f"{name} can't be read: {cause_of(error)}") from error
+    return apply_layout(bind_columns(table, name), name)
+
+
 def folder_loader(spark: SparkSession, data_dir: str) -> Loader:
     """Load tables from ``<data_dir>/<name>.parquet``.
 

@@ -46,7 +46,8 @@ class HeadcountStream(StreamJob):
 
     def late_rows(self) -> DataFrame:
         """The conformed rows that were set aside."""
-        return self.spark.read.parquet(self._late_dir)
+        schema = f"{conform.ACTIVITY_SCHEMA}, loaded_at timestamp_ntz"
+        return self.spark.read.schema(schema).parquet(self._late_dir)
 
     @property
     def _late_dir(self) -> str:

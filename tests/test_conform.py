@@ -5,7 +5,7 @@ from datetime import date
 
 import pytest
 
-from dialtally.plans.account import INDEXED_BILLING, LEDGER, QUALITY, Account
+from dialtally.plans.account import Account
 from dialtally.settings import DEFAULT_SETTINGS, Settings
 from dialtally.sources.layouts import MissingColumns, SourceError
 from tests import builders as build
@@ -80,14 +80,14 @@ def test_a_missing_log_measure_is_zero_and_has_no_tariff(spark):
     assert_same_rows(account.log_months.select("advance_ops", "refi_ops"), [(0, 2)])
     assert "AVANCE" not in [tariff.product for tariff in account.tariffs]
     assert account.rate is None
-    assert "advance_ops" in account.faults[INDEXED_BILLING]
+    assert "advance_ops" in account.rate_fault
 
 
 def test_a_ledger_without_amounts_is_left_out_with_a_warning(spark, caplog):
     ledger = build.table(spark, "billing_entries", [build.entry()]).drop("invoiced")
     account = build.account(spark, billing_entries=ledger)
     assert account.ledger_lines.isEmpty()
-    assert LEDGER in account.faults
+    assert "invoiced" in account.ledger_fault
     assert "lacks invoiced; found: ot, client" in caplog.text
 
 
@@ -100,7 +100,7 @@ def test_a_ledger_may_lack_its_client_and_portfolio(spark):
 def test_unreadable_reviews_are_left_out(spark):
     account = build.account(spark, call_reviews=OSError("no route to host"))
     assert account.reviews.isEmpty()
-    assert account.faults == {QUALITY: "no route to host"}
+    assert account.quality_fault == "call_reviews can't be read: no route to host"
 
 
 def test_tables_may_come_under_the_source_systems_headers(spark):

@@ -130,19 +130,17 @@ def test_the_command_line_publishes_from_workbooks_when_the_database_is_down(spa
     # The address is made up, and nothing answers to it.
     (tmp_path / "database.json").write_text(json.dumps({"url": "jdbc:nowhere:sources"}))
 
-    status = main(
-        [
-            "publish",
-            f"--tables={build.write_tables(tmp_path / 'lookups')}",
-            f"--database={tmp_path / 'database.json'}",
-            f"--workbooks={tmp_path / 'copies'}",
-            f"--output={tmp_path / 'report'}",
-            f"--run-date={RUN_DATE}",
-        ]
-    )
+    extract = [
+        f"--tables={build.write_tables(tmp_path / 'lookups')}",
+        f"--database={tmp_path / 'database.json'}",
+        f"--workbooks={tmp_path / 'copies'}",
+        f"--output={tmp_path / 'landed'}",
+    ]
+    publishing = [f"--tables={tmp_path / 'landed'}", f"--output={tmp_path / 'report'}"]
+    assert main(["extract", *extract, f"--run-date={RUN_DATE}"]) == 0
+    assert main(["publish", *publishing, f"--run-date={RUN_DATE}"]) == 0
 
     report = ReportFolder(spark, str(tmp_path / "report")).current()
-    assert status == 0
     assert_same_rows(report.read("agent_monthly"), [("ANA", 202601, "AVANCE", 50, 0, 3, 0)])
     assert_same_rows(report.read("leads_vs_attempts"), [(202601, 400, 50)])
     assert_same_rows(

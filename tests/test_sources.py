@@ -1,7 +1,5 @@
 """Header binding, the database reader, failover and the quarantine."""
 
-from pathlib import Path
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -110,22 +108,29 @@ def test_a_read_that_fails_midway_leaves_nothing_behind(spark, tmp_path, caplog)
         return build.table(spark, name, [build.sale()] * 5).unionByName(lost, True)
 
     origins = {"database": breaking, "copy": lambda name: build.table(spark, name, [build.sale()])}
-    landed = land_tables(spark, origins, ["agent_sales"], str(tmp_path))
+    landed = land_tables(spark, {"agent_sales": origins}, str(tmp_path))
 
     assert_same_rows(landing_summary(landed), [("sales", "copy", 1)])
-    assert len({file.parent for file in Path(tmp_path).glob("*/*/*.parquet")}) == 1
+    assert {file.parent.name for file in tmp_path.rglob("part-*")} == {"agent_sales.parquet"}
     assert "agent_sales from database" in caplog.text
     assert "connection lost" in caplog.text
 
 
 def test_an_empty_table_is_no_failure(spark, tmp_path):
     origins = {"database": lambda name: build.table(spark, name, []), "copy": unreachable}
-    landed = land_tables(spark, origins, ["lead_loads"], str(tmp_path))
+    landed = land_tables(spark, {"lead_loads": origins}, str(tmp_path))
     assert_same_rows(landing_summary(landed), [("leads", "database", 0)])
 
 
 def test_only_reviews_may_be_without_an_origin(spark, tmp_path):
-    landed = land_tables(spark, {"database": unreachable}, ["call_reviews"], str(tmp_path))
+    landed = land_tables(spark, {"call_reviews": {"database": unreachable}}, str(tmp_path))
     assert_same_rows(landing_summary(landed), [("quality", "none", 0)])
     with pytest.raises(SourceError, match="client_log"):
-        land_tables(spark, {"database": unreachable}, ["client_log"], str(tmp_path))
+        land_tables(spark, {"client_log": {"database": unreachable}}, str(tmp_path))
+
+
+def test_landing_never_touches_tables_that_are_there(spark, tmp_path):
+    data_dir = build.write_tables(tmp_path, call_reviews=[build.review()])
+    with pytest.raises(FileExistsError):
+        land_tables(spark, {"call_reviews": {"database": unreachable}}, data_dir)
+    assert spark.read.parquet(f"{data_dir}/call_reviews.parquet").count() == 1
