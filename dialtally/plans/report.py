@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import ExitStack
 from functools import cached_property
 
@@ -25,11 +25,22 @@ from dialtally.operators import (
 from dialtally.operators.filter_lists import filter_lists
 from dialtally.operators.rollup import roll_up
 from dialtally.plans.account import Account
-from dialtally.session import cached
+from dialtally.session import cached, run_concurrently
 from dialtally.settings import DEFAULT_SETTINGS, Settings
 from dialtally.storage.folders import work_folder
 from dialtally.storage.report_folder import PUBLISHED, Dataset, Report, ReportFolder
 
+REQUIRED_TABLES = (
+    "agent_activity",
+    "agent_sales",
+    "lead_loads",
+    "client_log",
+    "billing_entries",
+    "products",
+    "work_orders",
+    "order_map",
+)
+
 
 def publish_report(
     spark: SparkSession,
@@ -58,9 +69,10 @@ def report_filter_values(
 def publish(account: Account, output_dir: str, run_id: str | None = None) -> Report:
     """Compute every dataset that the sources allow and make them the report in ``output_dir``.
 
-    All sources are checked before anything is written. Passing the ``run_id`` of a run that
-    stopped resumes it.
+    The required tables are checked before anything is written. Passing the ``run_id`` of a run
+    that stopped resumes it.
     """
+    run_concurrently(account.spark, account.raw, REQUIRED_TABLES)
     folder = ReportFolder(account.spark, output_dir)
     with ReportPlan(account) as plan:
         folder.publish(plan.datasets(), account.settings.run_date, run_id)
@@ -79,68 +91,63 @@ class ReportPlan(ExitStack):
         self.account = account
         self.settings = account.settings
 
-    def datasets(self) -> list[Dataset]:
-        """Everything that the report holds."""
+    def datasets(self) -> Iterator[Dataset]:
+        """Everything that the report holds. Each can be written while the next is planned."""
+        yield from self.core_datasets()
+        yield from self._operations_datasets()
+        yield from self._billing_datasets()
         lists = _filter_values(self.account, self._rollup, self._log_months, self._agent_months)
-        return [
-            *self._operations_datasets(),
-            *self.core_datasets(),
-            *self._billing_datasets(),
-            Dataset("report_filter_values", lists, keep_empty=True),
-            Dataset("order_map", self.account.order_map, keep_empty=True, is_attachment=True),
-        ]
-
-    def core_datasets(self) -> list[Dataset]:
+        yield Dataset("report_filter_values", lists, keep_empty=True)
+        yield Dataset("order_map", self.account.order_map, keep_empty=True, is_attachment=True)
+
+    def core_datasets(self) -> Iterator[Dataset]:
         """The datasets that every report has, even if they are empty."""
         campaign_months = funnel.monthly(self._rollup)
+        yield Dataset("campaign_monthly", campaign_months, ("period", "campaign"), keep_empty=True)
         leads = funnel.leads_vs_attempts(self.account.leads, campaign_months)
+        yield Dataset("leads_vs_attempts", leads, ("period",), keep_empty=True)
+        yield Dataset("client_log_monthly", self._log_months, ("period",), keep_empty=True)
+        yield Dataset("agent_monthly", self._agent_months, ("period", "agent"), keep_empty=True)
         leaders = standings.top_sellers(self.account.sales, self._rollup)
-        return [
-            Dataset("campaign_monthly", campaign_months, ("period", "campaign"), keep_empty=True),
-            Dataset("leads_vs_attempts", leads, ("period",), keep_empty=True),
-            Dataset("client_log_monthly", self._log_months, ("period",), keep_empty=True),
-            Dataset("agent_monthly", self._agent_months, ("period", "agent"), keep_empty=True),
-            Dataset("top_agents", leaders, ("place",), keep_empty=True),
-        ]
-
-    def _operations_datasets(self) -> list[Dataset]:
+        yield Dataset("top_agents", leaders, ("place",), keep_empty=True)
+
+    def _operations_datasets(self) -> Iterator[Dataset]:
         account = self.account
-        scores = quality.summary(account.reviews)
-        times = working_time.agent_times(self._rollup, account.shift_divisor)
+        yield Dataset("campaign_daily", funnel.daily(account.activity), ("day", "campaign"))
         # Equal sort keys go to one task. The last key lets a flood of copies of a report be split.
         log_order = ("day", "branch_id", F.spark_partition_id())
-        return [
-            Dataset("campaign_daily", funnel.daily(account.activity), ("day", "campaign")),
-            Dataset("client_log_daily", client_log.daily(account.recent_log), log_order),
-            Dataset("headcount_monthly", headcount.monthly(self._rollup), ("period",)),
-            Dataset("agent_times", times, ("period", "agent")),
-            Dataset(
-                "quality_report",
-                scores,
-                ("period", "grain", "member"),
-                keep_empty=True,
-                fault=account.quality_fault,
-            ),
-        ]
-
-    def _billing_datasets(self) -> list[Dataset]:
+        yield Dataset("client_log_daily", client_log.daily(account.recent_log), log_order)
+        yield Dataset("headcount_monthly", headcount.monthly(self._rollup), ("period",))
+        times = working_time.agent_times(self._rollup, account.shift_divisor)
+        yield Dataset("agent_times", times, ("period", "agent"))
+        yield Dataset(
+            "quality_report",
+            quality.summary(account.reviews),
+            ("period", "grain", "member"),
+            keep_empty=True,
+            fault=account.quality_fault,
+        )
+
+    def _billing_datasets(self) -> Iterator[Dataset]:
         account, settings, totals = self.account, self.settings, self._log_totals
-        reconciled = reconciliation.reconcile(
-            account.ledger_lines, self._rollup, self._log_months, settings
+        lines = account.ledger_lines
+        yield Dataset(
+            "billing_reconciliation",
+            reconciliation.reconcile(lines, self._rollup, self._log_months, settings),
+            ("period", "ot", "portfolio"),
+            fault=account.ledger_fault,
         )
         statements = tariffs.statements(totals, account.tariffs, settings)
-        history = indexed_billing.history(totals, account.rate, settings)
-        series = indexed_billing.fee_series(totals, account.rate, settings)
+        yield Dataset("tariff_billing", statements, ("period",))
+
+        rate, fault = account.rate, account.rate_fault
+        history = indexed_billing.history(totals, rate, settings)
+        yield Dataset("billing_history", history, ("period",), fault=fault)
+        series = indexed_billing.fee_series(totals, rate, settings)
         projection = nowcast.project(series, ["series"], settings.blend)
-        summary = nowcast.summary(series, account.rate, settings.blend)
-        no_ledger, no_rate = account.ledger_fault, account.rate_fault
-        return [
-            Dataset("billing_reconciliation", reconciled, ("period", "portfolio"), fault=no_ledger),
-            Dataset("tariff_billing", statements, ("period",)),
-            Dataset("billing_history", history, ("period",), fault=no_rate),
-            Dataset("billing_nowcast", projection, fault=no_rate),
-            Dataset("nowcast_summary", summary, fault=no_rate, is_attachment=True),
-        ]
+        yield Dataset("billing_nowcast", projection, fault=fault)
+        summary = nowcast.summary(series, rate, settings.blend)
+        yield Dataset("nowcast_summary", summary, fault=fault, is_attachment=True)
 
     @cached_property
     def _rollup(self) -> DataFrame:
