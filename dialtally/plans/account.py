@@ -19,6 +19,7 @@ from dialtally.operators import (
 )
 from dialtally.operators.skew import broadcast_if_small
 from dialtally.settings import Settings, Tariff
+from dialtally.small_tables import empty_table
 from dialtally.sources.layouts import (
     LAYOUTS,
     LEDGER_FIGURES,
@@ -26,7 +27,7 @@ from dialtally.sources.layouts import (
     SourceError,
     require_columns,
 )
-from dialtally.sources.tables import Loader, empty_table, folder_loader, open_table
+from dialtally.sources.tables import Loader, folder_loader, open_table
 
 logger = logging.getLogger(__name__)
 

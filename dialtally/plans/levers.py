@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dialtally.operators import levers, reconciliation
 from dialtally.plans.account import Account
 from dialtally.settings import DEFAULT_SETTINGS, Settings
-from dialtally.sources.tables import parameter_table
+from dialtally.small_tables import parameter_table
 
 
 def funnel_factors(

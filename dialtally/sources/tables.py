@@ -1,13 +1,10 @@
-"""Source tables that are kept as files, and tables of parameters."""
+"""Opening source tables, and loading those that are kept as files."""
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable, Iterable, Mapping
-from typing import Any
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dialtally.sources.headers import bind_columns
 from dialtally.sources.layouts import SourceError, apply_layout, cause_of
@@ -43,16 +40,3 @@ def folder_loader(spark: SparkSession, data_dir: str) -> Loader:
         raise SourceError(f"there is no table {name} in {data_dir}")
 
     return load
-
-
-def parameter_table(
-    spark: SparkSession, records: Iterable[Mapping[str, Any]], schema: str
-) -> DataFrame:
-    """A few records as a table that is a constant of the plan and needs no Python worker."""
-    constant = F.from_json(F.lit(json.dumps(list(records))), f"array<struct<{schema}>>")
-    return spark.range(0, 1, numPartitions=1).select(F.inline(constant))
-
-
-def empty_table(spark: SparkSession, schema: str) -> DataFrame:
-    """A table without rows, which the optimizer removes from any plan built on it."""
-    return parameter_table(spark, [], schema).where(F.lit(False))

@@ -18,15 +18,15 @@ def latest_manifest(spark: SparkSession, folder: str) -> dict[str, Any] | None:
     """The newest manifest of a folder, with its ``version``; None if there is none yet."""
     # Versions have no gaps, so doubling and halving find the last one without listing them all.
     found, absent = 0, 1
-    while folders.exists(spark, _path(folder, absent)):
+    while folders.exists(spark, manifest_path(folder, absent)):
         found, absent = absent, absent * 2
     while absent - found > 1:
         middle = (found + absent) // 2
-        if folders.exists(spark, _path(folder, middle)):
+        if folders.exists(spark, manifest_path(folder, middle)):
             found = middle
         else:
             absent = middle
-    return json.loads(folders.read_text(spark, _path(folder, found))) if found else None
+    return json.loads(folders.read_text(spark, manifest_path(folder, found))) if found else None
 
 
 def next_version(manifest: dict[str, Any] | None) -> int:
@@ -40,8 +40,9 @@ def add_manifest(
     """Add the manifest that follows ``after``. Raises ``FileExistsError`` if another one has."""
     version = next_version(after)
     text = json.dumps({**content, "version": version}, indent=1)
-    folders.create_text(spark, _path(folder, version), text)
+    folders.create_text(spark, manifest_path(folder, version), text)
 
 
-def _path(folder: str, version: int) -> str:
+def manifest_path(folder: str, version: int) -> str:
+    """Where a folder keeps a version of its manifest."""
     return f"{folder}/manifests/{version:010d}.json"

@@ -19,9 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialtally.session import run_concurrently
-from dialtally.sources.tables import parameter_table
 from dialtally.storage import folders
-from dialtally.storage.manifests import add_manifest, latest_manifest, next_version
+from dialtally.storage.manifests import add_manifest, latest_manifest, manifest_path, next_version
 
 PUBLISHED, SKIPPED = "published", "skipped"
 ENTRY_SCHEMA = (
@@ -120,7 +119,9 @@ class Report:
 
     def contents(self) -> DataFrame:
         """A row per dataset: status, row_count, first_period, last_period and reason for a skip."""
-        entries = parameter_table(self.spark, self.manifest["datasets"], ENTRY_SCHEMA)
+        file = manifest_path(self.path, self.manifest["version"])
+        reader = self.spark.read.schema(f"datasets array<struct<{ENTRY_SCHEMA}>>")
+        entries = reader.json(file, multiLine=True).select(F.inline("datasets"))
         return entries.where(~F.col("is_attachment")).drop("is_attachment")
 
     def read(self, name: str) -> DataFrame:

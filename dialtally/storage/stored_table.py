@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dialtally.sources.tables import empty_table
+from dialtally.small_tables import empty_table
 from dialtally.storage import folders
 from dialtally.storage.manifests import add_manifest, latest_manifest
 

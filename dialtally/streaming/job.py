@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from dialtally.settings import Settings
 from dialtally.sources.layouts import LAYOUTS, SourceError
@@ -16,17 +16,21 @@ from dialtally.storage.stored_table import Batch, Combine, StoredTable
 FILES_PER_BATCH = 1_000
 
 
+def watch_files(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A reader of every file that appears in a folder or below it, whatever its age."""
+    # By default Spark silently ignores a file that is a week older than the newest it has seen.
+    return spark.readStream.options(
+        maxFilesPerTrigger=files_per_batch, maxFileAge="36500d", recursiveFileLookup=True
+    )
+
+
 def read_arrivals(
     spark: SparkSession, name: str, folder: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Stream the Parquet files that arrive in a folder, in the raw layout of table ``name``."""
     if not folders.exists(spark, folder):
         raise SourceError(f"there is no folder {folder} for {name} to arrive in")
-    return (
-        spark.readStream.schema(LAYOUTS[name].schema)
-        .options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
-        .parquet(folder)
-    )
+    return watch_files(spark, files_per_batch).schema(LAYOUTS[name].schema).parquet(folder)
 
 
 def sightings(stream: DataFrame) -> DataFrame:

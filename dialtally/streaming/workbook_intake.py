@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from dialtally.session import cached
 from dialtally.sources import workbooks
 from dialtally.storage.stored_table import Batch, StoredTable
-from dialtally.streaming.job import FILES_PER_BATCH, StreamJob
+from dialtally.streaming.job import FILES_PER_BATCH, StreamJob, watch_files
 
 DELIVERY = ["source", "digest"]
 SCHEMAS = {
@@ -34,12 +34,8 @@ class WorkbookIntake(StreamJob):
 
     def start(self, inbox: str, files_per_batch: int = FILES_PER_BATCH) -> list[StreamingQuery]:
         """Start or resume watching ``<inbox>/<source>/``."""
-        files = (
-            self.spark.readStream.format("binaryFile")
-            .schema(workbooks.FILE_SCHEMA)
-            .options(maxFilesPerTrigger=files_per_batch, **workbooks.FILE_OPTIONS)
-            .load(inbox)
-        )
+        reader = watch_files(self.spark, files_per_batch).options(**workbooks.FILE_OPTIONS)
+        files = reader.load(inbox, "binaryFile", workbooks.FILE_SCHEMA)
         return [self._run_batches(workbooks.identify(files), self._ingest)]
 
     def result(self) -> DataFrame:

@@ -139,7 +139,9 @@ def write_tables(folder: Path, **tables: Iterable[dict]) -> str:
 
 
 def deliver(inbox: Path, name: str, rows: Iterable[dict]) -> None:
-    """Drop one more file of a table into ``<inbox>/<name>``."""
+    """Drop one more file of a table into ``<inbox>/<name>``, never visible half written."""
     folder = inbox / name
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), folder / f"{len(list(folder.iterdir()))}.parquet")
+    target = folder / f"{len(list(folder.iterdir()))}.parquet"
+    pq.write_table(arrow_table(name, rows), folder / "_draft")
+    (folder / "_draft").rename(target)

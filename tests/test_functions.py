@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from dialtally.functions import campaigns, dates, numbers, text
 from dialtally.settings import DEFAULT_SETTINGS
-from dialtally.sources.tables import parameter_table
+from dialtally.small_tables import parameter_table
 
 few_examples = settings(max_examples=10, deadline=None, database=None)
 

@@ -1,5 +1,6 @@
 """Streams equal their batch counterparts, across restarts and batches that are run twice."""
 
+import os
 from collections import defaultdict
 from datetime import date, datetime
 
@@ -87,6 +88,30 @@ def test_the_streamed_funnel_equals_the_batch(harness, account):
     assert_same_rows(harness.open(CampaignFunnelStream).result(), funnel.daily(account.activity))
 
 
+def test_a_file_counts_however_old_it_is(plain):
+    plain.deliver(agent_activity=[build.activity()])
+    plain.run("funnel")
+    plain.deliver(agent_activity=[build.activity()])
+    long_ago = datetime(2001, 1, 1).timestamp()
+    os.utime(plain.inbox / "agent_activity" / "1.parquet", (long_ago, long_ago))
+    plain.run("funnel")
+    assert plain.open(CampaignFunnelStream).result().first().attempts == 20
+
+
+def test_a_standing_job_takes_files_as_they_come(plain):
+    plain.deliver(call_reviews=[build.review()])
+    inbox = str(plain.inbox)
+    [query] = start_stream("review-scores", plain.account, inbox, plain.folder, every="1 second")
+    try:
+        query.processAllAvailable()
+        plain.deliver(call_reviews=[build.review(), build.review(score="90")])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    scores = plain.open(ReviewScoresStream).result()
+    assert_same_rows(scores.select("evaluations", "avg_score"), [(2, 85.0)])
+
+
 def test_the_streamed_attribution_equals_the_batch(harness, account):
     harness.replay("attribution", "agent_activity", "agent_sales")
     assert_same_rows(harness.open(AttributionStream).result(), account.agent_months)

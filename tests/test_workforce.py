@@ -13,7 +13,7 @@ from dialtally.operators import headcount, working_time
 from dialtally.operators.rollup import roll_up
 from dialtally.plans import conformed, workforce
 from dialtally.settings import DEFAULT_SETTINGS
-from dialtally.sources.tables import parameter_table
+from dialtally.small_tables import parameter_table
 from tests import builders as build
 from tests.comparison import assert_same_rows
 
