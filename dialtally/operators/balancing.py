@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from dialtally.functions.numbers import or_zero, ratio
 from dialtally.operators.attribution import AGENT_MONTH, effort_and_sales
+from dialtally.session import cached
 from dialtally.settings import Settings
 from dialtally.storage.folders import checkpoint
 
@@ -55,12 +56,13 @@ def balance(
         return with_factors.withColumn("agent_factor", agent_factor)
 
     factors = {period: [1.0] * len(campaigns) for period in targets}
-    for sweep in range(sweeps):
-        months = scaled(factors).groupBy("period").agg(fitted_totals if sweep else starting_totals)
-        factors = {
-            period: _rescale(factors[period], targets[period], reached)
-            for period, reached in months.collect()
-        }
+    with cached(agents):
+        for sweep in range(sweeps):
+            totals = fitted_totals if sweep else starting_totals
+            factors = {
+                period: _rescale(factors[period], targets[period], reached)
+                for period, reached in scaled(factors).groupBy("period").agg(totals).collect()
+            }
 
     lines = (
         F.struct(F.lit(name).alias("campaign"), made.alias("attempts"), units.alias("units"))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -20,6 +18,7 @@ FEATURES = ("pace", "contact_rate", "commit_rate")
 # Fitting ends when no centre moves farther than this many standard deviations.
 TOLERANCE = 1e-3
 MAX_ITERATIONS = 200
+MAX_ATTEMPTS = 10
 
 
 def agent_features(activity: DataFrame, shift_divisor: Column) -> DataFrame:
@@ -74,10 +73,11 @@ def _standardised(features: DataFrame) -> Column:
 def _fit_without_empty_clusters(vectors: DataFrame, clusters: int) -> KMeansModel:
     # Seeding samples the points and can come up short when a few outliers draw every sample.
     # Each new attempt samples once more, by which time those outliers are centres already.
-    for attempt in count():
+    for attempt in range(MAX_ATTEMPTS):
         kmeans = KMeans(
             k=clusters, seed=attempt, initSteps=2 + attempt, tol=TOLERANCE, maxIter=MAX_ITERATIONS
         )
         model = kmeans.fit(vectors)
         if all(model.summary.clusterSizes):
             return model
+    raise RuntimeError(f"k-means left one of {clusters} segments empty in {MAX_ATTEMPTS} attempts")

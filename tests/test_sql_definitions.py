@@ -1,6 +1,8 @@
 """Every query that has a definition in SQL returns exactly what that definition does."""
 
+import re
 from importlib import import_module
+from pathlib import Path
 
 import pytest
 
@@ -14,6 +16,8 @@ DEFINITIONS = {
     for name, query in QUERIES.items()
     if (definition := getattr(import_module(f"{query.__module__}_sql"), name.upper(), None))
 }
+DOCUMENTATION = (Path(__file__).parents[1] / "QUERIES.md").read_text(encoding="utf-8")
+DOCUMENTED_COLUMNS = dict(re.findall(r"- \*\*(\w+)\*\*.*\n\n  `(.*)`", DOCUMENTATION))
 
 
 @pytest.fixture(scope="module")
@@ -40,6 +44,15 @@ def test_on_odd_tables(cluster_like, odd_dir, side_by_side, name):
     assert_matches_sql(rows, DEFINITIONS[name], odd_dir)
 
 
-@pytest.mark.parametrize("name", sorted(QUERIES.keys() - {"publish_report"}))
-def test_empty_tables_give_no_rows(spark, empty_dir, side_by_side, name):
-    assert side_by_side(rows_from(spark, empty_dir)) == []
+@pytest.mark.parametrize("name", QUERIES)
+def test_empty_tables_give_the_documented_columns_and_no_data(spark, empty_dir, side_by_side, name):
+    def run(query):
+        result = QUERIES[query](spark, empty_dir)
+        return ", ".join(map(" ".join, result.dtypes)), result.collect()
+
+    columns, rows = side_by_side(run)
+    assert columns == DOCUMENTED_COLUMNS[name]
+    if name == "publish_report":
+        assert [row.row_count for row in rows] == [0] * 7
+    else:
+        assert rows == []
