@@ -31,31 +31,28 @@ def with_position(
     # Slice borders come from a sample. The checkpoint fixes them, so that both uses below, and
     # any retry after a lost executor, see the same slices.
     sliced = checkpoint(
-        rows.repartitionByRange(*groups, *order).withColumn("slice", F.spark_partition_id())
+        rows.repartitionByRange(*groups, *order)
+        .sortWithinPartitions(*groups, *order)
+        .withColumns({"slice": F.spark_partition_id(), "serial": F.monotonically_increasing_id()})
     )
-    size = F.sum(weight) if weight else F.count("*")
     group = Window.partitionBy(*groups)
     offsets = (
         sliced.groupBy(*groups, "slice")
-        .agg(size.alias("size"))
+        .agg(F.sum(weight or F.lit(1)).alias("size"), F.min("serial").alias("first_serial"))
         .select(
             *groups,
             "slice",
+            "first_serial",
             (F.sum("size").over(group.orderBy("slice")) - F.col("size")).alias("offset"),
             F.sum("size").over(group).alias("group_size"),
         )
     )
-    so_far = (
-        Window.partitionBy(*groups, "slice")
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return (
-        sliced.withColumn("position", size.over(so_far))
-        .join(offsets, [*groups, "slice"])
-        .select(
-            *rows.columns, (F.col("offset") + F.col("position")).alias("position"), "group_size"
-        )
+    in_slice = F.col("serial") - F.col("first_serial") + 1
+    if weight:
+        so_far = Window.partitionBy(*groups, "slice").orderBy("serial")
+        in_slice = F.sum(weight).over(so_far)
+    return sliced.join(offsets, [*groups, "slice"]).select(
+        *rows.columns, (F.col("offset") + in_slice).alias("position"), "group_size"
     )
 
 
