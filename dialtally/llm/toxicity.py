@@ -2,7 +2,8 @@
 
 A few words make a text toxic, and over all words its neighbours would only share its language and
 topic. So the vectors have just the terms that the labels tie to toxicity: words, and their stems
-for forms that no example has. Neighbours vote with a weight that falls with their distance. The
+for forms that no example has. One more term pools all words, so that a stray term in a long text
+lies far from many in a short one. Neighbours vote with a weight that falls with their distance. The
 votes become a probability by Platt scaling, fitted on each example's votes from the others.
 """
 
@@ -23,10 +24,13 @@ from dialtally.llm.frames import text_or_empty
 from dialtally.llm.texts import offsets_of, ranges, slices, split_words, text_udf
 from dialtally.storage.folders import checkpoint
 
-STEM_LETTERS = 5
+STEM_LETTERS = range(3, 9)
 
-# A vote weighs the cosine to this power.
-_VOTE_POWER = 2
+# Takes the place of the inverse document frequency for the term that pools all words.
+_POOLED_WEIGHT = 3.0
+
+# A vote weighs the cosine to this power. It is high because all vectors share the pooled term.
+_VOTE_POWER = 12
 
 # The weight of an abstention that every text gets, so that a few far neighbours decide nothing.
 _ABSTENTION = 1.0
@@ -59,7 +63,7 @@ class ToxicityModel:
         self._ids, self._toxic = examples["doc_id"].to_numpy(), examples["toxic"].to_numpy()
         vectors = examples["vector"].combine_chunks()
         owners = pc.list_parent_indices(vectors).to_numpy()
-        self._index = BlockMaxIndex(owners, *_entries(vectors), len(terms))
+        self._index = BlockMaxIndex(owners, *_entries(vectors), len(terms) + 1)
         votes = np.zeros(len(examples))
         for row, found, similarities in self._search(vectors, neighbours + 1):
             others = np.flatnonzero(found != row)[:neighbours]
@@ -131,9 +135,12 @@ def fit_toxicity(
 
 
 def tf_idf(texts: pa.Array, terms: pa.Array, idf: np.ndarray) -> pa.ListArray:
-    """Each text's unit vector over ``terms``, with the logarithm of their frequencies."""
+    """Each text's unit vector, from the logarithms of its counts; empty without any of ``terms``."""
     rows, numbers, counts, _ = _term_counts(texts, terms)
-    weights = (1 + np.log(counts)) * idf[numbers]
+    owners, firsts = np.unique(rows, return_index=True)
+    rows, numbers = np.insert(rows, firsts, owners), np.insert(numbers, firsts, len(terms))
+    counts = np.insert(counts, firsts, split_words(texts.take(owners)).value_lengths())
+    weights = (1 + np.log(counts)) * np.append(idf, _POOLED_WEIGHT)[numbers]
     weights /= np.sqrt(np.bincount(rows, weights**2))[rows]
     entries = pa.record_batch({"term": numbers, "weight": weights}).to_struct_array()
     return pa.ListArray.from_arrays(offsets_of(np.bincount(rows, minlength=len(texts))), entries)
@@ -166,14 +173,16 @@ def _term_counts(
 
 
 def _terms_of(spellings: pa.Array) -> tuple[np.ndarray, pa.Array]:
-    """Each run of letters and digits in lower case, and its stem, with the spelling it is in."""
+    """Each run of letters and digits in lower case, and its stems, with the spelling it is in."""
     runs = pc.split_pattern_regex(pc.utf8_lower(spellings), r"[^\pL\pM\pN]+")
     owners, words = pc.list_parent_indices(runs).to_numpy(), runs.flatten()
     letters = pc.utf8_length(words).to_numpy()
-    real, long = letters > 0, letters >= STEM_LETTERS
-    stems = pc.utf8_slice_codeunits(words.filter(long), 0, STEM_LETTERS)
-    terms = pa.concat_arrays([words.filter(real), pc.binary_join_element_wise(stems, "*", "")])
-    return np.concatenate([owners[real], owners[long]]), terms
+    terms, spelled_in = [words.filter(letters > 0)], [owners[letters > 0]]
+    for length in STEM_LETTERS:
+        stems = pc.utf8_slice_codeunits(words.filter(letters > length), 0, length)
+        terms.append(pc.binary_join_element_wise(stems, "*", ""))
+        spelled_in.append(owners[letters > length])
+    return np.concatenate(spelled_in), pa.concat_arrays(terms)
 
 
 def _examples(documents: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
