@@ -21,8 +21,10 @@ class BlockMaxIndex:
     """An index of entries ``(vector, term, weight)``, with positive weights."""
 
     def __init__(self, vectors: np.ndarray, terms: np.ndarray, weights: np.ndarray, n_terms: int):
-        # Vectors with the same heaviest term share blocks, which keeps the other bounds low.
-        by_weight = np.lexsort((-weights, vectors))
+        # Vectors with the same heaviest term share blocks, which keeps the other bounds low. The
+        # commonest term says least about a vector, so it comes last.
+        commonest = terms == np.bincount(terms, minlength=1).argmax()
+        by_weight = np.lexsort((-weights, commonest, vectors))
         numbers, first = np.unique(vectors[by_weight], return_index=True)
         heaviest = by_weight[first]
         order = np.lexsort((-weights[heaviest], terms[heaviest]))

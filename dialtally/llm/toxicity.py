@@ -2,16 +2,17 @@
 
 A few words make a text toxic, and over all words its neighbours would only share its language and
 topic. So the vectors have just the terms that the labels tie to toxicity: words, and their stems
-for forms that no example has. One more term pools all words, so that a stray term in a long text
-lies far from many in a short one. Neighbours vote with a weight that falls with their distance. The
+for forms that no example has. One more term pools all words, so that a text with just a stray term
+lies near the clean examples. Neighbours vote with a weight that falls with their distance, and the
 votes become a probability by Platt scaling, fitted on each example's votes from the others.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,21 +20,19 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dialtally.functions.numbers import or_zero
 from dialtally.llm.block_max import BlockMaxIndex
-from dialtally.llm.frames import text_or_empty
+from dialtally.llm.frames import text_bytes, text_or_empty
 from dialtally.llm.texts import offsets_of, ranges, slices, split_words, text_udf
 from dialtally.storage.folders import checkpoint
 
 STEM_LETTERS = range(3, 9)
 
 # Takes the place of the inverse document frequency for the term that pools all words.
-_POOLED_WEIGHT = 3.0
+_POOLED_WEIGHT = 2.0
 
 # A vote weighs the cosine to this power. It is high because all vectors share the pooled term.
-_VOTE_POWER = 12
-
-# The weight of an abstention that every text gets, so that a few far neighbours decide nothing.
-_ABSTENTION = 1.0
+_VOTE_POWER = 8
 
 _EVIDENCE = pa.struct({"doc_id": pa.int64(), "toxic": pa.bool_(), "similarity": pa.float64()})
 _ASSESSMENT = "score double, evidence array<struct<doc_id: long, toxic: boolean, similarity: double>>"
@@ -44,8 +43,8 @@ class Training:
     """The bounds of a model, which every task receives, and how its terms are chosen.
 
     Of more than ``max_examples`` labelled documents, a sample by hash of the id is used. A term
-    must be ``min_lift`` times as common among toxic examples as among clean ones, with a G
-    statistic of ``min_evidence``; the ``max_terms`` with the highest are taken.
+    must be ``min_lift`` times as common in toxic text as in clean text, with a G statistic
+    of ``min_evidence``; the ``max_terms`` with the highest are taken.
     """
 
     max_examples: int = 20_000
@@ -63,9 +62,12 @@ class ToxicityModel:
         self._ids, self._toxic = examples["doc_id"].to_numpy(), examples["toxic"].to_numpy()
         vectors = examples["vector"].combine_chunks()
         owners = pc.list_parent_indices(vectors).to_numpy()
-        self._index = BlockMaxIndex(owners, *_entries(vectors), len(terms) + 1)
+        # Ties go to the earlier example, so later ones with the same vector are never neighbours.
+        needed = _earlier_twins(vectors)[owners] <= neighbours
+        entries = (column[needed] for column in (owners, *_entries(vectors)))
+        self._index = BlockMaxIndex(*entries, len(terms) + 1)
         votes = np.zeros(len(examples))
-        for row, found, similarities in self._search(vectors, neighbours + 1):
+        for row, (found, similarities) in enumerate(self._search(vectors, neighbours + 1)):
             others = np.flatnonzero(found != row)[:neighbours]
             votes[row] = self._toxic_share(found[others], similarities[others])
         self._slope, self._intercept = _platt_scaling(votes, self._toxic)
@@ -79,8 +81,8 @@ class ToxicityModel:
         """Per row: ``doc_id``, ``score``, ``predicted`` (1 from a score of 0.5) and ``evidence``.
 
         The score depends on the whole text and on nothing else, so repeated rows score alike. A
-        text that is null, empty or has none of the terms has no neighbours, and scores as such
-        examples do. Equally near examples rank by a hash of their text. No rows give no rows.
+        null or empty text scores like any that has none of the terms. Equally near examples rank
+        by a hash of their text. No rows give no rows.
         """
         assessed = documents.select("doc_id", self.assessment("text", evidence).alias("result"))
         predicted = (F.col("result.score") >= 0.5).cast("int").alias("predicted")
@@ -91,26 +93,28 @@ class ToxicityModel:
         return documents.where(self.assessment("text", evidence=0)["score"] < threshold)
 
     def _assess(self, texts: pa.Array, evidence: int) -> pa.StructArray:
-        votes, nearest = np.zeros(len(texts)), [[]] * len(texts)
-        vectors = tf_idf(texts, self.terms, self.idf)
-        for row, found, similarities in self._search(vectors, self.neighbours):
-            votes[row] = self._toxic_share(found, similarities)
-            nearest[row] = list(zip(self._ids[found], self._toxic[found], similarities[:evidence]))
+        results = list(self._search(tf_idf(texts, self.terms, self.idf), self.neighbours))
+        votes = np.array([self._toxic_share(*result) for result in results])
+        nearest = [
+            list(zip(self._ids[found], self._toxic[found], similarities[:evidence]))
+            for found, similarities in results
+        ]
         columns = {
             "score": _sigmoid(self._slope * votes + self._intercept),
             "evidence": pa.array(nearest, pa.list_(_EVIDENCE)),
         }
         return pa.record_batch(columns).to_struct_array()
 
-    def _search(self, vectors: pa.ListArray, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        terms, weights = _entries(vectors)
-        for row, (start, end) in enumerate(pairwise(vectors.offsets.to_pylist())):
-            if start < end:
-                yield row, *self._index.nearest(terms[start:end], weights[start:end], k)
+    def _search(self, vectors: pa.ListArray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        known = {}
+        for key, terms, weights in _rows(vectors):
+            if key not in known:
+                known[key] = self._index.nearest(terms, weights, k)
+            yield known[key]
 
     def _toxic_share(self, found: np.ndarray, similarities: np.ndarray) -> float:
         weights = similarities**_VOTE_POWER
-        return weights @ self._toxic[found] / (weights.sum() + _ABSTENTION)
+        return weights @ self._toxic[found] / weights.sum() if len(found) else 0.0
 
 
 def fit_toxicity(
@@ -122,8 +126,9 @@ def fit_toxicity(
     of their labels says so. Without examples, every text scores a third and counts as clean.
     """
     examples = checkpoint(_examples(documents, labels, training.max_examples))
-    total, toxic = examples.agg(F.count("*"), F.count_if("toxic")).first()
-    chosen = _telling_terms(examples, total, toxic, training).toArrow()
+    toxic_bytes = F.sum(F.when(F.col("toxic"), text_bytes()))
+    total, toxic_share = examples.agg(F.count("*"), toxic_bytes / F.sum(text_bytes())).first()
+    chosen = _telling_terms(examples, toxic_share or 0.0, training).toArrow()
     terms = chosen["term"].combine_chunks().cast(pa.string())
     idf = np.log((1 + total) / (1 + chosen["examples"].to_numpy())) + 1
     vector = text_udf(
@@ -135,21 +140,36 @@ def fit_toxicity(
 
 
 def tf_idf(texts: pa.Array, terms: pa.Array, idf: np.ndarray) -> pa.ListArray:
-    """Each text's unit vector, from the logarithms of its counts; empty without any of ``terms``."""
+    """Each text's unit vector over ``terms`` and the pooled term, from logarithms of counts."""
     rows, numbers, counts, _ = _term_counts(texts, terms)
-    owners, firsts = np.unique(rows, return_index=True)
+    owners = np.arange(len(texts))
+    firsts = np.searchsorted(rows, owners)
     rows, numbers = np.insert(rows, firsts, owners), np.insert(numbers, firsts, len(terms))
-    counts = np.insert(counts, firsts, split_words(texts.take(owners)).value_lengths())
+    counts = np.insert(counts, firsts, np.maximum(split_words(texts).value_lengths(), 1))
     weights = (1 + np.log(counts)) * np.append(idf, _POOLED_WEIGHT)[numbers]
     weights /= np.sqrt(np.bincount(rows, weights**2))[rows]
     entries = pa.record_batch({"term": numbers, "weight": weights}).to_struct_array()
-    return pa.ListArray.from_arrays(offsets_of(np.bincount(rows, minlength=len(texts))), entries)
+    return pa.ListArray.from_arrays(offsets_of(np.bincount(rows)), entries)
 
 
 def _entries(vectors: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     return vectors.values.field("term").to_numpy(), vectors.values.field("weight").to_numpy()
 
 
+def _rows(vectors: pa.ListArray) -> Iterator[tuple[bytes, np.ndarray, np.ndarray]]:
+    """Each vector's terms and weights, after a key that equal vectors share."""
+    all_terms, all_weights = _entries(vectors)
+    for start, end in pairwise(vectors.offsets.to_pylist()):
+        terms, weights = all_terms[start:end], all_weights[start:end]
+        yield terms.tobytes() + weights.tobytes(), terms, weights
+
+
+def _earlier_twins(vectors: pa.ListArray) -> np.ndarray:
+    """How many equal vectors come before each."""
+    seen = defaultdict(count)
+    return np.array([next(seen[key]) for key, _, _ in _rows(vectors)])
+
+
 def _term_counts(
     texts: pa.Array, terms: pa.Array | None = None
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
@@ -202,23 +222,22 @@ def _examples(documents: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     )
 
 
-def _telling_terms(examples: DataFrame, total: int, toxic: int, training: Training) -> DataFrame:
-    """The terms most surely tied to toxicity, each with the number of ``examples`` it is in."""
+def _telling_terms(examples: DataFrame, toxic_share: float, training: Training) -> DataFrame:
+    """The terms most surely tied to toxicity, each with the number of ``examples`` it is in.
+
+    Longer texts have more terms, so chance is measured by the toxic share of all bytes.
+    """
+    in_toxic, in_clean = F.col("toxic"), F.col("examples") - F.col("toxic")
 
-    def information(*counts: Column | int) -> Column:
-        return sum(F.lit(count) * F.log(F.greatest(F.lit(count), F.lit(1))) for count in counts)
+    def surprise(found: Column, share: float) -> Column:
+        return or_zero(found * F.log(F.try_divide(found, F.col("examples") * share)))
 
-    clean, with_term, in_toxic = total - toxic, F.col("examples"), F.col("toxic")
-    in_clean = with_term - in_toxic
-    evidence = 2 * (
-        information(in_toxic, in_clean, toxic - in_toxic, clean - in_clean, total)
-        - information(with_term, total - with_term, toxic, clean)
-    )
+    evidence = 2 * (surprise(in_toxic, toxic_share) + surprise(in_clean, 1 - toxic_share))
     return (
         examples.mapInArrow(_count_examples, "term string, examples long, toxic long")
         .groupBy("term")
         .agg(F.sum("examples").alias("examples"), F.sum("toxic").alias("toxic"))
-        .where(in_toxic * clean >= training.min_lift * in_clean * toxic)
+        .where(in_toxic * (1 - toxic_share) >= training.min_lift * in_clean * toxic_share)
         .where(evidence >= training.min_evidence)
         .orderBy(evidence.desc(), "term")
         .limit(training.max_terms)
