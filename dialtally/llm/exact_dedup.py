@@ -98,8 +98,9 @@ class TextIndex:
 
     def documents(self) -> DataFrame:
         """The one row that stays of each text, with all its columns as they came."""
-        rows = self._entries().select("row.*", "text")
-        return rows.select(*(rows[rows.columns.index(name)] for name in self._state()["columns"]))
+        names = self._state()["columns"]
+        columns = (name if name == "text" else F.col("row")[name].alias(name) for name in names)
+        return self._entries().select(*columns)
 
     def bucket_folders(self) -> dict[int, str | None]:
         """Every bucket, with its folder below the index's path; None if it is empty."""

@@ -102,7 +102,7 @@ def _water_fill(sources: DataFrame, budget: float, max_epochs: float) -> DataFra
             F.sum("source_size") * budget - F.sum(F.when(full, cap).otherwise(0.0)),
             F.sum(F.when(~full, weight)),
         ).first()
-        if count == clamped or open_weight is None:
+        if count == clamped or not open_weight:
             return sources.withColumn("target", F.least(weight * level, cap))
         level, clamped = max(level, open_words / open_weight), count
 
