@@ -9,13 +9,16 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dialtally.functions.numbers import whole_quotient
 from dialtally.llm.bin_plan import Run, plan_bins
 from dialtally.llm.frames import stored
+from dialtally.llm.texts import binary_array
 from dialtally.llm.tokenizing import ID_TYPE, Encoder
 from dialtally.operators.ordering import with_position
 from dialtally.small_tables import parameter_table
@@ -39,7 +42,8 @@ def cut_into_pieces(documents: DataFrame, encoder: Encoder, capacity: int) -> Da
     start = F.greatest(end - capacity, F.lit(0))
     piece_ids = F.substring("ids", (start * width + 1).cast("int"), ((end - start) * width).cast("int"))
     return (
-        documents.select("doc_id", encoder.packed_ids("text").alias("ids"))
+        documents.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
+        .mapInArrow(partial(_packed_ids, encoder), "doc_id long, ids binary")
         .withColumn("piece", F.explode(F.sequence(F.lit(0), last_piece.cast("int"))))
         .select(
             "doc_id",
@@ -104,6 +108,11 @@ def sequences(placed: DataFrame) -> DataFrame:
     )
 
 
+def _packed_ids(encoder: Encoder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows, encoded in encoder.encode(batches):
+        yield pa.record_batch({"doc_id": rows["doc_id"], "ids": binary_array(*encoded)})
+
+
 def _slots(runs: list[Run]) -> Iterator[dict[str, int]]:
     """Which ranks of a length go into which run's sequences, and from which offset on."""
     placed: Counter[int] = Counter()

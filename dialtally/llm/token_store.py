@@ -9,9 +9,11 @@ can be opened is complete.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dialtally.llm.frames import part_count
-from dialtally.llm.texts import binary_array, slices
-from dialtally.llm.tokenizing import ENCODING_SLICE_BYTES, ID_TYPE, Encoder
+from dialtally.llm.tokenizing import ID_TYPE, Encoder
 from dialtally.operators.skew import broadcast_if_small
 
 _TOKEN_SCHEMA = "doc_id long, shard int, shard_offset long, n_tokens long, token_ids array<int>"
@@ -132,28 +133,24 @@ class TokenStore:
 def ids_checksum(token_ids: Column | str) -> Column:
     """The CRC-32 of a list of ids, as little-endian unsigned 32-bit integers."""
 
-    def packed(lists: pa.Array) -> pa.Array:
-        offsets = lists.offsets.to_numpy()
-        return binary_array(lists.flatten().to_numpy().view(ID_TYPE), offsets - offsets[0])
+    def checksums(lists: pa.Array) -> pa.Array:
+        ids = lists.values.to_numpy().view(ID_TYPE)
+        borders = pairwise(lists.offsets.to_pylist())
+        return pa.array((zlib.crc32(ids[start:end]) for start, end in borders), pa.int64())
 
-    return F.crc32(F.arrow_udf(packed, "binary")(token_ids))
+    return F.arrow_udf(checksums, "long")(token_ids)
 
 
 def _encode_shard(encoder: Encoder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     written = 0
-    for batch in batches:
-        row = 0
-        for texts in slices(batch["text"], ENCODING_SLICE_BYTES):
-            ids, offsets = encoder.encode(texts)
-            rows = batch.slice(row, len(texts))
-            yield pa.record_batch(
-                {
-                    "doc_id": rows["doc_id"],
-                    "shard": rows["shard"],
-                    "shard_offset": written + offsets[:-1],
-                    "n_tokens": np.diff(offsets),
-                    "token_ids": pa.ListArray.from_arrays(offsets, ids.view(np.int32)),
-                }
-            )
-            row += len(texts)
-            written += len(ids)
+    for rows, (ids, offsets) in encoder.encode(batches):
+        yield pa.record_batch(
+            {
+                "doc_id": rows["doc_id"],
+                "shard": rows["shard"],
+                "shard_offset": written + offsets[:-1],
+                "n_tokens": np.diff(offsets),
+                "token_ids": pa.ListArray.from_arrays(offsets, ids.view(np.int32)),
+            }
+        )
+        written += len(ids)

@@ -8,33 +8,40 @@ the whole text, several times sooner. A tokenizer that looks across such cuts ge
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable, Iterator
 from itertools import chain, product
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import CharDelimiterSplit
 
-from dialtally.llm.texts import binary_array, offsets_of, raw_bytes, text_udf
+from dialtally.llm.texts import binary_array, offsets_of, raw_bytes, slices
 
 ID_TYPE = np.dtype("<u4")
 
-# The larger a slice of texts is, the more of its chunks repeat.
-ENCODING_SLICE_BYTES = 36 * 2**20
+# Chunks are made distinct over a large window of texts, but the work is done in small slices,
+# which stay in the processor's cache.
+_WINDOW_BYTES = 64 * 2**20
+_SLICE_BYTES = 2**20
 
 # Chunks per call of the library, whose results take far more memory than their ids.
-_CALL_CHUNKS = 256
+_CALL_CHUNKS = 512
 
-# Words whose length in bytes is changed neither by lower-casing nor by composing accents.
-_PLAIN_WORD = r"^[ \n][A-Za-zÀ-ÖØ-öø-ÿ]+$"
-
-# How byte-level vocabularies spell a space and a line break.
-_BLANKS = "ĠĊ"
+# The letters of the Latin, Greek and Cyrillic alphabets, none of which composes with the next.
+_LETTERS = [letter for letter in map(chr, range(0x500)) if letter.isalpha()]
 
 # Every kind of cut, between every kind of neighbour.
-_PROBE = ["".join(parts) for parts in product(["a", "Zé", "7", ".", "'s", " ", "\n"], repeat=4)]
+_PROBE = ["".join(parts) for parts in product(["a", "É", "7", ".", "'s", " ", "\n"], repeat=4)]
+
+
+class Encoded(NamedTuple):
+    """The ids of some texts end to end, and the offsets between the texts."""
+
+    ids: np.ndarray
+    offsets: np.ndarray
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -50,86 +57,113 @@ class Encoder:
     """
 
     def __init__(self, path: str, end_id: int):
-        self.end_id = end_id
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._end = pa.array([np.array(end_id, ID_TYPE).tobytes()])
+
         vocabulary = self._tokenizer.get_vocab()
         suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None) or ""
-        self._letter_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
+        self._token_lengths = np.zeros(max(vocabulary.values()) + 1, np.int32)
         for token, number in vocabulary.items():
-            self._letter_bytes[number] = len(token.removesuffix(suffix).lstrip(_BLANKS))
-        probe = pa.array(_PROBE)
-        self.by_chunks = np.array_equal(self._encode_chunks(probe)[0], self._encode_whole(probe)[0])
+            self._token_lengths[number] = len(token.removesuffix(suffix))
+        letters = "".join(letter for letter in _LETTERS if len(self._prepare(f"a{letter}a")) == 1)
+        self._plain_word = f"^ ?[{letters}]+$"
+        self._spellings = {ord(sign): "".join(self._prepare(sign)) for sign in f" {letters}"}
 
-    def packed_ids(self, text: Column | str) -> Column:
-        """A text's ids as one binary value of little-endian unsigned 32-bit integers."""
-        encode = text_udf(
-            lambda texts: binary_array(*self.encode(texts)), "binary", ENCODING_SLICE_BYTES
+        probe = pa.array(_PROBE)
+        by_chunks, whole = next(self._encode_chunks(probe)), next(self._encode_whole(probe))
+        self.by_chunks = np.array_equal(by_chunks.ids, whole.ids)
+
+    def encode(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Encoded]]:
+        """Rows with a ``text``, a few at a time and in their order, each time with their ids."""
+        encode_window = self._encode_chunks if self.by_chunks else self._encode_whole
+        for batch in batches:
+            done = 0
+            for window in slices(batch["text"], _WINDOW_BYTES):
+                for encoded in encode_window(window):
+                    rows = batch.slice(done, len(encoded.offsets) - 1)
+                    done += len(rows)
+                    yield rows, encoded
+
+    def _encode_whole(self, texts: pa.Array) -> Iterator[Encoded]:
+        for part in slices(texts.fill_null(""), _SLICE_BYTES):
+            borders = np.arange(len(part) + 1)
+            yield _line_up(pa.concat_arrays([*self._each(part), self._end]), borders[:-1], borders)
+
+    def _encode_chunks(self, texts: pa.Array) -> Iterator[Encoded]:
+        parts = [_cut(part) for part in slices(texts, _SLICE_BYTES)]
+        merged = pa.concat_arrays([chunks.dictionary for chunks, _ in parts]).dictionary_encode()
+        distinct = merged.dictionary.cast(pa.string())
+        plain = pc.match_substring_regex(distinct, self._plain_word).to_numpy(zero_copy_only=False)
+        entries = pa.concat_arrays(
+            [*self._words(distinct.filter(plain)), *self._each(distinct.filter(~plain)), self._end]
         )
-        return encode(F.make_valid_utf8(text))
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, and the offsets between texts."""
-        return self._encode_chunks(texts) if self.by_chunks else self._encode_whole(texts)
-
-    def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        borders = np.arange(len(texts) + 1)
-        return self._assemble(self._each(texts.fill_null("")), borders[:-1], borders)
-
-    def _encode_chunks(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        chunks, borders = _cut(texts)
-        distinct = chunks.dictionary.cast(pa.string())
-        plain = pc.match_substring_regex(distinct, _PLAIN_WORD).to_numpy(zero_copy_only=False)
-        encoded = self._joined(distinct.filter(plain)) + self._each(distinct.filter(~plain))
-        places = np.where(plain, np.cumsum(plain), plain.sum() + np.cumsum(~plain)) - 1
-        order = pa.array(places, pa.int32()).take(chunks.indices).to_numpy()
-        return self._assemble(encoded, order, borders)
-
-    def _assemble(
-        self, encoded: list[pa.Array], order: np.ndarray, borders: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Line up encoded chunks in ``order``, with the end id at each border between texts."""
-        entries = pa.concat_arrays([*encoded, pa.array([np.array(self.end_id, ID_TYPE).tobytes()])])
-        data, offsets = raw_bytes(entries.take(np.insert(order, borders[1:], len(entries) - 1)))
-        return data.view(ID_TYPE), offsets[borders + np.arange(len(borders))] // ID_TYPE.itemsize
-
-    def _each(self, chunks: pa.Array) -> list[pa.Array]:
-        encoded = []
+        entry_of = np.where(plain, np.cumsum(plain), plain.sum() + np.cumsum(~plain)) - 1
+        places = entry_of.astype(np.int32)[merged.indices.to_numpy()]
+        for chunks, borders in parts:
+            yield _line_up(entries, places[chunks.indices.to_numpy()], borders)
+            places = places[len(chunks.dictionary) :]
+
+    def _each(self, chunks: pa.Array) -> Iterator[pa.Array]:
+        # A pickled tokenizer forgets this flag.
+        self._tokenizer.encode_special_tokens = True
         for start in range(0, len(chunks), _CALL_CHUNKS):
-            lists = self._call(chunks[start : start + _CALL_CHUNKS].to_pylist())
+            lists = _call(self._tokenizer, chunks[start : start + _CALL_CHUNKS].to_pylist())
             ids = np.fromiter(chain.from_iterable(lists), ID_TYPE)
-            encoded.append(binary_array(ids, offsets_of([len(item) for item in lists])))
-        return encoded
+            yield binary_array(ids, offsets_of(list(map(len, lists))))
 
-    def _joined(self, words: pa.Array) -> list[pa.Array]:
-        """Encode plain words many to a text, and part their ids by the letters they cover."""
-        encoded = []
+    def _words(self, words: pa.Array) -> Iterator[pa.Array]:
+        """Hand plain words straight to the model, and part their ids by the tokens' lengths."""
+        model = Tokenizer(self._tokenizer.model)
+        model.pre_tokenizer = CharDelimiterSplit("\t")
         for start in range(0, len(words), _CALL_CHUNKS):
-            some = words[start : start + _CALL_CHUNKS]
-            ids = np.array(self._call(["".join(some.to_pylist())])[0], ID_TYPE)
-            letters = offsets_of(pc.binary_length(some).to_numpy() - 1)
-            offsets = np.searchsorted(offsets_of(self._letter_bytes[ids]), letters)
-            encoded.append(binary_array(ids, offsets.clip(max=len(ids))))
-        return encoded
-
-    def _call(self, texts: list[str]) -> list[list[int]]:
-        # Spark already runs a task per core, and a pickled tokenizer forgets this flag.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self._tokenizer.encode_special_tokens = True
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [encoding.ids for encoding in encodings]
+            some = words[start : start + _CALL_CHUNKS].to_numpy(zero_copy_only=False)
+            spelled = "\t".join(some).translate(self._spellings)
+            ids = np.array(_call(model, [spelled])[0], ID_TYPE)
+            ends = offsets_of(list(map(len, spelled.split("\t"))))
+            offsets = np.searchsorted(offsets_of(self._token_lengths[ids]), ends)
+            yield binary_array(ids, offsets.clip(max=len(ids)))
+
+    def _prepare(self, text: str) -> list[str]:
+        """The pieces of a text as the tokenizer hands them to its model."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(text) if normalizer else text
+        return [piece for piece, _ in splitter.pre_tokenize_str(text)] if splitter else [text]
+
+
+def _call(tokenizer: Tokenizer, texts: list[str]) -> list[list[int]]:
+    # Spark already runs a task on every core.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return [result.ids for result in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+
+def _line_up(entries: pa.Array, order: np.ndarray, borders: np.ndarray) -> Encoded:
+    """Entries of packed ids in the given order, with the last entry at each text's end."""
+    data, offsets = raw_bytes(entries.take(np.insert(order, borders[1:], len(entries) - 1)))
+    return Encoded(data.view(ID_TYPE), offsets[borders + np.arange(len(borders))] // ID_TYPE.itemsize)
 
 
 def _cut(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """The chunks of all texts, and the number of chunks before each border between texts."""
+    """The chunks of all texts, and the number of chunks before each border between texts.
+
+    A cut is made before a blank that touches a visible character, and between a letter and a stop.
+    """
     data, offsets = raw_bytes(texts)
-    before, at = data[:-1], data[1:]
+    blank = (data == ord(" ")) | (data == ord("\n"))
+    stop = (data == ord(".")) | (data == ord(","))
     visible = (data > ord(" ")) & (data <= ord("~"))
+    # In UTF-8, other white space starts with 0xC2 or 0xE1 to 0xE3. What starts with 0xC3 is a
+    # letter, except for the signs of multiplication and division.
+    starts_visible = visible | ((data >= 0xC3) & (data <= 0xE0)) | (data >= 0xE4)
+    starts_visible[offsets[offsets < len(data)]] = False
+    ends_letter = (data | 0x20) - ord("a") < 26
+    ends_letter[1:] |= (data[:-1] == 0xC3) & (data[1:] != 0x97) & (data[1:] != 0xB7)
+
     cuts = np.zeros(len(data) + 1, bool)
-    cuts[1:-1] = ((at == ord(" ")) | (at == ord("\n"))) & visible[:-1]
-    cuts[1:-1] |= ((at == ord(".")) | (at == ord(","))) & ((before | 32) - ord("a") < 26)
-    cuts[:-2] |= (before == ord(" ")) & visible[1:]
+    cuts[1:-1] = (blank[1:] & visible[:-1]) | ((blank | stop)[1:] & ends_letter[:-1])
+    cuts[:-2] |= blank[:-1] & starts_visible[1:]
+    cuts[1:-1] |= (data[:-1] == ord("\n")) & starts_visible[1:]
     cuts[offsets] = True
     positions = np.flatnonzero(cuts)
     return binary_array(data, positions).dictionary_encode(), np.searchsorted(positions, offsets)

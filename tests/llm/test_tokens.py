@@ -20,6 +20,7 @@ from tests.llm.corpora import ODD_ROWS, documents, odd_documents, prose
 FRAGMENTS = st.sampled_from(
     [" ", "\n", "\t", "\r\n", "\u00a0", "\u2003", "\x1c", "\x85", ".", ",", "'", "'s", "'LL", "7"]
     + ["the", "Über", "ÿ", "İ", "ΟΣ", "e\u0301", "\u0301", "漢", "🙂", "<|endoftext|>", "</w>"]
+    + ["×", "à", "Жук", "\u3000", "\u1680", "\u1100\u1161", "ʹ"]
 )
 TEXTS = st.lists(FRAGMENTS | st.text(max_size=3), max_size=25).map("".join)
 
@@ -30,8 +31,8 @@ def encoder_of(name):
 
 
 def encoded(encoder, texts):
-    ids, offsets = encoder.encode(pa.array(texts, pa.string()))
-    return [part.tolist() for part in np.split(ids, offsets[1:])[:-1]]
+    results = encoder.encode([pa.record_batch({"text": pa.array(texts, pa.string())})])
+    return [part.tolist() for _, (ids, ends) in results for part in np.split(ids, ends)[1:-1]]
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
