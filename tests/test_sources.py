@@ -1,6 +1,9 @@
 """Header binding, the database reader, failover and the quarantine."""
 
+import math
+
 import pytest
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from dialtally.functions.numbers import is_finite
@@ -89,6 +92,33 @@ def test_rows_outside_window_and_scope_stay_in_the_database(spark, database_url)
     assert loaded.agg(F.min("period")).first()[0] == 202503
 
 
+def test_ranges_are_even_over_skewed_and_missing_values(spark, database_url):
+    entries = [
+        build.entry(provision=None if n % 2 else 1.1**n, invoiced=float(n)) for n in range(400)
+    ]
+    build.table(spark, "billing_entries", entries).write.jdbc(database_url, "skewed")
+    database = Database(database_url, tables={"billing_entries": "skewed"})
+    loaded = database_loader(spark, database, DEFAULT_SETTINGS)("billing_entries")
+    assert [n for _, n in loaded.groupBy(F.spark_partition_id()).count().collect()] == [100] * 4
+
+
+@pytest.mark.parametrize("border", [math.nan, math.inf, -math.inf])
+def test_a_border_that_is_no_number_does_no_harm(spark, database_url, monkeypatch, border):
+    load = database_loader(spark, Database(database_url), DEFAULT_SETTINGS)
+    expected, jdbc, timeouts = load("billing_entries").collect(), DataFrameReader.jdbc, set()
+
+    def answer(reader, url, table, **options):
+        timeouts.add((options["properties"]["loginTimeout"], options["properties"]["queryTimeout"]))
+        # This database can't store such values, so its answer is made up.
+        if table.endswith("quantile"):
+            return spark.range(1).select(F.lit(border), F.lit(0.0))
+        return jdbc(reader, url, table, **options)
+
+    monkeypatch.setattr(DataFrameReader, "jdbc", answer)
+    assert_same_rows(load("billing_entries"), expected)
+    assert timeouts == {("60", "3600")}
+
+
 def test_a_database_table_may_have_its_own_names_and_types(spark, database_url):
     rows = [("ana", period, "avance", 2, 5.9) for period in (202502, 202601)]
     sales = spark.createDataFrame(rows, ["CODIGO_USUARIO", "PERIODO", "TIPO", "Q", "MONTO"])
