@@ -26,7 +26,10 @@ logger = logging.getLogger(__name__)
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    if options.run is _refresh and options.name == "agent-funnel" and options.load_id is None:
+        parser.error("refresh agent-funnel needs --load-id")
     try:
         options.run(options)
     except (SourceError, FileExistsError) as error:
@@ -69,7 +72,7 @@ def _stream(options: Namespace) -> None:
 
 
 def _refresh(options: Namespace) -> None:
-    upkeep.refresh_store(options.name, _account(options), options.output)
+    upkeep.refresh_store(options.name, _account(options), options.output, options.load_id)
 
 
 def _account(options: Namespace) -> Account:
@@ -116,4 +119,5 @@ def _parser() -> ArgumentParser:
     refresh = command("refresh", _refresh, "bring a stored table up to date")
     refresh.add_argument("name", choices=upkeep.STORES)
     refresh.add_argument("--output", required=True, help="the table's folder")
+    refresh.add_argument("--load-id", type=int, help="for agent-funnel: this load's own number")
     return parser

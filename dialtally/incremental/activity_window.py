@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,29 +22,31 @@ class ActivityWindow:
     def refresh(self, activity: DataFrame) -> DataFrame:
         """Make the store equal ``activity`` and tell, from the store, what became of each month.
 
-        The dialler corrects by adding reversals and never edits a row, so a month has changed
-        exactly if its number of rows has. Counting reads two narrow columns of the source; only
-        changed months are then parsed and written.
+        A month can change without gaining a row, as when a product moves to another work order.
+        So months are compared by their contents, and only those that differ are written.
         """
         before = self.table.read()
-        stored, wanted = _rows_per_month(before), _rows_per_month(activity)
+        stored, wanted = self._fingerprints(before), self._fingerprints(activity)
         changed = [month for month in stored | wanted if stored.get(month) != wanted.get(month)]
         if changed:
             self.table.replace(changed, activity.where(F.col("period").isin(changed)))
-        return _compare(before, self.table.read())
-
+        return _compare(before, self.table.read(), changed)
 
-def _rows_per_month(rows: DataFrame) -> dict[int, int]:
-    return dict(rows.groupBy("period").count().collect())
+    def _fingerprints(self, rows: DataFrame) -> dict[int, Decimal]:
+        """Per month, the sum of its rows' hashes, which doesn't depend on their order."""
+        values = (F.col(field.name).cast(field.dataType) for field in self.table.schema)
+        return dict(
+            rows.groupBy("period").agg(F.sum(F.xxhash64(*values).cast("decimal(28,0)"))).collect()
+        )
 
 
-def _compare(before: DataFrame, after: DataFrame) -> DataFrame:
+def _compare(before: DataFrame, after: DataFrame, changed: list[int]) -> DataFrame:
     rows_before, rows_after = or_zero("rows_before"), or_zero("rows_after")
     action = (
         F.when(rows_after == 0, "dropped")
         .when(rows_before == 0, "added")
-        .when(rows_before == rows_after, "kept")
-        .otherwise("refreshed")
+        .when(F.col("period").isin(changed), "refreshed")
+        .otherwise("kept")
     )
     then = before.groupBy("period").agg(F.count("*").alias("rows_before"))
     now = after.groupBy("period").agg(F.count("*").alias("rows_after"), *sums("attempts"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from dialtally.operators import funnel
 from dialtally.operators.conform import FUNNEL
 from dialtally.storage.stored_table import Batch, StoredTable
 
+logger = logging.getLogger(__name__)
+
 KEYS = ("agent", "period", "campaign")
 SCHEMA = (
     "agent string, period int, campaign string, attempts bigint, contacts bigint,"
@@ -21,7 +25,7 @@ class AgentFunnel:
     """A stored funnel in which each row remembers the first and last load that added to it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = StoredTable(spark, path, SCHEMA)
+        self.table = StoredTable(spark, path, SCHEMA, resolve=_add_up)
 
     def add(self, activity: DataFrame, load_id: int) -> None:
         """Add a load of conformed activity, however old its months, unless it was added before.
@@ -29,9 +33,12 @@ class AgentFunnel:
         Only the months that the load touches are rewritten. Ids should rise with time, but loads
         may be offered in any order.
         """
+        batch = Batch(f"load-{load_id}")
+        if self.table.has_applied(batch):
+            logger.warning("Skipping load %s, which %s has already", load_id, self.table.path)
+            return
         stamps = dict.fromkeys(("first_load", "last_load"), F.lit(load_id))
-        load = funnel.totals(activity, *KEYS).withColumns(stamps)
-        self.table.merge(load, _add_up, Batch(f"load-{load_id}"))
+        self.table.merge(funnel.totals(activity, *KEYS).withColumns(stamps), batch)
 
     def since(self, load_id: int) -> DataFrame:
         """The stored funnel, with the ``status`` of each row since the given load."""
@@ -43,13 +50,9 @@ class AgentFunnel:
         return self.table.read().select(*KEYS, *FUNNEL, status.alias("status"))
 
 
-def _add_up(stored: DataFrame, load: DataFrame) -> DataFrame:
-    return (
-        stored.unionByName(load)
-        .groupBy(*KEYS)
-        .agg(
-            *sums(*FUNNEL),
-            F.min("first_load").alias("first_load"),
-            F.max("last_load").alias("last_load"),
-        )
+def _add_up(loads: DataFrame) -> DataFrame:
+    return loads.groupBy(*KEYS).agg(
+        *sums(*FUNNEL),
+        F.min("first_load").alias("first_load"),
+        F.max("last_load").alias("last_load"),
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dialtally.functions.dates import period_of
 from dialtally.sources.layouts import LOG_MEASURES
-from dialtally.storage.stored_table import StoredTable
+from dialtally.storage.stored_table import Batch, StoredTable
 
 KEYS = ("branch_id", "day")
 SCHEMA = (
@@ -34,16 +34,18 @@ class CurrentLog:
     """A stored table of ``latest_reports``, divided by month."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = StoredTable(spark, path, SCHEMA, partition=period_of(F.col("day")))
+        self.table = StoredTable(spark, path, SCHEMA, period_of(F.col("day")), latest_reports)
 
-    def upsert(self, log: DataFrame) -> set[int]:
-        """Take in conformed rows with their ``loaded_at``, and return the months they fell in.
+    def upsert(self, log: DataFrame) -> None:
+        """Take in conformed rows with their ``loaded_at``, by rewriting the months they fall in.
 
         Taking in the same rows again, at any time, changes no row.
         """
-        return self.table.merge(
-            log.drop("period"), lambda stored, new: latest_reports(stored.unionByName(new))
-        )
+        self.table.merge(log.drop("period"))
+
+    def append(self, log: DataFrame, batch: Batch) -> None:
+        """Like ``upsert``, for frequent small loads: readers settle which report counts."""
+        self.table.append(latest_reports(log), batch)
 
     def read(self) -> DataFrame:
         """The current reports."""

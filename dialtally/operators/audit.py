@@ -29,7 +29,7 @@ def activity_outcomes(raw: DataFrame, routes: DataFrame, settings: Settings) ->
 
 def lead_outcomes(raw: DataFrame, of_client: DataFrame, settings: Settings) -> DataFrame:
     """Every raw lead load, once, with its outcome."""
-    return _with_product_outcome(raw, conform.lead_checks(settings), of_client.distinct())
+    return _with_product_outcome(raw, conform.lead_checks(raw, settings), of_client.distinct())
 
 
 def sales_outcomes(raw: DataFrame, settings: Settings) -> DataFrame:

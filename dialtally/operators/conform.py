@@ -20,7 +20,7 @@ from dialtally.functions.dates import is_period, parse_day, period_of, service_p
 from dialtally.functions.numbers import finite_or_zero, or_zero, parse_score, parse_whole
 from dialtally.functions.text import BLANK_LABELS, agent_key, mentions, normalize_key
 from dialtally.settings import Settings
-from dialtally.sources.layouts import LOG_MEASURES
+from dialtally.sources.layouts import LOG_MEASURES, UNBOUND
 
 FUNNEL_COUNTS = ("attempts", "contacts", "commitments")
 FUNNEL = (*FUNNEL_COUNTS, "amount")
@@ -47,11 +47,12 @@ def activity_checks(settings: Settings) -> Checks:
     return {**period_checks(settings), "out_of_scope": in_scope}
 
 
-def lead_checks(settings: Settings) -> Checks:
+def lead_checks(raw: DataFrame, settings: Settings) -> Checks:
     """Checks on a raw lead load. It also needs a match in ``client_products``."""
-    counted = F.col("load_kind").isin(*settings.load_kinds)
+    counted = lacks(raw, "load_kind") | F.col("load_kind").isin(*settings.load_kinds)
     denied = F.col("product_id").isin(list(settings.denied_lead_products))
-    return {**period_checks(settings), "out_of_scope": counted & ~denied}
+    allowed = lacks(raw, "product_id") | ~denied
+    return {**period_checks(settings), "out_of_scope": counted & allowed}
 
 
 def sales_checks(settings: Settings) -> Checks:
@@ -60,15 +61,17 @@ def sales_checks(settings: Settings) -> Checks:
 
 
 def review_checks(raw: DataFrame, day: Column, settings: Settings) -> Checks:
-    """Checks on a raw review. A copy without the stored period is windowed by the call's day."""
-    if "product_id" in raw.columns:
-        in_scope = F.col("product_id").isin(settings.campaign_products)
+    """Checks on a raw review. A copy without the stored period has no window."""
+    checks = period_checks(settings) if "period" in raw.columns else {}
+    if "campaign" in raw.columns:
+        in_scope = _review_campaign(raw, settings).isNotNull()
     else:
-        in_scope = _exported_campaign().isNotNull()
-    checks = {"bad_date": day.isNotNull(), "out_of_scope": in_scope}
-    if "period" in raw.columns:
-        return {**period_checks(settings), **checks}
-    return {**checks, "expired": day >= settings.first_day}
+        in_scope = F.col("product_id").isin(settings.campaign_products)
+    return {
+        **{outcome: lacks(raw, "period") | check for outcome, check in checks.items()},
+        "bad_date": day.isNotNull(),
+        "out_of_scope": in_scope,
+    }
 
 
 def billing_checks(raw: DataFrame, period: Column, settings: Settings) -> Checks:
@@ -79,6 +82,15 @@ def billing_checks(raw: DataFrame, period: Column, settings: Settings) -> Checks
     return checks
 
 
+def lacks(raw: DataFrame, *columns: str) -> Column:
+    """Whether the file or table that a row came from lacks one of some columns."""
+    if not set(columns) <= set(raw.columns):
+        return F.lit(True)
+    if UNBOUND not in raw.columns:
+        return F.lit(False)
+    return F.arrays_overlap(UNBOUND, F.lit(list(columns)))
+
+
 def passes(checks: Checks) -> Column:
     """Whether a row meets every check."""
     return reduce(and_, checks.values())
@@ -130,29 +142,37 @@ def activity(
     return _typed_activity(routed, settings, keep)
 
 
-def classified_activity(raw: DataFrame, settings: Settings) -> DataFrame:
+def classified_activity(raw: DataFrame, settings: Settings, keep: Sequence[str] = ()) -> DataFrame:
     """Conform a copy of the activity that already names its work order and campaign."""
     in_scope = F.col("ot").isin(*settings.work_orders) & F.col("campaign").isNotNull()
     labelled = raw.withColumn("campaign", _exported_campaign())
-    return _typed_activity(labelled.where(passes(period_checks(settings)) & in_scope), settings)
+    reported = labelled.where(passes(period_checks(settings)) & in_scope)
+    return _typed_activity(reported, settings, keep)
 
 
-def leads(raw: DataFrame, of_client: DataFrame, settings: Settings) -> DataFrame:
-    """Conform the lead loads of ``client_products``. Those of no campaign keep a null one."""
+def leads(
+    raw: DataFrame, of_client: DataFrame, settings: Settings, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Conform the lead loads of ``client_products``. Those of no campaign keep a null one.
+
+    A copy without the product or the kind of load is taken to be filtered by it already.
+    """
     return (
-        raw.where(passes(lead_checks(settings)))
-        .join(of_client, "product_id")
+        raw.where(passes(lead_checks(raw, settings)))
+        .join(of_client.withColumn("of_client", F.lit(True)), "product_id", "left")
+        .where(lacks(raw, "product_id") | F.col("of_client"))
         .select(
             "period",
             "product_id",
             "load_kind",
             classify_product(F.col("product_id"), settings).alias("campaign"),
             parse_whole(F.col("records")).alias("records"),
+            *keep,
         )
     )
 
 
-def sales(raw: DataFrame, settings: Settings) -> DataFrame:
+def sales(raw: DataFrame, settings: Settings, keep: Sequence[str] = ()) -> DataFrame:
     """Conform the sales credited to agents."""
     return raw.where(passes(sales_checks(settings))).select(
         agent_key(F.col("agent_code")).alias("agent"),
@@ -160,15 +180,12 @@ def sales(raw: DataFrame, settings: Settings) -> DataFrame:
         resolve_alias(_sales_label(), settings).alias("campaign"),
         or_zero("units").alias("units"),
         parse_whole(F.col("amount")).alias("amount"),
+        *keep,
     )
 
 
-def reviews(raw: DataFrame, settings: Settings) -> DataFrame:
+def reviews(raw: DataFrame, settings: Settings, keep: Sequence[str] = ()) -> DataFrame:
     """Conform call reviews. The month is the call's, and agents stay exactly as written."""
-    if "product_id" in raw.columns:
-        campaign = classify_product(F.col("product_id"), settings)
-    else:
-        campaign = _exported_campaign()
     return (
         computed_once(raw, "day", parse_day(F.col("called_at"), settings.date_formats))
         .where(passes(review_checks(raw, F.col("day"), settings)))
@@ -178,8 +195,9 @@ def reviews(raw: DataFrame, settings: Settings) -> DataFrame:
             "day",
             period_of(F.col("day")).alias("period"),
             "cycle",
-            campaign.alias("campaign"),
+            _review_campaign(raw, settings).alias("campaign"),
             parse_score(F.col("score")).alias("score"),
+            *keep,
         )
     )
 
@@ -212,7 +230,7 @@ def recent_client_log(raw: DataFrame, settings: Settings) -> DataFrame:
     return client_log(raw, settings).where(F.col("day") >= settings.first_day)
 
 
-def billing(raw: DataFrame, settings: Settings) -> DataFrame:
+def billing(raw: DataFrame, settings: Settings, keep: Sequence[str] = ()) -> DataFrame:
     """Conform the ledger. One without a portfolio column has a single, unnamed portfolio."""
     period = service_period(F.col("service_year"), F.col("service_month"))
     return (
@@ -224,6 +242,7 @@ def billing(raw: DataFrame, settings: Settings) -> DataFrame:
             "portfolio" if "portfolio" in raw.columns else F.lit("").alias("portfolio"),
             finite_or_zero(F.col("provision")).alias("provision"),
             finite_or_zero(F.col("invoiced")).alias("invoiced"),
+            *keep,
         )
     )
 
@@ -253,6 +272,14 @@ def _sales_label() -> Column:
     return F.upper(F.rtrim("campaign"))
 
 
+def _review_campaign(raw: DataFrame, settings: Settings) -> Column:
+    """The campaign that a review's copy names, or if it has no such column, its product's."""
+    by_product = classify_product(column_or_null(raw, "product_id", "bigint"), settings)
+    if "campaign" not in raw.columns:
+        return by_product
+    return F.when(lacks(raw, "campaign"), by_product).otherwise(_exported_campaign())
+
+
 def _exported_campaign() -> Column:
     label = normalize_key(F.col("campaign"))
     return F.when(~label.isin(*BLANK_LABELS), label)

@@ -52,15 +52,16 @@ def start_stream(
     raise ValueError(f"{name} is none of {STREAMS}")
 
 
-def refresh_store(name: str, account: Account, folder: str) -> None:
+def refresh_store(name: str, account: Account, folder: str, load_id: int | None = None) -> None:
     """Bring one of ``STORES`` in ``folder`` up to date. Repeating a call changes no row.
 
     For the activity window the account's tables are the whole source. For the others they are one
-    new load, which the agent funnel knows by its run date.
+    new load. The agent funnel needs a ``load_id`` for it, and skips an id that it has seen.
     """
     match name:
         case "agent-funnel":
-            load_id = int(account.settings.run_date.strftime("%Y%m%d"))
+            if load_id is None:
+                raise ValueError("The agent funnel needs the id of the load")
             AgentFunnel(account.spark, folder).add(account.activity, load_id)
         case "current-log":
             raw = account.raw("client_log", needing=["branch_id", "loaded_at"])

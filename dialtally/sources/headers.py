@@ -34,6 +34,18 @@ class Named:
         return F.array_position("headers", self.text)
 
 
+class AnyCase(Named):
+    """Met by a header that equals the upper-case ``text`` in any case."""
+
+    def accepts(self, header: str) -> bool:
+        """Test a column name."""
+        return header.upper() == self.text
+
+    def position(self) -> Column:
+        """The first header of a record that meets the rule, from 1; 0 if none does."""
+        return F.array_position("upper_headers", self.text)
+
+
 class Containing:
     """Met by a header that has all ``tokens`` and none of ``without``, in any case."""
 
@@ -61,40 +73,40 @@ HEADER_RULES: dict[str, dict[str, Rules]] = {
     "agent_activity": {
         "ot": [Named("OT")],
         "period": [Named("PERIODO")],
-        "work_date": [Named("FECHA")],
-        "agent_code": [Named("CODIGO_USUARIO")],
-        "product_id": [Named("ID_PRODUCTO")],
+        "work_date": [AnyCase("FECHA")],
+        "agent_code": [AnyCase("CODIGO_USUARIO")],
+        "product_id": [AnyCase("ID_PRODUCTO")],
         "attempts": [Named("GESTIONES_Q")],
         "contacts": [Named("EFECTIVOS_Q")],
         "commitments": [Named("COMPROMISOS_GENERADOS_Q")],
         "committed_amount": [Named("COMPROMISO_GENERADOS_MONTO")],
-        "shift": [Named("TURNO")],
-        "talk": [Named("HABLADO")],
-        "available": [Named("Disponible")],
-        "aht": [Named("TMO")],
+        "shift": [AnyCase("TURNO")],
+        "talk": [AnyCase("HABLADO")],
+        "available": [AnyCase("DISPONIBLE")],
+        "aht": [AnyCase("TMO")],
         "campaign": [Named("TIPO")],
     },
     "agent_sales": {
-        "agent_code": [Named("CODIGO_USUARIO")],
-        "period": [Named("PERIODO")],
-        "campaign": [Named("TIPO")],
-        "units": [Named("Q")],
-        "amount": [Named("MONTO")],
+        "agent_code": [AnyCase("CODIGO_USUARIO")],
+        "period": [AnyCase("PERIODO")],
+        "campaign": [AnyCase("TIPO")],
+        "units": [AnyCase("Q")],
+        "amount": [AnyCase("MONTO")],
     },
     "call_reviews": {
-        "call_id": [Named("ID_GESTION")],
-        "agent_code": [Named("USUARIO_AGENTE")],
-        "called_at": [Named("FECHA_GESTION")],
-        "period": [Named("MES")],
-        "cycle": [Named("CICLO")],
-        "score": [Named("NOTA")],
-        "product_id": [Named("ID_PRODUCTO")],
-        "campaign": [Named("TIPO")],
+        "call_id": [AnyCase("ID_GESTION")],
+        "agent_code": [AnyCase("USUARIO_AGENTE")],
+        "called_at": [AnyCase("FECHA_GESTION")],
+        "period": [AnyCase("MES")],
+        "cycle": [AnyCase("CICLO")],
+        "score": [AnyCase("NOTA")],
+        "product_id": [AnyCase("ID_PRODUCTO")],
+        "campaign": [AnyCase("TIPO")],
     },
     "lead_loads": {
         "period": [Named("PERIODO")],
-        "product_id": [Named("ID_PRODUCTO")],
-        "load_kind": [Named("ID_CARGA_ARCHIVO")],
+        "product_id": [AnyCase("ID_PRODUCTO")],
+        "load_kind": [AnyCase("ID_CARGA_ARCHIVO")],
         "records": [Containing("NREGISTROS"), Containing("REGISTROS")],
     },
     "client_log": {

@@ -27,6 +27,9 @@ LOG_MEASURES = (
 # Without these the ledger can't be reconciled, but the rest of the report is unaffected.
 LEDGER_FIGURES = ("provision", "invoiced", "service_month", "service_year")
 
+# Rows from files with differing columns carry this list of the raw columns that their file lacked.
+UNBOUND = "unbound"
+
 
 class SourceError(Exception):
     """A source can't be read, or isn't fit for use."""

@@ -82,6 +82,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str, encoded: bool = False) -> str:
+    """A path in full, with its scheme, as Spark's readers report it: plain, or as a URI."""
+    file_system, location = _locate(spark, path)
+    full = file_system.makeQualified(location)
+    return (full.toUri() if encoded else full).toString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if the folder doesn't exist."""
     file_system, location = _locate(spark, folder)

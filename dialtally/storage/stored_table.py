@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Callable, Collection
 from typing import Any, NamedTuple
 
@@ -15,8 +16,12 @@ from dialtally.storage.manifests import add_manifest, latest_manifest
 
 PARTITION = "partition"
 
-Combine = Callable[[DataFrame, DataFrame], DataFrame]
-"""Makes the new rows of some partitions from their stored rows and the changes to them."""
+# So many folders of one level are folded into one of the next. After n appends, a partition has
+# fewer than this many folders for each of log(n) levels, and a row has been rewritten once a level.
+FOLDERS_PER_LEVEL = 8
+
+Resolve = Callable[[DataFrame], DataFrame]
+"""Reduces rows to one version of each key. Resolving some of them first must change nothing."""
 
 
 class Batch(NamedTuple):
@@ -32,29 +37,40 @@ class Batch(NamedTuple):
 class StoredTable:
     """A table at ``path``, divided by an integer that is never null: by default the ``period``.
 
-    A change writes the partitions it touches to a new folder and then adds a manifest. Replaced
-    folders leave the table but stay on storage, for readers that are still on them.
+    A change writes its rows to a new folder and then adds a manifest. Replaced folders leave the
+    table but stay on storage, for readers that are still on them. Where a partition has rows of
+    several changes, ``resolve`` makes the current ones of them.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, partition: Column | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition: Column | None = None,
+        resolve: Resolve = lambda rows: rows,
     ):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema)
         self.partition = F.col("period") if partition is None else partition
+        self.resolve = resolve
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The current rows, of all partitions or of the given ones."""
-        return self._read(self._state(), partitions)
+        parts = _parts(self._state(), partitions)
+        is_layered = len(parts) > len({part.key for part in parts})
+        return self.resolve(self._read(parts)) if is_layered else self._read(parts)
 
     def has_applied(self, batch: Batch) -> bool:
         """Whether the batch is part of the table already."""
         return _includes(self._state(), batch)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Add rows."""
+        """Add rows that are resolved among themselves. What is stored is only folded now and then."""
         self.replace((), rows, batch)
+        while crowded := _crowded_parts(state := self._state()):
+            self._commit(state, crowded, self.resolve(self._read(crowded)), level=crowded[0].level + 1)
 
     def replace(
         self, partitions: Collection[int], rows: DataFrame, batch: Batch | None = None
@@ -62,58 +78,85 @@ class StoredTable:
         """Take the given partitions out and add ``rows``, as one change."""
         state = self._state()
         if not _includes(state, batch):
-            self._commit(state, partitions, rows, batch)
+            self._commit(state, _parts(state, partitions), rows, batch)
 
-    def merge(self, changes: DataFrame, combine: Combine, batch: Batch | None = None) -> set[int]:
-        """Rewrite the partitions that ``changes`` fall in, and return which those were."""
+    def merge(self, changes: DataFrame, batch: Batch | None = None) -> None:
+        """Rewrite the partitions that ``changes`` fall in, so that readers needn't resolve them."""
         state = self._state()
         if _includes(state, batch):
-            return set()
+            return
         with folders.scratch_table(changes) as computed:
             touched = {key for (key,) in computed.select(self.partition).distinct().collect()}
-            self._commit(state, touched, combine(self._read(state, touched), computed), batch)
-        return touched
+            parts = _parts(state, touched)
+            self._commit(state, parts, self.resolve(self._read(parts).unionByName(computed)), batch)
 
     def live_folders(self) -> set[str]:
         """The folders that hold the current rows. Housekeeping may expire all others in data/."""
-        return set(self._folders(self._state(), None))
+        return set(map(self._folder, _parts(self._state())))
 
     def _state(self) -> dict[str, Any]:
         empty = {"version": 0, "partitions": {}, "batches": {}}
         return latest_manifest(self.spark, self.path) or empty
 
-    def _folders(self, state: dict[str, Any], partitions: Collection[int] | None) -> list[str]:
-        return [
-            f"{self.path}/data/{name}/{PARTITION}={key}"
-            for key, names in state["partitions"].items()
-            if partitions is None or int(key) in partitions
-            for name in names
-        ]
-
-    def _read(self, state: dict[str, Any], partitions: Collection[int] | None) -> DataFrame:
-        paths = self._folders(state, partitions)
-        if not paths:
+    def _folder(self, part: _Part) -> str:
+        return f"{self.path}/data/{part.name}/{PARTITION}={part.key}"
+
+    def _read(self, parts: list[_Part]) -> DataFrame:
+        if not parts:
             return empty_table(self.spark, self.schema.toDDL())
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return self.spark.read.schema(self.schema).parquet(*map(self._folder, parts))
 
     def _commit(
-        self, state: dict[str, Any], replaced: Collection[int], rows: DataFrame, batch: Batch | None
+        self,
+        state: dict[str, Any],
+        replaced: list[_Part],
+        rows: DataFrame,
+        batch: Batch | None = None,
+        level: int = 0,
     ) -> None:
-        name = folders.unique_name()
+        name = f"{folders.unique_name()}-{level}"
         folder = f"{self.path}/data/{name}"
         laid_out = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
         laid_out.withColumn(PARTITION, self.partition).write.partitionBy(PARTITION).parquet(folder)
 
-        partitions = {
-            key: names for key, names in state["partitions"].items() if int(key) not in replaced
-        }
+        partitions = defaultdict(list)
+        for part in sorted(set(_parts(state)) - set(replaced)):
+            partitions[part.key].append(part.name)
         for written in folders.list_names(self.spark, folder):
             column, _, key = written.partition("=")
             if column == PARTITION:
-                partitions[key] = [*partitions.get(key, []), name]
+                partitions[int(key)].append(name)
         batches = state["batches"] | ({batch.name: batch.number} if batch else {})
         add_manifest(self.spark, self.path, {"partitions": partitions, "batches": batches}, state)
 
 
+class _Part(NamedTuple):
+    """What one change wrote to one partition."""
+
+    key: int
+    name: str
+
+    @property
+    def level(self) -> int:
+        return int(self.name.partition("-")[2] or 0)
+
+
+def _parts(state: dict[str, Any], partitions: Collection[int] | None = None) -> list[_Part]:
+    return [
+        _Part(int(key), name)
+        for key, names in state["partitions"].items()
+        if partitions is None or int(key) in partitions
+        for name in names
+    ]
+
+
+def _crowded_parts(state: dict[str, Any]) -> list[_Part]:
+    """The parts that are due to be folded, all of one level."""
+    parts = _parts(state)
+    peers = Counter((part.key, part.level) for part in parts)
+    due = [part for part in parts if peers[part.key, part.level] >= FOLDERS_PER_LEVEL]
+    return [part for part in due if part.level == due[0].level]
+
+
 def _includes(state: dict[str, Any], batch: Batch | None) -> bool:
     return batch is not None and state["batches"].get(batch.name, -1) >= batch.number

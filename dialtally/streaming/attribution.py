@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,25 +12,26 @@ from dialtally.operators import attribution, conform
 from dialtally.operators.attribution import AGENT_MONTH, EFFORT, SALES, TOTALLED
 from dialtally.settings import Settings
 from dialtally.storage.stored_table import StoredTable
-from dialtally.streaming.job import StreamJob
+from dialtally.streaming.job import StreamJob, latest_revision
 
 SCHEMA = (
     "agent string, period int, campaign string,"
-    " attempts bigint, contacts bigint, units bigint, amount bigint"
+    " attempts bigint, contacts bigint, units bigint, amount bigint, revision bigint"
 )
 
 
 class AttributionStream(StreamJob):
     """Tallies both streams in one aggregation, so neither has to wait for the other.
 
-    The state is one row of sums per agent and month. Whenever it changes, all stored rows of that
-    agent and month are replaced, which also withdraws rows that were made from sales alone.
+    The state is one row of sums per agent and month. Whenever it changes, a new revision of all
+    rows of that agent and month is stored, which also withdraws rows made from sales alone.
     """
 
     @property
     def table(self) -> StoredTable:
         """The stored attribution, divided by month."""
-        return StoredTable(self.spark, f"{self.folder}/attribution", SCHEMA)
+        path = f"{self.folder}/attribution"
+        return StoredTable(self.spark, path, SCHEMA, resolve=latest_revision(*AGENT_MONTH))
 
     def start(
         self, raw_activity: DataFrame, raw_sales: DataFrame, routes: DataFrame
@@ -37,15 +40,12 @@ class AttributionStream(StreamJob):
         activity = conform.activity(raw_activity, routes, self.settings)
         sales = conform.sales(raw_sales, self.settings)
         tallies = _running_tallies(attribution.effort_and_sales(activity, sales), self.settings)
-        return [self._merge_updates(tallies, self.table, self._revise)]
+        attribute = partial(attribution.proportional, settings=self.settings)
+        return [self._append_updates(tallies, self.table, attribute)]
 
     def result(self) -> DataFrame:
         """Effort and attributed sales per agent, month and campaign as of the last batch."""
-        return self.table.read()
-
-    def _revise(self, stored: DataFrame, tallies: DataFrame) -> DataFrame:
-        others = stored.join(tallies, list(AGENT_MONTH), "left_anti")
-        return others.unionByName(attribution.proportional(tallies, self.settings))
+        return self.table.read().drop("revision")
 
 
 def _running_tallies(rows: DataFrame, settings: Settings) -> DataFrame:

@@ -9,16 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 from dialtally.functions.dates import period_of
 from dialtally.incremental.current_log import CurrentLog
 from dialtally.operators import client_log, conform, indexed_billing
-from dialtally.storage.stored_table import Batch, StoredTable
 from dialtally.streaming.job import StreamJob
 
 
 class BranchBillingStream(StreamJob):
-    """Upserts each batch into a current log and sums the months that it touched afresh.
+    """Appends each batch's reports to a current log, which is summed and priced when it is read.
 
     Nothing is ever subtracted: a correction takes back a fee by replacing the report behind it.
-    The table holds what is billable and is priced when it is read, because the rate changes daily
-    and one rate must hold for all months.
+    Fees aren't stored, because the rate changes daily and one rate must hold for all months.
     """
 
     @property
@@ -26,25 +24,15 @@ class BranchBillingStream(StreamJob):
         """The reports that count."""
         return CurrentLog(self.spark, f"{self.folder}/current_log")
 
-    @property
-    def table(self) -> StoredTable:
-        """The billable sums per branch, divided by month."""
-        measures = ", ".join(f"{name} double" for name in self.settings.indexed_measures)
-        schema = f"branch_id bigint, period int, days bigint, {measures}"
-        return StoredTable(self.spark, f"{self.folder}/billable", schema)
-
     def start(self, raw_log: DataFrame) -> list[StreamingQuery]:
         """Start or resume on a stream of raw log rows."""
         reports = conform.client_log(raw_log, self.settings, keep=["loaded_at"])
-        return [self._run_batches(reports, self._store)]
+        return [self._run_batches(reports, self.log.append)]
 
     def result(self, rate: float | None) -> DataFrame:
         """Days and fees per branch and month as of the last batch; no rows without a rate."""
-        return indexed_billing.priceable(self.table.read(), rate).select(
+        current = self.log.read().withColumn("period", period_of(F.col("day")))
+        billable = client_log.month_totals(current, "branch_id")
+        return indexed_billing.priceable(billable, rate).select(
             "branch_id", "period", "days", *indexed_billing.fee_columns(rate, self.settings)
         )
-
-    def _store(self, reports: DataFrame, batch: Batch) -> None:
-        months = self.log.upsert(reports)
-        current = self.log.table.read(months).withColumn("period", period_of(F.col("day")))
-        self.table.replace(months, client_log.month_totals(current, "branch_id"), batch)

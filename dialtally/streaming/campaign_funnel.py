@@ -8,10 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dialtally.operators import conform, funnel
 from dialtally.storage.stored_table import StoredTable
-from dialtally.streaming.job import StreamJob
+from dialtally.streaming.job import StreamJob, latest_revision
 
 SCHEMA = (
-    "day date, campaign string, attempts bigint, contacts bigint, commitments bigint, amount bigint"
+    "day date, campaign string,"
+    " attempts bigint, contacts bigint, commitments bigint, amount bigint, revision bigint"
 )
 
 
@@ -21,17 +22,14 @@ class CampaignFunnelStream(StreamJob):
     @property
     def table(self) -> StoredTable:
         """The stored funnel, divided by year."""
-        return StoredTable(self.spark, f"{self.folder}/funnel", SCHEMA, partition=F.year("day"))
+        resolve = latest_revision("day", "campaign")
+        return StoredTable(self.spark, f"{self.folder}/funnel", SCHEMA, F.year("day"), resolve)
 
     def start(self, raw_activity: DataFrame, routes: DataFrame) -> list[StreamingQuery]:
         """Start or resume on a stream of raw activity and the static ``product_routes``."""
         days = funnel.daily(conform.activity(raw_activity, routes, self.settings))
-        return [self._merge_updates(days, self.table, _revise)]
+        return [self._append_updates(days, self.table)]
 
     def result(self) -> DataFrame:
         """The funnel per day and campaign as of the last batch."""
-        return self.table.read()
-
-
-def _revise(stored: DataFrame, revised: DataFrame) -> DataFrame:
-    return stored.join(revised, ["day", "campaign"], "left_anti").unionByName(revised)
+        return self.table.read().drop("revision")

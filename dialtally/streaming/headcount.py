@@ -24,7 +24,7 @@ class HeadcountStream(StreamJob):
     @property
     def table(self) -> StoredTable:
         """The stored counts, divided by year."""
-        return StoredTable(self.spark, f"{self.folder}/headcount", SCHEMA, partition=F.year("day"))
+        return StoredTable(self.spark, f"{self.folder}/headcount", SCHEMA, F.year("day"), _add_up)
 
     def start(self, raw_activity: DataFrame, routes: DataFrame) -> list[StreamingQuery]:
         """Start or resume on a stream of raw activity and the static ``product_routes``."""
@@ -37,7 +37,7 @@ class HeadcountStream(StreamJob):
             )
         )
         late = rows.where(is_late).writeStream.format("parquet").option("path", self._late_dir)
-        counting = self._merge_updates(presence, self.table, _add_up, to_changes=_count_days)
+        counting = self._append_updates(presence, self.table, _count_days)
         return [counting, self._run(late, "late_rows")]
 
     def result(self) -> DataFrame:
@@ -62,10 +62,8 @@ def _count_days(presence: DataFrame) -> DataFrame:
     )
 
 
-def _add_up(stored: DataFrame, new: DataFrame) -> DataFrame:
+def _add_up(counts: DataFrame) -> DataFrame:
     # New agents add to a day's count, while the late rows arrive as a running total.
-    return (
-        stored.unionByName(new)
-        .groupBy("period", "day")
-        .agg(F.sum("headcount").alias("headcount"), F.max("late_rows").alias("late_rows"))
+    return counts.groupBy("period", "day").agg(
+        F.sum("headcount").alias("headcount"), F.max("late_rows").alias("late_rows")
     )

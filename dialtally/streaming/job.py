@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from dialtally.settings import Settings
 from dialtally.sources.layouts import LAYOUTS, SourceError
 from dialtally.storage import folders
-from dialtally.storage.stored_table import Batch, Combine, StoredTable
+from dialtally.storage.stored_table import Batch, Resolve, StoredTable
 
 FILES_PER_BATCH = 1_000
 
@@ -48,6 +48,16 @@ def sightings(stream: DataFrame) -> DataFrame:
     )
 
 
+def latest_revision(*keys: str) -> Resolve:
+    """Resolves a table in which a batch replaces all rows that have the same ``keys``."""
+
+    def resolve(rows: DataFrame) -> DataFrame:
+        age = F.rank().over(Window.partitionBy(*keys).orderBy(F.desc("revision")))
+        return rows.withColumn("age", age).where(F.col("age") == 1).drop("age")
+
+    return resolve
+
+
 def await_all(queries: Iterable[StreamingQuery]) -> None:
     """Wait for the queries of a job to end. If one fails, stop the others and raise its error."""
     running = list(queries)
@@ -65,7 +75,8 @@ class StreamJob:
     Started on the same folder again, it resumes where it stopped. With ``every``, such as
     '5 minutes', it runs until it is stopped; without, it takes what has arrived and ends.
 
-    No job sets a watermark, because a row counts however late it is.
+    No job sets a watermark, because a row counts however late it is. A batch only appends what it
+    brings, and a table's versions are resolved when it is read or folded.
     """
 
     def __init__(
@@ -89,20 +100,19 @@ class StreamJob:
 
         return self._run(stream.writeStream.outputMode("update").foreachBatch(on_batch), "result")
 
-    def _merge_updates(
+    def _append_updates(
         self,
         updates: DataFrame,
         table: StoredTable,
-        combine: Combine,
-        to_changes: Callable[[DataFrame], DataFrame] | None = None,
+        to_rows: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> StreamingQuery:
-        """Merge each batch of a stateful stream into a table, computing the batch just once."""
+        """Append each batch of a stateful stream to a table, which may keep its ``revision``."""
 
         def apply(rows: DataFrame, batch: Batch) -> None:
             if table.has_applied(batch):
                 # Spark commits the state of a repeated batch only if the batch is read in full.
                 rows.write.format("noop").mode("append").save()
             else:
-                table.merge(to_changes(rows) if to_changes else rows, combine, batch)
+                table.append(to_rows(rows).withColumn("revision", F.lit(batch.number)), batch)
 
         return self._run_batches(updates, apply)

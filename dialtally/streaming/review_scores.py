@@ -29,14 +29,14 @@ class ReviewScoresStream(StreamJob):
     @property
     def table(self) -> StoredTable:
         """The stored totals, divided by month."""
-        return StoredTable(self.spark, f"{self.folder}/scores", SCHEMA)
+        return StoredTable(self.spark, f"{self.folder}/scores", SCHEMA, resolve=_add_up)
 
     def start(self, raw_reviews: DataFrame) -> list[StreamingQuery]:
         """Start or resume on a stream of raw reviews."""
         day = parse_day(F.col("called_at"), self.settings.date_formats)
         checks = conform.review_checks(raw_reviews, day, self.settings)
         first_sightings = sightings(raw_reviews.where(conform.passes(checks))).where("is_new")
-        return [self._merge_updates(first_sightings, self.table, _add_up, to_changes=self._totals)]
+        return [self._append_updates(first_sightings, self.table, self._totals)]
 
     def result(self) -> DataFrame:
         """Count, mean and least score per agent, month and campaign as of the last batch."""
@@ -52,9 +52,6 @@ class ReviewScoresStream(StreamJob):
         )
 
 
-def _add_up(stored: DataFrame, new: DataFrame) -> DataFrame:
-    return (
-        stored.unionByName(new)
-        .groupBy(*KEYS)
-        .agg(*sums(*quality.SCORE_TOTALS), F.min("min_score").alias("min_score"))
-    )
+def _add_up(totals: DataFrame) -> DataFrame:
+    least = F.min("min_score").alias("min_score")
+    return totals.groupBy(*KEYS).agg(*sums(*quality.SCORE_TOTALS), least)

@@ -2,20 +2,27 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dialtally.session import cached
-from dialtally.sources import workbooks
+from dialtally.sources import workbook_files, workbooks
+from dialtally.storage.folders import scratch_table
 from dialtally.storage.stored_table import Batch, StoredTable
 from dialtally.streaming.job import FILES_PER_BATCH, StreamJob, watch_files
 
 DELIVERY = ["source", "digest"]
+
+# Stands for the source of a file that lies directly in the inbox.
+NO_SOURCE = ""
+
 SCHEMAS = {
     "cells": "row_no int, col_no int, header string, cell_text string",
     "quarantine": "path string, status string, reason string, content binary",
-    "receipts": "file_id bigint, copies bigint, status string, data_rows bigint",
+    "receipts": "path string, status string, data_rows bigint",
 }
 
 
@@ -23,8 +30,10 @@ class WorkbookIntake(StreamJob):
     """Ingests deliveries. Files of one source with the same SHA-256 digest are one delivery.
 
     Three tables grow by appending, each keyed by source and digest: the ``cells`` of loaded
-    deliveries, a ``quarantine`` of the others, and ``receipts`` for all copies received. Receipts
-    are written last, so a batch that is run again finds the same deliveries new.
+    deliveries, a ``quarantine`` of the others, and one of the ``receipts`` for each file. Receipts
+    are written last, so a batch that is run again finds the same deliveries new. Files must appear
+    whole, by renaming. Their bytes are never shuffled: a batch has a bounded number of deliveries,
+    and only the keys of those are broadcast.
     """
 
     def table(self, name: str) -> StoredTable:
@@ -33,40 +42,56 @@ class WorkbookIntake(StreamJob):
         return StoredTable(self.spark, f"{self.folder}/{name}", schema, partition=F.lit(0))
 
     def start(self, inbox: str, files_per_batch: int = FILES_PER_BATCH) -> list[StreamingQuery]:
-        """Start or resume watching ``<inbox>/<source>/``."""
-        reader = watch_files(self.spark, files_per_batch).options(**workbooks.FILE_OPTIONS)
-        files = reader.load(inbox, "binaryFile", workbooks.FILE_SCHEMA)
-        return [self._run_batches(workbooks.identify(files), self._ingest)]
+        """Start or resume watching ``<inbox>/<source>/`` and the folders below."""
+        reader = watch_files(self.spark, files_per_batch)
+        files = reader.load(inbox, "binaryFile", workbook_files.FILE_SCHEMA)
+        return [self._run_batches(workbook_files.located(files, inbox), partial(self._ingest, inbox))]
 
     def result(self) -> DataFrame:
         """One row per delivery: its least file id, source, status, copies and data rows."""
+        receipts = self.table("receipts").read()
         return (
-            self.table("receipts")
-            .read()
+            workbook_files.with_file_ids(receipts, receipts)
             .groupBy(*DELIVERY)
             .agg(
                 F.min("file_id").alias("file_id"),
                 F.max("status").alias("status"),
-                F.sum("copies").alias("copies"),
+                F.count("*").alias("copies"),
                 F.max("data_rows").alias("data_rows"),
             )
             .select("file_id", "source", "status", "copies", "data_rows")
         )
 
-    def _ingest(self, files: DataFrame, batch: Batch) -> None:
+    def _ingest(self, inbox: str, files: DataFrame, batch: Batch) -> None:
         receipts = self.table("receipts")
-        deliveries = files.groupBy("source", F.sha2("content", 256).alias("digest")).agg(
-            F.min("file_id").alias("file_id"),
-            F.min("path").alias("path"),
-            F.count("*").alias("copies"),
-            F.first("content").alias("content"),
-        )
-        sheets = workbooks.read_sheets(deliveries.join(receipts.read(), DELIVERY, "left_anti"))
+        if receipts.has_applied(batch):
+            return
+        known_empty = receipts.read().where(F.col("digest") == F.sha2(F.lit(b""), 256))
+        empty = workbook_files.empty_files(self.spark, inbox).join(known_empty, "path", "left_anti")
+        files = files.union(empty).fillna({"source": NO_SOURCE})
+        digests = files.select("path", "source", F.sha2("content", 256).alias("digest"))
+        with scratch_table(digests) as arrivals:
+            deliveries = arrivals.groupBy(*DELIVERY).agg(F.min("path").alias("path"))
+            with scratch_table(_not_yet_in(receipts, deliveries)) as new:
+                new_files = files.join(F.broadcast(new), ["path", "source"])
+                self._store(arrivals, new_files, batch)
+
+    def _store(self, arrivals: DataFrame, new_files: DataFrame, batch: Batch) -> None:
+        quarantine = self.table("quarantine")
+        sheets = workbooks.read_sheets(new_files)
         outcomes = sheets.groupBy(*DELIVERY, "status", "reason").agg(
             F.sum(F.size("cells")).alias("data_rows")
         )
-        failures = outcomes.where(F.col("status") != workbooks.LOADED)
-        with cached(deliveries, sheets):
+        failures = _not_yet_in(quarantine, outcomes.where(F.col("status") != workbooks.LOADED))
+        with cached(sheets):
             self.table("cells").append(workbooks.cells(sheets, *DELIVERY), batch)
-            self.table("quarantine").append(deliveries.join(failures, DELIVERY), batch)
-            receipts.append(deliveries.join(outcomes, DELIVERY, "left"), batch)
+            if not failures.isEmpty():
+                quarantine.append(new_files.join(F.broadcast(failures), DELIVERY))
+            receipts = arrivals.join(F.broadcast(outcomes), DELIVERY, "left")
+            self.table("receipts").append(receipts, batch)
+
+
+def _not_yet_in(table: StoredTable, deliveries: DataFrame) -> DataFrame:
+    """The deliveries of a batch that a table lacks. Its keys are scanned, but not shuffled."""
+    known = table.read().join(F.broadcast(deliveries), DELIVERY, "left_semi")
+    return deliveries.join(known.select(*DELIVERY).distinct(), DELIVERY, "left_anti")

@@ -68,3 +68,24 @@ def test_rolling_on_touches_only_the_months_that_change(spark, tmp_path):
     files = sorted(tmp_path.rglob("*"))
     assert {row.action for row in store.refresh(march).collect()} == {"kept"}
     assert sorted(tmp_path.rglob("*")) == files
+
+
+def test_a_remapped_product_refreshes_only_its_months(spark, tmp_path):
+    rows = [build.activity(product_id=build.MAIN_CARD), build.activity(period=202602)]
+    orders = [{"product_id": build.MAIN_CARD, "ot": 102}, {"product_id": build.ADVANCE, "ot": 104}]
+    store = ActivityWindow(spark, str(tmp_path))
+    store.refresh(build.account(spark, agent_activity=rows).activity)
+    remapped = build.account(spark, agent_activity=rows, work_orders=orders).activity
+    actions = store.refresh(remapped).select("period", "action")
+    assert_same_rows(actions, [(202601, "refreshed"), (202602, "kept")])
+    assert_same_rows(store.table.read(), remapped)
+
+
+def test_two_loads_of_one_day_count_and_a_repeat_warns(spark, tmp_path, caplog):
+    for load_id, attempts in [(1, 10), (2, 7), (2, 7)]:
+        load = build.account(spark, agent_activity=[build.activity(attempts=attempts)])
+        refresh_store("agent-funnel", load, str(tmp_path), load_id)
+    assert AgentFunnel(spark, str(tmp_path)).since(0).first().attempts == 17
+    assert caplog.text.count("Skipping load") == 1
+    with pytest.raises(ValueError, match="id of the load"):
+        refresh_store("agent-funnel", load, str(tmp_path))

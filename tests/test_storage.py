@@ -6,7 +6,7 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from dialtally.storage import folders
+from dialtally.storage import folders, stored_table
 from dialtally.storage.manifests import add_manifest, latest_manifest
 from dialtally.storage.stored_table import Batch, StoredTable
 from tests.comparison import assert_same_rows
@@ -37,6 +37,19 @@ def test_a_batch_counts_once(spark, table):
     assert_same_rows(table.read(), [(1, "a"), (1, "x"), (2, "b")])
 
 
+def test_appended_folders_are_folded_without_changing_the_rows(spark, tmp_path, monkeypatch):
+    def add_up(rows):
+        return rows.groupBy("period").agg(F.sum("n").alias("n"))
+
+    monkeypatch.setattr(stored_table, "FOLDERS_PER_LEVEL", 3)
+    sums = StoredTable(spark, str(tmp_path), "period int, n long", resolve=add_up)
+    for number in range(10):
+        sums.append(spark.sql(f"VALUES (1, 1), ({2 + number % 2}, 1) AS batch(period, n)"))
+    assert_same_rows(sums.read(), [(1, 10), (2, 5), (3, 5)])
+    # Ten is 101 in base three, and five is 12.
+    assert len(sums.live_folders()) == 2 + 3 + 3
+
+
 def test_a_change_that_fails_changes_nothing(table):
     failing = table.read().withColumn("value", F.raise_error("disk full"))
     with pytest.raises(Exception, match="disk full"):

@@ -3,7 +3,9 @@
 import os
 from collections import defaultdict
 from datetime import date, datetime
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -179,17 +181,37 @@ def test_a_correction_takes_back_the_fee_and_a_stale_report_changes_nothing(harn
     assert job.result(rate=None).isEmpty()
 
 
+@pytest.mark.parametrize(
+    ("name", "table", "row"),
+    [
+        ("attribution", "agent_activity", lambda n: build.activity(agent_code=f"a{n}")),
+        ("review-scores", "call_reviews", lambda n: build.review(agent_code=f"a{n}")),
+        ("branch-billing", "client_log", lambda n: build.log_row(branch_id=n)),
+    ],
+)
+def test_a_batch_writes_only_what_it_brings(plain, name, table, row):
+    for numbers in (range(50), [50]):
+        plain.deliver(**{table: map(row, numbers)}, agent_sales=[])
+        plain.run(name)
+    written = Path(plain.folder).rglob("*.parquet")
+    assert sum(pq.read_metadata(file).num_rows for file in written) == 51
+
+
 def test_each_distinct_workbook_is_ingested_once(harness):
     content = workbook({"a": sheet(["N"], [1], [], [2])})
     damaged = b"made-up damage"
     drop_file(harness.inbox, "leads", "7.xlsx", content)
-    drop_file(harness.inbox, "leads", "8-again.xlsx", content)
+    drop_file(harness.inbox, "leads/2026", "again_8.xlsx", content)
     drop_file(harness.inbox, "leads", "9.xlsx", damaged)
     harness.crash("workbooks")
     harness.run("workbooks")
-    drop_file(harness.inbox, "leads", "3-once-more.xlsx", content)
+    drop_file(harness.inbox, "leads", "once more 3.xlsx", content)
     drop_file(harness.inbox, "leads", "10.xlsx", damaged)
     drop_file(harness.inbox, "sales", "11.xlsx", content)
+    drop_file(harness.inbox, "sales", "12.xlsx", b"")
+    drop_file(harness.inbox, "", "13.xlsx", content)
+    harness.run("workbooks")
+    drop_file(harness.inbox, "sales", "14.xlsx", b"")
     harness.run("workbooks")
 
     job = harness.open(WorkbookIntake)
@@ -199,8 +221,10 @@ def test_each_distinct_workbook_is_ingested_once(harness):
             (3, "leads", "loaded", 3, 2),
             (9, "leads", "unreadable", 2, 0),
             (11, "sales", "no_sheet", 1, 0),
+            (12, "sales", "unreadable", 2, 0),
+            (13, "", "misplaced", 1, 0),
         ],
     )
     assert_same_rows(job.table("cells").read().select("row_no", "cell_text"), [(2, "1"), (4, "2")])
     held = job.table("quarantine").read().select("source", "content")
-    assert_same_rows(held, [("leads", damaged), ("sales", content)])
+    assert_same_rows(held, [("leads", damaged), ("sales", content), ("sales", b""), ("", content)])
