@@ -22,8 +22,18 @@ SCORE_TOTALS = ("evaluations", "hundredths")
 
 def score_totals() -> list[Column]:
     """Aggregates: the number of scores and their sum. Both can be summed further."""
-    hundredths = (F.col("score") * 100).cast("bigint")
-    return [F.count("score").alias("evaluations"), F.sum(hundredths).alias("hundredths")]
+    return [F.count("score").alias("evaluations"), F.sum(_hundredths()).alias("hundredths")]
+
+
+def as_totals(reviews: DataFrame) -> DataFrame:
+    """Give each review the ``score_totals`` of itself alone."""
+    evaluations = F.col("score").isNotNull().cast("bigint")
+    return reviews.withColumns({"evaluations": evaluations, "hundredths": _hundredths()})
+
+
+def review_totals(reviews: DataFrame) -> DataFrame:
+    """The ``score_totals`` per agent, month, campaign and review cycle."""
+    return reviews.groupBy("agent", "period", "campaign", "cycle").agg(*score_totals())
 
 
 def mean_score() -> Column:
@@ -42,8 +52,11 @@ def scores_by(reviews: DataFrame, *keys: str) -> DataFrame:
     return totals.select(*keys, "evaluations", mean_score().alias("avg_score"))
 
 
-def summary(reviews: DataFrame) -> DataFrame:
-    """Mean score per month and campaign: overall, by review cycle and by agent, in one scan."""
+def summary(totals: DataFrame) -> DataFrame:
+    """Mean score per month and campaign: overall, by review cycle and by agent, in one scan.
+
+    The rows are those of ``as_totals`` or ``review_totals``.
+    """
     members = {"campaign": F.lit(ALL), "cycle": F.col("cycle"), "agent": F.col("agent")}
     grains = (
         F.struct(F.lit(grain).alias("grain"), member.cast("string").alias("member"))
@@ -52,10 +65,10 @@ def summary(reviews: DataFrame) -> DataFrame:
     four_decimals = F.rint(ratio(F.col("hundredths") * 100, F.col("evaluations"))) / 10_000
     keys = ("grain", "period", "campaign", "member")
     return (
-        reviews.select("period", "campaign", "score", F.inline(F.array(*grains)))
+        totals.select("period", "campaign", *SCORE_TOTALS, F.inline(F.array(*grains)))
         .where(F.col("member").isNotNull())
         .groupBy(*keys)
-        .agg(*score_totals())
+        .agg(*sums(*SCORE_TOTALS))
         .select(*keys, four_decimals.alias("avg_score"), "evaluations")
     )
 
@@ -97,3 +110,7 @@ def conversion_correlation(reviews: DataFrame, activity: DataFrame) -> DataFrame
             correlation("avg_score", "commit_rate").alias("correlation"),
         )
     )
+
+
+def _hundredths() -> Column:
+    return (F.col("score") * 100).cast("bigint")

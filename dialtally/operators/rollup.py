@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from dialtally.functions.columns import sums
 from dialtally.functions.dates import day_set
 from dialtally.operators.conform import FUNNEL, TIMES
+from dialtally.operators.working_time import shift_evidence
 
 
 def roll_up(activity: DataFrame) -> DataFrame:
@@ -13,9 +14,13 @@ def roll_up(activity: DataFrame) -> DataFrame:
 
     Days of several months can be booked to one period, hence both. ``days`` is the month's set of
     days as bits, and ``rows`` the number of rows summed. The measures keep their names, so the
-    result can stand in for the activity wherever these are only summed further.
+    result can stand in for the activity wherever these are only summed further. It also holds the
+    ``shift_evidence``.
     """
     month = F.trunc("day", "month").alias("month")
     return activity.groupBy("ot", "period", "campaign", "agent", month).agg(
-        *sums(*FUNNEL, *TIMES), day_set(F.col("day")).alias("days"), F.count("*").alias("rows")
+        *sums(*FUNNEL, *TIMES),
+        day_set(F.col("day")).alias("days"),
+        F.count("*").alias("rows"),
+        *shift_evidence(),
     )

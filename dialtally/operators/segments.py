@@ -17,18 +17,27 @@ FEATURES = ("pace", "contact_rate", "commit_rate")
 
 # Fitting ends when no centre moves farther than this many standard deviations.
 TOLERANCE = 1e-3
-MAX_ITERATIONS = 200
+FIRST_ITERATIONS = 200
 MAX_ATTEMPTS = 10
 
+# A segment with a smaller share of the agents is a few outliers, not a style.
+LEAST_SHARE = 0.02
 
-def agent_features(activity: DataFrame, shift_divisor: Column) -> DataFrame:
-    """Attempts per shift hour and both conversion rates of every known agent that has them."""
-    measurable = F.least("shift", "attempts", "contacts") > 0
+
+def agent_features(activity: DataFrame) -> DataFrame:
+    """Attempts per shift hour and both conversion rates of every known agent that has them.
+
+    Each shift is read in the largest unit that keeps it within a day. With one unit for all, a
+    stray row in another would give its agent a pace that dwarfs all others.
+    """
+    shift = F.col("shift")
+    per_hour = F.when(shift <= 24, 1).when(shift <= 86_400, 3_600).otherwise(3_600_000)
+    measurable = F.least("hours", "attempts", "contacts") > 0
     return (
         activity.groupBy("agent")
-        .agg(*sums("shift", *FUNNEL_COUNTS))
+        .agg(F.sum(shift / per_hour).alias("hours"), *sums(*FUNNEL_COUNTS))
         .where(measurable & (F.col("agent") != UNKNOWN_AGENT))
-        .withColumn("pace", F.col("attempts") / (F.col("shift") / shift_divisor))
+        .withColumn("pace", F.col("attempts") / F.col("hours"))
         .withColumns(funnel.conversion_rates())
         .select("agent", *FEATURES)
     )
@@ -46,7 +55,7 @@ def segment(features: DataFrame, segments: int = 4) -> DataFrame:
         return features.withColumn("segment", F.lit(1))
 
     vectors = points.withColumn("features", array_to_vector(F.col("point")))
-    model = _fit_without_empty_clusters(vectors, wanted)
+    model = _fit(vectors, wanted)
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = {centres.index(centre): number for number, centre in enumerate(sorted(centres), 1)}
     return model.transform(vectors).select(
@@ -70,14 +79,23 @@ def _standardised(features: DataFrame) -> Column:
     )
 
 
-def _fit_without_empty_clusters(vectors: DataFrame, clusters: int) -> KMeansModel:
+def _fit(vectors: DataFrame, clusters: int) -> KMeansModel:
+    """The first converged model without a tiny segment, or else the one closest to that."""
     # Seeding samples the points and can come up short when a few outliers draw every sample.
     # Each new attempt samples once more, by which time those outliers are centres already.
+    best, best_share, iterations = None, 0.0, FIRST_ITERATIONS
     for attempt in range(MAX_ATTEMPTS):
         kmeans = KMeans(
-            k=clusters, seed=attempt, initSteps=2 + attempt, tol=TOLERANCE, maxIter=MAX_ITERATIONS
+            k=clusters, seed=attempt, initSteps=2 + attempt, tol=TOLERANCE, maxIter=iterations
         )
         model = kmeans.fit(vectors)
-        if all(model.summary.clusterSizes):
-            return model
-    raise RuntimeError(f"k-means left one of {clusters} segments empty in {MAX_ATTEMPTS} attempts")
+        sizes = model.summary.clusterSizes
+        if model.summary.numIter >= iterations:
+            iterations *= 2
+        elif min(sizes) / sum(sizes) > best_share:
+            best, best_share = model, min(sizes) / sum(sizes)
+            if best_share >= LEAST_SHARE:
+                break
+    if best is None:
+        raise RuntimeError(f"k-means didn't converge on {clusters} segments in {MAX_ATTEMPTS} attempts")
+    return best

@@ -16,6 +16,7 @@ from dialtally.functions.numbers import is_finite, ratio, round_half_even
 from dialtally.operators.conform import TIMES
 from dialtally.operators.ordering import exact_percentile, interpolate
 from dialtally.settings import Settings
+from dialtally.storage.folders import checkpoint
 
 SHIFT_PERCENTILE = 0.95
 
@@ -27,30 +28,48 @@ SKETCH_ACCURACY = 2_000
 SKETCH_QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 
 
-def infer_shift_unit(activity: DataFrame) -> DataFrame:
-    """One row with the ``divisor`` that turns the table's shifts into hours.
+def shift_evidence(merged: bool = False) -> list[Column]:
+    """Aggregates that decide the shift unit; with ``merged``, of rows that already hold them.
+
+    They are the number of positive shifts and, for each limit, how many of them are within it and
+    which two lie next to it.
+    """
+    shift = F.when(F.col("shift") > 0, F.col("shift"))
+    figures = {"shifts": (F.count, F.sum, shift)}
+    for limit in SHIFT_UNITS:
+        figures[f"shifts_within_{limit}"] = (F.count, F.sum, F.when(shift <= limit, shift))
+        figures[f"shift_below_{limit}"] = (F.max, F.max, F.when(shift <= limit, shift))
+        figures[f"shift_above_{limit}"] = (F.min, F.min, F.when(shift > limit, shift))
+    return [
+        (merge(name) if merged else collect(value)).alias(name)
+        for name, (collect, merge, value) in figures.items()
+    ]
+
+
+def infer_shift_unit(evidence: DataFrame) -> DataFrame:
+    """One row with the ``divisor`` that turns shifts into hours, from sums with ``shift_evidence``.
 
     The answer is that of the exact percentile, without sorting anything. Which side of a limit it
     falls on follows from the number of shifts up to the limit, unless it lies between the two
     shifts next to the limit, and then those two give its value.
     """
-    shift = F.col("shift")
-    target = (F.count("*") - 1) * SHIFT_PERCENTILE
+    target = (F.col("shifts") - 1) * SHIFT_PERCENTILE
 
     def percentile_exceeds(limit: int) -> Column:
-        within = F.count_if(shift <= limit)
-        below, above = F.max(F.when(shift <= limit, shift)), F.min(F.when(shift > limit, shift))
+        within = F.col(f"shifts_within_{limit}")
+        below, above = F.col(f"shift_below_{limit}"), F.col(f"shift_above_{limit}")
         between = interpolate(below, above, target - F.floor(target))
         return (target >= within) | ((target > within - 1) & (between > limit))
 
-    return activity.where(shift > 0).agg(_divisor(percentile_exceeds).alias("divisor"))
+    totals = evidence.agg(*shift_evidence(merged=True))
+    return totals.select(_divisor(percentile_exceeds).alias("divisor"))
 
 
-def shift_divisor(activity: DataFrame, settings: Settings) -> Column:
+def shift_divisor(evidence: DataFrame, settings: Settings) -> Column:
     """Shift units per hour: the configured number, or else a subquery that infers it."""
     if settings.shift_units_per_hour:
         return F.lit(settings.shift_units_per_hour)
-    return infer_shift_unit(activity).scalar()
+    return infer_shift_unit(evidence).scalar()
 
 
 def shift_units(raw_activity: DataFrame) -> DataFrame:
@@ -68,11 +87,12 @@ def shift_units(raw_activity: DataFrame) -> DataFrame:
     )
 
 
-def agent_times(rollup: DataFrame, divisor: Column) -> DataFrame:
+def agent_times(rollup: DataFrame, settings: Settings) -> DataFrame:
     """Talk, available, handling and shift time, attempts and days worked per agent and month.
 
-    The arguments are the results of ``roll_up`` and ``shift_divisor``.
+    The ``rollup`` is read once more for the shift unit, so it should be cached or a checkpoint.
     """
+    divisor = shift_divisor(rollup, settings)
     totals = sums(*TIMES, "attempts", "rows")
     return (
         # Both aggregations can then do without a shuffle of their own.
@@ -94,20 +114,19 @@ def agent_times(rollup: DataFrame, divisor: Column) -> DataFrame:
     )
 
 
-def productivity(activity: DataFrame, divisor: Column) -> DataFrame:
+def productivity(activity: DataFrame, settings: Settings) -> DataFrame:
     """Occupancy and output per shift hour for every agent and month, beside the team's."""
-    agents = activity.groupBy("agent", "period").agg(
-        *sums("shift", "talk", "attempts", "commitments")
-    )
+    figures = [*sums("shift", "talk", "attempts", "commitments"), *shift_evidence()]
+    agents = checkpoint(activity.groupBy("agent", "period").agg(*figures))
     # One row per month. A window over the month would gather all its agents in one task.
-    team = activity.groupBy("period").agg(
+    team = agents.groupBy("period").agg(
         F.sum("talk").alias("team_talk"), F.sum("shift").alias("team_shift")
     )
     hours = F.col("shift") / F.col("divisor")
     team_hours = F.col("team_shift") / F.col("divisor")
     return (
         agents.join(F.broadcast(team), "period")
-        .withColumn("divisor", divisor)
+        .withColumn("divisor", shift_divisor(agents, settings))
         .select(
             "agent",
             "period",

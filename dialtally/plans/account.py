@@ -6,16 +6,18 @@ import logging
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, SparkSession
 
 from dialtally.operators import (
     attribution,
     client_log,
     conform,
     funnel,
+    quality,
     rates,
     reconciliation,
-    working_time,
 )
 from dialtally.operators.skew import broadcast_if_small
 from dialtally.settings import Settings, Tariff
@@ -24,13 +26,19 @@ from dialtally.sources.layouts import (
     LAYOUTS,
     LEDGER_FIGURES,
     OPTIONAL_TABLES,
+    UNBOUND,
     SourceError,
+    cause_of,
     require_columns,
 )
 from dialtally.sources.tables import Loader, folder_loader, open_table
+from dialtally.storage.folders import checkpoint
 
 logger = logging.getLogger(__name__)
 
+# How a source that opened fails once its rows are read.
+JOB_ERRORS = (Py4JJavaError, PySparkException)
+
 
 class Account:
     """Opens each source when it is first needed and checks its columns.
@@ -112,6 +120,15 @@ class Account:
         """The client's conformed log over all history."""
         return conform.client_log(self.raw("client_log"), self.settings)
 
+    @cached_property
+    def priced_log(self) -> DataFrame:
+        """The ``log`` without the rows of files that lack a measure of index-linked billing."""
+        raw = self.raw("client_log")
+        if UNBOUND not in raw.columns:
+            return self.log
+        complete = raw.where(~conform.lacks(raw, *self.settings.indexed_measures))
+        return conform.client_log(complete, self.settings)
+
     @cached_property
     def recent_log(self) -> DataFrame:
         """The client's conformed log within the rolling window."""
@@ -139,11 +156,6 @@ class Account:
         logged = self.raw("client_log").columns
         return [tariff for tariff in self.settings.tariffs if tariff.measure in logged]
 
-    @cached_property
-    def shift_divisor(self) -> Column:
-        """What turns the activity's shifts into hours."""
-        return working_time.shift_divisor(self.activity, self.settings)
-
     @cached_property
     def campaign_months(self) -> DataFrame:
         """The funnel per month and campaign."""
@@ -164,6 +176,20 @@ class Account:
         """The plain sums of the client's log per month, over all history."""
         return client_log.month_totals(self.log)
 
+    @cached_property
+    def priced_totals(self) -> DataFrame:
+        """The same sums of the ``priced_log``."""
+        return client_log.month_totals(self.priced_log)
+
+    @cached_property
+    def review_totals(self) -> tuple[DataFrame, str | None]:
+        """The reviews' ``score_totals``, computed now; or no rows, and why they can't be had."""
+        totals = quality.review_totals(self.reviews)
+        try:
+            return checkpoint(totals), self.quality_fault
+        except JOB_ERRORS as error:
+            return totals.limit(0), _unreadable("call_reviews", error, affecting="call quality")
+
     @cached_property
     def log_months(self) -> DataFrame:
         """The client's count per month of the window."""
@@ -186,7 +212,10 @@ class Account:
         fault = fault or self._fault_in("rate_responses", affecting=part)
         if fault:
             return None, fault
-        rate = rates.current_rate(self.raw("rate_responses"), self.settings)
+        try:
+            rate = rates.current_rate(self.raw("rate_responses"), self.settings)
+        except JOB_ERRORS as error:
+            return None, _unreadable("rate_responses", error, affecting=part)
         if rate is None:
             return None, _leave_out(part, f"no rate is in force on {self.settings.run_date}")
         return rate, None
@@ -205,6 +234,10 @@ class Account:
         return empty_table(self.spark, LAYOUTS[name].schema) if fault else self.raw(name)
 
 
+def _unreadable(name: str, error: Exception, *, affecting: str) -> str:
+    return _leave_out(affecting, f"{name} can't be read: {cause_of(error)}")
+
+
 def _leave_out(part: str, reason: str) -> str:
     logger.warning("Leaving out %s: %s", part, reason)
     return reason

@@ -26,7 +26,7 @@ def agent_segments(
 ) -> DataFrame:
     """Agents in four working styles by pace, contact rate and commitment rate, for coaching."""
     account = Account.open(spark, data_dir, settings)
-    return segments.segment(segments.agent_features(account.activity, account.shift_divisor))
+    return segments.segment(segments.agent_features(account.activity))
 
 
 def commitment_model(

@@ -56,7 +56,7 @@ def billing_history(
 ) -> DataFrame:
     """Index-linked fees of every month at the current rate; no rows without a rate."""
     account = Account.open(spark, data_dir, settings)
-    months = checkpoint(account.log_totals.select("period", "days", *settings.indexed_measures))
+    months = checkpoint(account.priced_totals.select("period", "days", *settings.indexed_measures))
     return indexed_billing.history(months, account.rate, settings)
 
 
@@ -65,7 +65,7 @@ def indexed_billing_daily(
 ) -> DataFrame:
     """Index-linked fees of every day at the current rate, accruing through each month."""
     account = Account.open(spark, data_dir, settings)
-    return indexed_billing.daily(account.log, account.rate, settings)
+    return indexed_billing.daily(account.priced_log, account.rate, settings)
 
 
 def billing_at_daily_rates(
@@ -74,7 +74,7 @@ def billing_at_daily_rates(
     """Each branch's monthly fee at the rates of its days, beside the fee at the current rate."""
     account = Account.open(spark, data_dir, settings)
     daily_rates = rates.daily_rates(account.raw("rate_responses"), settings)
-    return indexed_billing.at_daily_rates(account.log, daily_rates, account.rate, settings)
+    return indexed_billing.at_daily_rates(account.priced_log, daily_rates, account.rate, settings)
 
 
 def _statements(account: Account, log: DataFrame) -> DataFrame:

@@ -88,7 +88,7 @@ def nowcast_backtest(
 ) -> DataFrame:
     """The error that the branches' projections had on several days of every past month."""
     account = Account.open(spark, data_dir, settings)
-    return nowcast.replay_errors(nowcast.replay(account.log, account.rate, settings))
+    return nowcast.replay_errors(nowcast.replay(account.priced_log, account.rate, settings))
 
 
 def nowcast_weight_fit(
@@ -96,9 +96,9 @@ def nowcast_weight_fit(
 ) -> DataFrame:
     """The weight that history says the run rate deserves at each point of the month."""
     account = Account.open(spark, data_dir, settings)
-    return nowcast.fit_weights(nowcast.replay(account.log, account.rate, settings))
+    return nowcast.fit_weights(nowcast.replay(account.priced_log, account.rate, settings))
 
 
 def _fee_series(account: Account, *keys: str) -> DataFrame:
-    totals = client_log.month_totals(account.log, *keys)
+    totals = client_log.month_totals(account.priced_log, *keys)
     return indexed_billing.fee_series(totals, account.rate, account.settings, *keys)

@@ -14,7 +14,7 @@ def quality_report(
 ) -> DataFrame:
     """Mean score per month and campaign: overall, by review cycle and by agent."""
     account = Account.open(spark, data_dir, settings)
-    return quality.summary(account.reviews)
+    return quality.summary(quality.as_totals(account.reviews))
 
 
 def quality_ranking(

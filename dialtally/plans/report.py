@@ -27,7 +27,7 @@ from dialtally.operators.rollup import roll_up
 from dialtally.plans.account import Account
 from dialtally.session import cached, run_concurrently
 from dialtally.settings import DEFAULT_SETTINGS, Settings
-from dialtally.storage.folders import work_folder
+from dialtally.storage.folders import checkpoint, work_folder
 from dialtally.storage.report_folder import PUBLISHED, Dataset, Report, ReportFolder
 
 REQUIRED_TABLES = (
@@ -63,7 +63,10 @@ def report_filter_values(
 ) -> DataFrame:
     """The months, campaigns, products and cycles that the report's filters offer, in order."""
     account = Account.open(spark, data_dir, settings)
-    return _filter_values(account, account.activity, account.log_months, account.agent_months)
+    effort = funnel.totals(account.activity, "agent", "period", "campaign")
+    effort = checkpoint(effort.drop("commitments", "amount"))
+    agent_months = attribution.attribute(effort, account.sales, settings)
+    return _filter_values(account, effort, account.log_months, agent_months, account.billed_months)
 
 
 def publish(account: Account, output_dir: str, run_id: str | None = None) -> Report:
@@ -96,7 +99,9 @@ class ReportPlan(ExitStack):
         yield from self.core_datasets()
         yield from self._operations_datasets()
         yield from self._billing_datasets()
-        lists = _filter_values(self.account, self._rollup, self._log_months, self._agent_months)
+        yield self._quality_dataset()
+        sums = self._rollup, self._log_months, self._agent_months, self._ledger_lines
+        lists = _filter_values(self.account, *sums)
         yield Dataset("report_filter_values", lists, keep_empty=True)
         yield Dataset("order_map", self.account.order_map, keep_empty=True, is_attachment=True)
 
@@ -108,7 +113,7 @@ class ReportPlan(ExitStack):
         yield Dataset("leads_vs_attempts", leads, ("period",), keep_empty=True)
         yield Dataset("client_log_monthly", self._log_months, ("period",), keep_empty=True)
         yield Dataset("agent_monthly", self._agent_months, ("period", "agent"), keep_empty=True)
-        leaders = standings.top_sellers(self.account.sales, self._rollup)
+        leaders = standings.top_sellers(self._sales, self._rollup)
         yield Dataset("top_agents", leaders, ("place",), keep_empty=True)
 
     def _operations_datasets(self) -> Iterator[Dataset]:
@@ -118,29 +123,27 @@ class ReportPlan(ExitStack):
         log_order = ("day", "branch_id", F.spark_partition_id())
         yield Dataset("client_log_daily", client_log.daily(account.recent_log), log_order)
         yield Dataset("headcount_monthly", headcount.monthly(self._rollup), ("period",))
-        times = working_time.agent_times(self._rollup, account.shift_divisor)
+        times = working_time.agent_times(self._rollup, self.settings)
         yield Dataset("agent_times", times, ("period", "agent"))
-        yield Dataset(
-            "quality_report",
-            quality.summary(account.reviews),
-            ("period", "grain", "member"),
-            keep_empty=True,
-            fault=account.quality_fault,
-        )
+
+    def _quality_dataset(self) -> Dataset:
+        totals, fault = self.account.review_totals
+        order = ("period", "grain", "member")
+        return Dataset("quality_report", quality.summary(totals), order, keep_empty=True, fault=fault)
 
     def _billing_datasets(self) -> Iterator[Dataset]:
-        account, settings, totals = self.account, self.settings, self._log_totals
-        lines = account.ledger_lines
+        account, settings, lines = self.account, self.settings, self._ledger_lines
         yield Dataset(
             "billing_reconciliation",
             reconciliation.reconcile(lines, self._rollup, self._log_months, settings),
             ("period", "ot", "portfolio"),
             fault=account.ledger_fault,
         )
-        statements = tariffs.statements(totals, account.tariffs, settings)
+        statements = tariffs.statements(self._log_totals, account.tariffs, settings)
         yield Dataset("tariff_billing", statements, ("period",))
 
         rate, fault = account.rate, account.rate_fault
+        totals = self._share(account.priced_totals)
         history = indexed_billing.history(totals, rate, settings)
         yield Dataset("billing_history", history, ("period",), fault=fault)
         series = indexed_billing.fee_series(totals, rate, settings)
@@ -148,14 +151,25 @@ class ReportPlan(ExitStack):
         yield Dataset("billing_nowcast", projection, fault=fault)
         summary = nowcast.summary(series, rate, settings.blend)
         yield Dataset("nowcast_summary", summary, fault=fault, is_attachment=True)
+        if settings.publish_seasonal:
+            seasonal = nowcast.project_with_seasons(series, ["series"], settings.blend)
+            yield Dataset("account_seasonal_nowcast", seasonal, fault=fault, is_attachment=True)
 
     @cached_property
     def _rollup(self) -> DataFrame:
         return self._share(roll_up(self.account.activity))
 
+    @cached_property
+    def _sales(self) -> DataFrame:
+        return self._share(attribution.credited_sales(self.account.sales))
+
+    @cached_property
+    def _ledger_lines(self) -> DataFrame:
+        return self._share(self.account.ledger_lines)
+
     @cached_property
     def _agent_months(self) -> DataFrame:
-        return self._share(attribution.attribute(self._rollup, self.account.sales, self.settings))
+        return self._share(attribution.attribute(self._rollup, self._sales, self.settings))
 
     @cached_property
     def _log_totals(self) -> DataFrame:
@@ -172,7 +186,11 @@ class ReportPlan(ExitStack):
 
 
 def _filter_values(
-    account: Account, activity: DataFrame, log_months: DataFrame, agent_months: DataFrame
+    account: Account,
+    activity: DataFrame,
+    log_months: DataFrame,
+    agent_months: DataFrame,
+    billed_months: DataFrame,
 ) -> DataFrame:
     def choices(table: DataFrame, column: str, unlisted: Sequence[str] = ()) -> DataFrame:
         return table.select(column).where(~F.col(column).isin(list(unlisted)))
@@ -184,9 +202,10 @@ def _filter_values(
         "agent_campaign": choices(agent_months, "campaign", settings.unlisted_campaigns),
     }
     if not account.ledger_fault:
-        lists["billing_month"] = choices(account.billed_months, "period")
+        lists["billing_month"] = choices(billed_months, "period")
         lists["billing_product"] = choices(account.order_map, "product", settings.unlisted_products)
-    if not account.quality_fault:
-        lists["quality_campaign"] = choices(account.reviews, "campaign")
-        lists["quality_cycle"] = choices(account.reviews, "cycle")
+    reviews, quality_fault = account.review_totals
+    if not quality_fault:
+        lists["quality_campaign"] = choices(reviews, "campaign")
+        lists["quality_cycle"] = choices(reviews, "cycle")
     return filter_lists(lists)

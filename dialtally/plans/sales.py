@@ -28,7 +28,7 @@ def agent_monthly(
 def sales_without_activity(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Sales credited to agents in months in which the dialler has no row for them."""
+    """Sales of agents in months without a dialler row, except under the generic card label."""
     account = Account.open(spark, data_dir, settings)
     return attribution.sales_without_activity(account.tallies, settings)
 

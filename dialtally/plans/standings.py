@@ -58,5 +58,5 @@ def agent_scorecard(
     account = Account.open(spark, data_dir, settings)
     rollup = checkpoint(roll_up(account.activity).drop("commitments", "amount"))
     agent_months = attribution.attribute(rollup, account.sales, settings)
-    times = working_time.agent_times(rollup, account.shift_divisor)
+    times = working_time.agent_times(rollup, settings)
     return standings.scorecard(agent_months, times, account.reviews)

@@ -8,6 +8,7 @@ from dialtally.operators import headcount, working_time
 from dialtally.operators.rollup import roll_up
 from dialtally.plans.account import Account
 from dialtally.settings import DEFAULT_SETTINGS, Settings
+from dialtally.storage.folders import checkpoint
 
 
 def headcount_daily(
@@ -47,7 +48,8 @@ def agent_times(
 ) -> DataFrame:
     """Talk, available, handling and shift time per agent and month."""
     account = Account.open(spark, data_dir, settings)
-    return working_time.agent_times(roll_up(account.activity), account.shift_divisor)
+    rollup = checkpoint(roll_up(account.activity).drop("contacts", "commitments", "amount"))
+    return working_time.agent_times(rollup, settings)
 
 
 def agent_productivity(
@@ -55,7 +57,7 @@ def agent_productivity(
 ) -> DataFrame:
     """Occupancy and output per shift hour for each agent and month, beside the team's."""
     account = Account.open(spark, data_dir, settings)
-    return working_time.productivity(account.activity, account.shift_divisor)
+    return working_time.productivity(account.activity, settings)
 
 
 def approx_time_percentiles(

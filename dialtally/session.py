@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
@@ -63,7 +63,7 @@ def run_concurrently(
 @contextmanager
 def cached(*tables: DataFrame) -> Iterator[None]:
     """Cache tables for the length of a block. Lineage is kept, so lost blocks are recomputed."""
-    added = [table.persist() for table in tables if not table.is_cached]
+    added = [table.persist() for table in tables if table.storageLevel == StorageLevel.NONE]
     try:
         yield
     finally:

@@ -179,6 +179,7 @@ class Settings:
     rate_lookback_days: int = 7
 
     blend: Blend = field(default_factory=Blend)
+    publish_seasonal: bool = False
     scenarios: tuple[Scenario, ...] = SCENARIOS
     alert_threshold: float = 0.1
     late_after_days: int = 7

@@ -15,9 +15,10 @@ from datetime import UTC, date, datetime
 from functools import partial
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from dialtally.functions.columns import column_or_null
 from dialtally.session import run_concurrently
 from dialtally.storage import folders
 from dialtally.storage.manifests import add_manifest, latest_manifest, manifest_path, next_version
@@ -99,14 +100,16 @@ class ReportFolder:
 
     def _write(self, dataset: Dataset, path: str) -> dict[str, Any]:
         rows = dataset.rows.orderBy(*dataset.sort_by) if dataset.sort_by else dataset.rows
-        write_json(rows, f"{self.path}/{path}")
-        # Counted from the files, so the manifest tells what a reader will find.
-        found = self.spark.read.json(f"{self.path}/{path}", "period int").agg(
+        period, figures = column_or_null(rows, "period", "int"), Observation()
+        # Observed above the sort, in the stage that writes, where each task counts exactly once.
+        observed = rows.observe(
+            figures,
             F.count("*").alias("row_count"),
-            F.min("period").alias("first_period"),
-            F.max("period").alias("last_period"),
+            F.min(period).alias("first_period"),
+            F.max(period).alias("last_period"),
         )
-        return {"path": path, "schema": rows.schema.toDDL(), **found.first().asDict()}
+        write_json(observed, f"{self.path}/{path}")
+        return {"path": path, "schema": rows.schema.toDDL(), **figures.get}
 
 
 @dataclass(frozen=True)
@@ -126,10 +129,17 @@ class Report:
 
     def read(self, name: str) -> DataFrame:
         """The rows of a published dataset or attachment."""
-        for entry in self.manifest["datasets"]:
-            if entry["dataset"] == name and entry["status"] == PUBLISHED:
-                return self.spark.read.json(f"{self.path}/{entry['path']}", entry["schema"])
-        raise KeyError(f"the report has no dataset {name}")
+        if name not in self:
+            raise KeyError(f"the report has no dataset {name}")
+        entry = self._published()[name]
+        return self.spark.read.json(f"{self.path}/{entry['path']}", entry["schema"])
+
+    def __contains__(self, name: str) -> bool:
+        return name in self._published()
+
+    def _published(self) -> dict[str, dict[str, Any]]:
+        entries = self.manifest["datasets"]
+        return {entry["dataset"]: entry for entry in entries if entry["status"] == PUBLISHED}
 
 
 def write_json(rows: DataFrame, path: str) -> None:

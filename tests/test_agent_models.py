@@ -33,16 +33,21 @@ def test_components_of_chains_hubs_loops_and_random_edges(spark):
     assert_same_rows(found, flood_roots(edges))
 
 
-@pytest.mark.parametrize("folder", ["sample_dir", "odd_dir"])
-def test_agents_are_nearest_to_their_own_segments_mean(spark, request, folder):
-    agents = agent_models.agent_segments(spark, request.getfixturevalue(folder)).toPandas()
+def nearest_share(agents):
     features = agents[list(segments.FEATURES)]
     points = features / features.std()
     means = points.groupby(agents.segment).mean()
     distances = np.linalg.norm(points.to_numpy()[:, None] - means.to_numpy(), axis=2)
     assert list(means.index) == [1, 2, 3, 4]
+    return (distances.argmin(axis=1) + 1 == agents.segment).mean()
+
+
+@pytest.mark.parametrize("folder", ["sample_dir", "odd_dir"])
+def test_agents_are_nearest_to_their_own_segments_mean(spark, request, folder):
+    agents = agent_models.agent_segments(spark, request.getfixturevalue(folder)).toPandas()
     assert "UNKNOWN" not in set(agents.agent)
-    assert (distances.argmin(axis=1) + 1 == agents.segment).mean() >= 0.98
+    assert nearest_share(agents) >= 0.98
+    assert agents.segment.value_counts(normalize=True).min() >= 0.02
 
 
 @pytest.mark.parametrize(
@@ -61,10 +66,20 @@ def test_no_segment_is_empty(spark, paces, expected):
     assert [row.segment for row in found] == expected
 
 
-def test_features_of_an_agent(spark):
-    rows = [build.activity(), build.activity(agent_code="idle", attempts=0)]
-    account = build.account(spark, agent_activity=rows)
-    features = segments.agent_features(account.activity, account.shift_divisor)
+def test_fitting_goes_on_until_it_converges_or_says_that_it_did_not(spark, monkeypatch):
+    rows = [(n, *point) for n, point in enumerate(np.random.default_rng(0).random((60, 3)).tolist())]
+    features = spark.createDataFrame(rows, ["agent", *segments.FEATURES]).coalesce(1)
+    monkeypatch.setattr(segments, "FIRST_ITERATIONS", 1)
+    assert nearest_share(segments.segment(features).toPandas()) == 1
+    monkeypatch.setattr(segments, "MAX_ATTEMPTS", 1)
+    with pytest.raises(RuntimeError, match="converge"):
+        segments.segment(features)
+
+
+def test_features_read_each_shift_in_its_own_unit(spark):
+    rows = [build.activity(shift=shift) for shift in (8.0, 28_800.0, 28_800_000.0)]
+    rows.append(build.activity(agent_code="idle", attempts=0))
+    features = segments.agent_features(build.account(spark, agent_activity=rows).activity)
     assert_same_rows(features, [("ANA", 1.25, 0.4, 0.25)])
 
 

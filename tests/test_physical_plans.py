@@ -1,11 +1,16 @@
 """Properties of the plans that only matter, and only show, on large data."""
 
 import re
+from collections import defaultdict
 
 import pytest
 
 from dialtally.operators.conform import FUNNEL_COUNTS
+from dialtally.plans.account import Account
 from dialtally.plans.catalog import named_queries
+from dialtally.plans.report import publish
+from dialtally.settings import DEFAULT_SETTINGS
+from dialtally.sources.tables import folder_loader
 
 QUERIES = named_queries()
 
@@ -25,10 +30,65 @@ def scan_of(plan, table):
     return scan
 
 
-@pytest.mark.parametrize("name", sorted(QUERIES.keys() - {"publish_report"}))
-def test_no_plan_has_an_unscalable_step(cluster_like, small_dir, side_by_side, name):
-    plan = side_by_side(lambda query: plan_of(cluster_like, query, small_dir))
-    assert not re.search(UNSCALABLE, plan)
+@pytest.fixture
+def all_plans(cluster_like, small_dir, monkeypatch):
+    """Gives the plans of a query: those of its checkpoints, its writes and its result."""
+    frame, recorded = type(cluster_like.range(0)), defaultdict(list)
+    checkpoint, writer = frame.checkpoint, frame.write.fget
+
+    def record(table):
+        # Local properties pass on to the threads that a query starts.
+        query = cluster_like.sparkContext.getLocalProperty("query")
+        recorded[query].append(table._jdf.queryExecution().executedPlan().toString())
+        return table
+
+    def plans_of(name):
+        cluster_like.sparkContext.setLocalProperty("query", name)
+        record(QUERIES[name](cluster_like, small_dir))
+        return recorded[name]
+
+    monkeypatch.setattr(frame, "checkpoint", lambda table: checkpoint(record(table)))
+    monkeypatch.setattr(frame, "write", property(lambda table: writer(record(table))))
+    return plans_of
+
+
+@pytest.mark.parametrize("name", sorted(QUERIES))
+def test_no_plan_has_an_unscalable_step(all_plans, side_by_side, name):
+    plans = "\n".join(side_by_side(all_plans))
+    assert ".parquet" in plans
+    assert not re.search(UNSCALABLE, plans)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "agent_times",
+        "agent_productivity",
+        "agent_scorecard",
+        "agent_segments",
+        "agent_quartiles",
+        "report_filter_values",
+    ],
+)
+def test_the_activity_is_scanned_once(all_plans, side_by_side, name):
+    assert scan_of("\n".join(side_by_side(all_plans)), "agent_activity")
+
+
+def test_the_report_reads_its_sources_no_more_than_needed(spark, small_dir, tmp_path):
+    stored = folder_loader(spark, small_dir)
+    scans = {"agent_activity": 2, "agent_sales": 1, "call_reviews": 1, "billing_entries": 1}
+    counters = {name: spark.sparkContext.accumulator(0) for name in scans}
+
+    def load(name):
+        def counted(batches):
+            counters[name].add(1)
+            yield from batches
+
+        table = stored(name)
+        return table.mapInArrow(counted, table.schema) if name in scans else table
+
+    publish(Account(spark, load, DEFAULT_SETTINGS), str(tmp_path))
+    assert {name: counter.value for name, counter in counters.items()} == scans
 
 
 def test_the_funnel_reads_only_its_rows_and_columns(cluster_like, small_dir):

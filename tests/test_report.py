@@ -1,6 +1,7 @@
 """Publishing the report: its contents, its behaviour under faults, and the command line."""
 
 import json
+from dataclasses import replace
 from datetime import date, datetime
 
 import pytest
@@ -43,12 +44,15 @@ def test_every_dataset_reads_back_as_the_query_of_its_name(spark, odd_dir, repor
     assert datetime.fromisoformat(report.manifest["generated_at"]).tzinfo
 
 
-def test_series_are_written_in_order_of_time(report, report_dir):
+def test_series_are_written_in_order_of_time_and_as_the_manifest_says(report, report_dir):
     for entry in report.manifest["datasets"]:
         files = sorted((report_dir / entry["path"]).glob("*.json"))
         rows = [json.loads(line) for file in files for line in file.read_bytes().splitlines()]
         times = [row.get("day") or row.get("period", 0) for row in rows]
         assert times == sorted(times), entry["dataset"]
+        periods = [row["period"] for row in rows if "period" in row] or [None]
+        figures = [entry[name] for name in ("row_count", "first_period", "last_period")]
+        assert figures == [len(rows), min(periods), max(periods)], entry["dataset"]
 
 
 def test_faults_skip_their_datasets_and_leave_no_older_copy(spark, report, report_dir):
@@ -68,6 +72,35 @@ def test_faults_skip_their_datasets_and_leave_no_older_copy(spark, report, repor
         assert_same_rows(degraded.read(name), report.read(name))
 
 
+def test_optional_sources_that_fail_while_they_are_read_are_skipped(spark, tmp_path):
+    data_dir = odd_tables.write(tmp_path / "tables")
+    for name in ("call_reviews", "rate_responses"):
+        # Damaged on purpose: the pages are overwritten, and the footer stays sound.
+        file = tmp_path / "tables" / f"{name}.parquet"
+        content = file.read_bytes()
+        footer = content[-8 - int.from_bytes(content[-8:-4], "little") :]
+        file.write_bytes(b"PAR1".ljust(len(content) - len(footer), b"\xff") + footer)
+
+    degraded = publish(Account.open(spark, data_dir, DEFAULT_SETTINGS), str(tmp_path / "report"))
+
+    reasons = {row.dataset: row.reason for row in degraded.contents().collect() if row.reason}
+    assert {name: reason.split(" can't be read")[0] for name, reason in reasons.items()} == {
+        "quality_report": "call_reviews",
+        "billing_history": "rate_responses",
+        "billing_nowcast": "rate_responses",
+    }
+    assert degraded.read("report_filter_values").where("list_name LIKE 'quality%'").isEmpty()
+
+
+def test_the_seasonal_forecast_is_attached_on_request(spark, odd_dir, report, tmp_path):
+    name = "account_seasonal_nowcast"
+    account = Account.open(spark, odd_dir, replace(DEFAULT_SETTINGS, publish_seasonal=True))
+    extended = publish(account, str(tmp_path))
+    assert name not in report
+    assert_same_rows(extended.read(name), named_queries()[name](spark, odd_dir))
+    assert_same_rows(extended.contents(), report.contents())
+
+
 def test_nothing_is_written_if_a_required_column_is_missing(spark, tmp_path):
     leads = build.table(spark, "lead_loads", []).drop("records")
     with pytest.raises(MissingColumns):

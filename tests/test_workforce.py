@@ -35,12 +35,13 @@ def test_the_shift_unit_is_that_of_the_exact_percentile(spark, shifts):
     percentile = np.quantile([shift for shift in shifts if shift > 0] or [0], 0.95)
     expected = 3_600_000 if percentile > 10_000 else 3_600 if percentile > 100 else 1
     rows = parameter_table(spark, [{"shift": shift} for shift in shifts], "shift double")
-    assert working_time.infer_shift_unit(rows).first().divisor == expected
+    evidence = rows.groupBy(rows.shift % 3).agg(*working_time.shift_evidence())
+    assert working_time.infer_shift_unit(evidence).first().divisor == expected
 
 
 def times_of(spark, rows, account_settings=DEFAULT_SETTINGS):
     account = build.account(spark, account_settings, agent_activity=rows)
-    return working_time.agent_times(roll_up(account.activity), account.shift_divisor)
+    return working_time.agent_times(roll_up(account.activity), account_settings)
 
 
 def test_a_configured_shift_unit_overrides_the_inferred_one(spark):
