@@ -20,6 +20,7 @@ from dialtally.plans import (
     quality,
     reconciliation,
     report,
+    restatements,
     sales,
     standings,
     workforce,
@@ -41,6 +42,7 @@ TOPICS = (
     audit,
     extracts,
     report,
+    restatements,
 )
 
 
