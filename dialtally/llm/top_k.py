@@ -16,6 +16,7 @@ from dialtally.llm.frames import spread
 from dialtally.llm.impact_index import ImpactIndex
 from dialtally.storage.folders import checkpoint
 
+_MAX_TASKS = 2**16
 _RESULT = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
 
 
@@ -50,11 +51,17 @@ def top_k(
     """
     vectors, shards = _in_parts(vectors, "shard", part_components)
     queries, blocks = _in_parts(queries, "block", part_components)
-    vectors = vectors.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    queries = queries.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+
+    def by_cell(rows: DataFrame, other_part: str, count: int) -> GroupedData:
+        each = rows.withColumn(other_part, F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
+        cell = (F.col("shard") * blocks + F.col("block")).alias("cell")
+        # A cell is few bytes but much work, so tasks aren't left to be sized by their bytes.
+        tasks = min(shards * blocks, _MAX_TASKS)
+        return each.select(cell, "vec_id", "vector").repartitionById(tasks, "cell").groupBy("cell")
+
     found = (
-        vectors.groupBy("shard", "block")
-        .cogroup(queries.groupBy("shard", "block"))
+        by_cell(vectors, "block", blocks)
+        .cogroup(by_cell(queries, "shard", shards))
         .applyInArrow(
             lambda shard, block: _search_shard(shard, block, k, exclude_self),
             "query_id long, vec_id long, score long",
