@@ -50,7 +50,7 @@ class Training:
     max_examples: int = 20_000
     max_terms: int = 2048
     min_lift: float = 5.0
-    min_evidence: float = 15.0
+    min_evidence: float = 8.0
     neighbours: int = 15
 
 
