@@ -35,7 +35,10 @@ def figures(datasets: Mapping[str, DataFrame], settings: Settings) -> DataFrame:
 
 
 def restatements(
-    old: Mapping[str, DataFrame], new: Mapping[str, DataFrame], rate: float | None, settings: Settings
+    old: Mapping[str, DataFrame],
+    new: Mapping[str, DataFrame],
+    rate: float | None,
+    settings: Settings,
 ) -> DataFrame:
     """The ``figures`` that differ or that only one report has, with the ``difference``.
 

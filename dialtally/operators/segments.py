@@ -97,5 +97,5 @@ def _fit(vectors: DataFrame, clusters: int) -> KMeansModel:
             if best_share >= LEAST_SHARE:
                 break
     if best is None:
-        raise RuntimeError(f"k-means didn't converge on {clusters} segments in {MAX_ATTEMPTS} attempts")
+        raise RuntimeError(f"k-means didn't converge on {clusters} segments in any attempt")
     return best

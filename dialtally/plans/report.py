@@ -128,8 +128,8 @@ class ReportPlan(ExitStack):
 
     def _quality_dataset(self) -> Dataset:
         totals, fault = self.account.review_totals
-        order = ("period", "grain", "member")
-        return Dataset("quality_report", quality.summary(totals), order, keep_empty=True, fault=fault)
+        scores, order = quality.summary(totals), ("period", "grain", "member")
+        return Dataset("quality_report", scores, order, keep_empty=True, fault=fault)
 
     def _billing_datasets(self) -> Iterator[Dataset]:
         account, settings, lines = self.account, self.settings, self._ledger_lines

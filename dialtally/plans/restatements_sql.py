@@ -17,12 +17,11 @@ UNPIVOT (value FOR measure IN ({measures}))
 """
 
 
+_FUNNEL = "attempts, contacts, commitments, amount"
 _FEES = _figures("billing_history", BILLING_HISTORY, "'ALL'", "refi_fee, advance_fee, total_fee")
 _FIGURES = "UNION ALL".join(
     [
-        _figures(
-            "campaign_monthly", CAMPAIGN_MONTHLY, "campaign", "attempts, contacts, commitments, amount"
-        ),
+        _figures("campaign_monthly", CAMPAIGN_MONTHLY, "campaign", _FUNNEL),
         _figures("tariff_billing", TARIFF_LINES, "product", "ops, billed"),
         _FEES,
     ]

@@ -67,10 +67,11 @@ class StoredTable:
         return _includes(self._state(), batch)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Add rows that are resolved among themselves. What is stored is only folded now and then."""
+        """Add rows that are resolved among themselves. Stored ones are folded now and then."""
         self.replace((), rows, batch)
         while crowded := _crowded_parts(state := self._state()):
-            self._commit(state, crowded, self.resolve(self._read(crowded)), level=crowded[0].level + 1)
+            folded = self.resolve(self._read(crowded))
+            self._commit(state, crowded, folded, level=crowded[0].level + 1)
 
     def replace(
         self, partitions: Collection[int], rows: DataFrame, batch: Batch | None = None

@@ -45,7 +45,8 @@ class WorkbookIntake(StreamJob):
         """Start or resume watching ``<inbox>/<source>/`` and the folders below."""
         reader = watch_files(self.spark, files_per_batch)
         files = reader.load(inbox, "binaryFile", workbook_files.FILE_SCHEMA)
-        return [self._run_batches(workbook_files.located(files, inbox), partial(self._ingest, inbox))]
+        ingest = partial(self._ingest, inbox)
+        return [self._run_batches(workbook_files.located(files, inbox), ingest)]
 
     def result(self) -> DataFrame:
         """One row per delivery: its least file id, source, status, copies and data rows."""

@@ -67,7 +67,9 @@ def test_no_segment_is_empty(spark, paces, expected):
 
 
 def test_fitting_goes_on_until_it_converges_or_says_that_it_did_not(spark, monkeypatch):
-    rows = [(n, *point) for n, point in enumerate(np.random.default_rng(0).random((60, 3)).tolist())]
+    rows = [
+        (n, *point) for n, point in enumerate(np.random.default_rng(0).random((60, 3)).tolist())
+    ]
     features = spark.createDataFrame(rows, ["agent", *segments.FEATURES]).coalesce(1)
     monkeypatch.setattr(segments, "FIRST_ITERATIONS", 1)
     assert nearest_share(segments.segment(features).toPandas()) == 1

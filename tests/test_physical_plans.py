@@ -66,7 +66,6 @@ def test_no_plan_has_an_unscalable_step(all_plans, side_by_side, name):
         "agent_productivity",
         "agent_scorecard",
         "agent_segments",
-        "agent_quartiles",
         "report_filter_values",
     ],
 )

@@ -22,7 +22,9 @@ def funnel(months):
         year, month = divmod(period, 100)
         counts = {"attempts": attempts, "contacts": contacts, "commitments": commitments}
         tables["agent_activity"].append(build.activity(period=period, **counts))
-        tables["client_log"].append(build.log_row(f"{year}-{month:02}-05", advance_ops=float(sales)))
+        tables["client_log"].append(
+            build.log_row(f"{year}-{month:02}-05", advance_ops=float(sales))
+        )
         tables["billing_entries"].append(build.entry(service_year=year, service_month=str(month)))
     return tables
 
