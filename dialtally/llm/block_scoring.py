@@ -8,12 +8,13 @@ the most frequent key costs one row per block, and tokens are never shuffled.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from functools import partial, reduce
+from functools import reduce
+from itertools import starmap
 from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from dialtally.llm.frames import part_count, spread
@@ -26,7 +27,10 @@ _COUNTING_SLICE_BYTES = 36 * 2**20
 
 
 class Scorer(NamedTuple):
-    """How to score with a model. ``ask`` and ``score`` see the same texts in the same order."""
+    """How to score with a model. ``ask`` and ``score`` see the same texts in the same order.
+
+    ``answer`` turns the questions into rows of ``block``, ``key``, ``seen`` and ``value``.
+    """
 
     ask: Callable[[pa.Array], pa.Table]
     question_schema: str
@@ -56,18 +60,18 @@ def score_documents(
     Each row is scored whole and on its own, also where ids repeat or are null. A null text is
     empty. Other columns are ignored, and no rows give no rows.
     """
-    block = spread(part_count(documents, block_bytes), "doc_id", "text").alias("block")
-
-    def blocks():
-        return documents.select(block, "doc_id", "text").groupBy("block")
-
-    answers = [
-        scorer.answer(
-            blocks().applyInArrow(_asking(scorer.ask), f"block int, {scorer.question_schema}")
-        ).withColumn("scorer", F.lit(number))
-        for number, scorer in enumerate(scorers)
-    ]
-    all_answers = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), answers)
+    count = part_count(documents, block_bytes)
+    texts = documents.select(spread(count, "doc_id", "text").alias("block"), "doc_id", "text")
+
+    def by_block(rows: DataFrame) -> GroupedData:
+        return rows.toDF(*rows.columns).repartitionById(count, "block").groupBy("block")
+
+    def answers(number: int, scorer: Scorer) -> DataFrame:
+        schema = f"block int, {scorer.question_schema}"
+        answered = scorer.answer(by_block(texts).applyInArrow(_asking(scorer.ask), schema))
+        return answered.select("block", F.lit(number).alias("scorer"), "key", "seen", "value")
+
+    all_answers = reduce(DataFrame.union, starmap(answers, enumerate(scorers)))
     functions = [scorer.score for scorer in scorers]
 
     def score_block(rows: pa.Table, answered: pa.Table) -> pa.Table:
@@ -80,7 +84,7 @@ def score_documents(
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
     schema = ", ".join([f"doc_id {id_type}", *(scorer.score_schema for scorer in scorers)])
-    return blocks().cogroup(all_answers.groupBy("block")).applyInArrow(score_block, schema)
+    return by_block(texts).cogroup(by_block(all_answers)).applyInArrow(score_block, schema)
 
 
 def _asking(ask: Callable[[pa.Array], pa.Table]) -> Callable[[pa.Table], pa.Table]:

@@ -73,15 +73,21 @@ class PpmModel:
         """Gives ``score``, the text's log10 probability, and its code length ``bits_per_byte``."""
         return Scorer(
             partial(_ask, self.order),
-            "context long, symbols array<short>",
+            "key long",
             self._answer,
             partial(_score, self.order),
             "score double, bits_per_byte double",
         )
 
     def _answer(self, questions: DataFrame) -> DataFrame:
-        seen = F.transform("symbols", lambda symbol: F.try_element_at("counts", symbol))
-        return questions.join(self.trie, "context", "left").withColumn("counts", seen)
+        """Per gram, the log10 probability of its last symbol if that was seen, else of escape."""
+        count = F.try_element_at("counts", _symbol(F.col("key")))
+        value = F.coalesce(F.log10(count / F.col("total")), "escape", F.lit(0.0))
+        return (
+            questions.withColumn("context", F.shiftright("key", 8))
+            .join(self.trie, "context", "left")
+            .withColumns({"seen": count.isNotNull(), "value": value})
+        )
 
 
 def _with_escapes(nodes: DataFrame) -> DataFrame:
@@ -124,22 +130,20 @@ def _count_grams(order: int, texts: pa.Array) -> pa.RecordBatch:
     parts = [np.unique(_grams(order, part)[0], return_counts=True) for part in slices(texts)]
     grams, counts = map(np.concatenate, zip(*parts))
     distinct, places = np.unique(grams, return_inverse=True)
-    return pa.record_batch({"gram": distinct, "count": np.bincount(places, counts).astype(np.int64)})
+    totals = np.bincount(places, counts).astype(np.int64)
+    return pa.record_batch({"gram": distinct, "count": totals})
 
 
 def _ask(order: int, texts: pa.Array) -> pa.Table:
-    """The contexts of every length in the texts, each with the symbols that follow it there."""
+    """The distinct grams of every length in the texts."""
     levels = [_count_grams(order, texts)["gram"].to_numpy()]
     for length in range(order, 0, -1):
-        levels.insert(0, np.unique(_suffix(levels[0], length)))
-    grams = np.concatenate(levels)
-    contexts, sizes = np.unique(grams // SYMBOLS, return_counts=True)
-    symbols = pa.ListArray.from_arrays(offsets_of(sizes), (grams % SYMBOLS).astype(np.int16))
-    return pa.table({"context": contexts, "symbols": symbols})
+        levels.append(np.unique(_suffix(levels[-1], length)))
+    return pa.table({"key": np.concatenate(levels)})
 
 
-def _score(order: int, texts: pa.Array, nodes: pa.Table) -> dict[str, np.ndarray]:
-    grams, log_chances = _predictions(order, nodes.sort_by("context"))
+def _score(order: int, texts: pa.Array, answers: pa.Table) -> dict[str, np.ndarray]:
+    grams, log_chances = _predictions(order, answers.sort_by("key"))
     scores, lengths = [], []
     for part in slices(texts):
         found, offsets = _grams(order, part)
@@ -150,18 +154,10 @@ def _score(order: int, texts: pa.Array, nodes: pa.Table) -> dict[str, np.ndarray
     return {"score": score, "bits_per_byte": -score * np.log2(10) / np.concatenate(lengths)}
 
 
-def _predictions(order: int, nodes: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+def _predictions(order: int, answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The longest grams that were asked for, and the log10 probability of their last symbol."""
-    sizes = pc.list_value_length(nodes["symbols"]).to_numpy()
-
-    def per_symbol(name: str, unseen: float) -> np.ndarray:
-        return np.repeat(nodes[name].fill_null(unseen).to_numpy(), sizes)
-
-    grams = per_symbol("context", 0) * SYMBOLS + pc.list_flatten(nodes["symbols"]).to_numpy()
-    counts = pc.list_flatten(nodes["counts"]).fill_null(0).to_numpy()
-    seen = counts > 0
-    log_chances = per_symbol("escape", 0.0)
-    log_chances[seen] = np.log10(counts[seen] / per_symbol("total", 1)[seen])
+    grams, seen = answers["key"].to_numpy(), answers["seen"].to_numpy()
+    log_chances = answers["value"].to_numpy().copy()
     for length in range(order + 1):
         level = grams // SYMBOLS ** (length + 1) == 1
         escaped = level & ~seen

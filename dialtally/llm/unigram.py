@@ -37,12 +37,16 @@ class UnigramModel:
         tokens, distinct = self.counts.agg(F.sum("count"), F.count("*")).first()
         return Scorer(
             _ask,
-            "token string, place int",
-            lambda questions: questions.join(self.counts, "token").drop("token"),
+            "token string, key long",
+            self._answer,
             partial(_score, tokens or 0, distinct),
             "n_tokens long, n_known long, train_tokens long, base_score double",
         )
 
+    def _answer(self, questions: DataFrame) -> DataFrame:
+        known = questions.join(self.counts, "token")
+        return known.withColumns({"seen": F.lit(True), "value": F.col("count").cast("double")})
+
 
 def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The distinct tokens, the place among them of each token of the texts, and texts' lengths."""
@@ -50,7 +54,8 @@ def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     coded = pa.chunked_array([[END], *(part.values for part in parts)]).dictionary_encode()
     places = np.concatenate([chunk.indices.to_numpy() for chunk in coded.chunks])
     words = np.concatenate([part.value_lengths().to_numpy() for part in parts])
-    return coded.chunks[-1].dictionary, np.insert(places[1:], np.cumsum(words), places[0]), words + 1
+    with_ends = np.insert(places[1:], np.cumsum(words), places[0])
+    return coded.chunks[-1].dictionary, with_ends, words + 1
 
 
 def _count_tokens(texts: pa.Array) -> pa.RecordBatch:
@@ -60,13 +65,13 @@ def _count_tokens(texts: pa.Array) -> pa.RecordBatch:
 
 def _ask(texts: pa.Array) -> pa.Table:
     distinct = _tokens(texts)[0]
-    return pa.table({"token": distinct, "place": np.arange(len(distinct), dtype=np.int32)})
+    return pa.table({"token": distinct, "key": np.arange(len(distinct))})
 
 
 def _score(tokens: int, vocabulary: int, texts: pa.Array, known: pa.Table) -> dict[str, np.ndarray]:
     distinct, places, lengths = _tokens(texts)
-    counts = np.zeros(len(distinct), np.int64)
-    counts[known["place"].to_numpy()] = known["count"].to_numpy()
+    counts = np.zeros(len(distinct))
+    counts[known["key"].to_numpy()] = known["value"].to_numpy()
     log_chances = np.log10((counts + 1) / (tokens + vocabulary + 1))
     starts = np.cumsum(lengths) - lengths
     return {
