@@ -43,20 +43,25 @@ def sketch(text: Column | str, shingle_words: int) -> Column:
     return text_udf(lambda texts: sketch_texts(texts, shingle_words), schema)(text)
 
 
-def sketch_texts(texts: pa.Array, shingle_words: int) -> pa.StructArray:
-    """What ``sketch`` gives, for an array of texts."""
+def shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
+    """Each text's distinct shingles, as ascending 64-bit hashes."""
     words = split_words(texts)
     coded = words.values.cast(pa.binary()).dictionary_encode()
-    distinct = np.fromiter(map(xxh3_64_intdigest, coded.dictionary.to_numpy(False)), np.uint64)
-    word_hashes = distinct[coded.indices.to_numpy()]
-    sets = [
-        _shingle_hashes(word_hashes[start:end], shingle_words)
-        for start, end in pairwise(words.offsets.to_pylist())
-    ]
+    spellings = coded.dictionary.to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64)[coded.indices.to_numpy()]
+    borders = pairwise(words.offsets.to_pylist())
+    return [_shingle_hashes(hashes[start:end], shingle_words) for start, end in borders]
+
+
+def sketch_texts(texts: pa.Array, shingle_words: int) -> pa.StructArray:
+    """What ``sketch`` gives, for an array of texts."""
+    sets = shingle_sets(texts, shingle_words)
+    digests = (xxh3_128_digest(hashes) if len(hashes) else None for hashes in sets)
+    registers = (registers_of(hashes).tobytes() if len(hashes) else None for hashes in sets)
     columns = {
         "n_shingles": pa.array(map(len, sets), pa.int64()),
-        "digest": pa.array((xxh3_128_digest(s) if len(s) else None for s in sets), pa.binary()),
-        "registers": pa.array((registers_of(s).tobytes() if len(s) else None for s in sets), pa.binary()),
+        "digest": pa.array(digests, pa.binary()),
+        "registers": pa.array(registers, pa.binary()),
     }
     return pa.record_batch(columns).to_struct_array()
 
@@ -84,8 +89,8 @@ def band_width(threshold: float, miss_rate: float) -> int:
 def band_keys(registers: Column | str, width: int) -> Column:
     """One key per band. Sketches that agree in a whole band share its key."""
     size = width * REGISTER.itemsize
-    bands = range(BUCKETS // width)
-    return F.array(*(F.xxhash64(F.lit(b), F.substring(registers, b * size + 1, size)) for b in bands))
+    starts = range(1, BUCKETS // width * size, size)
+    return F.array(*(F.xxhash64(F.lit(at), F.substring(registers, at, size)) for at in starts))
 
 
 def band_codes(registers: np.ndarray, width: int) -> np.ndarray:

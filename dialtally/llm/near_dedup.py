@@ -7,21 +7,23 @@ its candidates by their estimated similarity, confirms them on the full sets and
 spanning forest, so pairs are never listed.
 
 The first pass searches each block with its anchor, which joins most of any large group. The second
-pass searches the tiles between blocks, except among the members of the largest group so far. Every
-pair of candidates is thus either examined or already connected.
+pass searches the tiles between blocks, except among the members of the largest group so far, and
+without those that have too many shingles of their own to be linked. Every pair of candidates is
+thus examined, connected already, or proven apart.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import cache
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dialtally.functions.numbers import or_zero
 from dialtally.llm.frames import spread
 from dialtally.llm.hyperminhash import (
     BUCKETS,
@@ -32,6 +34,7 @@ from dialtally.llm.hyperminhash import (
     estimate_jaccard,
     sketch,
 )
+from dialtally.llm.private_shingles import private_shingles
 from dialtally.llm.texts import raw_bytes
 from dialtally.operators.components import component_roots
 from dialtally.operators.skew import broadcast_if_small, with_group_figures
@@ -40,6 +43,10 @@ from dialtally.storage.folders import checkpoint
 # A candidate is confirmed unless its estimate is this many standard errors below the threshold.
 _SCREEN_ERRORS = 5.0
 
+BLOCK_SHINGLES = 100_000
+_BLOCKS_PER_TASK = 8
+_TILE = ("anchor", "low", "high")
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -59,7 +66,9 @@ class Similarity:
 
 
 def near_duplicate_groups(
-    documents: DataFrame, similarity: Similarity = Similarity(), block_shingles: int = 250_000
+    documents: DataFrame,
+    similarity: Similarity = Similarity(),
+    block_shingles: int = BLOCK_SHINGLES,
 ) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -72,7 +81,9 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(
-    documents: DataFrame, similarity: Similarity = Similarity(), block_shingles: int = 250_000
+    documents: DataFrame,
+    similarity: Similarity = Similarity(),
+    block_shingles: int = BLOCK_SHINGLES,
 ) -> DataFrame:
     """The rows that ``near_duplicate_groups`` keeps, with all their columns."""
     verdicts = _verdicts(documents, similarity, block_shingles)
@@ -87,8 +98,8 @@ def _identity() -> Column:
 
 
 def _verdicts(documents: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
-    sketched = documents.select(_identity(), sketch("text", similarity.shingle_words).alias("sketch"))
-    sketches = checkpoint(sketched.select("identity", "sketch.*"))
+    sketched = sketch("text", similarity.shingle_words).alias("sketch")
+    sketches = checkpoint(documents.select(_identity(), sketched).select("identity", "sketch.*"))
     first_row = F.min(F.struct(F.isnull("identity.doc_id"), "identity", "n_shingles", "registers"))
     nodes = checkpoint(
         sketches.where(F.col("n_shingles") > 0)
@@ -117,45 +128,60 @@ def _link_nodes(
     members = _neighbourhoods(nodes, band_width(similarity.threshold, similarity.miss_rate))
     contents = _contents(documents, nodes.join(members.select("node"), "node", "left_semi"))
     sizes = checkpoint(
-        members.groupBy("anchor").agg(_blocks(F.sum("load"), block_shingles).alias("blocks"))
+        members.groupBy("anchor").agg(
+            _blocks(F.sum("load"), block_shingles).alias("blocks"),
+            F.min("n_shingles").alias("least_shingles"),
+        )
     )
-    roots = component_roots(_search(_tiles_within_blocks(members, sizes), contents, similarity))
+    search = partial(_search, contents, similarity, block_shingles)
+    roots = component_roots(search(_tiles_within_blocks(members, sizes)))
     divided = sizes.where(F.col("blocks") > 1)
     if divided.isEmpty():
         return roots
-    divided_members = _with_component(members.join(divided, "anchor", "left_semi"), roots)
-    tiles = _tiles_between_blocks(checkpoint(divided_members), block_shingles)
-    links = checkpoint(_search(tiles, contents, similarity))
+    linkable = _linkable(checkpoint(members.join(divided, "anchor")), contents, similarity)
+    tiles = _tiles_between_blocks(checkpoint(_with_component(linkable, roots)), block_shingles)
+    links = checkpoint(search(tiles))
     return roots if links.isEmpty() else component_roots(roots.union(links))
 
 
 def _neighbourhoods(nodes: DataFrame, width: int) -> DataFrame:
-    """Each ``node`` that shares a band, once per ``anchor``, with the ``load`` it puts on a task."""
-    bands = nodes.select(
-        "node",
-        (F.col("n_shingles") + BUCKETS).alias("load"),
-        F.explode(band_keys("registers", width)).alias("band"),
-    )
+    """Each ``node`` that shares a band, once per ``anchor``, with its ``load`` on a task."""
+    band = F.explode(band_keys("registers", width)).alias("band")
+    bands = nodes.select("node", "n_shingles", band)
     # As a table of its own, this side lets adaptive execution split the join's crowded bands.
     anchors = checkpoint(
         bands.groupBy("band")
         .agg(F.min("node").alias("anchor"), F.count("*").alias("nodes"))
         .where(F.col("nodes") > 1)
     )
-    return checkpoint(bands.join(anchors, "band").select("anchor", "node", "load").distinct())
+    members = bands.join(anchors, "band").select("anchor", "node", "n_shingles").distinct()
+    return checkpoint(members).withColumn("load", F.col("n_shingles") + BUCKETS)
 
 
 def _contents(documents: DataFrame, nodes: DataFrame) -> DataFrame:
     """The sketch and one text of each of the given nodes."""
     nodes = checkpoint(nodes.select("node", "identity", "n_shingles", "registers"))
     texts = (
-        documents.select(_identity(), F.col("text").cast("binary"))
+        documents.select(_identity(), "text")
         .join(broadcast_if_small(nodes.select("identity")), "identity", "left_semi")
         .dropDuplicates(["identity"])
     )
     return checkpoint(nodes.join(texts, "identity").drop("identity"))
 
 
+def _linkable(members: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that would reach the threshold if their smallest neighbour had all they share."""
+    texts = checkpoint(contents.select("node", "text").join(members, "node", "left_semi"))
+    private = checkpoint(private_shingles(texts, similarity.shingle_words))
+    most_shared = F.col("n_shingles") - or_zero("private")
+    least_union = or_zero("private") + F.greatest(most_shared, "least_shingles")
+    return (
+        members.join(private, "node", "left")
+        .where(most_shared >= F.floor(least_union * similarity.threshold))
+        .select("anchor", "node", "load")
+    )
+
+
 def _tiles_within_blocks(members: DataFrame, sizes: DataFrame) -> DataFrame:
     """One tile per block, each with the anchor added."""
     blocks = F.when(F.col("node") == F.col("anchor"), F.sequence(F.lit(0), F.col("blocks") - 1))
@@ -188,7 +214,8 @@ def _tiles_between_blocks(members: DataFrame, block_shingles: int) -> DataFrame:
 
 def _tiled(placed: DataFrame) -> DataFrame:
     low, high = F.least("block", "partner"), F.greatest("block", "partner")
-    return placed.select("anchor", low.alias("low"), high.alias("high"), "block", "node", "component")
+    tiles = placed.withColumns({"low": low, "high": high})
+    return tiles.select(*_TILE, "block", "node", "component", "load")
 
 
 def _blocks(load: Column, block_shingles: int) -> Column:
@@ -200,11 +227,17 @@ def _with_component(nodes: DataFrame, roots: DataFrame) -> DataFrame:
     return nodes.join(roots, "node", "left").select(*nodes.columns, component)
 
 
-def _search(tiles: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame:
+def _search(
+    contents: DataFrame, similarity: Similarity, block_shingles: int, tiles: DataFrame
+) -> DataFrame:
     width = band_width(similarity.threshold, similarity.miss_rate)
+    tiles = checkpoint(tiles)
+    # Near copies compress so well that tasks sized by their bytes would be far too long.
+    [tasks] = tiles.agg(_blocks(F.sum("load"), _BLOCKS_PER_TASK * block_shingles)).first()
     return (
         tiles.join(contents, "node")
-        .groupBy("anchor", "low", "high")
+        .repartition(tasks or 1, *_TILE)
+        .groupBy(*_TILE)
         .applyInArrow(lambda tile: _spanning_links(tile, similarity, width), "node long, root long")
     )
 
@@ -217,7 +250,7 @@ def _spanning_links(tile: pa.Table, similarity: Similarity, width: int) -> pa.Ta
     one_block = tile["low"][0] == tile["high"][0]
     before = tile["component"].to_numpy()
     components = before.copy()
-    shingles = cache(lambda row: similarity.shingles(tile["text"][row].as_py()))
+    shingles = cache(lambda row: similarity.shingles(tile["text"][row].as_buffer().to_pybytes()))
     threshold = similarity.threshold
     numerator, denominator = Fraction(str(threshold)).as_integer_ratio()
 
@@ -227,7 +260,9 @@ def _spanning_links(tile: pa.Table, similarity: Similarity, width: int) -> pa.Ta
         others = others[(codes[others] == codes[row]).any(axis=1)]
         if not len(others):
             continue
-        estimates, used = estimate_jaccard(registers[row], sizes[row], registers[others], sizes[others])
+        estimates, used = estimate_jaccard(
+            registers[row], sizes[row], registers[others], sizes[others]
+        )
         margin = _SCREEN_ERRORS * np.sqrt(threshold * (1 - threshold) / used) + 1 / used
         for other in others[estimates >= threshold - margin].tolist():
             if components[other] == components[row]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -18,12 +18,12 @@ SLICE_BYTES = 4 * 2**20
 
 
 def text_udf(
-    compute: Callable[[pa.Array], pa.Array], data_type: str, slice_bytes: int = SLICE_BYTES
+    compute: Callable[[pa.Array], pa.Array], data_type: str
 ) -> Callable[[Column | str], Column]:
     """A column function that hands ``compute`` a slice of whole texts at a time."""
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(part) for part in slices(texts, slice_bytes)])
+        return pa.concat_arrays([compute(part) for part in slices(texts)])
 
     return F.arrow_udf(apply, data_type)
 
@@ -37,6 +37,18 @@ def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> list[pa.Array]:
     return [texts[start:end] for start, end in pairwise(borders)] or [texts]
 
 
+def row_slices(
+    batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The rows of a task, cut as ``slices`` cuts their ``text``."""
+    for batch in batches:
+        for texts in slices(batch["text"], slice_bytes):
+            yield batch.slice(0, len(texts))
+            batch = batch.slice(len(texts))
+        # Arrow keeps freed memory for reuse, and a worker outlives its task.
+        pa.default_memory_pool().release_unused()
+
+
 def split_words(texts: pa.Array) -> pa.ListArray:
     """Each text's words, with A-Z in lower case. A null or blank text has none."""
     trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(texts.cast(pa.string())))

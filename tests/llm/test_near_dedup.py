@@ -9,6 +9,7 @@ import pytest
 
 from dialtally.llm import hyperminhash, queries, queries_sql
 from dialtally.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicate_groups
+from dialtally.llm.private_shingles import private_shingles
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.llm.corpora import (
     LONG_TEXT_WORDS,
@@ -64,10 +65,25 @@ def test_estimates_centre_on_the_jaccard_index(size):
     assert np.mean(estimates) == pytest.approx(0.8, abs=0.01)
 
 
+@pytest.mark.parametrize("size", [20, 100, 1000])
+def test_pairs_at_the_threshold_share_a_band(size):
+    width = hyperminhash.band_width(0.85, 1e-5)
+    sets = [random_set(size, seed) for seed in range(3000)]
+    whole, part = (
+        np.array([hyperminhash.registers_of(np.sort(hashes[:end])) for hashes in sets])
+        for end in (size, size * 85 // 100)
+    )
+    agreeing = hyperminhash.band_codes(whole, width) == hyperminhash.band_codes(part, width)
+    assert agreeing.any(axis=1).all()
+
+
 def test_expected_collisions_are_those_of_disjoint_sets():
-    sketches = np.array([hyperminhash.registers_of(np.sort(random_set(3000, n))) for n in range(300)])
+    sketches = np.array(
+        [hyperminhash.registers_of(np.sort(random_set(3000, n))) for n in range(300)]
+    )
     found = np.mean([np.count_nonzero(one == other) for one, other in combinations(sketches, 2)])
-    assert found == pytest.approx(hyperminhash.expected_collisions(3000, np.array([3000]))[0], rel=0.1)
+    [expected] = hyperminhash.expected_collisions(3000, np.array([3000]))
+    assert found == pytest.approx(expected, rel=0.1)
 
 
 @pytest.mark.parametrize("block_shingles", [250_000, 2_000])
@@ -86,17 +102,30 @@ def test_groups_are_those_of_comparing_every_pair(spark, block_shingles):
     assert_same_rows(found, brute_force(rows, 85))
 
 
+def test_private_shingles_are_those_of_one_text_only(spark):
+    rows = [(0, "a b c d"), (1, "A b x"), (2, "c d"), (3, "y y y y")]
+    texts = spark.createDataFrame(rows, "node long, text string")
+    assert_same_rows(private_shingles(texts, shingle_words=2), [(0, 1), (1, 1), (3, 1)])
+
+
 def test_a_pair_exactly_at_the_threshold_is_linked(spark):
     one, other = prose(1, 104).split(), prose(2, 104).split()
     rows = enumerate(" ".join(words) for words in (one, one[:89], other, other[:88]))
     found = near_duplicate_groups(documents(spark, rows), Similarity(0.85))
-    assert_same_rows(found.select("n_shingles", "component_id"), [(100, 0), (85, 0), (100, 2), (84, 3)])
+    assert_same_rows(
+        found.select("n_shingles", "component_id"), [(100, 0), (85, 0), (100, 2), (84, 3)]
+    )
 
 
 def test_odd_rows(spark):
     long_text = prose(9, LONG_TEXT_WORDS)
     same_start = f"{long_text[: len(long_text) // 2]} {prose(1, LONG_TEXT_WORDS // 2)}"
-    more = [(20, edited(long_text, 100, 0)), (21, same_start), (22, prose(8, 20)), (0, prose(7, 30))]
+    more = [
+        (20, edited(long_text, 100, 0)),
+        (21, same_start),
+        (22, prose(8, 20)),
+        (0, prose(7, 30)),
+    ]
     table = with_clashing_columns(documents(spark, ODD_ROWS + more))
     dropped = [(20, 9, False), (None, 22, False), (6, 0, False)]
     kept = [0, 1, 2, 3, 4, 5, 5, 6, 9, 10, 21, 22]
