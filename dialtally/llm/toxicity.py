@@ -23,19 +23,15 @@ from pyspark.sql import functions as F
 from dialtally.functions.numbers import or_zero
 from dialtally.llm.block_max import BlockMaxIndex
 from dialtally.llm.frames import text_bytes, text_or_empty
-from dialtally.llm.texts import offsets_of, ranges, slices, split_words, text_udf
+from dialtally.llm.terms import VECTOR_TYPE, term_counts, tf_idf
+from dialtally.llm.texts import slices, text_udf
 from dialtally.storage.folders import checkpoint
 
-STEM_LETTERS = range(3, 9)
-
-# Takes the place of the inverse document frequency for the term that pools all words.
-_POOLED_WEIGHT = 2.0
-
 # A vote weighs the cosine to this power. It is high because all vectors share the pooled term.
 _VOTE_POWER = 8
 
 _EVIDENCE = pa.struct({"doc_id": pa.int64(), "toxic": pa.bool_(), "similarity": pa.float64()})
-_ASSESSMENT = "score double, evidence array<struct<doc_id: long, toxic: boolean, similarity: double>>"
+_ASSESSMENT = "score double, evidence array<struct<doc_id long, toxic boolean, similarity double>>"
 
 
 @dataclass(frozen=True)
@@ -131,27 +127,12 @@ def fit_toxicity(
     chosen = _telling_terms(examples, toxic_share or 0.0, training).toArrow()
     terms = chosen["term"].combine_chunks().cast(pa.string())
     idf = np.log((1 + total) / (1 + chosen["examples"].to_numpy())) + 1
-    vector = text_udf(
-        lambda texts: tf_idf(texts, terms, idf), "array<struct<term: long, weight: double>>"
-    )
+    vector = text_udf(lambda texts: tf_idf(texts, terms, idf), VECTOR_TYPE)
     vectors = examples.select("doc_id", "toxic", "text_hash", vector("text").alias("vector"))
     order = [("text_hash", "ascending"), ("doc_id", "ascending")]
     return ToxicityModel(terms, idf, vectors.toArrow().sort_by(order), training.neighbours)
 
 
-def tf_idf(texts: pa.Array, terms: pa.Array, idf: np.ndarray) -> pa.ListArray:
-    """Each text's unit vector over ``terms`` and the pooled term, from logarithms of counts."""
-    rows, numbers, counts, _ = _term_counts(texts, terms)
-    owners = np.arange(len(texts))
-    firsts = np.searchsorted(rows, owners)
-    rows, numbers = np.insert(rows, firsts, owners), np.insert(numbers, firsts, len(terms))
-    counts = np.insert(counts, firsts, np.maximum(split_words(texts).value_lengths(), 1))
-    weights = (1 + np.log(counts)) * np.append(idf, _POOLED_WEIGHT)[numbers]
-    weights /= np.sqrt(np.bincount(rows, weights**2))[rows]
-    entries = pa.record_batch({"term": numbers, "weight": weights}).to_struct_array()
-    return pa.ListArray.from_arrays(offsets_of(np.bincount(rows)), entries)
-
-
 def _entries(vectors: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     return vectors.values.field("term").to_numpy(), vectors.values.field("weight").to_numpy()
 
@@ -170,41 +151,6 @@ def _earlier_twins(vectors: pa.ListArray) -> np.ndarray:
     return np.array([next(seen[key]) for key, _, _ in _rows(vectors)])
 
 
-def _term_counts(
-    texts: pa.Array, terms: pa.Array | None = None
-) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
-    """Which text has which term how often; of the given terms, or of all that are found."""
-    words = split_words(texts)
-    coded = words.values.dictionary_encode()
-    spellings, found = _terms_of(coded.dictionary)
-    terms = pc.unique(found) if terms is None else terms
-    numbers = pc.index_in(found, value_set=terms).fill_null(-1).to_numpy()
-    spellings, numbers = spellings[numbers >= 0], numbers[numbers >= 0]
-    numbers = numbers[np.argsort(spellings, kind="stable")]
-    sizes = np.bincount(spellings, minlength=len(coded.dictionary))
-
-    places = coded.indices.to_numpy()
-    hits = np.flatnonzero((sizes > 0)[places])
-    rows, places = pc.list_parent_indices(words).to_numpy()[hits], places[hits]
-    occurrences = numbers[ranges(offsets_of(sizes)[places], sizes[places])]
-    pairs = np.repeat(rows, sizes[places]) * len(terms) + occurrences
-    pairs, counts = np.unique(pairs, return_counts=True)
-    return *np.divmod(pairs, max(len(terms), 1)), counts, terms
-
-
-def _terms_of(spellings: pa.Array) -> tuple[np.ndarray, pa.Array]:
-    """Each run of letters and digits in lower case, and its stems, with the spelling it is in."""
-    runs = pc.split_pattern_regex(pc.utf8_lower(spellings), r"[^\pL\pM\pN]+")
-    owners, words = pc.list_parent_indices(runs).to_numpy(), runs.flatten()
-    letters = pc.utf8_length(words).to_numpy()
-    terms, spelled_in = [words.filter(letters > 0)], [owners[letters > 0]]
-    for length in STEM_LETTERS:
-        stems = pc.utf8_slice_codeunits(words.filter(letters > length), 0, length)
-        terms.append(pc.binary_join_element_wise(stems, "*", ""))
-        spelled_in.append(owners[letters > length])
-    return np.concatenate(spelled_in), pa.concat_arrays(terms)
-
-
 def _examples(documents: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     sample = (
         labels.dropna(subset=["doc_id", "toxic"])
@@ -248,7 +194,7 @@ def _count_examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in batches:
         for toxic in (False, True):
             for texts in slices(batch["text"].filter(pc.equal(batch["toxic"], toxic))):
-                _, numbers, _, terms = _term_counts(texts)
+                _, numbers, _, terms = term_counts(texts)
                 counts = np.bincount(numbers, minlength=len(terms))
                 yield pa.record_batch({"term": terms, "examples": counts, "toxic": counts * toxic})
 

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from dialtally.llm import queries
 from dialtally.llm.block_max import BlockMaxIndex
-from dialtally.llm.toxicity import Training, fit_toxicity, tf_idf
+from dialtally.llm.terms import tf_idf
+from dialtally.llm.toxicity import Training, fit_toxicity
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import LONG_TEXT_WORDS, ODD_ROWS, documents, prose, with_clashing_columns
 
@@ -31,7 +32,9 @@ def labels(spark, rows):
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(n, prose(n, 80) if n % 4 else abusive(n, 10 + n)) for n in range(400)]
-    return fit_toxicity(documents(spark, rows), labels(spark, ((n, int(n % 4 == 0)) for n in range(400))))
+    return fit_toxicity(
+        documents(spark, rows), labels(spark, ((n, int(n % 4 == 0)) for n in range(400)))
+    )
 
 
 def test_the_index_finds_what_scoring_every_vector_finds():
@@ -68,7 +71,9 @@ def test_unseen_texts_get_calibrated_scores_and_evidence(spark, model):
 
 def test_odd_rows(spark, model):
     at_the_end = f"{prose(1, LONG_TEXT_WORDS)} {' '.join(INSULTS * 3)}"
-    table = with_clashing_columns(documents(spark, [*ODD_ROWS, (None, abusive(1)), (30, at_the_end)]))
+    table = with_clashing_columns(
+        documents(spark, [*ODD_ROWS, (None, abusive(1)), (30, at_the_end)])
+    )
     expected = [(row[0], 0) for row in ODD_ROWS] + [(None, 1), (30, 1)]
     assert_same_rows(model.score(table).select("doc_id", "predicted"), expected)
     clean = model.drop_toxic(table)
@@ -79,7 +84,8 @@ def test_odd_rows(spark, model):
 def test_odd_labels(spark):
     table = with_clashing_columns(documents(spark, ODD_ROWS))
     without = fit_toxicity(table, labels(spark, [(None, 1), (4, None), (99, 1)]))
-    assert [row.score for row in without.score(table).collect()] == pytest.approx([1 / 3] * len(ODD_ROWS))
+    scores = [row.score for row in without.score(table).collect()]
+    assert scores == pytest.approx([1 / 3] * len(ODD_ROWS))
     at_odds = labels(spark, [(1, 0), (2, 0), (4, 0), (5, 1), (5, 0), (6, 0)])
     lenient = fit_toxicity(table, at_odds, Training(min_evidence=1))
     nearest = lenient.score(table.where("doc_id = 5")).first().evidence
@@ -97,4 +103,4 @@ def test_held_out_labels_are_predicted_and_never_read(spark, sample_dir, tmp_pat
     flipped = F.when(queries.in_fold(0, 5), 1 - F.col("toxic")).otherwise(F.col("toxic"))
     truth.withColumn("toxic", flipped).write.parquet(str(tmp_path / "labels.parquet"))
     pq.write_table(pq.read_table(f"{sample_dir}/documents.parquet"), tmp_path / "documents.parquet")
-    assert sorted(queries.toxicity_scores(spark, str(tmp_path)).collect()) == sorted(found.collect())
+    assert_same_rows(queries.toxicity_scores(spark, str(tmp_path)), found)
