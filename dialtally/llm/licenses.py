@@ -8,7 +8,7 @@ joined only with the templates of such sizes. Texts are never shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,8 +44,13 @@ def license_findings(
     catalogue = _catalogue(documents.sparkSession, templates, ratio)
     [vocabulary] = catalogue.select(F.explode("template")).agg(F.collect_set("col")).first()
 
-    passages = computed_once(_passages(documents), "bigrams", _bigrams(F.col("words")))
-    known = F.filter("bigrams", lambda bigram: bigram.isin(vocabulary))
+    # Bigrams are costly to build. There are at least as many as distinct words less one, and
+    # fewer shared ones than words that some template has.
+    familiar = _among("words", {word for bigram in vocabulary for word in bigram.split(" ")})
+    promising = F.size(familiar) > (F.size(F.array_distinct("words")) - 1) * ratio
+    passages = _passages(documents).where(promising)
+    passages = computed_once(passages, "bigrams", _bigrams(F.col("words")))
+    known = _among("bigrams", vocabulary)
     size, template_size = F.size("bigrams"), F.size("template")
     candidates = (
         computed_once(passages, "known", known)
@@ -89,7 +94,7 @@ def scan_licenses(
 
 def _catalogue(spark: SparkSession, templates: Sequence[Template], ratio: float) -> DataFrame:
     """Each template's bigrams, once for each class of sizes that a similar passage can have."""
-    listed = parameter_table(spark, map(Template._asdict, templates), "license: string, text: string")
+    listed = parameter_table(spark, map(Template._asdict, templates), "license string, text string")
     size = F.size("template")
     classes = F.sequence(_size_class(size * ratio), _size_class(size / ratio))
     return (
@@ -101,7 +106,7 @@ def _catalogue(spark: SparkSession, templates: Sequence[Template], ratio: float)
 
 
 def _passages(documents: DataFrame) -> DataFrame:
-    """The ``words`` of each passage that has a bigram. A part that is the whole text is left out."""
+    """The ``words`` of each passage that has a bigram. A text of one part is compared once."""
 
     def parts(scope: str, separator: str) -> Column:
         pieces = F.when(F.col("text").rlike(separator), F.split("text", separator))
@@ -109,9 +114,9 @@ def _passages(documents: DataFrame) -> DataFrame:
 
     whole = F.struct(F.lit("text").alias("scope"), F.array("text").alias("parts"))
     scopes = F.inline(F.array(whole, parts("paragraph", r"\n[ \n]*\n"), parts("line", "\n")))
-    keys = ["doc_id", "text_hash"]
+    keys, text_hash = ["doc_id", "text_hash"], F.xxhash64("text").alias("text_hash")
     passages = (
-        documents.select("doc_id", F.xxhash64("text").alias("text_hash"), _normalised().alias("text"))
+        documents.select("doc_id", text_hash, _normalised().alias("text"))
         .select(*keys, scopes)
         .select(*keys, "scope", F.posexplode("parts").alias("index", "passage"))
         .withColumn("number", F.col("index") + 1)
@@ -136,5 +141,9 @@ def _bigrams(words: Column) -> Column:
     return F.array_distinct(pairs)
 
 
+def _among(items: str, wanted: Collection[str]) -> Column:
+    return F.filter(items, lambda item: item.isin(sorted(wanted)))
+
+
 def _size_class(size: Column) -> Column:
     return F.floor(F.log2(size))
