@@ -83,7 +83,8 @@ def fewest_bins(
             direction = inverse[:, used] @ entering[used]
             rows = np.flatnonzero(direction > _TOLERANCE)
             leaving = rows[np.argmin(shares[rows] / direction[rows])]
-            step, pivot = shares[leaving] / direction[leaving], inverse[leaving] / direction[leaving]
+            step = shares[leaving] / direction[leaving]
+            pivot = inverse[leaving] / direction[leaving]
             shares -= step * direction
             inverse -= np.outer(direction, pivot)
             basis[leaving], shares[leaving], inverse[leaving] = entering, step, pivot

@@ -40,7 +40,7 @@ def cut_into_pieces(documents: DataFrame, encoder: Encoder, capacity: int) -> Da
     last_piece = whole_quotient(tokens - 1, F.lit(capacity))
     end = tokens - (last_piece - F.col("piece")) * capacity
     start = F.greatest(end - capacity, F.lit(0))
-    piece_ids = F.substring("ids", (start * width + 1).cast("int"), ((end - start) * width).cast("int"))
+    first_byte, size = (start * width + 1).cast("int"), ((end - start) * width).cast("int")
     return (
         documents.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
         .mapInArrow(partial(_packed_ids, encoder), "doc_id long, ids binary")
@@ -50,13 +50,13 @@ def cut_into_pieces(documents: DataFrame, encoder: Encoder, capacity: int) -> Da
             "piece",
             start.alias("start"),
             (end - start).alias("length"),
-            piece_ids.alias("token_ids"),
+            F.substring("ids", first_byte, size).alias("token_ids"),
         )
     )
 
 
 def pack(
-    pieces: DataFrame, capacity: int, groups: int = 256, small_share: float = 1 / 16
+    pieces: DataFrame, capacity: int, groups: int = 384, small_share: float = 1 / 4
 ) -> DataFrame:
     """Add each piece's ``sequence_id``, and its ``offset`` there, gapless from 0.
 
@@ -78,6 +78,7 @@ def pack(
 
     # Neighbours in rank go to different sequences, which parts the repetitions of a document.
     turn = F.col("position") - F.col("first_rank")
+    offset = F.col("offset") + whole_quotient(turn, F.col("bins")) * F.col("length")
     places = (
         with_position(lengths, ["length"], ["doc_id", "piece", "key"])
         .join(F.broadcast(slots), "length")
@@ -85,7 +86,7 @@ def pack(
         .select(
             "key",
             (F.col("first_sequence") + turn % F.col("bins")).alias("sequence_id"),
-            (F.col("offset") + whole_quotient(turn, F.col("bins")) * F.col("length")).alias("offset"),
+            offset.alias("offset"),
         )
     )
     return keyed.join(places, "key").select("row.*", "sequence_id", "offset")
