@@ -83,12 +83,14 @@ class TokenStore:
             .write.options(**layout.writer_options())
             .parquet(f"{path}/tokens")
         )
-        shards = store._files().groupBy("shard").agg(
+        figures = [
             F.min("doc_id").alias("first_doc_id"),
             F.max("doc_id").alias("last_doc_id"),
             F.count("*").alias("documents"),
             F.sum("n_tokens").alias("tokens"),
-        )
+            F.max("n_tokens").alias("longest"),
+        ]
+        shards = store._files().groupBy("shard").agg(*figures)
         before = F.sum("tokens").over(Window.orderBy("shard")) - F.col("tokens")
         shards.withColumn("shard_start", before).write.parquet(f"{path}/shards")
         return store
@@ -102,30 +104,37 @@ class TokenStore:
 
         Filters on ``doc_id`` and the choice of columns reach the files.
         """
-        starts = broadcast_if_small(self.shards().select("shard", "shard_start"), _SHARD_LIST_BYTES)
-        start = (F.col("shard_start") + F.col("shard_offset")).alias("start")
-        return self._files().join(starts, "shard").select("doc_id", start, "n_tokens", "token_ids")
+        return self._placed().select("doc_id", "start", "n_tokens", "token_ids")
 
     def token_range(self, start: int, stop: int) -> DataFrame:
         """The stream's tokens from ``start`` up to ``stop``, as the parts of their documents."""
-        shard_end = F.col("shard_start") + F.col("tokens")
-        first, last, last_start = (
+        shard, offset, shard_start = F.col("shard"), F.col("shard_offset"), F.col("shard_start")
+        first, last, lowest, highest = (
             self.shards()
-            .where((shard_end > start) & (F.col("shard_start") < stop))
-            .agg(F.min("shard"), F.max("shard"), F.max("shard_start"))
+            .where((shard_start + F.col("tokens") > start) & (shard_start < stop))
+            .agg(
+                F.min(shard),
+                F.max(shard),
+                F.min_by(start - shard_start - F.col("longest"), shard),
+                F.max_by(stop - shard_start, shard),
+            )
             .first()
         )
-        shard = F.col("shard")
-        before_stop = (shard < last) | (F.col("shard_offset") < stop - (last_start or 0))
+        # Unlike a test on the position in the stream, these reach the files' page indexes.
+        nearby = ((shard > first) | (offset > lowest)) & ((shard < last) | (offset < highest))
         begin = F.greatest("start", F.lit(start))
         length = F.least(F.col("start") + F.col("n_tokens"), F.lit(stop)) - begin
         ids = F.slice("token_ids", (begin - F.col("start") + 1).cast("int"), length.cast("int"))
-        return (
-            self.documents()
-            .where(shard.between(first, last) & before_stop & (length > 0))
-            .select("doc_id", begin.alias("start"), length.alias("n_tokens"), ids.alias("token_ids"))
+        parts = self._placed().where(shard.between(first, last) & nearby & (length > 0))
+        return parts.select(
+            "doc_id", begin.alias("start"), length.alias("n_tokens"), ids.alias("token_ids")
         )
 
+    def _placed(self) -> DataFrame:
+        starts = broadcast_if_small(self.shards().select("shard", "shard_start"), _SHARD_LIST_BYTES)
+        start = F.col("shard_start") + F.col("shard_offset")
+        return self._files().join(starts, "shard").withColumn("start", start)
+
     def _files(self) -> DataFrame:
         return self.spark.read.schema(_TOKEN_SCHEMA).parquet(f"{self.path}/tokens")
 
