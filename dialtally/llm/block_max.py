@@ -40,7 +40,9 @@ class BlockMaxIndex:
         np.add.at(self._sizes, (terms, seats // BLOCK), 1)
         self._starts = self._sizes.cumsum(dtype=np.int32).reshape(n_terms, blocks) - self._sizes
 
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    def nearest(
+        self, terms: np.ndarray, weights: np.ndarray, k: int
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` vectors of highest positive inner product, ties to the lower number."""
         bounds = weights @ self._maxima[terms]
         waiting = np.argsort(-bounds)[: np.count_nonzero(bounds)]

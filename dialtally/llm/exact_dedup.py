@@ -41,7 +41,11 @@ class TextIndex:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, bucket_bytes: int = 64 * 2**20, key_bits: int = KEY_BITS
+        self,
+        spark: SparkSession,
+        path: str,
+        bucket_bytes: int = 64 * 2**20,
+        key_bits: int = KEY_BITS,
     ):
         self.spark = spark
         self.path = path
@@ -86,7 +90,8 @@ class TextIndex:
         Repeated rows all count in the group's size, and all are ``kept`` if their id stays. A
         text that was never added has no ``keep_id`` and a group of 0. Other columns are ignored.
         """
-        groups = self._entries().select("text_sha256", F.col("row.doc_id").alias("keep_id"), "copies")
+        keep_id = F.col("row.doc_id").alias("keep_id")
+        groups = self._entries().select("text_sha256", keep_id, "copies")
         probes = documents.select("doc_id", _digest().alias("text_sha256"))
         return probes.join(groups, "text_sha256", "left").select(
             "doc_id",
@@ -133,14 +138,17 @@ class TextIndex:
         most = -(-self.bucket_bytes // _LEAST_KEYS_PER_BUCKET)
         return entries.select("key", F.least(text_bytes(), F.lit(most)).alias("bytes"))
 
-    def _make_room(self, directory: Directory, buckets: list[int], sizes: DataFrame) -> dict[int, int]:
+    def _make_room(
+        self, directory: Directory, buckets: list[int], sizes: DataFrame
+    ) -> dict[int, int]:
         """Split buckets until none is overfull, and return the bytes of those that result."""
         key_sizes = sizes.groupBy("key").agg(F.max("bytes").alias("bytes"))
         filled = {}
         while buckets:
             depth = min(directory.depth + _BITS_PER_MEASUREMENT, MAX_DEPTH, self.key_bits)
             load: Counter[int] = Counter()
-            for cell, size in key_sizes.groupBy(bucket_at(depth, F.col("key"))).sum("bytes").collect():
+            cells = key_sizes.groupBy(bucket_at(depth, F.col("key"))).sum("bytes")
+            for cell, size in cells.collect():
                 load.update({cell >> bits: size for bits in range(depth + 1)})
             waiting, buckets = buckets, []
             while waiting:

@@ -37,7 +37,8 @@ def test_the_directory_doubles_only_for_a_bucket_with_one_slot():
 
 
 def test_colliding_keys_are_chained_and_told_apart(tiny_batches, tmp_path):
-    texts = ["same"] * 100 + [prose(n % 60, 3) for n in range(200)] + ["Same", "same ", "é", "e\u0301"]
+    texts = ["same"] * 100 + [prose(n % 60, 3) for n in range(200)]
+    texts += ["Same", "same ", "é", "e\u0301"]
     rows = list(enumerate(texts))
     table = documents(tiny_batches, rows)
     index = TextIndex(tiny_batches, str(tmp_path), key_bits=2).add(table)
@@ -66,7 +67,9 @@ def test_odd_rows(spark, tmp_path):
     assert_same_rows(index.verdicts(table), list(brute_force(rows)))
     kept = index.documents()
     assert kept.columns == table.columns
-    assert_same_rows(kept.select("doc_id", "text", "source"), [*set(ODD_ROWS[2:]), (30, None, "web")])
+    assert_same_rows(
+        kept.select("doc_id", "text", "source"), [*set(ODD_ROWS[2:]), (30, None, "web")]
+    )
 
 
 def test_no_rows(spark, tmp_path):

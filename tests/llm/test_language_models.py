@@ -79,9 +79,10 @@ def test_odd_rows_score_by_the_definitions_in_any_blocks(spark, order):
     training = [prose(n, 50) for n in range(100, 130)] + [None, "One one\tONE"]
     examples = documents(spark, enumerate(training))
     scorers = [UnigramModel.fit(examples).scorer(), PpmModel.fit(examples, order).scorer()]
-    found = score_documents(odd_documents(spark), scorers, block_bytes=100_000).drop("bits_per_byte")
+    found = score_documents(odd_documents(spark), scorers, block_bytes=100_000)
     base, ppm = plain_unigram(training), PlainPpm(training, order)
-    assert_same_rows(found, [(key, *base(text), ppm.score(text)) for key, text, _ in ODD_ROWS])
+    expected = [(key, *base(text), ppm.score(text)) for key, text, _ in ODD_ROWS]
+    assert_same_rows(found.drop("bits_per_byte"), expected)
 
 
 def test_models_of_no_rows_and_scores_of_no_rows(spark):

@@ -81,8 +81,12 @@ def test_no_rows_and_no_templates(spark):
 
 def test_the_sample_corpus_is_scanned_without_python(spark, sample_dir):
     found = queries.license_scan(spark, sample_dir)
-    assert not re.search("Python|Pandas|Arrow", found._jdf.queryExecution().executedPlan().toString())
-    notice = re.compile(r"^(.{0,20}(licensed|released) under .{,50}|all rights reserved\.)$", re.I | re.M)
+    assert not re.search(
+        "Python|Pandas|Arrow", found._jdf.queryExecution().executedPlan().toString()
+    )
+    notice = re.compile(
+        r"^(.{0,20}(licensed|released) under .{,50}|all rights reserved\.)$", re.I | re.M
+    )
     texts = pq.read_table(f"{sample_dir}/documents.parquet").to_pylist()
     stated = {row["doc_id"] for row in texts if notice.search(row["text"])}
     assert stated and {row.doc_id for row in found.collect() if row.license} == stated

@@ -40,7 +40,10 @@ def test_excess_is_shared_again_until_no_source_is_above_its_cap(spark):
 
 def test_a_budget_beyond_all_caps_and_sources_without_weight(spark):
     mix = Mix.plan(corpus(spark, a=4, b=4, c=4), weights(spark, a=1, b=0), budget=9, max_epochs=2.5)
-    copies = {key: sorted(r.copies for r in rows) for key, rows in by_source(mix.report().collect()).items()}
+    copies = {
+        key: sorted(r.copies for r in rows)
+        for key, rows in by_source(mix.report().collect()).items()
+    }
     assert copies == {"a": [2, 2, 3, 3], "b": [0] * 4, "c": [0] * 4}
 
 
@@ -54,7 +57,9 @@ def test_the_seed_alone_decides_the_sample(cluster_like):
 
 
 def test_weights_go_round_by_code_point_with_null_last(spark):
-    table = documents(spark, [(n, "", source) for n, source in enumerate(["é", None, "a", "Z", "a"])])
+    table = documents(
+        spark, [(n, "", source) for n, source in enumerate(["é", None, "a", "Z", "a"])]
+    )
     assert dict(cycling_weights(table, (1, 2, 3)).collect()) == {"Z": 1, "a": 2, "é": 3, None: 1}
 
 

@@ -1,6 +1,5 @@
 """Planning bins by linear grouping, and packing documents by the plan."""
 
-import random
 import zlib
 from collections import Counter, defaultdict
 

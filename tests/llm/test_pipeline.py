@@ -20,14 +20,16 @@ def corpus_dir(spark, tmp_path_factory):
     copies = [(200, prose(60, 100), "b"), (201, prose(61, 100) + " more", "b")]
     folder = tmp_path_factory.mktemp("corpus")
     documents(spark, clean + toxic + copies).write.parquet(str(folder / "documents.parquet"))
-    labels(spark, [(n, int(n >= 100)) for n in range(150)]).write.parquet(str(folder / "labels.parquet"))
+    marks = labels(spark, [(n, int(n >= 100)) for n in range(150)])
+    marks.write.parquet(str(folder / "labels.parquet"))
     return str(folder)
 
 
 def test_every_stage_takes_effect(spark, corpus_dir):
     pieces = corpus_pipeline.run(spark, corpus_dir).collect()
     taken = Counter(row.doc_id for row in pieces if row.piece == 0)
-    assert {key: n for key, n in taken.items() if key >= 60} == dict.fromkeys([*range(61, 90), 200], 2)
+    twice = dict.fromkeys([*range(61, 90), 200], 2)
+    assert {key: n for key, n in taken.items() if key >= 60} == twice
     assert [n for key, n in taken.items() if key < 60] == [1] * 30
     assert_gapless(pieces, 1024)
 
@@ -37,7 +39,9 @@ def test_a_stage_takes_odd_and_empty_tables(spark, corpus_dir, side_by_side, nam
     table = odd_documents(spark)
 
     def apply(stage):
-        return [STAGES[stage](spark, docs, corpus_dir).toArrow() for docs in (table, table.limit(0))]
+        return [
+            STAGES[stage](spark, docs, corpus_dir).toArrow() for docs in (table, table.limit(0))
+        ]
 
     odd, empty = side_by_side(apply)
     assert (len(odd) > 0, len(empty), empty.column_names) == (True, 0, odd.column_names)

@@ -65,7 +65,8 @@ def test_files_have_the_layout_asked_for(written):
     _, texts, folder, encoding = written
     files = [pq.ParquetFile(path) for path in sorted(folder.glob("tokens/*.parquet"))]
     assert len(files) > 1
-    assert [n for file in files for n in file.read()["doc_id"].to_pylist()] == list(range(len(texts)))
+    stored = [n for file in files for n in file.read()["doc_id"].to_pylist()]
+    assert stored == list(range(len(texts)))
     for file in files:
         assert file.num_row_groups > 1
         ids, tokens = (file.metadata.row_group(0).column(place) for place in (0, 4))
@@ -90,11 +91,14 @@ def test_any_range_of_the_token_stream_can_be_read(written, whole_text_ids):
 
 
 def test_odd_rows(spark, encoder, whole_text_ids, tmp_path):
-    store = TokenStore.write(odd_documents(spark), encoder, str(tmp_path), Layout(shard_bytes=10**5))
+    store = TokenStore.write(
+        odd_documents(spark), encoder, str(tmp_path), Layout(shard_bytes=10**5)
+    )
     rows = store.documents().orderBy("start").collect()
     assert [row.doc_id for row in rows] == [None, 1, 2, 3, 4, 5, 5, 6, 6, 9, 10]
-    assert [row.start for row in rows] == np.cumsum([0] + [row.n_tokens for row in rows[:-1]]).tolist()
-    assert sorted(row.token_ids for row in rows) == sorted(whole_text_ids(row[1]) for row in ODD_ROWS)
+    assert [row.start for row in rows] == [0, *(row.start + row.n_tokens for row in rows[:-1])]
+    expected = [whole_text_ids(text) for _, text, _ in ODD_ROWS]
+    assert sorted(row.token_ids for row in rows) == sorted(expected)
 
 
 def test_no_rows(spark, encoder, tmp_path):

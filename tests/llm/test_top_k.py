@@ -60,7 +60,14 @@ def test_shards_and_blocks_add_up_to_the_whole_search(spark):
 
 
 def test_odd_rows(spark):
-    rows = [(0, [1.0, -0.25]), (1, [2.0]), (1, [2.0]), (2, []), (3, [1.0, 1.0, 9.0]), (4, [0.0, 0.0])]
+    rows = [
+        (0, [1.0, -0.25]),
+        (1, [2.0]),
+        (1, [2.0]),
+        (2, []),
+        (3, [1.0, 1.0, 9.0]),
+        (4, [0.0, 0.0]),
+    ]
     unfit = [(None, [1.0]), (5, None), (6, [1.0, None]), (7, [math.nan]), (8, [-math.inf])]
     vectors = integer_vectors(with_clashing_columns(embeddings(spark, rows + unfit)), scale=2)
     found = top_k(vectors, vectors.where("vec_id IN (0, 5)"))

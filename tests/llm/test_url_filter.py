@@ -17,7 +17,7 @@ def labelled(spark, rows):
 
 def test_the_longest_fitting_rule_wins(spark):
     cases = {
-        "https://WWW.Example.ORG/es/1?x=/en/": ("www.example.org", "/es/1", "example.org/es/", BLOCK),
+        "https://M.Example.ORG/es/1?x=/en/": ("m.example.org", "/es/1", "example.org/es/", BLOCK),
         "https://example.org/en/12#top": ("example.org", "/en/12", "example.org/en/1", BLOCK),
         "https://example.org/ES/": ("example.org", "/ES/", "org/", ALLOW),
         "https://myexample.org/es/": ("myexample.org", "/es/", "org/", ALLOW),
@@ -33,7 +33,12 @@ def test_the_longest_fitting_rule_wins(spark):
 
 
 def test_equally_long_rules(spark):
-    rules = [Rule(BLOCK, "b", "/xy"), Rule(ALLOW, "a.b", "/"), Rule(BLOCK, "c", "/"), Rule(ALLOW, "c", "/")]
+    rules = [
+        Rule(BLOCK, "b", "/xy"),
+        Rule(ALLOW, "a.b", "/"),
+        Rule(BLOCK, "c", "/"),
+        Rule(ALLOW, "c", "/"),
+    ]
     found = apply_rules(pages(spark, [(1, "x://a.b/xy"), (2, "x://c/")]), rules)
     assert_same_rows(found.select("rule", "verdict"), [("a.b/", ALLOW), ("c/", BLOCK)])
 
@@ -46,7 +51,9 @@ def test_the_model_judges_sites_that_it_has_not_seen(spark):
         ("https://{0}news.test/{1}", ALLOW),
     ]
     rows = [
-        (shape.format(prose(n, 1), prose(-n, 1)), verdict) for n in range(90) for shape, verdict in shapes
+        (shape.format(prose(n, 1), prose(-n, 1)), verdict)
+        for n in range(90)
+        for shape, verdict in shapes
     ]
     model = UrlModel.fit(labelled(spark, rows[:200]), max_examples=150)
     unseen = rows[200:]
@@ -57,9 +64,17 @@ def test_the_model_judges_sites_that_it_has_not_seen(spark):
 
 
 def test_odd_rows_and_labels_of_one_kind_or_none(spark):
-    rows = [(1, None), (2, ""), (None, "://"), (4, "x://h/" + "é" * 100_000), (5, "x://h"), (5, "x://h")]
+    rows = [
+        (1, None),
+        (2, ""),
+        (None, "://"),
+        (4, "x://h/" + "é" * 100_000),
+        (5, "x://h"),
+        (5, "x://h"),
+    ]
     table = with_clashing_columns(pages(spark, rows))
-    for examples, verdict in [([], ALLOW), ([(None, BLOCK), ("x://a", None)], BLOCK), ([("", ALLOW)], ALLOW)]:
+    cases = [([], ALLOW), ([(None, BLOCK), ("x://a", None)], BLOCK), ([("", ALLOW)], ALLOW)]
+    for examples, verdict in cases:
         model = UrlModel.fit(labelled(spark, examples))
         assert [row.verdict for row in model.judge(table).collect()] == [verdict] * len(rows)
     assert model.judge(pages(spark, []), URL_RULES).isEmpty()
@@ -71,4 +86,6 @@ def test_the_sample_pages(spark, sample_dir):
     assert_matches_sql(matches, queries_sql.URL_RULE_MATCHES, sample_dir)
     verdicts = {rule.host + rule.path: rule.verdict for rule in URL_RULES}
     for row in found.collect():
-        assert row.verdict == verdicts.get(row.rule, BLOCK if row.block_probability > 0.5 else ALLOW)
+        assert row.verdict == verdicts.get(
+            row.rule, BLOCK if row.block_probability > 0.5 else ALLOW
+        )
