@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import CharDelimiterSplit
 
-from dialtally.llm.texts import binary_array, offsets_of, raw_bytes, slices
+from dialtally.llm.texts import binary_array, offsets_of, raw_bytes, row_slices, slices
 
 ID_TYPE = np.dtype("<u4")
 
@@ -78,13 +78,11 @@ class Encoder:
     def encode(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Encoded]]:
         """Rows with a ``text``, a few at a time and in their order, each time with their ids."""
         encode_window = self._encode_chunks if self.by_chunks else self._encode_whole
-        for batch in batches:
-            done = 0
-            for window in slices(batch["text"], _WINDOW_BYTES):
-                for encoded in encode_window(window):
-                    rows = batch.slice(done, len(encoded.offsets) - 1)
-                    done += len(rows)
-                    yield rows, encoded
+        for window in row_slices(batches, _WINDOW_BYTES):
+            for encoded in encode_window(window["text"]):
+                count = len(encoded.offsets) - 1
+                yield window.slice(0, count), encoded
+                window = window.slice(count)
 
     def _encode_whole(self, texts: pa.Array) -> Iterator[Encoded]:
         for part in slices(texts.fill_null(""), _SLICE_BYTES):
@@ -141,7 +139,8 @@ def _call(tokenizer: Tokenizer, texts: list[str]) -> list[list[int]]:
 def _line_up(entries: pa.Array, order: np.ndarray, borders: np.ndarray) -> Encoded:
     """Entries of packed ids in the given order, with the last entry at each text's end."""
     data, offsets = raw_bytes(entries.take(np.insert(order, borders[1:], len(entries) - 1)))
-    return Encoded(data.view(ID_TYPE), offsets[borders + np.arange(len(borders))] // ID_TYPE.itemsize)
+    between_texts = offsets[borders + np.arange(len(borders))]
+    return Encoded(data.view(ID_TYPE), between_texts // ID_TYPE.itemsize)
 
 
 def _cut(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
