@@ -85,11 +85,27 @@ def drop_near_duplicates(
     similarity: Similarity = Similarity(),
     block_shingles: int = BLOCK_SHINGLES,
 ) -> DataFrame:
-    """The rows that ``near_duplicate_groups`` keeps, with all their columns."""
-    verdicts = _verdicts(documents, similarity, block_shingles)
-    dropped = checkpoint(verdicts.where(~F.col("kept")).select("identity"))
+    """One row of each of the ``near_duplicate_groups``, with all its columns.
+
+    Of rows that repeat an id and a text, the first by their other columns stays.
+    """
+    exceptions = checkpoint(
+        _verdicts(documents, similarity, block_shingles)
+        .groupBy("identity", "kept")
+        .count()
+        .where(~F.col("kept") | (F.col("count") > 1))
+    )
     rows = documents.select(F.struct("*").alias("row"), _identity())
-    return rows.join(broadcast_if_small(dropped), "identity", "left_anti").select("row.*")
+    single = rows.join(broadcast_if_small(exceptions.select("identity")), "identity", "left_anti")
+    repeated = exceptions.where("kept").select("identity")
+    if repeated.isEmpty():
+        return single.select("row.*")
+    once = (
+        rows.join(broadcast_if_small(repeated), "identity", "left_semi")
+        .groupBy("identity")
+        .agg(F.min_by("row", F.to_json("row")).alias("row"))
+    )
+    return single.unionByName(once).select("row.*")
 
 
 def _identity() -> Column:

@@ -133,7 +133,7 @@ def test_odd_rows(spark):
     assert_same_rows(found, dropped + [(doc_id, doc_id, True) for doc_id in kept])
     remaining = drop_near_duplicates(table)
     assert remaining.columns == table.columns
-    assert sorted(row.doc_id for row in remaining.collect()) == kept
+    assert sorted(row.doc_id for row in remaining.collect()) == sorted(set(kept))
 
 
 def test_no_rows(spark):
