@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dialtally.functions.columns import computed_once
-from dialtally.storage.folders import checkpoint
+from dialtally.storage.folders import checkpoint, work_folder
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -90,7 +90,10 @@ class UrlModel:
         regression = LogisticRegression(
             family="binomial", regParam=penalty, standardization=False, maxIter=50, tol=1e-4
         )
-        return cls(regression.fit(_with_features(examples, features)))
+        # A fresh model holds on to its session, which can't always be sent to tasks.
+        path = work_folder(labelled.sparkSession, "url-model")
+        regression.fit(_with_features(examples, features)).save(path)
+        return cls(LogisticRegressionModel.load(path))
 
     def judge(self, pages: DataFrame, rules: Sequence[Rule] = ()) -> DataFrame:
         """Per row: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``block_probability``.

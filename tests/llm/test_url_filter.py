@@ -1,5 +1,8 @@
 """URL rules, and the model behind them. All URLs are made up for the tests."""
 
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
+
 from dialtally.llm import queries, queries_sql
 from dialtally.llm.queries import URL_RULES
 from dialtally.llm.url_filter import ALLOW, BLOCK, Rule, UrlModel, apply_rules
@@ -80,6 +83,12 @@ def test_odd_rows_and_labels_of_one_kind_or_none(spark):
     assert model.judge(pages(spark, []), URL_RULES).isEmpty()
 
 
+def test_the_model_works_in_a_session_that_has_observed_metrics(spark):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    model = UrlModel.fit(labelled(spark, [("x://bad", BLOCK), ("x://good", ALLOW)]))
+    assert model.judge(pages(spark, [(1, "x://bad")])).first().verdict == BLOCK
+
+
 def test_the_sample_pages(spark, sample_dir):
     found = queries.url_verdicts(spark, sample_dir)
     matches = found.select("page_id", "host", "path", "rule").collect()
