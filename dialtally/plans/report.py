@@ -25,7 +25,7 @@ from dialtally.operators import (
 from dialtally.operators.filter_lists import filter_lists
 from dialtally.operators.rollup import roll_up
 from dialtally.plans.account import Account
-from dialtally.session import cached, run_concurrently
+from dialtally.session import cached, meanwhile, run_concurrently
 from dialtally.settings import DEFAULT_SETTINGS, Settings
 from dialtally.storage.folders import checkpoint, work_folder
 from dialtally.storage.report_folder import PUBLISHED, Dataset, Report, ReportFolder
@@ -96,8 +96,10 @@ class ReportPlan(ExitStack):
 
     def datasets(self) -> Iterator[Dataset]:
         """Everything that the report holds. Each can be written while the next is planned."""
-        yield from self.core_datasets()
-        yield from self._operations_datasets()
+        # Optional sources show their faults only by being read, which needn't hold up the rest.
+        with meanwhile(self.account.spark, lambda: (self.account.rate, self.account.review_totals)):
+            yield from self.core_datasets()
+            yield from self._operations_datasets()
         yield from self._billing_datasets()
         yield self._quality_dataset()
         sums = self._rollup, self._log_months, self._agent_months, self._ledger_lines

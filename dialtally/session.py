@@ -60,6 +60,15 @@ def run_concurrently(
     return [future.result() for future in futures]
 
 
+@contextmanager
+def meanwhile(spark: SparkSession, action: Callable[[], object]) -> Iterator[None]:
+    """Run a Spark action alongside a block, which ends only when the action has."""
+    with ThreadPoolExecutor(1) as pool:
+        outcome = pool.submit(inheritable_thread_target(spark)(action))
+        yield
+        outcome.result()
+
+
 @contextmanager
 def cached(*tables: DataFrame) -> Iterator[None]:
     """Cache tables for the length of a block. Lineage is kept, so lost blocks are recomputed."""
