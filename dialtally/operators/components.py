@@ -1,16 +1,18 @@
 """Connected components of a graph that is a table of edges.
 
-This is the alternating large-star and small-star method of Kiveris et al., "Connected Components
-in MapReduce and Beyond" (2014). Chains shrink by a constant factor per pass, and the number of
-edges never grows. A node's neighbours are never gathered in one task, so hubs do no harm.
+A node's parent is its least neighbour, if that is less than the node. In each pass a node's link to
+its parent moves on to the grandparent, and any other link moves to the parents of both its ends,
+after Liu and Tarjan, "Simple Concurrent Labeling Algorithms for Connected Components" (2019).
+Chains of parents halve with each pass, and the number of links never grows. A node's neighbours
+are never gathered in one task, so hubs do no harm.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dialtally.operators.skew import with_group_figures
+from dialtally.operators.skew import BROADCAST_BYTES, measured_bytes
 from dialtally.storage.folders import checkpoint
 
 
@@ -19,43 +21,39 @@ def component_roots(edges: DataFrame) -> DataFrame:
 
     ``edges`` has two columns of one type. Direction, repeats and loops don't matter.
     """
-    left, right = map(F.col, edges.columns)
-    downward = edges.where(left != right).select(
-        F.greatest(left, right).alias("node"), F.least(left, right).alias("root")
-    )
-    links = checkpoint(downward.distinct())
-    while not _all_stars(links):
-        links = checkpoint(_small_star(_large_star(links)))
-    return links
-
-
-def _large_star(links: DataFrame) -> DataFrame:
-    """Hand each node's greater neighbours over to its least neighbour."""
-    spokes = links.union(links.select("root", "node")).toDF("hub", "neighbour")
-    return (
-        with_group_figures(spokes, "hub", "neighbour", {"least": (F.min, "neighbour")})
-        .where(F.col("neighbour") > F.col("hub"))
-        .select(F.col("neighbour").alias("node"), F.least("hub", "least").alias("root"))
-        .distinct()
-    )
-
-
-def _small_star(links: DataFrame) -> DataFrame:
-    """Link each node and its lesser neighbours to the least of them."""
-    moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
+    links = checkpoint(_downward(edges, *map(F.col, edges.columns)))
+    while True:
+        # As a table of its own, this side lets adaptive execution split a hub's part of the joins.
+        parents = checkpoint(_tangled_parents(links))
+        size = measured_bytes(parents)
+        if not size:
+            return links
+        lookup = F.broadcast(parents) if size <= BROADCAST_BYTES else parents
+        links = checkpoint(_climb(links, lookup))
+
+
+def _downward(edges: DataFrame, one: Column, other: Column) -> DataFrame:
+    """Each edge once, from its greater end, the ``node``, to its lesser, the ``root``."""
+    ends = F.greatest(one, other).alias("node"), F.least(one, other).alias("root")
+    return edges.where(one != other).select(*ends).distinct()
+
+
+def _tangled_parents(links: DataFrame) -> DataFrame:
+    """The ``parent`` of each node that has another neighbour too. Stars have no such node."""
+    upward = F.struct(F.col("root").alias("node"), F.col("node").alias("root"))
     return (
-        with_group_figures(links, "node", "root", {"least": (F.min, "root")})
-        .select(moved.alias("node"), F.col("least").alias("root"))
-        .distinct()
+        links.select(F.inline(F.array(F.struct("node", "root"), upward)))
+        .groupBy("node")
+        .agg(F.min("root").alias("parent"), F.max("root").alias("greatest"))
+        .where(F.col("parent") < F.least("node", "greatest"))
+        .select("node", "parent")
     )
 
 
-def _all_stars(links: DataFrame) -> bool:
-    """Whether every node that has a root has no other link."""
-    ends = links.unpivot([], ["node", "root"], "end", "name")
-    tangled = (
-        ends.groupBy("name")
-        .agg(F.count("*").alias("links"), F.bool_or(F.col("end") == "node").alias("has_root"))
-        .where(F.col("has_root") & (F.col("links") > 1))
-    )
-    return tangled.isEmpty()
+def _climb(links: DataFrame, parents: DataFrame) -> DataFrame:
+    """One pass. Each end stays in its tree of parents, so the components remain as they are."""
+    for end in ("node", "root"):
+        links = links.join(parents.toDF(end, f"{end}_parent"), end, "left")
+    sideways = F.col("node_parent") < F.col("root")
+    start = F.when(sideways, F.col("node_parent")).otherwise(F.col("node"))
+    return _downward(links, start, F.coalesce("root_parent", "root"))

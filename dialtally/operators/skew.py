@@ -22,8 +22,13 @@ def broadcast_if_small(lookup: DataFrame, max_bytes: int = BROADCAST_BYTES) -> D
     Spark's own estimate is the size of the files, whatever a filter leaves of them. A lookup that
     is too large is joined by shuffle, where adaptive execution splits the hot keys.
     """
-    [size] = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
-    return F.broadcast(lookup) if (size or 0) <= max_bytes else lookup
+    return F.broadcast(lookup) if measured_bytes(lookup) <= max_bytes else lookup
+
+
+def measured_bytes(table: DataFrame) -> int:
+    """The size of a table's rows as JSON; 0 only if it has none."""
+    [size] = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    return size or 0
 
 
 def with_group_figures(

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from dialtally.operators import segments
+from dialtally.operators import components, segments
 from dialtally.operators.commitment_model import expected_commitments
 from dialtally.operators.components import component_roots
 from dialtally.plans import agent_models, conformed
@@ -22,14 +22,18 @@ def flood_roots(edges):
     return [(node, root) for node, root in roots.items() if node != root]
 
 
-def test_components_of_chains_hubs_loops_and_random_edges(spark):
+@pytest.mark.parametrize("broadcast_bytes", [components.BROADCAST_BYTES, 0])
+def test_components_of_chains_hubs_loops_and_random_edges(
+    cluster_like, monkeypatch, broadcast_bytes
+):
+    monkeypatch.setattr(components, "BROADCAST_BYTES", broadcast_bytes)
     random = Random(5)
     shuffled = random.sample(range(1000, 1200), 200)
     edges = [(node, node + 1) for node in range(200)]
     edges += list(zip(shuffled, shuffled[1:], strict=False))
     edges += [(2999, node) for node in range(2000, 2300)] + [(7000, 7000), (1, 0), (0, 1)]
     edges += [(random.randrange(3000, 3400), random.randrange(3000, 3400)) for _ in range(220)]
-    found = component_roots(spark.createDataFrame(edges, "a int, b int"))
+    found = component_roots(cluster_like.createDataFrame(edges, "a int, b int"))
     assert_same_rows(found, flood_roots(edges))
 
 
