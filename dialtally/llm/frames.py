@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dialtally.operators.skew import BROADCAST_BYTES
 from dialtally.storage.folders import work_folder
 
 # What a row costs a task besides its text, so that many empty texts still make many parts.
@@ -27,6 +28,11 @@ def part_count(documents: DataFrame, part_bytes: int) -> int:
     return -(-(total or 1) // part_bytes)
 
 
+def broadcast_if_few(lookup: DataFrame, most_rows: int) -> DataFrame:
+    """Mark a lookup of a few numbers per row for broadcast, if a count of its rows allows that."""
+    return F.broadcast(lookup) if most_rows * ROW_BYTES <= BROADCAST_BYTES else lookup
+
+
 def spread(parts: Column | int, *keys: Column | str) -> Column:
     """One of ``parts`` numbers from 0, decided by the keys alone, so that retries agree."""
     return F.pmod(F.xxhash64(*keys), F.lit(parts)).cast("int")

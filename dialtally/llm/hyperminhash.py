@@ -8,6 +8,7 @@ A flag marks such registers, and estimates leave them out.
 
 from __future__ import annotations
 
+from functools import cache
 from itertools import pairwise
 
 import numpy as np
@@ -80,6 +81,7 @@ def registers_of(hashes: np.ndarray) -> np.ndarray:
     return registers.astype(REGISTER)
 
 
+@cache
 def band_width(threshold: float, miss_rate: float) -> int:
     """The most registers per band with which a pair at the threshold is missed that rarely."""
     widths = range(1, BUCKETS + 1)

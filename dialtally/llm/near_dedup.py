@@ -24,7 +24,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dialtally.functions.numbers import or_zero
-from dialtally.llm.frames import spread
+from dialtally.llm.exact_shingles import ShingleSets
+from dialtally.llm.frames import broadcast_if_few, spread
 from dialtally.llm.hyperminhash import (
     BUCKETS,
     REGISTER,
@@ -37,7 +38,7 @@ from dialtally.llm.hyperminhash import (
 from dialtally.llm.private_shingles import private_shingles
 from dialtally.llm.texts import raw_bytes
 from dialtally.operators.components import component_roots
-from dialtally.operators.skew import broadcast_if_small, with_group_figures
+from dialtally.operators.skew import broadcast_if_small
 from dialtally.storage.folders import checkpoint
 
 # A candidate is confirmed unless its estimate is this many standard errors below the threshold.
@@ -59,10 +60,29 @@ class Similarity:
     shingle_words: int = 5
     miss_rate: float = 1e-5
 
-    def shingles(self, text: bytes) -> set[tuple[bytes, ...]]:
-        """A text's runs of words, with A-Z in lower case; of a shorter text, all words as one."""
-        words = text.lower().split()
-        return set(zip(*(words[start:] for start in range(min(self.shingle_words, len(words))))))
+    @property
+    def band_width(self) -> int:
+        """How many registers make a band."""
+        return band_width(self.threshold, self.miss_rate)
+
+
+@dataclass(frozen=True)
+class _Neighbourhoods:
+    """The nodes that share a band, with the totals that size the tasks and broadcasts for them.
+
+    ``members`` has each ``node`` once per ``anchor``, with its ``load`` on a task. ``divided`` has
+    the anchors whose members need several ``blocks``.
+    """
+
+    members: DataFrame
+    divided: DataFrame
+    member_count: int
+    load: int
+    divided_load: int
+
+    def lookup(self, table: DataFrame) -> DataFrame:
+        """A narrow table of at most one row per member, as the small side of a join."""
+        return broadcast_if_few(table, self.member_count)
 
 
 def near_duplicate_groups(
@@ -124,11 +144,10 @@ def _verdicts(documents: DataFrame, similarity: Similarity, block_shingles: int)
         .select("digest", "first.identity", "first.n_shingles", "first.registers")
         .withColumn("node", F.monotonically_increasing_id())
     )
-    roots = _link_nodes(documents, nodes, similarity, block_shingles)
-    labelled = _with_component(nodes.select("node", "digest", "identity.doc_id"), roots)
-    names = with_group_figures(labelled, "component", "node", {"component_id": (F.min, "doc_id")})
+    near = _neighbourhoods(nodes, similarity, block_shingles)
+    roots = _link_nodes(near, _contents(documents, nodes, near), similarity, block_shingles)
     component_id = F.coalesce("component_id", "identity.doc_id")
-    return sketches.join(names.select("digest", "component_id"), "digest", "left").select(
+    return sketches.join(_component_ids(nodes, roots, near), "digest", "left").select(
         "identity",
         "identity.doc_id",
         "n_shingles",
@@ -137,101 +156,136 @@ def _verdicts(documents: DataFrame, similarity: Similarity, block_shingles: int)
     )
 
 
-def _link_nodes(
-    documents: DataFrame, nodes: DataFrame, similarity: Similarity, block_shingles: int
-) -> DataFrame:
-    """Each linked ``node`` with the ``root`` of its component."""
-    members = _neighbourhoods(nodes, band_width(similarity.threshold, similarity.miss_rate))
-    contents = _contents(documents, nodes.join(members.select("node"), "node", "left_semi"))
+def _neighbourhoods(
+    nodes: DataFrame, similarity: Similarity, block_shingles: int
+) -> _Neighbourhoods:
+    band = F.explode(band_keys("registers", similarity.band_width)).alias("band")
+    bands = nodes.select("node", "n_shingles", band)
+    # As a table of its own, this side lets adaptive execution split the join's crowded bands.
+    anchors = checkpoint(
+        bands.groupBy("band")
+        .agg(F.min("node").alias("anchor"), F.count("*").alias("nodes"))
+        .where(F.col("nodes") > 1)
+    )
+    members = bands.join(anchors, "band").select("anchor", "node", "n_shingles").distinct()
+    members = checkpoint(members).withColumn("load", F.col("n_shingles") + BUCKETS)
     sizes = checkpoint(
         members.groupBy("anchor").agg(
+            F.count("*").alias("members"),
+            F.sum("load").alias("total_load"),
             _blocks(F.sum("load"), block_shingles).alias("blocks"),
             F.min("n_shingles").alias("least_shingles"),
         )
     )
+    is_divided = F.col("blocks") > 1
+    divided_count, *totals = sizes.agg(
+        F.count_if(is_divided),
+        or_zero(F.sum("members")),
+        or_zero(F.sum("total_load")),
+        or_zero(F.sum(F.when(is_divided, F.col("total_load")))),
+    ).first()
+    divided = sizes.where(is_divided).select("anchor", "blocks", "least_shingles")
+    return _Neighbourhoods(members, broadcast_if_few(divided, divided_count), *totals)
+
+
+def _contents(documents: DataFrame, nodes: DataFrame, near: _Neighbourhoods) -> DataFrame:
+    """The sketch and one text of each node that is a member of a neighbourhood."""
+    wanted = nodes.join(near.lookup(near.members.select("node")), "node", "left_semi")
+    wanted = checkpoint(wanted.select("node", "identity", "n_shingles", "registers"))
+    texts = (
+        documents.select(_identity(), "text")
+        .join(near.lookup(wanted.select("identity")), "identity", "left_semi")
+        .dropDuplicates(["identity"])
+    )
+    return checkpoint(wanted.join(texts, "identity").drop("identity"))
+
+
+def _link_nodes(
+    near: _Neighbourhoods, contents: DataFrame, similarity: Similarity, block_shingles: int
+) -> DataFrame:
+    """Each linked ``node`` with the ``root`` of its component."""
     search = partial(_search, contents, similarity, block_shingles)
-    roots = component_roots(search(_tiles_within_blocks(members, sizes)))
-    divided = sizes.where(F.col("blocks") > 1)
-    if divided.isEmpty():
+    roots = component_roots(search(_tiles_within_blocks(near.members, near.divided), near.load))
+    if not near.divided_load:
         return roots
-    linkable = _linkable(checkpoint(members.join(divided, "anchor")), contents, similarity)
-    tiles = _tiles_between_blocks(checkpoint(_with_component(linkable, roots)), block_shingles)
-    links = checkpoint(search(tiles))
+
+    crowded = near.members.join(near.divided, "anchor")
+    texts = contents.join(near.lookup(crowded.select("node")), "node", "left_semi")
+    private = private_shingles(texts, similarity.shingle_words, near.divided_load)
+    linkable = _linkable(crowded, private, similarity.threshold)
+    labelled = checkpoint(_with_component(linkable, near.lookup(roots)))
+    tiles, load = _tiles_between_blocks(labelled, block_shingles)
+    if not load:
+        return roots
+    links = checkpoint(search(tiles, load))
     return roots if links.isEmpty() else component_roots(roots.union(links))
 
 
-def _neighbourhoods(nodes: DataFrame, width: int) -> DataFrame:
-    """Each ``node`` that shares a band, once per ``anchor``, with its ``load`` on a task."""
-    band = F.explode(band_keys("registers", width)).alias("band")
-    bands = nodes.select("node", "n_shingles", band)
-    # As a table of its own, this side lets adaptive execution split the join's crowded bands.
-    anchors = checkpoint(
-        bands.groupBy("band")
-        .agg(F.min("node").alias("anchor"), F.count("*").alias("nodes"))
+def _component_ids(nodes: DataFrame, roots: DataFrame, near: _Neighbourhoods) -> DataFrame:
+    """Each node's ``digest``, with the least id in its component as ``component_id``."""
+    ids = nodes.select("node", "digest", "identity.doc_id")
+    labelled = _with_component(ids, near.lookup(roots))
+    # Where this is too large to broadcast, the checkpoint lets a large component's join be split.
+    names = checkpoint(
+        labelled.groupBy("component")
+        .agg(F.min("doc_id").alias("least_id"), F.count("*").alias("nodes"))
         .where(F.col("nodes") > 1)
     )
-    members = bands.join(anchors, "band").select("anchor", "node", "n_shingles").distinct()
-    return checkpoint(members).withColumn("load", F.col("n_shingles") + BUCKETS)
+    named = labelled.join(near.lookup(names), "component", "left")
+    return named.select("digest", F.coalesce("least_id", "doc_id").alias("component_id"))
 
 
-def _contents(documents: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The sketch and one text of each of the given nodes."""
-    nodes = checkpoint(nodes.select("node", "identity", "n_shingles", "registers"))
-    texts = (
-        documents.select(_identity(), "text")
-        .join(broadcast_if_small(nodes.select("identity")), "identity", "left_semi")
-        .dropDuplicates(["identity"])
-    )
-    return checkpoint(nodes.join(texts, "identity").drop("identity"))
-
-
-def _linkable(members: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame:
+def _linkable(members: DataFrame, private: DataFrame, threshold: float) -> DataFrame:
     """The members that would reach the threshold if their smallest neighbour had all they share."""
-    texts = checkpoint(contents.select("node", "text").join(members, "node", "left_semi"))
-    private = checkpoint(private_shingles(texts, similarity.shingle_words))
     most_shared = F.col("n_shingles") - or_zero("private")
     least_union = or_zero("private") + F.greatest(most_shared, "least_shingles")
     return (
         members.join(private, "node", "left")
-        .where(most_shared >= F.floor(least_union * similarity.threshold))
+        .where(most_shared >= F.floor(least_union * threshold))
         .select("anchor", "node", "load")
     )
 
 
-def _tiles_within_blocks(members: DataFrame, sizes: DataFrame) -> DataFrame:
+def _tiles_within_blocks(members: DataFrame, divided: DataFrame) -> DataFrame:
     """One tile per block, each with the anchor added."""
     blocks = F.when(F.col("node") == F.col("anchor"), F.sequence(F.lit(0), F.col("blocks") - 1))
     block = F.explode(blocks.otherwise(F.array(spread(F.col("blocks"), "node"))))
-    placed = members.join(sizes, "anchor").withColumn("block", block)
+    sized = members.join(divided, "anchor", "left").fillna({"blocks": 1})
+    placed = sized.withColumn("block", block)
     return _tiled(placed.withColumns({"component": F.col("node"), "partner": F.col("block")}))
 
 
-def _tiles_between_blocks(members: DataFrame, block_shingles: int) -> DataFrame:
-    """The tiles that pair everything outside a neighbourhood's core with all its members."""
-    core_load = F.max("load")
+def _tiles_between_blocks(members: DataFrame, block_shingles: int) -> tuple[DataFrame, int]:
+    """The tiles that pair all outside a neighbourhood's core with its members, and their load."""
+    core, rest = F.col("core_blocks"), F.col("rest_blocks")
+    core_load, rest_load = F.col("core_load"), F.col("rest_load")
     shapes = checkpoint(
         members.groupBy("anchor", "component")
         .agg(F.sum("load").alias("load"))
         .groupBy("anchor")
         .agg(
             F.max_by("component", "load").alias("core"),
-            _blocks(core_load, block_shingles).alias("core_blocks"),
-            _blocks(F.sum("load") - core_load, block_shingles).alias("rest_blocks"),
+            F.max("load").alias("core_load"),
+            (F.sum("load") - F.max("load")).alias("rest_load"),
         )
-        .where(F.col("rest_blocks") > 0)
+        .where(rest_load > 0)
+        .withColumn("core_blocks", _blocks(core_load, block_shingles))
+        .withColumn("rest_blocks", _blocks(rest_load, block_shingles))
     )
-    core, rest = F.col("core_blocks"), F.col("rest_blocks")
+    tile_load = F.sum(core_load * rest + rest_load * (rest + core))
+    count, load = shapes.agg(F.count("*"), or_zero(tile_load)).first()
+
     in_core = F.col("component") == F.col("core")
     block = F.when(in_core, rest + spread(core, "node")).otherwise(spread(rest, "node"))
     partners = F.sequence(F.lit(0), F.when(in_core, rest).otherwise(rest + core) - 1)
-    placed = members.join(shapes, "anchor").withColumn("block", block)
-    return _tiled(placed.withColumn("partner", F.explode(partners)))
+    placed = members.join(broadcast_if_few(shapes, count), "anchor").withColumn("block", block)
+    return _tiled(placed.withColumn("partner", F.explode(partners))), load
 
 
 def _tiled(placed: DataFrame) -> DataFrame:
     low, high = F.least("block", "partner"), F.greatest("block", "partner")
     tiles = placed.withColumns({"low": low, "high": high})
-    return tiles.select(*_TILE, "block", "node", "component", "load")
+    return tiles.select(*_TILE, "block", "node", "component")
 
 
 def _blocks(load: Column, block_shingles: int) -> Column:
@@ -244,31 +298,29 @@ def _with_component(nodes: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def _search(
-    contents: DataFrame, similarity: Similarity, block_shingles: int, tiles: DataFrame
+    contents: DataFrame, similarity: Similarity, block_shingles: int, tiles: DataFrame, load: int
 ) -> DataFrame:
-    width = band_width(similarity.threshold, similarity.miss_rate)
-    tiles = checkpoint(tiles)
     # Near copies compress so well that tasks sized by their bytes would be far too long.
-    [tasks] = tiles.agg(_blocks(F.sum("load"), _BLOCKS_PER_TASK * block_shingles)).first()
+    tasks = load // (_BLOCKS_PER_TASK * block_shingles) + 1
     return (
         tiles.join(contents, "node")
-        .repartition(tasks or 1, *_TILE)
+        .repartition(tasks, *_TILE)
         .groupBy(*_TILE)
-        .applyInArrow(lambda tile: _spanning_links(tile, similarity, width), "node long, root long")
+        .applyInArrow(lambda tile: _spanning_links(tile, similarity), "node long, root long")
     )
 
 
-def _spanning_links(tile: pa.Table, similarity: Similarity, width: int) -> pa.Table:
+def _spanning_links(tile: pa.Table, similarity: Similarity) -> pa.Table:
     """Links that connect all components of a tile between which there is a similar pair."""
     registers = raw_bytes(tile["registers"].combine_chunks())[0].view(REGISTER).reshape(-1, BUCKETS)
-    codes = band_codes(registers, width)
+    codes = band_codes(registers, similarity.band_width)
     sizes, blocks = tile["n_shingles"].to_numpy(), tile["block"].to_numpy()
     one_block = tile["low"][0] == tile["high"][0]
     before = tile["component"].to_numpy()
     components = before.copy()
-    shingles = cache(lambda row: similarity.shingles(tile["text"][row].as_buffer().to_pybytes()))
+    full_sets = cache(lambda: ShingleSets(tile["text"].combine_chunks(), similarity.shingle_words))
     threshold = similarity.threshold
-    numerator, denominator = Fraction(str(threshold)).as_integer_ratio()
+    numerator, denominator = Fraction(threshold).limit_denominator().as_integer_ratio()
 
     for row in range(1, len(tile)):
         apart = (components[:row] != components[row]) & (one_block | (blocks[:row] != blocks[row]))
@@ -280,13 +332,15 @@ def _spanning_links(tile: pa.Table, similarity: Similarity, width: int) -> pa.Ta
             registers[row], sizes[row], registers[others], sizes[others]
         )
         margin = _SCREEN_ERRORS * np.sqrt(threshold * (1 - threshold) / used) + 1 / used
-        for other in others[estimates >= threshold - margin].tolist():
-            if components[other] == components[row]:
-                continue
-            shared = len(shingles(row) & shingles(other))
-            union = len(shingles(row)) + len(shingles(other)) - shared
-            if shared * denominator >= union * numerator:
+        likely = estimates >= threshold - margin
+        # The likeliest goes first and alone, since one link settles its whole component.
+        waiting, at_once = others[likely][np.argsort(-estimates[likely])], 1
+        while len(waiting):
+            tried, waiting, at_once = waiting[:at_once], waiting[at_once:], 32 * at_once
+            shared, union = full_sets().overlaps(row, tried)
+            for other in tried[shared * denominator >= union * numerator].tolist():
                 low, high = sorted(components[[row, other]])
                 components[components == high] = low
+            waiting = waiting[components[waiting] != components[row]]
     moved = components != before
     return pa.table({"node": before[moved], "root": components[moved]})

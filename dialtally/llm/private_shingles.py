@@ -14,20 +14,21 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dialtally.llm.frames import part_count
 from dialtally.llm.hyperminhash import shingle_sets
 from dialtally.llm.texts import offsets_of, row_slices
 
-# The text whose shingles make up one range.
-_RANGE_BYTES = 16 * 2**20
+RANGE_SHINGLES = 4_000_000
 
 # The owner of a shingle that several texts have.
 _SHARED = -1
 
 
-def private_shingles(texts: DataFrame, shingle_words: int) -> DataFrame:
-    """Per ``node``, how many shingles of its ``text`` are ``private``; no row if none is."""
-    range_count = part_count(texts, _RANGE_BYTES)
+def private_shingles(texts: DataFrame, shingle_words: int, most_shingles: int) -> DataFrame:
+    """Per ``node``, how many shingles of its ``text`` are ``private``; no row if none is.
+
+    ``most_shingles`` bounds the shingles of all texts together, and only sizes the tasks.
+    """
+    range_count = most_shingles // RANGE_SHINGLES + 1
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in row_slices(batches):

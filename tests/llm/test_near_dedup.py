@@ -5,11 +5,13 @@ import re
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from dialtally.llm import hyperminhash, queries, queries_sql
+from dialtally.llm import frames, hyperminhash, queries, queries_sql
+from dialtally.llm.exact_shingles import ShingleSets
 from dialtally.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicate_groups
-from dialtally.llm.private_shingles import private_shingles
+from dialtally.llm.private_shingles import RANGE_SHINGLES, private_shingles
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.llm.corpora import (
     LONG_TEXT_WORDS,
@@ -20,11 +22,13 @@ from tests.llm.corpora import (
 )
 
 
+def shingles_of(text):
+    words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+    return {tuple(words[n : n + 5]) for n in range(max(len(words) - 4, 1))} - {()}
+
+
 def brute_force(rows, percent):
-    sets = {}
-    for doc_id, text in rows:
-        words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text))
-        sets[doc_id] = {tuple(words[n : n + 5]) for n in range(max(len(words) - 4, 1))} - {()}
+    sets = {doc_id: shingles_of(text) for doc_id, text in rows}
     names = {doc_id: doc_id for doc_id in sets}
     for one, other in combinations(sets, 2):
         shared, union = sets[one] & sets[other], sets[one] | sets[other]
@@ -86,8 +90,31 @@ def test_expected_collisions_are_those_of_disjoint_sets():
     assert found == pytest.approx(expected, rel=0.1)
 
 
-@pytest.mark.parametrize("block_shingles", [250_000, 2_000])
-def test_groups_are_those_of_comparing_every_pair(spark, block_shingles):
+@pytest.mark.parametrize(
+    "texts",
+    [
+        [None, " "],
+        ["a b", "A\tB ", None, "b a", "a", "a b c", "a b c d e", "", "x " * 4, "x " * 9, "É", "é"],
+        [edited(prose(0, 60), seed % 4, seed) for seed in range(12)],
+    ],
+    ids=["blank", "short", "edited"],
+)
+def test_overlaps_are_those_of_plain_sets(texts):
+    sets, plain = ShingleSets(pa.array(texts), 5), list(map(shingles_of, texts))
+    for row, own in enumerate(plain):
+        found = zip(*sets.overlaps(row, np.arange(len(texts))))
+        assert list(found) == [(len(own & other), len(own | other)) for other in plain]
+
+
+@pytest.mark.parametrize(
+    ("block_shingles", "broadcast"), [(250_000, True), (2_000, True), (2_000, False)]
+)
+def test_groups_are_those_of_comparing_every_pair(
+    spark, request, monkeypatch, block_shingles, broadcast
+):
+    if not broadcast:
+        request.getfixturevalue("cluster_like")
+        monkeypatch.setattr(frames, "BROADCAST_BYTES", 0)
     crowd = [edited(prose(0, 150), seed % 5, seed) for seed in range(100)]
     offshoots = [edited(text, 1, 500 + n) for n, text in enumerate(crowd[:40])]
     sharing_a_passage = [f"{prose(1, 100)} {prose(n, 8 + n % 20)}" for n in range(10, 50)]
@@ -102,10 +129,11 @@ def test_groups_are_those_of_comparing_every_pair(spark, block_shingles):
     assert_same_rows(found, brute_force(rows, 85))
 
 
-def test_private_shingles_are_those_of_one_text_only(spark):
+@pytest.mark.parametrize("most_shingles", [9, 3 * RANGE_SHINGLES])
+def test_private_shingles_are_those_of_one_text_only(spark, most_shingles):
     rows = [(0, "a b c d"), (1, "A b x"), (2, "c d"), (3, "y y y y")]
     texts = spark.createDataFrame(rows, "node long, text string")
-    assert_same_rows(private_shingles(texts, shingle_words=2), [(0, 1), (1, 1), (3, 1)])
+    assert_same_rows(private_shingles(texts, 2, most_shingles), [(0, 1), (1, 1), (3, 1)])
 
 
 def test_a_pair_exactly_at_the_threshold_is_linked(spark):
