@@ -6,12 +6,17 @@ buckets that they overfill, and rewrites only the buckets that they touch. The t
 bucket walks its key range in order, chains the texts that share a key and compares their bytes, so
 a collision never merges different texts. Copies are merged where they are read, before the
 shuffle, so a text with any number of them costs its owner one row per input partition.
+
+Most texts are alone with their key and have nothing to be compared with. They are written to a
+shelf by the task that reads them, and their entry only says where. Once a second row has the key,
+the text moves into its bucket for good, and its row on the shelf no longer counts.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from contextlib import ExitStack
 from typing import Any
 
 import numpy as np
@@ -31,6 +36,12 @@ _BITS_PER_MEASUREMENT = 6
 # A key counts for at most this part of a bucket, since no split could make its text smaller.
 _LEAST_KEYS_PER_BUCKET = 16
 
+# Texts whose keys agree in so many leading bits leave the shelves together. They have one bucket.
+_PREFIX_BITS = MAX_DEPTH + 1
+
+# Writing the shelf is the largest part of an addition, so it takes a fast level.
+_SHELF_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": 1}
+
 
 class TextIndex:
     """The index at ``path``. It has one writer at a time, and a change appears whole or not at all.
@@ -54,31 +65,47 @@ class TextIndex:
         self.key_bits = self._manifest["key_bits"] if self._manifest else key_bits
 
     def add(self, documents: DataFrame) -> TextIndex:
-        """Insert every row. All additions need the same columns; an empty one adds nothing."""
+        """Insert every row. All additions need the same columns; an empty one adds nothing.
+
+        ``documents`` is read several times, and must give the same rows each time.
+        """
         buckets = self.bucket_folders()
         directory = Directory(buckets)
         arrivals = self._entries_of(documents)
-        sizes = folders.checkpoint(self._sizes(arrivals))
-        owners = sizes.select(directory.bucket_of(F.col("key"))).distinct()
-        touched = [bucket for (bucket,) in owners.collect()]
-        residents = self._read(arrivals.schema, [buckets.pop(bucket) for bucket in touched])
-        filled = self._make_room(directory, touched, sizes.union(self._sizes(residents)))
-
-        generation = f"buckets/{folders.unique_name()}"
-        entries = _merged(arrivals).unionByName(residents)
-        bucket = directory.bucket_of(F.col("key"))
-        (
-            _merged(entries.repartitionById(max(len(filled), 1), bucket))
-            .withColumns({"text_sha256": _digest(), "bucket": bucket})
-            .write.parquet(f"{self.path}/{generation}", partitionBy="bucket", compression="zstd")
-        )
+        name = folders.unique_name()
+        generation, shelf = f"buckets/{name}", f"shelves/{name}"
+        with ExitStack() as scratch:
+            sizes = scratch.enter_context(folders.scratch_table(self._sizes(arrivals)))
+            owners = sizes.select(directory.bucket_of(F.col("key"))).distinct()
+            touched = [bucket for (bucket,) in owners.collect()]
+            residents = self._read(arrivals.schema, [buckets.pop(bucket) for bucket in touched])
+            keys = _per_key(sizes.union(self._sizes(residents, settled=~_is_shelved())))
+            keys = scratch.enter_context(folders.scratch_table(keys))
+            filled = self._make_room(directory, touched, keys)
+
+            contested = keys.where("contested")
+            rivals, loners = _divide(arrivals, contested)
+            entries = (
+                _merged(rivals)
+                .unionByName(self._recall(residents, contested))
+                .unionByName(self._shelve(loners, shelf), allowMissingColumns=True)
+            )
+            bucket = directory.bucket_of(F.col("key"))
+            digest = F.coalesce("text_sha256", _digest())
+            (
+                _merged(entries.repartitionById(max(len(filled), 1), bucket))
+                .withColumns({"text_sha256": digest, "bucket": bucket})
+                .write.partitionBy("bucket")
+                .parquet(f"{self.path}/{generation}", compression="zstd")
+            )
         for number, size in filled.items():
             buckets[number] = f"{generation}/bucket={number}" if size else None
         content = {
             "key_bits": self.key_bits,
             "columns": documents.columns,
-            "schema": arrivals.withColumn("text_sha256", _digest()).schema.jsonValue(),
+            "schema": arrivals.schema.jsonValue(),
             "buckets": buckets,
+            "shelves": [*self._shelves(), shelf],
         }
         add_manifest(self.spark, self.path, content, self._manifest)
         self._manifest = latest_manifest(self.spark, self.path)
@@ -90,7 +117,7 @@ class TextIndex:
         Repeated rows all count in the group's size, and all are ``kept`` if their id stays. A
         text that was never added has no ``keep_id`` and a group of 0. Other columns are ignored.
         """
-        keep_id = F.col("row.doc_id").alias("keep_id")
+        keep_id = F.coalesce("row.doc_id", "shelved.doc_id").alias("keep_id")
         groups = self._entries().select("text_sha256", keep_id, "copies")
         probes = documents.select("doc_id", _digest().alias("text_sha256"))
         return probes.join(groups, "text_sha256", "left").select(
@@ -105,7 +132,9 @@ class TextIndex:
         """The one row that stays of each text, with all its columns as they came."""
         names = self._state()["columns"]
         columns = (name if name == "text" else F.col("row")[name].alias(name) for name in names)
-        return self._entries().select(*columns)
+        settled = self._entries().where(~_is_shelved())
+        _, shelved = _divide(self._read(settled.schema, self._shelves()), settled)
+        return settled.union(shelved).select(*columns)
 
     def bucket_folders(self) -> dict[int, str | None]:
         """Every bucket, with its folder below the index's path; None if it is empty."""
@@ -117,9 +146,13 @@ class TextIndex:
             raise FileNotFoundError(f"Nothing has been added to an index at {self.path}")
         return self._manifest
 
+    def _shelves(self) -> list[str]:
+        return (self._manifest or {}).get("shelves", [])
+
     def _entries(self) -> DataFrame:
         schema = StructType.fromJson(self._state()["schema"])
-        return self._read(schema, list(self.bucket_folders().values()))
+        entries = self._read(schema, list(self.bucket_folders().values()))
+        return entries if self._shelves() else _unshelved(entries)
 
     def _read(self, schema: StructType, names: list[str | None]) -> DataFrame:
         paths = [f"{self.path}/{name}" for name in names if name]
@@ -127,22 +160,42 @@ class TextIndex:
 
     def _entries_of(self, documents: DataFrame) -> DataFrame:
         bits = F.shiftrightunsigned(F.xxhash64(text_or_empty()), 64 - self.key_bits)
-        return documents.select(
+        entries = documents.select(
             F.shiftleft(bits, KEY_BITS - self.key_bits).alias("key"),
             "text",
             F.struct("*").dropFields("text").alias("row"),
             F.lit(1).cast("long").alias("copies"),
+            F.lit(None).cast("string").alias("text_sha256"),
         )
+        return _unshelved(entries)
 
-    def _sizes(self, entries: DataFrame) -> DataFrame:
+    def _sizes(self, entries: DataFrame, settled: Column | bool = False) -> DataFrame:
+        """Each entry's key, the room for its text, and whether that is in a bucket already."""
         most = -(-self.bucket_bytes // _LEAST_KEYS_PER_BUCKET)
-        return entries.select("key", F.least(text_bytes(), F.lit(most)).alias("bytes"))
+        size = F.least(F.coalesce("shelved.bytes", text_bytes()), F.lit(most))
+        return entries.select("key", size.alias("bytes"), F.lit(settled).alias("settled"))
+
+    def _shelve(self, loners: DataFrame, shelf: str) -> DataFrame:
+        """Write rows to a new shelf without a shuffle, and return entries that point to them."""
+        rows = loners.drop("shelved").withColumns({"text_sha256": _digest(), "bytes": text_bytes()})
+        rows.write.options(**_SHELF_OPTIONS).parquet(f"{self.path}/{shelf}")
+        place = _place(F.concat(F.lit(f"{shelf}/"), "_metadata.file_name"), F.col("bytes"))
+        written = self._read(rows.schema, [shelf])
+        return written.select("key", "copies", "text_sha256", place.alias("shelved"))
+
+    def _recall(self, residents: DataFrame, contested: DataFrame) -> DataFrame:
+        """The residents, with the texts of contested ones fetched from the files that hold them."""
+        if not self._shelves():
+            return residents
+        wanted, others = _divide(residents.where(_is_shelved()), contested)
+        files = [file for (file,) in wanted.select("shelved.file").distinct().collect()]
+        fetched, _ = _divide(self._read(residents.schema, files), wanted)
+        return residents.where(~_is_shelved()).union(others).union(fetched)
 
     def _make_room(
-        self, directory: Directory, buckets: list[int], sizes: DataFrame
+        self, directory: Directory, buckets: list[int], key_sizes: DataFrame
     ) -> dict[int, int]:
         """Split buckets until none is overfull, and return the bytes of those that result."""
-        key_sizes = sizes.groupBy("key").agg(F.max("bytes").alias("bytes"))
         filled = {}
         while buckets:
             depth = min(directory.depth + _BITS_PER_MEASUREMENT, MAX_DEPTH, self.key_bits)
@@ -167,6 +220,41 @@ def _digest() -> Column:
     return F.sha2(text_or_empty(), 256)
 
 
+def _place(file: Column, size: Column) -> Column:
+    """What an entry keeps of a row that lies on a shelf."""
+    return F.struct(file.alias("file"), size.alias("bytes"), F.col("row.doc_id").alias("doc_id"))
+
+
+def _unshelved(entries: DataFrame) -> DataFrame:
+    nowhere = F.when(F.lit(False), _place(F.lit(""), text_bytes()))
+    return entries.withColumn("shelved", nowhere)
+
+
+def _is_shelved() -> Column:
+    return F.col("shelved.file").isNotNull()
+
+
+def _per_key(sizes: DataFrame) -> DataFrame:
+    """Each key's ``bytes``, and whether it is ``contested``: its texts belong in the bucket."""
+    contested = (F.count("*") > 1) | F.bool_or("settled")
+    return sizes.groupBy("key").agg(F.max("bytes").alias("bytes"), contested.alias("contested"))
+
+
+def _divide(entries: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The entries that share their key's prefix with one of ``keys``, and all others.
+
+    No entry moves. The prefixes are broadcast as a bitmap, which has at most 2**19 words however
+    many keys there are. A fuller bitmap only sends more texts to their buckets.
+    """
+    prefix = F.shiftright("key", KEY_BITS - _PREFIX_BITS)
+    word = F.shiftright(prefix, 6)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (prefix % 64).cast("int"))
+    bitmap = keys.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    probed = entries.join(F.broadcast(bitmap), word == F.col("word"), "left")
+    is_set = F.coalesce(F.col("bits").bitwiseAND(bit), F.lit(0)) != 0
+    return probed.where(is_set).drop("word", "bits"), probed.where(~is_set).drop("word", "bits")
+
+
 def _merged(entries: DataFrame) -> DataFrame:
     """One entry per distinct text of each partition."""
     preference = [F.desc_nulls_last("row.doc_id"), F.isnull("text"), F.to_json("row")]

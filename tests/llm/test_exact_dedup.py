@@ -1,15 +1,16 @@
 """The extendible-hash index of texts."""
 
 from collections import defaultdict
-from hashlib import sha256
+from hashlib import sha256, shake_128
 
 import pytest
 
-from dialtally.llm import queries, queries_sql
+from dialtally.llm import exact_dedup, queries, queries_sql
 from dialtally.llm.exact_dedup import TextIndex
 from dialtally.llm.hash_directory import Directory
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.llm.corpora import ODD_ROWS, documents, prose, with_clashing_columns
+from tests.task_metrics import task_totals
 
 
 def brute_force(rows):
@@ -60,6 +61,31 @@ def test_additions_split_overfull_buckets_and_leave_untouched_ones_alone(spark,
     assert_same_rows(found, [*brute_force(rows), stranger])
 
 
+def test_texts_without_a_copy_are_not_shuffled(spark, tmp_path):
+    # Made-up texts of hex digits, which a shuffle can't compress.
+    rows = [(n, shake_128(str(n % 190).encode()).hexdigest(10_000)) for n in range(200)]
+    table = documents(spark, rows)
+    with task_totals(spark) as totals:
+        index = TextIndex(spark, str(tmp_path), bucket_bytes=2**20).add(table)
+        assert_same_rows(index.verdicts(table), list(brute_force(rows)))
+        assert_same_rows(index.documents().select("doc_id", "text"), rows[10:])
+    assert totals["shuffled_bytes"] < sum(len(text) for _, text in rows) / 4
+
+
+@pytest.mark.parametrize("prefix_bits", [7, 25])
+def test_later_copies_meet_the_texts_of_every_addition(spark, tmp_path, monkeypatch, prefix_bits):
+    monkeypatch.setattr(exact_dedup, "_PREFIX_BITS", prefix_bits)
+    rows = []
+    for first_id, seeds in [(500, [*range(60), 0, 1]), (0, range(40, 90)), (900, range(0, 150, 3))]:
+        added = [(first_id + n, prose(seed, 10) if seed else None) for n, seed in enumerate(seeds)]
+        index = TextIndex(spark, str(tmp_path), key_bits=9).add(documents(spark, added))
+        rows += added
+        expected = list(brute_force(rows))
+        assert_same_rows(index.verdicts(documents(spark, rows)), expected)
+        kept = {(keep, dict(rows)[keep]) for _, keep, *_ in expected}
+        assert_same_rows(index.documents().select("doc_id", "text"), list(kept))
+
+
 def test_odd_rows(spark, tmp_path):
     rows = [*ODD_ROWS, (None, "One"), (4, "One", "zines"), (30, None)]
     table = with_clashing_columns(documents(spark, rows))
