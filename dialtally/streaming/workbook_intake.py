@@ -19,6 +19,9 @@ DELIVERY = ["source", "digest"]
 # Stands for the source of a file that lies directly in the inbox.
 NO_SOURCE = ""
 
+# A broadcast passes through the driver, so more keys than these are joined by shuffle.
+MOST_BROADCAST_KEYS = FILES_PER_BATCH
+
 SCHEMAS = {
     "cells": "row_no int, col_no int, header string, cell_text string",
     "quarantine": "path string, status string, reason string, content binary",
@@ -32,8 +35,8 @@ class WorkbookIntake(StreamJob):
     Three tables grow by appending, each keyed by source and digest: the ``cells`` of loaded
     deliveries, a ``quarantine`` of the others, and one of the ``receipts`` for each file. Receipts
     are written last, so a batch that is run again finds the same deliveries new. Files must appear
-    whole, by renaming. Their bytes are never shuffled: a batch has a bounded number of deliveries,
-    and only the keys of those are broadcast.
+    whole, by renaming. A batch of the usual size broadcasts its keys, and shuffles neither bytes
+    nor stored keys. A larger one is joined by shuffle, with its bytes spread by path.
     """
 
     def table(self, name: str) -> StoredTable:
@@ -69,30 +72,32 @@ class WorkbookIntake(StreamJob):
             return
         known_empty = receipts.read().where(F.col("digest") == F.sha2(F.lit(b""), 256))
         empty = workbook_files.empty_files(self.spark, inbox).join(known_empty, "path", "left_anti")
-        files = files.union(empty).fillna({"source": NO_SOURCE})
+        files = workbook_files.bundled(files).union(empty).fillna({"source": NO_SOURCE})
         digests = files.select("path", "source", F.sha2("content", 256).alias("digest"))
         with scratch_table(digests) as arrivals:
             deliveries = arrivals.groupBy(*DELIVERY).agg(F.min("path").alias("path"))
-            with scratch_table(_not_yet_in(receipts, deliveries)) as new:
-                new_files = files.join(F.broadcast(new), ["path", "source"])
-                self._store(arrivals, new_files, batch)
+            join = "broadcast" if arrivals.count() <= MOST_BROADCAST_KEYS else "merge"
+            with scratch_table(_not_yet_in(receipts, deliveries, join)) as new:
+                new_files = files.join(new.hint(join), ["path", "source"])
+                self._store(arrivals, new_files, batch, join)
 
-    def _store(self, arrivals: DataFrame, new_files: DataFrame, batch: Batch) -> None:
+    def _store(self, arrivals: DataFrame, new_files: DataFrame, batch: Batch, join: str) -> None:
         quarantine = self.table("quarantine")
         sheets = workbooks.read_sheets(new_files)
-        outcomes = sheets.groupBy(*DELIVERY, "status", "reason").agg(
+        outcomes = sheets.groupBy(*DELIVERY, "path", "status", "reason").agg(
             F.sum(F.size("cells")).alias("data_rows")
         )
-        failures = _not_yet_in(quarantine, outcomes.where(F.col("status") != workbooks.LOADED))
-        with cached(sheets):
+        with cached(sheets), scratch_table(outcomes) as outcomes:
             self.table("cells").append(workbooks.cells(sheets, *DELIVERY), batch)
+            unloaded = outcomes.where(F.col("status") != workbooks.LOADED)
+            failures = _not_yet_in(quarantine, unloaded, join)
             if not failures.isEmpty():
-                quarantine.append(new_files.join(F.broadcast(failures), DELIVERY))
-            receipts = arrivals.join(F.broadcast(outcomes), DELIVERY, "left")
+                quarantine.append(new_files.join(failures.hint(join), [*DELIVERY, "path"]))
+            receipts = arrivals.join(outcomes.drop("path").hint(join), DELIVERY, "left")
             self.table("receipts").append(receipts, batch)
 
 
-def _not_yet_in(table: StoredTable, deliveries: DataFrame) -> DataFrame:
-    """The deliveries of a batch that a table lacks. Its keys are scanned, but not shuffled."""
-    known = table.read().join(F.broadcast(deliveries), DELIVERY, "left_semi")
-    return deliveries.join(known.select(*DELIVERY).distinct(), DELIVERY, "left_anti")
+def _not_yet_in(table: StoredTable, deliveries: DataFrame, join: str) -> DataFrame:
+    """The deliveries of a batch that a table lacks. ``join`` is the hint for the batch's keys."""
+    known = table.read().join(deliveries.hint(join), DELIVERY, "left_semi")
+    return deliveries.join(known.select(*DELIVERY).distinct().hint(join), DELIVERY, "left_anti")

@@ -15,6 +15,7 @@ from dialtally.plans.account import Account
 from dialtally.plans.upkeep import start_stream
 from dialtally.settings import DEFAULT_SETTINGS
 from dialtally.storage import stored_table
+from dialtally.streaming import workbook_intake
 from dialtally.streaming.attribution import AttributionStream
 from dialtally.streaming.branch_billing import BranchBillingStream
 from dialtally.streaming.campaign_funnel import CampaignFunnelStream
@@ -25,6 +26,7 @@ from dialtally.streaming.workbook_intake import WorkbookIntake
 from tests import builders as build
 from tests import odd_tables
 from tests.comparison import assert_same_rows
+from tests.task_metrics import task_totals
 from tests.workbook_builder import drop_file, sheet, workbook
 
 
@@ -228,3 +230,22 @@ def test_each_distinct_workbook_is_ingested_once(harness):
     assert_same_rows(job.table("cells").read().select("row_no", "cell_text"), [(2, "1"), (4, "2")])
     held = job.table("quarantine").read().select("source", "content")
     assert_same_rows(held, [("leads", damaged), ("sales", content), ("sales", b""), ("", content)])
+
+
+def test_a_large_batch_of_workbooks_sends_little_to_the_driver(spark, tmp_path):
+    count = 3_000
+    contents = [workbook({"a": sheet(["N"], [1], [2])}), b"made-up damage", b""]
+    for number in range(count):
+        drop_file(tmp_path / "inbox", "leads", f"{number}.xlsx", contents[number % 3])
+    job = WorkbookIntake(spark, str(tmp_path / "job"), DEFAULT_SETTINGS)
+    with task_totals(spark) as totals:
+        await_all(job.start(str(tmp_path / "inbox"), files_per_batch=count))
+    unreadable = [(number, "leads", "unreadable", 1_000, 0) for number in (1, 2)]
+    assert_same_rows(job.result(), [(0, "leads", "loaded", 1_000, 2), *unreadable])
+    assert totals["tasks"] < count / 2
+    assert totals["result_bytes"] < 1_000 * count + 50_000 * spark.sparkContext.defaultParallelism
+
+
+def test_batches_that_are_joined_by_shuffle_ingest_each_workbook_once(harness, monkeypatch):
+    monkeypatch.setattr(workbook_intake, "MOST_BROADCAST_KEYS", 0)
+    test_each_distinct_workbook_is_ingested_once(harness)
